@@ -1,0 +1,60 @@
+"""JSON read without guessing.
+
+`from_json` turns numbers into strings, accepts single quotes and ignores text after the value.
+These expressions go through Spark's VARIANT type, which keeps each member's own JSON type.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def parse_object(text: Column) -> Column:
+    """`text` as a VARIANT if it is exactly one valid JSON object, else null.
+
+    An object that repeats a member name is not valid. Select the result into a column of its
+    own before taking several members from it, so that each text is parsed once.
+    """
+    # The parser stops after the first value. To prove that nothing follows it, the text is put
+    # in an array ahead of its own hash, which trailing text cannot imitate.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    whole = F.filter(
+        F.array(F.try_parse_json(sealed)),
+        lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal,
+    )
+    opens_object = text.rlike(r"\A[ \t\r\n]*+\{")
+    return F.when(opens_object, F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
+
+
+def member(parsed: Column, path: str, kind: T.DataType) -> Column:
+    """The member at the dotted `path` of a parsed object; null unless it is of type `kind`.
+
+    Integer types take only numbers written without fraction or exponent that fit. Elements of
+    an array that have the wrong type become null and keep their place.
+    """
+    return _typed(F.try_variant_get(parsed, f"$.{path}", "variant"), kind)
+
+
+def may_have_member(text: Column, name: str) -> Column:
+    """A cheap test that passes every JSON text with a member of the alphanumeric `name`."""
+    return text.contains(f'"{name}"') | text.contains("\\u")
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(
+            value.try_cast("array<variant>"), lambda element: _typed(element, kind.elementType)
+        )
+    if isinstance(kind, T.StringType):
+        matches = found == "STRING"
+    elif isinstance(kind, T.BooleanType):
+        matches = found == "BOOLEAN"
+    elif isinstance(kind, T.IntegralType):
+        matches = found == "BIGINT"
+    elif isinstance(kind, T.DoubleType):
+        matches = found.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    else:
+        raise TypeError(f"JSON has no counterpart of {kind.simpleString()}")
+    return F.when(matches, value.try_cast(kind))
