@@ -1,44 +1,51 @@
 """Groups of accounts that behave alike."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.operators.kmeans import Centres, fit_centres, nearest_centre
 from tillwork.sources.feeds import each_event_once, is_type
-from tillwork.sources.scratch import cached, materialize
+from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import load
 
 COUNTED_TYPES = ("view", "search", "cart", "purchase")
+COORDINATES = tuple(f"log_{name}" for name in COUNTED_TYPES)
 
 
 def account_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cluster accounts by their numbers of views, searches, carts and purchases.
 
-    k-means runs on the logarithms of the counts. Many accounts have the same counts, so it is
-    fitted on the distinct points, weighted by their accounts. Clusters are numbered from 1 in
-    order of their smallest account.
+    k-means runs on the logarithms of the counts and starts from equal bands of activity, so it
+    is repeatable and can only improve on those bands. Many accounts have the same counts, so it
+    is fitted on the distinct points. Clusters are numbered in order of their smallest account.
     """
     events = load(spark, data_dir, "shop_events").where(F.col("account_id").isNotNull())
-    counts = {f"{name}_count": F.count_if(is_type(name)) for name in COUNTED_TYPES}
-    accounts = materialize(
+    counts = materialize(
         each_event_once(events, "account_id", "event_type")
         .groupBy("account_id")
-        .agg(*(count.alias(name) for name, count in counts.items())),
+        .agg(*(F.count_if(is_type(name)).alias(f"{name}_count") for name in COUNTED_TYPES)),
         "account-counts",
     )
-    point = array_to_vector(F.array(*(F.log1p(name) for name in counts)))
-    points = (
-        accounts.groupBy(*counts)
-        .agg(F.count("*").alias("weight"), F.min("account_id").alias("first_account"))
-        .withColumn("features", point)
+    accounts = counts.withColumns({f"log_{name}": F.log1p(f"{name}_count") for name in COUNTED_TYPES})
+    start = _band_centres(accounts, k)
+    if not start:
+        return counts.withColumn("cluster_no", F.lit(1))
+
+    points = accounts.groupBy(*COORDINATES).agg(
+        F.count("*").alias("accounts"), F.min("account_id").alias("first_account")
     )
-    with cached(points):
-        if points.isEmpty():
-            return accounts.withColumn("cluster_no", F.lit(1))
-        model = KMeans(k=k, weightCol="weight", maxIter=100, tol=0.005, seed=0).fit(points)
-        clusters = model.transform(points).groupBy("prediction").agg(F.min("first_account"))
-        in_order = [label for label, _ in sorted(clusters.collect(), key=lambda row: row[1])]
-    cluster_no = F.array_position(F.lit(in_order), F.col("prediction")).cast("int")
-    labelled = model.transform(accounts.withColumn("features", point))
-    return labelled.select(*accounts.columns, cluster_no.alias("cluster_no"))
+    points = materialize(points, "account-points")
+    cluster = nearest_centre(COORDINATES, fit_centres(points, COORDINATES, "accounts", start, k))
+    firsts = points.groupBy(cluster.alias("cluster")).agg(F.min("first_account")).collect()
+    in_order = [index for index, _ in sorted(firsts, key=lambda row: row[1])]
+    cluster_no = F.array_position(F.lit(in_order), cluster).cast("int")
+    return accounts.select(*counts.columns, cluster_no.alias("cluster_no"))
+
+
+def _band_centres(accounts: DataFrame, k: int) -> Centres:
+    """The mean points of up to `k` bands of about equally many accounts, by overall activity."""
+    activity = sum(map(F.col, COORDINATES))
+    tops = F.percentile_approx(activity, [band / k for band in range(1, k + 1)])
+    band = sum(((activity > top).cast("int") for top in accounts.agg(tops).first()[0] or ()), F.lit(0))
+    bands = accounts.groupBy(band.alias("band")).agg(F.array(*map(F.avg, COORDINATES)))
+    return [centre for _, centre in sorted(bands.collect())]

@@ -10,8 +10,11 @@ def lookup(facts: DataFrame, table: DataFrame, *on: str, how: str = "left") -> D
     Spark broadcasts `table` if it measures below `spark.sql.autoBroadcastJoinThreshold`.
     Otherwise both sides are shuffled, and adaptive execution spreads the facts of a busy key
     over many tasks. It declines to do so when the join shares its shuffle with an aggregation
-    on the same key, before or after. The derived join column rules that sharing out.
+    on the same key, before or after. The extra, derived join key rules that sharing out.
     """
-    route = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    facts, table = (side.withColumn("_route", route) for side in (facts, table))
-    return facts.join(table, [*on, "_route"], how).drop("_route")
+    ours = [F.col(name) for name in on]
+    theirs = [F.col(f"_their_{name}").try_cast(facts.schema[name].dataType) for name in on]
+    conditions = [our == their for our, their in zip(ours, theirs, strict=True)]
+    conditions.append(F.hash(*ours) == F.hash(*theirs))
+    renamed = {name: f"_their_{name}" for name in on}
+    return facts.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())

@@ -18,21 +18,21 @@ def frequent_items(rows: DataFrame, item: str, share: float, error: float) -> Da
     certain, not merely probable. Only sketches are shuffled, and they are merged in two steps
     so that no task receives one from every other.
     """
-    tracked = math.ceil(2 * _FREQUENT_ITEMS_ERROR / error)
-    most_reported = math.ceil(1 / (share - error))
-    merger = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+    tracked = F.lit(math.ceil(2 * _FREQUENT_ITEMS_ERROR / error))
+    most_reported = F.lit(math.ceil(1 / (share - error)))
     partial = (
         rows.where(F.col(item).isNotNull())
-        .withColumn("_merger", merger)
+        .withColumn("_merger", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
         .groupBy("_merger")
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col(item), F.lit(tracked)).alias("_sketch"),
+            F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("_sketch"),
             F.count("*").alias("_total"),
         )
     )
-    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(tracked))
-    leaders = partial.agg(
-        F.call_function("approx_top_k_estimate", merged, F.lit(most_reported)).alias("_leaders"),
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), tracked)
+    # Grouping by a constant keeps tasks without a sketch silent; Spark cannot combine none.
+    leaders = partial.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_estimate", merged, most_reported).alias("_leaders"),
         F.sum("_total").alias("_total"),
     )
     return (

@@ -132,6 +132,9 @@ class Sliced:
             frame = frame.join(F.broadcast(self._fold_carry(folds, reach)), "_slice", "left")
             carried = {name: F.col("_carry")[name] for name in folds}
             is_local = ~F.col("_carry_is_whole").eqNullSafe(True)
+        if reach < Window.currentRow:
+            # Nothing comes before a null, but Spark's frame would hold the other nulls.
+            is_local &= F.col(self.order).isNotNull()
         window = self._local().orderBy(self.order).rangeBetween(Window.unboundedPreceding, reach)
         results = {
             name: fold.merge(
