@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from tillwork.operators.quantiles import exact_median
 from tillwork.operators.rolling import rolling
-from tillwork.operators.slices import greatest, sliced, summed
+from tillwork.operators.slices import SlicedWindow, key_sum, lag, lead, running_max, running_sum
 from tillwork.session import configured
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -31,20 +31,22 @@ def _rows(spark, place):
 
 
 @KEYS
-def test_folds_with_ties_and_nulls(spark, by):
+@pytest.mark.parametrize("order", [["place"], ["place", "value"]], ids=len)
+def test_folds_with_ties_and_nulls(spark, by, order):
     rows = _rows(spark, lambda dice, _: dice.choice([None, 7, dice.randrange(-200, 200)]))
-    value, window = F.col("value"), Window.partitionBy(*by).orderBy("place")
-    earlier = window.rangeBetween(Window.unboundedPreceding, -1)
-    ordered = sliced(rows, by, "place")
-    result = ordered.running(total=summed(value)).before(peak=greatest(value))
+    value, window = F.col("value"), Window.partitionBy(*by).orderBy(*order)
+    sliced = SlicedWindow(by, order, like=rows)
+    result = sliced.apply(
+        rows, total=running_sum(value), peak=running_max(value), size=key_sum(F.lit(1))
+    )
     expected = rows.select(
         "*",
         F.coalesce(F.sum(value).over(window), F.lit(0)),
-        F.when(F.col("place").isNotNull(), F.max(value).over(earlier)),
+        F.max(value).over(window),
         F.count("*").over(Window.partitionBy(*by)),
     )
-    assert ordered.has_cuts
-    assert_rows(result.overall(size=summed(F.lit(1))).rows(), expected.collect())
+    assert sliced.cuts
+    assert_rows(result, expected.collect())
 
 
 @KEYS
@@ -54,8 +56,8 @@ def test_shifts_reach_across_short_and_emptied_slices(spark, by, partitions):
     value, window = F.col("value"), Window.partitionBy(*by).orderBy("place")
     kept = ~F.col("place").between(300, 900)
     with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
-        ordered = sliced(rows, by, "place").where(kept)
-    result = ordered.lag(value, one=1, five=5).lead(value, two=2).rows()
+        sliced = SlicedWindow(by, ["place"], like=rows)
+    result = sliced.apply(rows.where(kept), one=lag(value), five=lag(value, 5), two=lead(value, 2))
     shifts = (F.lag(value, offset).over(window) for offset in (1, 5, -2))
     assert_rows(result, rows.where(kept).select("*", *shifts).collect())
 
@@ -70,7 +72,7 @@ def test_no_task_gets_a_busy_key_whole(spark, place):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with configured(spark, settings):
-        result = sliced(rows, ["key"], "place").running(count=summed(F.lit(1))).rows()
+        result = SlicedWindow(["key"], ["place"], rows).apply(rows, count=running_sum(F.lit(1)))
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()
     assert max(rank for _, _, rank in tasks) == 30_000
     assert max(size for _, size, _ in tasks) < 9_000
@@ -79,7 +81,7 @@ def test_no_task_gets_a_busy_key_whole(spark, place):
 def test_cuts_from_unrelated_rows_do_not_change_results(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id AS place")
     like = spark.range(1000).selectExpr("0L AS key", "id - 950 AS place")
-    result = sliced(rows, ["key"], "place", like).running(count=summed(F.lit(1))).rows()
+    result = SlicedWindow(["key"], ["place"], like).apply(rows, count=running_sum(F.lit(1)))
     assert_rows(result, [(n % 2, n, n // 2 + 1) for n in range(100)])
 
 
@@ -87,12 +89,17 @@ def test_cuts_from_unrelated_rows_do_not_change_results(spark):
 def test_rolling_gives_a_null_its_place(spark, n, last_n):
     values = [(1, 0, 5), (1, 1, None), (1, 2, 2), (1, 3, 9)]
     rows = frame(spark, values, "key INT, place INT, value BIGINT")
-    result = rolling(rows, ["key"], F.col("place"), "value", n).drop("key", "value")
+    result = rolling(rows, ["key"], ["place"], "value", n).drop("key", "value")
     assert_rows(result, zip(range(4), [5, 5, 7, 16], last_n, [None, None, None, 7]))
 
 
 def test_median_of_even_odd_tied_and_huge_values(spark):
-    groups = {"even": [4, 1, 2, 9], "odd": [-3, None, 5, 0], "tied": [1, 1, 1, 8], "huge": [2**62] * 2}
+    groups = {
+        "even": [4, 1, 2, 9],
+        "odd": [-3, None, 5, 0],
+        "tied": [1, 1, 1, 8],
+        "huge": [2**62] * 2,
+    }
     values = [(key, value) for key, group in groups.items() for value in group]
     result = exact_median(frame(spark, values, "key STRING, value BIGINT"), ["key"], "value")
     assert_rows(result, [("even", 4, 3.0), ("odd", 3, 0.0), ("tied", 4, 1.0), ("huge", 2, 2.0**62)])

@@ -74,15 +74,16 @@ def final_plan(result):
 
 
 @contextmanager
-def stopping_at_publish(number):
-    """Stops the job inside the block just before it publishes its `number`th write, from 1."""
+def stopping_at_publish(number, after=False):
+    """Stops the job in the block just before or after it publishes its `number`th write."""
     publish, calls = Folder.publish_text, []
 
     def publish_or_stop(folder, name, text):
         calls.append(name)
+        if len(calls) != number or after:
+            publish(folder, name, text)
         if len(calls) == number:
             raise OSError("stopped by the test")
-        publish(folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_text", publish_or_stop)

@@ -82,6 +82,24 @@ def test_a_new_reader_finds_the_newest_of_many_versions(spark, store, table):
         assert StoredTable(spark, store, SCHEMA, "day").read().count() == 4 + number
 
 
+def test_compaction_rewrites_only_spread_partitions_and_keeps_the_rows(spark, store, table):
+    table.append(frame(spark, [(4, MONDAY), (5, None)], SCHEMA))
+    tuesday = table.read({str(TUESDAY)}).inputFiles()
+    StoredTable.open(spark, store).compact()
+    assert_rows(table.read(), [(1, MONDAY), (2, TUESDAY), (3, None), (4, MONDAY), (5, None)])
+    assert len(table.read().inputFiles()) == 3 and table.has("first")
+    assert table.read({str(TUESDAY)}).inputFiles() == tuesday
+
+
+def test_compaction_of_a_table_without_partitions(spark, store):
+    table = StoredTable(spark, store, SCHEMA)
+    for number in range(2):
+        table.append(frame(spark, [(number, MONDAY)], SCHEMA))
+    table.compact()
+    assert_rows(table.read(), [(0, MONDAY), (1, MONDAY)])
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):

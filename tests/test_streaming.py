@@ -14,7 +14,7 @@ from tillwork.streaming.abandoned_carts import AbandonedCarts
 from tillwork.streaming.click_errors import ClickErrors
 from tillwork.streaming.event_sink import EventSink
 from tillwork.streaming.hourly_counts import HourlyCounts
-from tillwork.streaming.job import in_arrival_order
+from tillwork.streaming.job import arrival_cuts, in_arrival_order
 from tillwork.streaming.order_totals import OrderTotals
 from tillwork.streaming.sessions import Sessions
 from tillwork.streaming.sliding_revenue import SlidingRevenue
@@ -61,14 +61,24 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, odd_shop, tmp_pa
         return STREAMS[name](spark, str(tmp_path / "store"), odd_shop)
 
     inbox = str(tmp_path / "inbox")
-    for delivery in in_arrival_order(load(spark, odd_shop, job().feed), 2):
+    feed = load(spark, odd_shop, job().feed)
+    deliveries = in_arrival_order(feed, arrival_cuts(feed, 3))
+    for delivery, after in zip(deliveries, [False, True, False], strict=True):
         delivery.write.mode("append").parquet(inbox)
-        with stopping_at_publish(stop):
+        with stopping_at_publish(stop, after):
             job().catch_up(inbox)
         job().catch_up(inbox)
     assert_matches_sql(job().result(), JOBS[name], odd_shop)
 
 
+@pytest.mark.parametrize("name", ["stream_sessions", "stream_sliding_revenue"])
+def test_a_stopped_replay_resumes_and_a_finished_one_adds_nothing(spark, odd_shop, store, name):
+    with stopping_at_publish(3):
+        JOBS[name](spark, odd_shop, store)
+    for _ in range(2):
+        assert_matches_sql(JOBS[name](spark, odd_shop, store), JOBS[name], odd_shop)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_one_run_over_batches_that_split_ties_and_copies(spark, odd_shop, tmp_path, name):
     job, inbox = STREAMS[name](spark, str(tmp_path / "store"), odd_shop), tmp_path / "inbox"

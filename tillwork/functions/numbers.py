@@ -23,8 +23,3 @@ def to_cents(price: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -26,7 +26,7 @@ def interval(length: timedelta) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`."""
-    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("long")
+    return F.call_function("div", end - start, interval(MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:

@@ -7,7 +7,7 @@ from tillwork.functions.times import day_of
 from tillwork.operators.json_columns import expand_json
 from tillwork.operators.rules import first_verdict
 from tillwork.sources.feeds import is_type
-from tillwork.sources.scratch import cached, scratch_folder
+from tillwork.sources.scratch import materialize, scratch_folder
 from tillwork.sources.stored import StoredTable
 from tillwork.sources.tables import SCHEMAS, load
 
@@ -39,11 +39,11 @@ class EventLog:
 
     def ingest(self, events: DataFrame) -> None:
         """Store the events that are not stored yet. Arriving late is no fault."""
+        judged = materialize(judge_events(events.distinct()), "judged-events")
         is_clean = F.col("verdict") == "clean"
-        with cached(judge_events(events.distinct())) as judged:
-            clean = judged.where(is_clean).withColumn("event_day", day_of("event_ts"))
-            self.clean.append_new(clean, "event_id")
-            self.quarantine.append_new(judged.where(~is_clean), "event_id")
+        clean = judged.where(is_clean).withColumn("event_day", day_of("event_ts"))
+        self.clean.append_new(clean, "event_id")
+        self.quarantine.append_new(judged.where(~is_clean), "event_id")
 
     def outcomes(self) -> DataFrame:
         """One row per stored event with its verdict, and its day and campaign if it is clean."""

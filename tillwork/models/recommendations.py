@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.times import moment
 from tillwork.operators.lookup import lookup
 from tillwork.operators.ranking import top_k
-from tillwork.operators.slices import sliced, summed
+from tillwork.operators.slices import SlicedWindow, lag, running_sum
 from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import load
 
@@ -64,12 +64,9 @@ def recommend(events: DataFrame, k: int) -> DataFrame:
 def _discoveries(events: DataFrame) -> DataFrame:
     """Each account's products, with their `step` in order of first contact and those before."""
     firsts = events.groupBy("account_id", "product_id").agg(F.min("event_ts").alias("event_ts"))
-    firsts, contacts = (
-        rows.withColumn("contact", F.struct("event_ts", "product_id")) for rows in (firsts, events)
-    )
-    lags = {f"before{steps}": steps for steps in range(1, STEPS + 1)}
-    ordered = sliced(firsts, ["account_id"], "contact", like=contacts)
-    history = ordered.lag(F.col("product_id"), **lags).running(step=summed(F.lit(1))).rows()
+    lags = {f"before{steps}": lag("product_id", steps) for steps in range(1, STEPS + 1)}
+    window = SlicedWindow(["account_id"], ["event_ts", "product_id"], like=events)
+    history = window.apply(firsts, step=running_sum(F.lit(1)), **lags)
     earlier = F.array_compact(F.array(*lags)).alias("earlier")
     return materialize(history.select("account_id", "product_id", "step", earlier), "discoveries")
 
@@ -92,9 +89,9 @@ def _neighbours(history: DataFrame, popularity: DataFrame) -> DataFrame:
 
 def _most_popular(history: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """For an account with n products the n + k most popular, of which at least k are new to it."""
-    standing = F.struct((-F.col("accounts")).alias("fewer"), "product_id")
-    ordered = sliced(popularity.withColumn("standing", standing), [], "standing")
-    ranked = ordered.running(rank=summed(F.lit(1))).rows()
+    products = popularity.withColumn("obscurity", -F.col("accounts"))
+    window = SlicedWindow([], ["obscurity", "product_id"], like=products)
+    ranked = window.apply(products, rank=running_sum(F.lit(1)))
     step = F.col("step")
     ranks = F.sequence(F.when(step == 1, 1).otherwise(step + k), step + k)
     wanted = history.select("account_id", F.explode(ranks).alias("rank"))

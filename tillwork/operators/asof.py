@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import interval
-from tillwork.operators.slices import greatest, sliced
+from tillwork.operators.slices import SlicedWindow, running_max
 
 
 def asof_join(
@@ -19,6 +19,7 @@ def asof_join(
     *,
     within: timedelta | None = None,
     into: str = "match",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each `left` row the latest `right` row of its key at or before its time.
 
@@ -27,14 +28,15 @@ def asof_join(
     greatest `tiebreak` wins. A null key or time never matches.
 
     The two sides are sorted together rather than paired, so the work is linear in their sizes,
-    and a busy key is cut into slices.
+    and a busy key is cut into slices. `like` stands for both sides; see `SlicedWindow`.
     """
     payload = [name for name in right.columns if name not in (*by, time, tiebreak)]
     offers = right.dropna(subset=[*by, time]).select(
         *by, time, F.struct(time, tiebreak, *payload).alias("_offer")
     )
     both = left.unionByName(offers, allowMissingColumns=True)
-    matched = sliced(both, by, time).running(_latest=greatest(F.col("_offer"))).rows()
+    window = SlicedWindow(by, [time], like or both)
+    matched = window.apply(both, _latest=running_max("_offer"))
     match = F.col("_latest")
     if within is not None:
         match = F.when(match[time] >= F.col(time) - interval(within), match)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.slices import sliced, summed
+from tillwork.operators.slices import SlicedWindow, lag, lead, running_sum
+from tillwork.sources.scratch import materialize
 
 
 def latest(changes: DataFrame, by: Sequence[str], sequence: str) -> DataFrame:
@@ -33,20 +34,20 @@ def versions(
     A change opens a version if it is its key's first, follows a delete or alters a tracked
     value; null equals null. The version lasts from that change's `time` (`valid_from`) to that
     of the next delete or version (`valid_to`). `sequence` must be unique within a key.
-    For `like`, see `sliced`.
+    For `like`, see `SlicedWindow`.
     """
     state, exists = F.col("_state"), F.col("_state").isNotNull()
     states = changes.select(
         *by, sequence, time, F.when(~is_delete, F.struct(*tracked)).alias("_state")
     )
-    turning_points = (
-        sliced(states, by, sequence, like)
-        .lag(state, _previous=1)
-        .where(~state.eqNullSafe(F.col("_previous")))
-        .running(version_no=summed(exists.cast("int")))
-        .lead(F.col(time), valid_to=1)
-    )
-    return turning_points.where(exists).rows().select(
+    window = SlicedWindow(by, [sequence], like or changes)
+    compared = window.apply(states, _previous=lag(state))
+    turns = compared.where(~state.eqNullSafe(F.col("_previous"))).drop("_previous")
+    if window.cuts:
+        # With cuts, the next step reads its input three times.
+        turns = materialize(turns, "turns")
+    numbered = window.apply(turns, version_no=running_sum(exists.cast("int")), valid_to=lead(time))
+    return numbered.where(exists).select(
         *by,
         F.col("version_no").cast("int"),
         sequence,

@@ -3,22 +3,30 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.lookup import lookup
 from tillwork.sources.scratch import materialize
 
+# A task holds this many Arrow batches of links at a time, a million links by default.
+BATCHES_AT_A_TIME = 100
+
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Give each `node` that is linked to another a `component`: the id of one of its members.
 
-    In every pass each node merges into the first of itself and its neighbours, in an order
-    that is hashed anew. That removes a constant share of the nodes, so even a long chain takes
-    a logarithmic number of passes, each over a smaller graph. A node's neighbours are only
-    ever aggregated, never gathered, so a hub costs no more than its edges.
+    In every pass each task connects what its own share of the links connects, and each node
+    merges into the first node that any task connected it with, in an order that is hashed anew.
+    That removes at least a constant share of the nodes, so even a long chain takes a logarithmic
+    number of passes, each over a smaller graph. Links are spread by both of their ends, so a
+    hub is never gathered in one task.
     """
     links = _simplified(edges.select(F.col(source).alias("a"), F.col(target).alias("b")))
     merges = []
@@ -33,7 +41,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
             links = moved.drop(end).withColumnRenamed("component", end)
         links = _simplified(links)
 
-    components = links.toDF("node", "component")
+    components = merges.pop() if merges else links.toDF("node", "component")
     for merged in reversed(merges):
         components = lookup(merged, components.toDF("component", "_final"), "component").select(
             "node", F.coalesce("_final", "component").alias("component")
@@ -47,9 +55,25 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
-    def turn(node):
+    """Each node with the `component` that it merges into in this pass."""
+
+    # Defined here so that Spark ships it by value and executors need not have the package.
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_AT_A_TIME)):
+            a, b, turn_a, turn_b = pa.concat_batches(held).columns
+            in_turn = pc.sort_indices(pa.concat_arrays([turn_a, turn_b]))
+            nodes = pa.concat_arrays([a, b]).take(in_turn).unique()
+            ends = np.array([pc.index_in(a, nodes), pc.index_in(b, nodes)])
+            first = np.arange(len(nodes))
+            while (first[ends[0]] != first[ends[1]]).any():
+                np.minimum.at(first, first[ends].max(axis=0), first[ends].min(axis=0))
+                while (first != first[first]).any():
+                    first = first[first]
+            yield pa.record_batch({"node": nodes, "first": nodes.take(first)})
+
+    def turn(node: str):
         return F.xxhash64(F.lit(salt), node)
 
-    first = F.when(turn("a") <= turn("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("_first"))
-    return offers.groupBy("node").agg(F.min_by("_first", turn("_first")).alias("component"))
+    turns = links.select("a", "b", turn("a"), turn("b"))
+    offers = turns.mapInArrow(connect, links.toDF("node", "first").schema)
+    return offers.groupBy("node").agg(F.min_by("first", turn("first")).alias("component"))

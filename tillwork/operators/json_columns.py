@@ -1,25 +1,75 @@
-"""Typed columns from a column of JSON text."""
+"""Typed columns from a column of JSON text, read without guessing.
+
+`from_json` turns numbers into strings, accepts single quotes and ignores text after the value.
+This goes through Spark's VARIANT type instead, which keeps each member's own JSON type.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwork.functions.strict_json import member, parse_object
+JSON_WHITE_SPACE = " \t\r\n"
 
 
 def expand_json(rows: DataFrame, column: str, members: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add `is_object` and one column per entry of `members`, given as (dotted path, DDL type).
 
-    Text that is not exactly one valid JSON object gives false and nulls. A missing or wrongly
-    typed member gives null in its own column only. Nothing stops the job.
+    Text that is not exactly one valid JSON object gives false and nulls, as does an object that
+    repeats a member name. A missing or wrongly typed member gives null in its own column only.
+    Integer types take only numbers that fit and are written without fraction or exponent.
+    Wrongly typed elements of an array become null and keep their place. Nothing stops the job.
     """
-    # The optimizer would copy a plain projection into later filters and parse each text again.
-    # It cannot see through a generator, even one that always yields a single row.
-    parsed = rows.withColumn("_parsed", F.explode(F.array(parse_object(F.col(column)))))
+    text = F.col(column)
+    # The parser stops after the first value. To prove that nothing follows it, the text is put
+    # in an array ahead of its own hash, which trailing text cannot imitate.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    opens_object = text.startswith("{") | F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
+    parsed = _with_once(rows, _parsed=F.when(opens_object, F.try_parse_json(sealed)))
+
+    is_object = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(seal)
     typed = {
-        name: member(F.col("_parsed"), path, T.DataType.fromDDL(kind))
+        name: F.when(F.col("is_object"), _member(f"$[0].{path}", T.DataType.fromDDL(kind)))
         for name, (path, kind) in members.items()
     }
-    return parsed.withColumns({"is_object": F.col("_parsed").isNotNull(), **typed}).drop("_parsed")
+    return parsed.withColumn("is_object", is_object).withColumns(typed).drop("_parsed")
+
+
+def may_have_member(text: Column, name: str) -> Column:
+    """A cheap test that passes every JSON text with a member of the alphanumeric `name`."""
+    return text.contains(f'"{name}"') | text.contains("\\u")
+
+
+def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly `columns` so that each is computed once per row.
+
+    The optimizer would copy a plain projection into later filters. It cannot see through a
+    generator, even one that always yields a single row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def _member(path: str, kind: T.DataType) -> Column:
+    return _typed(F.try_variant_get("_parsed", path, "variant"), kind)
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(
+            value.try_cast("array<variant>"), lambda element: _typed(element, kind.elementType)
+        )
+    if isinstance(kind, T.StringType):
+        matches = found == "STRING"
+    elif isinstance(kind, T.BooleanType):
+        matches = found == "BOOLEAN"
+    elif isinstance(kind, T.IntegralType):
+        matches = found == "BIGINT"
+    elif isinstance(kind, T.DoubleType):
+        matches = found.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    else:
+        raise TypeError(f"JSON has no counterpart of {kind.simpleString()}")
+    return F.when(matches, value.try_cast(kind))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 Centres = list[list[float]]
 
+# A squared distance below this is only the rounding of a mean.
+_NEGLIGIBLE_DISTANCE = 1e-18
+
 
 def fit_centres(
     points: DataFrame,
@@ -25,46 +28,44 @@ def fit_centres(
     Each step is one aggregation that returns a row per cluster, and no step raises the sum of
     squared distances. While there are fewer than `k` clusters, the worst served point founds one.
     """
-    point, mass = F.array(*coordinates), F.col(weight)
+    mass = F.col(weight)
     mean = F.array(*(F.sum(F.col(name) * mass) / F.sum(mass) for name in coordinates))
     previous, centres = None, start
     while True:
-        nearest = _nearest(coordinates, centres)
-        moved = nearest["index"] != nearest_centre(coordinates, previous or centres)
-        clusters = (
-            points.select("*", nearest.alias("_nearest"), moved.alias("_moved"))
-            .groupBy("_nearest.index")
-            .agg(
-                mean.alias("mean"),
-                F.sum(mass).alias("weight"),
-                F.sum(mass * F.col("_moved").cast("int")).alias("moved"),
-                F.when(
-                    F.min(point) != F.max(point), F.max(F.struct("_nearest.distance", point))
-                ).alias("outlier"),
-            )
-            .collect()
+        cluster = nearest_centre(coordinates, centres)
+        has_moved = F.col("_cluster") != nearest_centre(coordinates, previous or centres)
+        step = (
+            points.withColumn("_cluster", cluster)
+            .groupBy("_cluster")
+            .agg(mean, F.sum(mass), F.sum(mass * has_moved.cast("int")))
         )
-        clusters.sort()
-        means = [cluster.mean for cluster in clusters]
-        outliers = [cluster.outlier for cluster in clusters if cluster.outlier]
-        moved_share = sum(c.moved for c in clusters) / sum(c.weight for c in clusters)
-        if len(clusters) < k and outliers:
-            previous, centres = None, [*means, max(outliers)[1]]
-        elif previous and moved_share <= tolerance:
+        _, means, weights, moved = map(list, zip(*sorted(step.collect()), strict=True))
+        if len(means) < k and (outlier := _worst_served(points, coordinates, means)):
+            previous, centres = None, [*means, outlier]
+        elif previous and sum(moved) <= tolerance * sum(weights):
             return previous
         else:
             previous, centres = centres, means
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Centres) -> Column:
-    """The index of the centre nearest to a row's point; the lowest among equally near ones."""
-    return _nearest(coordinates, centres)["index"]
+    """The number, from 1, of the centre nearest to a row's point; the lowest if several are."""
+    distances = _squared_distances(coordinates, centres)
+    return F.array_position(distances, F.array_min(distances))
+
+
+def _worst_served(
+    points: DataFrame, coordinates: Sequence[str], centres: Centres
+) -> list[float] | None:
+    """The point farthest from its nearest centre; None if every point lies on a centre."""
+    distance = F.array_min(_squared_distances(coordinates, centres))
+    farthest, point = points.agg(F.max(F.struct(distance, F.array(*coordinates)))).first()[0]
+    return point if farthest > _NEGLIGIBLE_DISTANCE else None
 
 
-def _nearest(coordinates: Sequence[str], centres: Centres) -> Column:
-    def option(index: int, centre: Sequence[float]) -> str:
+def _squared_distances(coordinates: Sequence[str], centres: Centres) -> Column:
+    def distance(centre: Sequence[float]) -> str:
         gaps = (f"pow(`{name}` - {x!r}D, 2)" for name, x in zip(coordinates, centre, strict=True))
-        return f"struct({' + '.join(gaps)} AS distance, {index} AS index)"
+        return " + ".join(gaps)
 
-    options = ", ".join(option(index, centre) for index, centre in enumerate(centres))
-    return F.expr(f"array_min(array({options}))")
+    return F.expr(f"array({', '.join(map(distance, centres))})")

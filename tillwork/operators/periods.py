@@ -10,7 +10,7 @@ from tillwork.functions.numbers import sum_or_zero
 from tillwork.functions.times import MICROSECOND, interval, moment
 from tillwork.operators.intervals import range_join
 from tillwork.operators.lookup import lookup
-from tillwork.operators.slices import sliced, summed
+from tillwork.operators.slices import SlicedWindow, lag, lead, running_sum
 from tillwork.sources.scratch import materialize
 
 
@@ -55,12 +55,11 @@ def period_totals(
     ledger = entries.unionByName(
         valid.select(*by, period_id, F.inline(edges)), allowMissingColumns=True
     )
-    folds = {name: summed(F.col(name)) for name in (*sums, "_arrived", "_left")}
+    folds = {name: running_sum(name) for name in (*sums, "_arrived", "_left")}
     sign = F.col("_sign")
     readings = (
-        sliced(ledger, by, time)
-        .running(**folds)
-        .rows()
+        SlicedWindow(by, [time], like=ledger)
+        .apply(ledger, **folds)
         .where(sign.isNotNull())
         .select(
             period_id,
@@ -95,6 +94,5 @@ def _visits(
         .groupBy(*by, distinct, time)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     )
-    ordered = sliced(visits, [*by, distinct], time, like=rows)
-    linked = ordered.lag(F.col(time), _previous=1).lead(F.col(time), _next=1)
-    return materialize(linked.rows(), "visits")
+    window = SlicedWindow([*by, distinct], [time], like=rows)
+    return materialize(window.apply(visits, _previous=lag(time), _next=lead(time)), "visits")

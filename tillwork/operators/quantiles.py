@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.slices import sliced, summed
+from tillwork.operators.slices import SlicedWindow, key_sum, running_sum
 
 
 def exact_median(
@@ -14,11 +14,12 @@ def exact_median(
     """One row per group with the `value_count` and the `median` of its non-null values.
 
     Spark's own `median` holds all distinct values of a group in one task's memory. Here the
-    values are ranked in slices and the middle ones picked by rank. For `like`, see `sliced`.
+    values are ranked in slices and the middle ones picked by rank.
+    For `like`, see `SlicedWindow`.
     """
-    one = summed(F.lit(1))
     values = rows.where(F.col(value).isNotNull()).select(*by, value)
-    ranked = sliced(values, by, value, like).running(_rank=one).overall(value_count=one).rows()
+    window = SlicedWindow(by, [value], like or values)
+    ranked = window.apply(values, _rank=running_sum(F.lit(1)), value_count=key_sum(F.lit(1)))
     twice_rank, count = 2 * F.col("_rank"), F.col("value_count")
     lower = F.min(F.when(twice_rank >= count, F.col(value))).cast("double")
     upper = F.min(F.when(twice_rank > count, F.col(value))).cast("double")

@@ -7,25 +7,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import interval
-from tillwork.operators.slices import sliced, summed
+from tillwork.operators.slices import SlicedWindow, lag, running_sum
 
 
-def rolling(rows: DataFrame, by: Sequence[str], order: Column, value: str, n: int) -> DataFrame:
+def rolling(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, n: int
+) -> DataFrame:
     """Add `running_total`, `last_n_total` and `change` of `value` along each key's rows.
 
-    `order` must be unique within a key; use a struct to sort by several columns. In the totals
-    a null counts as 0 and still takes its place. `change` is the step from the previous row.
+    `order` must be unique within a key. In the totals a null counts as 0 and still takes its
+    place. `change` is the step from the previous row.
     """
-    amount = F.col(value)
-    lags = {f"_lag{offset}": offset for offset in range(1, max(n, 2))}
-    ordered = sliced(rows.withColumn("_order", order), by, "_order")
-    figures = ordered.lag(amount, **lags).running(running_total=summed(amount)).rows()
+    lags = {f"_lag{steps}": lag(value, steps) for steps in range(1, max(n, 2))}
+    window = SlicedWindow(by, order, like=rows)
+    figures = window.apply(rows, running_total=running_sum(value), **lags)
     last_n = [F.coalesce(name, F.lit(0)) for name in [value, *lags][:n]]
     return figures.select(
         *rows.columns,
         "running_total",
         sum(last_n[1:], last_n[0]).alias("last_n_total"),
-        (amount - F.col("_lag1")).alias("change"),
+        (F.col(value) - F.col("_lag1")).alias("change"),
     )
 
 
@@ -42,18 +43,18 @@ def trailing_sums(
 
     A sliding window frame adds up its whole span again for every row, which is quadratic for a
     busy key. Here each row enters a running total at its own time and leaves it `span` later.
-    For `like`, see `sliced`.
+    For `like`, see `SlicedWindow`.
     """
-    enters = F.col("_sign") > 0
+    signs, enters = F.explode(F.lit([1, -1])), F.col("_sign") > 0
+    booked = F.when(enters, F.col(time)).otherwise(F.col(time) + interval(span)).alias(time)
     carried = [name for name in rows.columns if name not in (*by, time)]
-    ledger = rows.withColumn("_sign", F.explode(F.lit([1, -1]))).select(
+    ledger = rows.withColumn("_sign", signs).select(
         *by,
         "_sign",
-        F.when(enters, F.col(time)).otherwise(F.col(time) + interval(span)).alias(time),
+        booked,
         *(F.when(enters, F.col(name)).alias(name) for name in carried),
         *((value * F.col("_sign")).alias(name) for name, value in sums.items()),
     )
-    totals = sliced(ledger, by, time, rows if like is None else like).running(
-        **{name: summed(F.col(name)) for name in sums}
-    )
-    return totals.rows().where(enters).select(*rows.columns, *sums)
+    window = SlicedWindow(by, [time], (like or rows).withColumn("_sign", signs).select(*by, booked))
+    totals = window.apply(ledger, **{name: running_sum(name) for name in sums})
+    return totals.where(enters).select(*rows.columns, *sums)

@@ -1,237 +1,178 @@
-"""Running aggregates and lags within keys of any size.
+"""Running aggregates, lags and leads within keys of any size.
 
 `Window.partitionBy(key)` sends all rows of a key to one task. Here a busy key is cut into
-consecutive slices of its sort order, each slice gets its own window, and the little that a slice
-must know about the others (their totals, their last rows) is carried to it in a broadcast table.
+consecutive slices, each slice gets its own window, and the little that a slice must know about
+the others (their totals, their outermost rows) is carried to it in a broadcast table with one
+row per slice. The cuts decide only where work is done; results are exact wherever they fall.
 
-The cuts come from a sample, as in Spark's range partitioning, so they follow the data: a key
-that is busy for a single minute is split as evenly as one that is busy all year. The sample
-decides only where work is done; results are exact wherever the cuts fall.
+    window = SlicedWindow(["account_id"], ["event_ts", "event_id"], like=events)
+    window.apply(events, spent=running_sum("value_cents"), before=lag("event_type"))
 """
 
-from __future__ import annotations
-
-import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillwork.session import shuffle_partitions
+from tillwork.operators.cuts import find_cuts
 
-# A key with fewer rows than this setting is left whole.
-MIN_ROWS_SETTING = "spark.tillwork.slices.minRows"
-DEFAULT_MIN_ROWS = 100_000
-# Bounds the number of cuts, and with it everything that is collected or broadcast here.
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 32
+_SLICE = ["_busy", "_slice"]
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate whose results over two sets of rows can be merged."""
+    """An aggregate from a key's first row to `reach`, whose partial results can be merged."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
+    reach: int = Window.currentRow
+
+    def over(self, window: WindowSpec) -> Column:
+        frame = window.rangeBetween(Window.unboundedPreceding, self.reach)
+        return self.aggregate(self.value).over(frame)
+
+
+@dataclass(frozen=True)
+class Shift:
+    """A value from `offset` rows further on, or further back if that is negative."""
+
+    value: Column | str
+    offset: int
 
+    def over(self, window: WindowSpec) -> Column:
+        return F.lead(self.value, self.offset).over(window)
 
-def summed(value: Column) -> Fold:
-    """The sum of `value`, 0 if there is none."""
-    return Fold(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
+def running_sum(value: Column | str) -> Fold:
+    """The sum over the key's rows up to this one and those tied with it, 0 without a value."""
+    return Fold(value, F.sum, _plus)
 
-def greatest(value: Column) -> Fold:
-    """The greatest `value`, null if there is none."""
+
+def running_max(value: Column | str) -> Fold:
+    """The greatest value among the key's rows up to this one and those tied with it."""
     return Fold(value, F.max, F.greatest)
 
 
-def sliced(
-    rows: DataFrame, by: Sequence[str], order: str, like: DataFrame | None = None
-) -> Sliced:
-    """Order `rows` within the keys `by`, nulls first. A null key is a key like any other.
+def key_sum(value: Column | str) -> Fold:
+    """The sum over all rows of the key, 0 without a value."""
+    return Fold(value, F.sum, _plus, Window.unboundedFollowing)
 
-    This counts and samples `rows` at once. If they are costly to compute, pass as `like` a
-    cheaper frame with about the same keys and order values, such as the raw table.
-    """
-    cuts, most_cuts = _find_cuts(rows if like is None else like, by, order)
-    if not most_cuts:
-        return Sliced(rows, tuple(by), order, has_cuts=False)
-
-    if by:
-        located = rows.join(F.broadcast(cuts), F.struct(*by) == F.col("_key"), "left")
-    else:
-        located = rows.withColumns(
-            {name: cuts.select(name).scalar() for name in ("_cuts", "_first_slice")}
-        )
-    value, passed = F.col(order), F.col("_cuts_passed")
-    # A binary search for the number of cuts below the value, unrolled to stay in generated code.
-    located = located.withColumn("_cuts_passed", F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        step = 2**power
-        is_beyond = F.get("_cuts", passed + (step - 1)) < value
-        located = located.withColumn("_cuts_passed", passed + F.when(is_beyond, step).otherwise(0))
-
-    # Any number of rows may tie on a cut or on null. They form a slice of their own in which
-    # all rows get the same result, so it can be spread over lanes by the partition they are in.
-    on_cut = F.get("_cuts", passed).eqNullSafe(value)
-    position = F.when(value.isNull(), 0).otherwise(1 + 2 * passed + on_cut.cast("int"))
-    located = located.select(
-        *rows.columns,
-        "_first_slice",
-        F.coalesce(F.col("_first_slice") + position, F.lit(-1)).alias("_slice"),
-        F.when(_is_busy() & (on_cut | value.isNull()), F.spark_partition_id()).alias("_lane"),
-    )
-    return Sliced(located, tuple(by), order, has_cuts=True)
 
+def lag(value: Column | str, rows: int = 1) -> Shift:
+    """The value so many rows earlier. The order must be unique within a key."""
+    return Shift(value, -rows)
 
-@dataclass(frozen=True)
-class Sliced:
-    """Rows ordered within keys. Calls can be chained and share one shuffle of the rows."""
-
-    frame: DataFrame
-    by: tuple[str, ...]
-    order: str
-    has_cuts: bool
-
-    def running(self, **folds: Fold) -> Sliced:
-        """Add each fold over the key's rows up to this one, those tied with it included."""
-        return self._fold(folds, Window.currentRow)
-
-    def before(self, **folds: Fold) -> Sliced:
-        """Add each fold over the key's strictly earlier rows. The order must be an integer."""
-        return self._fold(folds, -1)
-
-    def overall(self, **folds: Fold) -> Sliced:
-        """Add each fold over all rows of the key."""
-        return self._fold(folds, Window.unboundedFollowing)
-
-    def lag(self, value: Column, **offsets: int) -> Sliced:
-        """Add `value` as it was each given number of rows earlier. The order must be unique."""
-        return self._shift(value, offsets, F.asc(self.order), F.desc(self.order))
-
-    def lead(self, value: Column, **offsets: int) -> Sliced:
-        """Add `value` as it is each given number of rows later. The order must be unique."""
-        return self._shift(value, offsets, F.desc(self.order), F.asc(self.order))
-
-    def where(self, condition: Column) -> Sliced:
-        """Keep the rows that meet `condition`; later calls see only these."""
-        return replace(self, frame=self.frame.where(condition))
-
-    def rows(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.frame.drop("_first_slice", "_slice", "_lane")
-
-    def _fold(self, folds: Mapping[str, Fold], reach: int) -> Sliced:
-        frame, carried, is_local = self.frame, dict.fromkeys(folds, F.lit(None)), F.lit(True)
-        if self.has_cuts:
-            frame = frame.join(F.broadcast(self._fold_carry(folds, reach)), "_slice", "left")
-            carried = {name: F.col("_carry")[name] for name in folds}
-            is_local = ~F.col("_carry_is_whole").eqNullSafe(True)
-        if reach < Window.currentRow:
-            # Nothing comes before a null, but Spark's frame would hold the other nulls.
-            is_local &= F.col(self.order).isNotNull()
-        window = self._local().orderBy(self.order).rangeBetween(Window.unboundedPreceding, reach)
-        results = {
-            name: fold.merge(
-                carried[name], F.when(is_local, fold.aggregate(fold.value).over(window))
-            )
-            for name, fold in folds.items()
-        }
-        return replace(self, frame=frame.withColumns(results).drop("_carry", "_carry_is_whole"))
-
-    def _fold_carry(self, folds: Mapping[str, Fold], reach: int) -> DataFrame:
-        """One row per slice of a busy key, with what its rows cannot work out by themselves."""
-        totals = (
-            self.frame.where(_is_busy())
-            .groupBy("_first_slice", "_slice")
-            .agg(
-                F.bool_or(F.col("_lane").isNotNull()).alias("_tied"),
-                *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()),
-            )
-        )
 
-        def over_slices(last: int) -> Column:
-            window = Window.partitionBy("_first_slice").orderBy("_slice")
-            window = window.rowsBetween(Window.unboundedPreceding, last)
-            return F.struct(
-                *(fold.aggregate(name).over(window).alias(name) for name, fold in folds.items())
+def lead(value: Column | str, rows: int = 1) -> Shift:
+    """The value so many rows later. The order must be unique within a key."""
+    return Shift(value, rows)
+
+
+class SlicedWindow:
+    """Keys `by`, each sorted by the columns `order`, nulls first. Null is a key like any other.
+
+    `like` is counted and sampled at once to find the busy keys. It is the rows themselves or, if
+    those are costly to compute, a frame with about the same keys and order, such as the raw table.
+    Without a busy key this is an ordinary window.
+    """
+
+    def __init__(self, by: Sequence[str], order: Sequence[str], like: DataFrame):
+        self.by = by
+        self.order = order
+        self.cuts = find_cuts(like, by, order)
+
+    def apply(self, rows: DataFrame, **columns: Fold | Shift) -> DataFrame:
+        """Add or replace `columns`, with one shuffle and one sort of the rows."""
+        folds = {name: fold for name, fold in columns.items() if isinstance(fold, Fold)}
+        if not self.cuts:
+            window = Window.partitionBy(*self.by).orderBy(*self.order)
+            rows = rows.withColumns({name: column.over(window) for name, column in columns.items()})
+            return rows.withColumns(
+                {name: fold.merge(F.lit(None), F.col(name)) for name, fold in folds.items()}
             )
 
-        is_whole = F.col("_tied") | F.lit(reach == Window.unboundedFollowing)
-        return totals.select(
-            "_slice",
-            is_whole.alias("_carry_is_whole"),
-            F.when(is_whole, over_slices(reach)).otherwise(over_slices(-1)).alias("_carry"),
-        )
-
-    def _shift(
-        self, value: Column, offsets: Mapping[str, int], forward: Column, backward: Column
-    ) -> Sliced:
-        window = self._local().orderBy(forward)
-        results = {name: F.lag(value, offset).over(window) for name, offset in offsets.items()}
-        if not self.has_cuts:
-            return replace(self, frame=self.frame.withColumns(results))
-
-        # Among the last rows of all slices, those ahead of a slice's own are what it must know.
-        depth = max(offsets.values())
-        from_end = F.row_number().over(Window.partitionBy("_slice").orderBy(backward))
-        tails = self.frame.where(_is_busy()).withColumn("_from_end", from_end)
-        across = Window.partitionBy("_first_slice").orderBy(forward)
-        ahead = F.array(*(F.lag(value, offset).over(across) for offset in range(1, depth + 1)))
-        carry = (
-            tails.where(F.col("_from_end") <= depth)
-            .select("_slice", "_from_end", ahead.alias("_ahead"))
-            .groupBy("_slice")
-            .agg(F.max_by("_ahead", "_from_end").alias("_carry"))
-        )
-        place = F.row_number().over(window)
-        results = {
-            name: F.when(place > offset, results[name]).otherwise(F.get("_carry", offset - place))
-            for name, offset in offsets.items()
-        }
-        frame = self.frame.join(F.broadcast(carry), "_slice", "left")
-        return replace(self, frame=frame.withColumns(results).drop("_carry"))
-
-    def _local(self) -> WindowSpec:
-        return Window.partitionBy(*self.by, *(("_slice", "_lane") if self.has_cuts else ()))
-
-
-def _is_busy() -> Column:
-    return F.col("_first_slice").isNotNull()
-
-
-def _find_cuts(rows: DataFrame, by: Sequence[str], order: str) -> tuple[DataFrame | None, int]:
-    """One row per busy key with its sorted cuts, and the most cuts that any key has."""
-    spark = rows.sparkSession
-    slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))) if by else 1
-    row_count = rows.count()
-    rows_per_slice = max(min_rows, math.ceil(row_count / slices))
-    if row_count <= rows_per_slice:
-        return None, 0
-
-    stride = min(SAMPLES_PER_SLICE, rows_per_slice)
-    sample = rows.select(F.struct(*by).alias("_key"), order).sample(stride / rows_per_slice, seed=0)
-    ordered = sample.groupBy("_key").agg(
-        F.sort_array(F.collect_list(F.struct(order)))[order].alias("_sample")
+        located = self.cuts.locate(rows)
+        busy = located.where(F.col("_busy").isNotNull())
+        window = Window.partitionBy(*self.by, "_slice", "_lane").orderBy(*self.order)
+        shifts = {name: shift for name, shift in columns.items() if name not in folds}
+        local = {name: column.over(window) for name, column in columns.items()}
+        if shifts:
+            farthest = max(1, *(shift.offset for shift in shifts.values()))
+            local["_rows_before"] = F.row_number().over(window) - 1
+            local["_rows_after"] = F.count("*").over(window.rowsBetween(1, farthest)).cast("int")
+
+        result = located.withColumns(local)
+        if folds:
+            result = _carry_folds(result, busy, folds)
+        if lags := {name: shift for name, shift in shifts.items() if shift.offset < 0}:
+            result = _carry_shifts(result, busy, lags, self.order, from_before=True)
+        if leads := {name: shift for name, shift in shifts.items() if shift.offset > 0}:
+            result = _carry_shifts(result, busy, leads, self.order, from_before=False)
+        return result.select(*dict.fromkeys([*rows.columns, *columns]))
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+
+def _carry_folds(result: DataFrame, busy: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """Complete each slice's own folds with the totals of the other slices."""
+    totals = busy.groupBy(*_SLICE).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
-    slice_ends = F.sequence(F.lit(stride), F.size("_sample"), F.lit(stride))
-    points = F.transform(slice_ends, lambda end: F.element_at("_sample", end))
-    cuts = ordered.where(F.size("_sample") >= stride).select(
-        "_key", F.sort_array(F.array_distinct(points)).alias("_cuts")
+    slices = Window.partitionBy("_busy").orderBy("_slice")
+
+    def through(name: str, last: int) -> Column:
+        frame = slices.rowsBetween(Window.unboundedPreceding, last)
+        return folds[name].aggregate(name).over(frame).alias(name)
+
+    carry = totals.select(
+        *_SLICE,
+        F.struct(*(through(name, -1) for name in folds)).alias("_earlier"),
+        F.struct(*(through(name, fold.reach) for name, fold in folds.items())).alias("_whole"),
+    )
+
+    def completed(name: str, fold: Fold) -> Column:
+        # Rows tied on a cut all get the same result, as do all rows of a key in a sum over it.
+        same_for_all = F.col("_lane" if fold.reach == Window.currentRow else "_busy").isNotNull()
+        carried = F.when(same_for_all, F.col("_whole")[name]).otherwise(F.col("_earlier")[name])
+        return fold.merge(carried, F.when(~same_for_all, F.col(name)))
+
+    result = result.join(F.broadcast(carry), _SLICE, "left")
+    return result.withColumns({name: completed(name, fold) for name, fold in folds.items()})
+
+
+def _carry_shifts(
+    result: DataFrame,
+    busy: DataFrame,
+    shifts: Mapping[str, Shift],
+    order: Sequence[str],
+    *,
+    from_before: bool,
+) -> DataFrame:
+    """Fill in the shifts that reach past the start of their slice, or those past its end."""
+    onward, backward = (F.asc, F.desc) if from_before else (F.desc, F.asc)
+    depth = max(abs(shift.offset) for shift in shifts.values())
+    from_edge = F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*map(backward, order)))
+    values = {name: shift.value for name, shift in shifts.items()}
+    edges = busy.withColumns({"_from_edge": from_edge, **values})
+
+    # Among the edge rows of all slices, those ahead of a slice's own are what it must know.
+    across = Window.partitionBy("_busy").orderBy(*map(onward, order))
+    ahead = F.array(*(F.lag(F.struct(*values), n).over(across) for n in range(1, depth + 1)))
+    carry = (
+        edges.where(F.col("_from_edge") <= depth)
+        .withColumn("_beyond", ahead)
+        .groupBy(*_SLICE)
+        .agg(F.max_by("_beyond", "_from_edge").alias("_beyond"))
     )
-    # Collecting pins the sample, so that every use and every retried task sees the same cuts.
-    pinned = cuts.toArrow()
-    if not pinned.num_rows:
-        return None, 0
-    most_cuts = pc.max(pc.list_value_length(pinned["_cuts"])).as_py()
-    room = 2 * most_cuts + 2
-    first_slices = pa.array(range(0, room * pinned.num_rows, room), pa.int64())
-    schema = T.StructType([*cuts.schema, T.StructField("_first_slice", T.LongType())])
-    numbered = spark.createDataFrame(pinned.append_column("_first_slice", first_slices), schema)
-    return numbered.withColumn("_cuts", F.array_compact("_cuts")), most_cuts
+
+    def completed(name: str, shift: Shift) -> Column:
+        missing = abs(shift.offset) - F.col("_rows_before" if from_before else "_rows_after")
+        return F.when(missing > 0, F.get("_beyond", missing - 1)[name]).otherwise(F.col(name))
+
+    result = result.join(F.broadcast(carry), _SLICE, "left")
+    result = result.withColumns({name: completed(name, shift) for name, shift in shifts.items()})
+    return result.drop("_beyond")

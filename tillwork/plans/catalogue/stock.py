@@ -1,6 +1,6 @@
 """Stock counts. A row is a pallet, and identical rows are different pallets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero
@@ -36,10 +36,15 @@ def stock_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pallets kept, added and removed between each stock count and the one before."""
-    pallets, date = load(spark, data_dir, "stock_snapshots"), F.col("snapshot_date")
-    # One value per day on which stock was counted.
-    dates = sorted(row.snapshot_date for row in pallets.select(date).distinct().collect())
-    earlier, later = (F.lit(part).cast("array<date>") for part in (dates[:-1], dates[1:]))
-    next_date = F.try_element_at(F.map_from_arrays(earlier, later), date)
-    old = pallets.where(date.isin(dates[:-1])).withColumn("snapshot_date", next_date)
-    return diff(old, pallets.where(date.isin(dates[1:])))
+    pallets = load(spark, data_dir, "stock_snapshots")
+    # This table has at most one row per day of the calendar.
+    dates = pallets.select("snapshot_date").distinct()
+    in_order = Window.orderBy("snapshot_date")
+    neighbours = {
+        "previous_date": F.lag("snapshot_date").over(in_order),
+        "next_date": F.lead("snapshot_date").over(in_order),
+    }
+    dated = pallets.join(F.broadcast(dates.withColumns(neighbours)), "snapshot_date")
+    old = dated.dropna(subset="next_date").withColumn("snapshot_date", F.col("next_date"))
+    new = dated.dropna(subset="previous_date")
+    return diff(old.select(*pallets.columns), new.select(*pallets.columns))

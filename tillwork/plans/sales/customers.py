@@ -20,8 +20,9 @@ def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "orders")
         .where(F.col("o_custkey").isNotNull())
         .withColumn("order_cents", to_cents(F.col("o_totalprice")))
+        .withColumn("undated", F.col("o_orderdate").isNull())
     )
-    order = F.struct(F.col("o_orderdate").isNull().alias("undated"), "o_orderdate", "o_orderkey")
+    order = ["undated", "o_orderdate", "o_orderkey"]
     return rolling(orders, ["o_custkey"], order, "order_cents", n=3).select(
         "o_orderkey",
         "o_custkey",

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero, to_cents
 from tillwork.functions.times import in_year
-from tillwork.operators.lookup import lookup
 from tillwork.operators.subtotals import subtotals
 from tillwork.sources.tables import load
 
@@ -15,22 +14,26 @@ def sales_by_region(spark: SparkSession, data_dir: str, year: int = 1997) -> Dat
 
     Discount and tax are ignored. A line that cannot be traced to a region is left out; one
     without a usable price counts as a line but adds nothing.
+
+    Sales are totalled per order, customer and nation before each of these is looked up. So
+    every join has one row per key and reuses the total's shuffle, however large a key is.
     """
-    orders = (
-        load(spark, data_dir, "orders")
-        .where(in_year("o_orderdate", year))
-        .select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
-    )
-    placed = lookup(orders, _customer_nations(spark, data_dir), "o_custkey", how="inner")
-    per_nation = (
-        lookup(load(spark, data_dir, "lineitem"), placed, "l_orderkey", how="inner")
-        .groupBy("n_nationkey")
-        .agg(F.count("*").alias("lines"), F.sum(to_cents(F.col("l_extendedprice"))).alias("cents"))
-    )
+    orders = load(spark, data_dir, "orders").where(in_year("o_orderdate", year))
+    cents = to_cents(F.col("l_extendedprice"))
+    totals = [F.sum(name).alias(name) for name in ("line_count", "gross_cents")]
     return (
-        per_nation.join(_places(spark, data_dir), "n_nationkey")
+        load(spark, data_dir, "lineitem")
+        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        .agg(F.count("*").alias("line_count"), F.sum(cents).alias("gross_cents"))
+        .join(orders, "o_orderkey")
+        .groupBy("o_custkey")
+        .agg(*totals)
+        .join(_customer_nations(spark, data_dir), "o_custkey")
+        .groupBy("n_nationkey")
+        .agg(*totals)
+        .join(_places(spark, data_dir), "n_nationkey")
         .groupBy("region")
-        .agg(F.sum("lines").alias("line_count"), F.sum("cents").alias("gross_cents"))
+        .agg(*totals)
     )
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero
-from tillwork.functions.strict_json import may_have_member
 from tillwork.functions.text import canonical_label
 from tillwork.functions.times import micros_between
 from tillwork.operators.asof import asof_join
 from tillwork.operators.intervals import interval_join
-from tillwork.operators.json_columns import expand_json
+from tillwork.operators.json_columns import expand_json, may_have_member
 from tillwork.operators.sessions import funnel, sessions
 from tillwork.sources.feeds import each_event_once, is_type
 from tillwork.sources.scratch import materialize
@@ -41,12 +40,17 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_view_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its account's latest view at or before it, of any product."""
-    events = load(spark, data_dir, "shop_events").select(
-        "event_id", "account_id", "event_ts", "product_id", "event_type"
+    events = load(spark, data_dir, "shop_events")
+    matched = asof_join(
+        each_event_once(events.where(is_type("purchase")), "account_id", "event_ts"),
+        events.where(is_type("view")).select("account_id", "event_ts", "event_id", "product_id"),
+        ["account_id"],
+        "event_ts",
+        "event_id",
+        into="view",
+        like=events.where(is_type("view", "purchase")),
     )
-    purchases = each_event_once(events.where(is_type("purchase")), "account_id", "event_ts")
-    views = events.where(is_type("view")).drop("event_type")
-    return asof_join(purchases, views, ["account_id"], "event_ts", "event_id", into="view").select(
+    return matched.select(
         F.col("event_id").alias("purchase_id"),
         "account_id",
         F.col("event_ts").alias("purchase_ts"),
@@ -63,22 +67,24 @@ def campaign_attribution(spark: SparkSession, data_dir: str, days: int = 7) -> D
     compared in lower case without outer spaces. Purchases without a touch go to campaign null.
     """
     events = load(spark, data_dir, "shop_events")
-    likely = events.dropna(subset=["account_id", "event_ts"])
-    likely = likely.where(may_have_member(F.col("props"), "campaign"))
+    may_touch = may_have_member(F.col("props"), "campaign")
+    likely = events.dropna(subset=["account_id", "event_ts"]).where(may_touch)
     touches = (
         expand_json(likely, "props", {"campaign": ("campaign", "STRING")})
         .withColumn("campaign", canonical_label(F.col("campaign")))
         .where(F.col("campaign").isNotNull())
         .select("account_id", "event_ts", "event_id", "campaign")
     )
+    touches, purchases = materialize(touches, "touches"), events.where(is_type("purchase"))
     credited = asof_join(
-        each_event_once(events.where(is_type("purchase")), "account_id", "event_ts", "value_cents"),
-        materialize(touches, "touches"),
+        each_event_once(purchases, "account_id", "event_ts", "value_cents"),
+        touches,
         ["account_id"],
         "event_ts",
         "event_id",
         within=timedelta(days=days),
         into="touch",
+        like=touches.unionByName(purchases, allowMissingColumns=True),
     )
     return credited.groupBy("touch.campaign").agg(
         F.count("*").alias("purchase_count"), sum_or_zero("value_cents").alias("revenue_cents")

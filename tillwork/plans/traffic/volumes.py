@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero
-from tillwork.functions.times import day_of, epoch_micros, interval
-from tillwork.operators.slices import greatest, sliced
+from tillwork.functions.times import day_of, interval
+from tillwork.operators.slices import SlicedWindow, running_max
 from tillwork.operators.subtotals import cube_levels, subtotals
 from tillwork.operators.windows import time_windows
 from tillwork.sources.feeds import each_event_once
@@ -69,14 +69,14 @@ def late_event_audit(
     An event is late if its time lags by more than the allowance behind the newest event time
     received strictly before it. Events without a time or from a clock ahead are left out.
     """
-    events = (
-        load(spark, data_dir, "shop_events")
-        .where(F.col("event_ts") <= F.col("received_ts"))
-        .withColumn("arrival", epoch_micros(F.col("received_ts")))
+    events = load(spark, data_dir, "shop_events").where(F.col("event_ts") <= F.col("received_ts"))
+    # Events that arrive together are taken oldest first, so none of them makes another late.
+    arrival = ["received_ts", "event_ts"]
+    lags = (
+        SlicedWindow([], arrival, like=events)
+        .apply(each_event_once(events, "channel", *arrival), front=running_max("event_ts"))
+        .select("channel", (F.col("front") - F.col("event_ts")).alias("lag"))
     )
-    arrivals = sliced(each_event_once(events, "channel", "event_ts", "arrival"), [], "arrival", events)
-    lags = arrivals.before(front=greatest(F.col("event_ts"))).rows()
-    lags = lags.select("channel", (F.col("front") - F.col("event_ts")).alias("lag"))
     outcomes = [
         F.struct(
             F.lit(minutes).alias("allowance_minutes"),

@@ -12,8 +12,10 @@ already names is skipped. Nothing is ever deleted. A table takes one writer at a
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class _Manifest:
+    schema: str
+    partition_by: str | None
     version: int = 0
     batches: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
@@ -53,7 +57,13 @@ class StoredTable:
         self.columns = fields.names
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
-        self._newest_seen = _Manifest()
+        self._newest_seen = _Manifest(" ".join(schema.split()), partition_by)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table that some job has written at `path`, with the schema that it was given."""
+        first = json.loads(Folder(spark, path).read_text(_manifest_file(1)))
+        return cls(spark, path, first["schema"], first["partition_by"])
 
     def has(self, batch: str) -> bool:
         """Whether `batch` is among the last `REMEMBERED_BATCHES` that were published."""
@@ -108,9 +118,19 @@ class StoredTable:
         if partitions is not None:
             folders += [folder for folder in before.folders if _partition(folder) not in partitions]
         batches = before.batches if batch is None else [*before.batches, batch]
-        after = _Manifest(version, batches[-REMEMBERED_BATCHES:], sorted(folders))
+        batches = batches[-REMEMBERED_BATCHES:]
+        after = _Manifest(before.schema, before.partition_by, version, batches, sorted(folders))
         self._folder.publish_text(_manifest_file(version), json.dumps(asdict(after), indent=1))
 
+    def compact(self) -> None:
+        """Rewrite as one folder each partition that appends have spread over several."""
+        folders = self._manifest().folders
+        if not self.partition_by:
+            if len(folders) > 1:
+                self.replace(self.read().hint("rebalance"))
+        elif spread := [name for name, n in Counter(map(_partition, folders)).items() if n > 1]:
+            self.replace(self.read(spread), partitions=spread)
+
     def retired_loads(self) -> list[str]:
         """Folders of earlier loads that the table no longer uses, for a retention job to clear."""
         now = self._manifest()

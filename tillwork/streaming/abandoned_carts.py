@@ -70,9 +70,12 @@ class AbandonedCarts(StreamJob):
         self.recent.replace(known.where(F.col("event_ts") > settled_until).distinct(), batch)
 
 
-def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_carts(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Streamed carts that no purchase follows within an hour, those still waiting included."""
-    return AbandonedCarts(spark, scratch_folder(spark, "abandoned-carts"), data_dir).replay()
+    store = store or scratch_folder(spark, "abandoned-carts")
+    return AbandonedCarts(spark, store, data_dir).replay()
 
 
 def _uncleared_carts(events: DataFrame) -> DataFrame:

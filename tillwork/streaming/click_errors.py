@@ -35,6 +35,9 @@ class ClickErrors(StreamJob):
         return self.spark.read.schema(PAIR_SCHEMA).parquet(f"{self.store}/pairs")
 
 
-def stream_errors_after_click(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_errors_after_click(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Match streamed clicks with the errors on the same device within an hour."""
-    return ClickErrors(spark, scratch_folder(spark, "click-errors"), data_dir).replay()
+    store = store or scratch_folder(spark, "click-errors")
+    return ClickErrors(spark, store, data_dir).replay()

@@ -50,6 +50,7 @@ class EventSink(StreamJob):
         self.table.append(new, batch)
 
 
-def stream_event_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the event log into daily folders exactly once, adding region and category."""
-    return EventSink(spark, scratch_folder(spark, "event-sink"), data_dir).replay()
+    store = store or scratch_folder(spark, "event-sink")
+    return EventSink(spark, store, data_dir).replay()

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillwork.functions.times import from_instant, month_of
 from tillwork.operators.changes import latest
 from tillwork.operators.windows import time_windows
-from tillwork.sources.scratch import cached, scratch_folder
+from tillwork.sources.scratch import scratch_folder
 from tillwork.sources.stored import StoredTable
-from tillwork.streaming.job import StreamJob, each_batch
+from tillwork.streaming.job import StreamJob, each_stateful_batch
 from tillwork.streaming.timeliness import timely_events, untimely_events
 
 COUNTS_SCHEMA = """
@@ -38,7 +38,7 @@ class HourlyCounts(StreamJob):
         counts = time_windows(events, "event_ts", ["event_type"], measures, timedelta(hours=1))
         set_aside = untimely_events(stream).writeStream.format("parquet")
         return {
-            "counts": each_batch(counts, self._absorb).outputMode("update"),
+            "counts": each_stateful_batch(counts, self._absorb).outputMode("update"),
             "set_aside": set_aside.option("path", self._set_aside_path),
         }
 
@@ -53,13 +53,13 @@ class HourlyCounts(StreamJob):
     def _absorb(self, counts: DataFrame, batch: str) -> None:
         bounds = {name: from_instant(F.col(name)) for name in ("window_start", "window_end")}
         counts = counts.withColumns(bounds).withColumn("month", month_of("window_start"))
-        with cached(counts):
-            self.table.merge(counts, _highest_counts, batch)
+        self.table.merge(counts, _highest_counts, batch)
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Count streamed events per hour and type, setting aside those too late or wrongly timed."""
-    return HourlyCounts(spark, scratch_folder(spark, "hourly-counts"), data_dir).replay()
+    store = store or scratch_folder(spark, "hourly-counts")
+    return HourlyCounts(spark, store, data_dir).replay()
 
 
 def _highest_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:

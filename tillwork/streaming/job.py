@@ -1,7 +1,8 @@
 """Starting, resuming and replaying streaming jobs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwork.functions.times import moment
 from tillwork.session import configured, is_local
-from tillwork.sources.scratch import scratch_folder
+from tillwork.sources.files import Folder
+from tillwork.sources.scratch import cached
 from tillwork.sources.tables import SCHEMAS, load
 
 # These apply where the session has no setting of its own.
@@ -87,12 +89,23 @@ class StreamJob(ABC):
         return queries
 
     def replay(self, deliveries: int = 3) -> DataFrame:
-        """Run a new job over a stored feed, stopping and resuming after each delivery."""
-        inbox = scratch_folder(self.spark, "inbox")
+        """Run over the stored feed in arrival order, stopping and resuming after each delivery.
+
+        This is how a job is backfilled. A replay that was stopped continues with the first
+        delivery that it had not finished.
+        """
         feed = load(self.spark, self.data_dir, self.feed).select(*self.schema.names)
-        for delivery in in_arrival_order(feed, deliveries):
-            delivery.write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
+        replay = Folder(self.spark, f"{self.store}/replay")
+        if not replay.has("cuts.txt"):
+            replay.publish_text("cuts.txt", "\n".join(map(str, arrival_cuts(feed, deliveries))))
+        cuts = [datetime.fromisoformat(line) for line in replay.read_text("cuts.txt").splitlines()]
+
+        for number, delivery in enumerate(in_arrival_order(feed, cuts)):
+            if not replay.has(f"inbox/{number}/_SUCCESS"):
+                delivery.write.mode("append").parquet(f"{replay.path}/inbox/{number}")
+            if not replay.has(f"finished/{number}"):
+                self.catch_up(f"{replay.path}/inbox/*")
+                replay.publish_text(f"finished/{number}", "")
         return self.result()
 
     def checkpoint(self, name: str) -> str:
@@ -100,17 +113,38 @@ class StreamJob(ABC):
         return f"{self.store}/checkpoints/{name}"
 
 
-def in_arrival_order(feed: DataFrame, deliveries: int) -> Iterator[DataFrame]:
-    """Cut `feed` by `received_ts` into at most `deliveries` parts of about equal size."""
-    received = F.col("received_ts")
+def arrival_cuts(feed: DataFrame, deliveries: int) -> list[datetime]:
+    """The arrival times that cut `feed` into at most `deliveries` parts of about equal size."""
     shares = [part / deliveries for part in range(deliveries)]
-    starts = feed.agg(F.percentile_approx(received, shares, 100 * deliveries)).first()[0]
-    for start in sorted(set(starts or ()))[1:]:
-        yield feed.where(received < moment(start))
-        feed = feed.where(received >= moment(start))
+    starts = feed.agg(F.percentile_approx("received_ts", shares, 100 * deliveries)).first()[0]
+    return sorted(set(starts or ()))[1:]
+
+
+def in_arrival_order(feed: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The parts of `feed` that arrived before, between and after the ascending `cuts`."""
+    for cut in cuts:
+        yield feed.where(F.col("received_ts") < moment(cut))
+        feed = feed.where(F.col("received_ts") >= moment(cut))
     yield feed
 
 
 def each_batch(stream: DataFrame, absorb: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Hand every micro-batch to `absorb`, with a name that stays the same if it is retried."""
     return stream.writeStream.foreachBatch(lambda rows, number: absorb(rows, f"batch {number}"))
+
+
+def each_stateful_batch(
+    stream: DataFrame, absorb: Callable[[DataFrame, str], None]
+) -> DataStreamWriter:
+    """Like `each_batch`, for a stream that keeps state in Spark.
+
+    The state advances by reading a batch to its end. That must happen once, however often
+    `absorb` reads the rows, and also when it skips a retried batch that it has already stored.
+    """
+
+    def read_and_absorb(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            rows.count()
+            absorb(rows, batch)
+
+    return each_batch(stream, read_and_absorb)

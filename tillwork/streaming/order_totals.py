@@ -56,9 +56,10 @@ class OrderTotals(StreamJob):
             self.states.replace(newest_changes(stored, newest), batch, buckets)
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Live order counts and totals per status, from a stream of inserts, updates and deletes."""
-    return OrderTotals(spark, scratch_folder(spark, "order-totals"), data_dir).replay()
+    store = store or scratch_folder(spark, "order-totals")
+    return OrderTotals(spark, store, data_dir).replay()
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:

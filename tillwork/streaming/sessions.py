@@ -48,9 +48,10 @@ class Sessions(StreamJob):
         return _as_rows(state.select("value.*"))
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build account sessions from a stream, those still open at its end included."""
-    return Sessions(spark, scratch_folder(spark, "sessions"), data_dir).replay()
+    store = store or scratch_folder(spark, "sessions")
+    return Sessions(spark, store, data_dir).replay()
 
 
 def _as_rows(sessions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillwork.sources.feeds import is_type
 from tillwork.sources.scratch import cached, scratch_folder
 from tillwork.sources.stored import StoredTable
 from tillwork.sources.tables import load
-from tillwork.streaming.job import StreamJob, each_batch
+from tillwork.streaming.job import StreamJob, each_stateful_batch
 from tillwork.streaming.timeliness import timely_events
 
 SIZE = timedelta(hours=1)
@@ -40,7 +40,7 @@ class SlidingRevenue(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         purchases = timely_events(stream.where(is_type("purchase")), "account_id", "value_cents")
-        return {"revenue": each_batch(purchases, self._absorb)}
+        return {"revenue": each_stateful_batch(purchases, self._absorb)}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
@@ -58,9 +58,12 @@ class SlidingRevenue(StreamJob):
             self.table.merge(monthly, _added_up, batch)
 
 
-def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_revenue(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Each region's revenue over the last hour, advancing every 15 minutes, from a stream."""
-    return SlidingRevenue(spark, scratch_folder(spark, "sliding-revenue"), data_dir).replay()
+    store = store or scratch_folder(spark, "sliding-revenue")
+    return SlidingRevenue(spark, store, data_dir).replay()
 
 
 def _added_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
