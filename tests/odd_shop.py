@@ -168,6 +168,7 @@ def _catalogue(dice):
                 "product_id": number,
                 "category_id": dice.maybe(dice.randrange(13)),
                 "title": f"product {number}",
+                "blurb": [None, "", "Red hat, red-HAT!", "hat " * 9, "un été red"][number % 5],
                 "tags": dice.maybe(dice.choices(tags, k=dice.randrange(9))),
                 "parcel": dice.maybe({"weight_g": dice.one_of(5, 2**30), "fragile": number > 5}),
             }

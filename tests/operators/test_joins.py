@@ -10,7 +10,7 @@ from tests.support import assert_rows, final_plan, frame
 from tillwork.operators.asof import asof_join
 from tillwork.operators.intervals import interval_join, not_followed, range_join
 from tillwork.operators.lookup import lookup
-from tillwork.operators.periods import period_totals
+from tillwork.operators.periods import Periods
 from tillwork.session import configured
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -93,24 +93,17 @@ def test_range_join_with_lengths_from_nothing_to_millennia(spark):
 def test_period_totals_count_values_that_come_and_go(spark):
     points = [(*row, row[0] % 20 or None) for row in _points(1)]
     periods = [(*row, other[2]) for row, other in zip(_points(2), _points(3))]
-    result = period_totals(
-        frame(spark, periods, "period INT, key INT, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ"),
-        frame(spark, points, "id INT, key INT, time TIMESTAMP_NTZ, visitor INT"),
-        ["key"],
-        period_id="period",
-        start="start",
-        end="end",
-        time="time",
-        sums={"total": F.col("id")},
-        distinct="visitor",
-    )
+    table = frame(spark, periods, "period INT, key INT, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ")
+    rows = frame(spark, points, "id INT, key INT, time TIMESTAMP_NTZ, visitor INT")
+    spans, sums = Periods(table, ["period"], ["key"], "start", "end"), {"total": F.col("id")}
 
     def totals(period):
         end = period[3] or datetime.max
         inside = [row for row, _, _ in _gaps(points, [period]) if period[2] <= row[2] < end]
         return period[0], sum(row[0] for row in inside), len({row[3] for row in inside} - {None})
 
-    assert_rows(result, map(totals, periods))
+    assert_rows(spans.totals_with_distinct(rows, "time", sums, "visitor"), map(totals, periods))
+    assert_rows(spans.totals(rows, "time", sums), [totals(period)[:2] for period in periods])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from tillwork.operators.quantiles import exact_median
+from tillwork.operators.quantiles import exact_median, quantile_scores
 from tillwork.operators.rolling import rolling
 from tillwork.operators.slices import SlicedWindow, key_sum, lag, lead, running_max, running_sum
 from tillwork.session import configured
@@ -103,3 +103,10 @@ def test_median_of_even_odd_tied_and_huge_values(spark):
     values = [(key, value) for key, group in groups.items() for value in group]
     result = exact_median(frame(spark, values, "key STRING, value BIGINT"), ["key"], "value")
     assert_rows(result, [("even", 4, 3.0), ("odd", 3, 0.0), ("tied", 4, 1.0), ("huge", 2, 2.0**62)])
+
+
+def test_equal_values_get_equal_quantile_scores(spark):
+    rows = frame(spark, list(enumerate([1, 1, 1, 1, 1, 2, 3, 9])), "id INT, value INT")
+    measures = {"rising": F.col("value"), "falling": -F.col("id")}
+    result = quantile_scores(rows, "id", measures, bands=4).drop("value")
+    assert_rows(result, zip(range(8), [1, 1, 1, 1, 1, 3, 4, 4], [4, 4, 3, 3, 2, 2, 1, 1]))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwork.reference_sql import reference_sql
+from tillwork.plain_sql import plain_sql
 from tillwork.sources.files import Folder
 from tillwork.sources.tables import SCHEMAS
 
@@ -60,7 +60,7 @@ def duck(data_dir):
 
 def assert_matches_sql(result, job, data_dir):
     connection = duck(data_dir)
-    expected = connection.sql(reference_sql(job))
+    expected = connection.sql(plain_sql(job))
     shape = connection.from_arrow(to_arrow_schema(result.schema).empty_table())
     assert shape.columns == expected.columns
     assert list(map(str, shape.types)) == list(map(str, expected.types))
@@ -97,4 +97,5 @@ def _loosely(value):
 
 def _sort_key(row):
     exact = [value for value in row if not isinstance(value, float)]
-    return repr(exact), [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    floats = [value for value in row if isinstance(value, float) and not math.isnan(value)]
+    return repr(exact), floats

@@ -4,9 +4,10 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillwork.jobs import JOBS
-from tillwork.reference_sql import reference_sql
+from tillwork.plain_sql import plain_sql
+from tillwork.plans.audit.profile import column_profile
 
-each_job_with_sql = pytest.mark.parametrize("job", list(filter(reference_sql, JOBS.values())))
+each_job_with_sql = pytest.mark.parametrize("job", list(filter(plain_sql, JOBS.values())))
 
 
 @each_job_with_sql
@@ -19,6 +20,6 @@ def test_on_odd_rows_and_busy_keys(spark, odd_shop, as_if_large, job):
     assert_matches_sql(job(spark, odd_shop), job, odd_shop)
 
 
-@pytest.mark.parametrize("job", list(JOBS.values()))
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if job is not column_profile])
 def test_empty_tables_give_no_rows(spark, empty_shop, job):
     assert job(spark, empty_shop).collect() == []

@@ -4,9 +4,10 @@ import shutil
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 from tillwork.cli import main
 from tillwork.jobs import JOBS
+from tillwork.sources.stored import StoredTable
 from tillwork.streaming.order_totals import OrderTotals, stream_order_totals
 
 
@@ -30,6 +31,15 @@ def test_run_shows_rows_without_an_output_folder(small_shop, capsys):
     assert "12345" in capsys.readouterr().out
 
 
+def test_compact_lists_the_folders_that_it_retired(spark, store, capsys):
+    table = StoredTable(spark, store, "id BIGINT")
+    for _ in range(2):
+        table.append(spark.range(1))
+    main(["compact", store])
+    assert capsys.readouterr().out.splitlines() == table.retired_loads() != []
+    assert_rows(table.read(), [(0,), (0,)])
+
+
 def test_stream_processes_each_file_once(spark, small_shop, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -79,7 +79,7 @@ def test_frequent_searches(spark, data_dir):
 
 def test_frequent_items_when_sketches_overflow_and_tasks_are_empty(spark):
     # Thirty items with shares around the threshold, among 350,000 that occur once.
-    item = "CASE WHEN id % 100 < 30 AND id div 100 < 1400 + 25 * (id % 100) THEN id % 100 ELSE id END"
+    item = "if(id % 100 < 30 AND id div 100 < 1400 + 25 * (id % 100), id % 100, id)"
     rows = spark.range(400_000, numPartitions=70).selectExpr(f"string({item}) AS word")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         estimates = dict(frequent_items(rows, "word", 0.005, 0.001).collect())

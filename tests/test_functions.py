@@ -72,12 +72,20 @@ def test_only_one_whole_valid_object_counts(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
-        ("STRING", {'"a\\n\\ud83d\\ude00"': "a\n😀", '""': "", '"1"': "1"}, ["1", "true", "{}", "[]"]),
+        (
+            "STRING",
+            {'"a\\n\\ud83d\\ude00"': "a\n😀", '""': "", '"1"': "1"},
+            ["1", "true", "{}", "[]"],
+        ),
         ("BIGINT", {"-0": 0, str(-(2**63)): -(2**63)}, [str(2**63), "1.0", "1e2", '"1"', "true"]),
         ("INT", {str(2**31 - 1): 2**31 - 1}, [str(2**31), "1E0", "[1]"]),
         ("DOUBLE", {"1": 1.0, "1.5": 1.5, "1e2": 100.0}, ['"1.5"', "false"]),
         ("BOOLEAN", {"false": False}, ["0", '"true"']),
-        ("ARRAY<STRING>", {"[]": [], '["a",1,null,["b"]]': ["a", None, None, None]}, ['"[]"', "{}"]),
+        (
+            "ARRAY<STRING>",
+            {"[]": [], '["a",1,null,["b"]]': ["a", None, None, None]},
+            ['"[]"', "{}"],
+        ),
     ],
 )
 def test_members_are_never_converted(spark, kind, accepted, refused):

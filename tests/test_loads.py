@@ -98,7 +98,8 @@ def test_a_batch_rewrites_only_its_buckets_and_cannot_revive_an_order(spark, sto
 
 def test_a_late_change_splits_a_stored_version(spark, store):
     history = StatusHistory(spark, store)
-    history.apply(_changes(spark, (1, 1, "I", "paid"), (3, 1, "U", "paid"), (4, 2, "I", "new")), "a")
+    timely = _changes(spark, (1, 1, "I", "paid"), (3, 1, "U", "paid"), (4, 2, "I", "new"))
+    history.apply(timely, "a")
     assert history.read().count() == 2
     history.apply(_changes(spark, (2, 1, "U", "held")), "b")
     expected = [
@@ -128,5 +129,6 @@ def test_only_lines_without_any_change_are_quarantined(spark, shop, store):
     changes = [(1, 1, "I", at(), at()), (2, 2, "D", at(), at())]
     data_dir = shop(order_lines=lines, order_changes=changes)
     for _ in range(2):
-        assert_rows(daily_sales_mart(spark, data_dir, store), [(at().date(), None, None, 1, 1, 0, 0)])
+        sales = daily_sales_mart(spark, data_dir, store)
+        assert_rows(sales, [(at().date(), None, None, 1, 1, 0, 0)])
         assert_rows(SalesMart(spark, store).quarantine.read().select("line_id"), [(3,)])

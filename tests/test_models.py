@@ -63,11 +63,11 @@ def test_clusters_are_tighter_than_bands_of_activity(spark, data_root, odd_shop,
     points, cluster = np.log1p(accounts.filter(like="_count")), accounts.cluster_no
     assert list(cluster.unique()) == [1, 2, 3, 4, 5]
     centres = points.groupby(cluster).mean()
-    distances = pd.DataFrame({n: ((points - centre) ** 2).sum(axis=1) for n, centre in centres.iterrows()})
+    distances = centres.T.apply(lambda centre: ((points - centre) ** 2).sum(axis=1))
     assert (distances.idxmin(axis=1) == cluster).mean() >= 0.95
 
     def spread(groups):
-        return sum(((points.loc[rows] - points.loc[rows].mean()) ** 2).sum().sum() for rows in groups)
+        return sum(len(rows) * points.loc[rows].var(ddof=0).sum() for rows in groups)
 
     bands = np.array_split(np.argsort(points.sum(axis=1).to_numpy(), kind="stable"), 5)
     assert spread(points.groupby(cluster).groups.values()) <= spread(bands)

@@ -27,7 +27,8 @@ def deliver(spark, store, empty_shop, tmp_path):
     inbox.mkdir()
 
     def land_and_run(job_class, *rows):
-        pq.write_table(arrow_table(rows, SCHEMAS[job_class.feed]), inbox / f"{next(numbers)}.parquet")
+        delivery = arrow_table(rows, SCHEMAS[job_class.feed])
+        pq.write_table(delivery, inbox / f"{next(numbers)}.parquet")
         job = job_class(spark, store, empty_shop)
         job.queries = job.catch_up(str(inbox))
         return job
@@ -139,8 +140,8 @@ def test_an_error_waits_for_a_delayed_click_and_is_then_forgotten(spark, deliver
     with configured(spark, counting):
         deliver(ClickErrors, event(1, "error", 59), event(2, "error", 60))
         deliver(ClickErrors, event(3, "click", 0, 120))
-        for minute in (1000, 2000, 3000):
-            job = deliver(ClickErrors, event(minute, "click", minute), event(-minute, "error", minute))
+        for m in (1000, 2000, 3000):
+            job = deliver(ClickErrors, event(m, "click", m), event(-m, "error", m))
     pairs = [(3, 1, 1, 59 * 60_000_000), *((m, -m, 1, 0) for m in (1000, 2000, 3000))]
     assert_rows(job.result(), pairs)
     assert all(state.numRowsRemoved for state in job.queries[0].lastProgress.stateOperators)

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or let a streaming job catch up with its inbox."""
+"""The command line: list the jobs, run one, let a stream catch up, or compact a stored table."""
 
 import argparse
 import inspect
@@ -8,9 +8,10 @@ from datetime import datetime
 from tillwork.jobs import JOBS, STREAMS
 from tillwork.session import build_session
 from tillwork.sources.formats import FORMATS, write_table
+from tillwork.sources.stored import StoredTable
 
 # How to read a job's option from text, by the type of its default value.
-_OPTION_READERS = {int: int, float: float, datetime: datetime.fromisoformat, type(None): str}
+_OPTION_READERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,10 +40,18 @@ def _stream(arguments: argparse.Namespace) -> None:
     job.catch_up(arguments.inbox)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    table = StoredTable.open(build_session(arguments.master), arguments.table)
+    table.compact()
+    for folder in table.retired_loads():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, if not given to spark-submit")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--data", required=True, help="folder of the input tables")
-    common.add_argument("--master", help="Spark master, if not given to spark-submit")
 
     parser = argparse.ArgumentParser(prog="tillwork", description="Shop analytics on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -59,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
             is_list = isinstance(default, tuple)
             one.add_argument(
                 f"--{option.replace('_', '-')}",
-                type=_OPTION_READERS[type(default[0] if is_list else default)],
+                type=_OPTION_READERS.get(type(default[0] if is_list else default), str),
                 nargs="+" if is_list else None,
                 default=default,
                 help="default: %(default)s",
@@ -70,6 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder where the feed's Parquet files land")
     stream.add_argument("--store", required=True, help="folder of the job's tables and checkpoints")
+
+    compact = commands.add_parser(
+        "compact", parents=[session], help="compact a stored table and list the folders it retired"
+    )
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", help="folder of the table; its job must not be running")
     return parser
 
 

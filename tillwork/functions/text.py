@@ -12,3 +12,8 @@ def canonical_label(text: Column) -> Column:
 def canonical_phrase(text: Column) -> Column:
     """Like `canonical_label`, with each run of spaces, tabs and line breaks made one space."""
     return canonical_label(F.regexp_replace(text, r"[ \t\r\n]+", " "))
+
+
+def words_of(text: Column) -> Column:
+    """The runs of letters and digits of any script, in lower case and in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

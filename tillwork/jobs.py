@@ -10,8 +10,9 @@ from tillwork.loads import (
     status_history,
 )
 from tillwork.models import account_clusters, recommendations, return_risk
-from tillwork.plans.catalogue import categories, products, stock
-from tillwork.plans.orders import pricing, quality
+from tillwork.plans.audit import keys, profile
+from tillwork.plans.catalogue import categories, products, search, stock
+from tillwork.plans.orders import buyers, fulfilment, pricing, quality, settlement
 from tillwork.plans.sales import customers, regions
 from tillwork.plans.traffic import accounts, estimates, journeys, props, volumes
 from tillwork.streaming import (
@@ -32,19 +33,27 @@ _FUNCTIONS = (
     regions.sales_subtotals,
     pricing.list_price_at_order,
     pricing.promotion_sales,
+    pricing.promotion_uplift,
     quality.flag_order_lines,
     quality.order_reconciliation,
+    settlement.payment_reconciliation,
+    fulfilment.order_status_durations,
+    buyers.account_value_segments,
     categories.category_tree_sales,
     products.top_products,
+    products.product_abc_classes,
     products.smoothed_product_demand,
     products.products_bought_together,
     products.trending_tags,
+    search.search_word_matches,
     stock.stock_grouping_sets,
     stock.stock_snapshot_diff,
+    stock.stock_cover,
     accounts.account_trailing_activity,
     accounts.median_value_per_account,
     accounts.cohort_retention,
     accounts.linked_account_groups,
+    accounts.signed_out_event_owners,
     estimates.approx_distinct_devices,
     estimates.approx_load_quantiles,
     estimates.approx_frequent_searches,
@@ -52,6 +61,7 @@ _FUNCTIONS = (
     journeys.errors_after_click,
     journeys.account_sessions,
     journeys.session_funnel,
+    journeys.event_transitions,
     journeys.campaign_attribution,
     props.expand_event_props,
     props.daily_props_sum,
@@ -59,6 +69,9 @@ _FUNCTIONS = (
     volumes.hourly_event_counts,
     volumes.sliding_active_devices,
     volumes.late_event_audit,
+    volumes.hourly_error_rates,
+    keys.orphan_key_audit,
+    profile.column_profile,
     daily_totals.daily_totals_refresh,
     event_log.event_log_ingest,
     exports.table_round_trip,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.strict_csv import split_record
 from tillwork.operators.changes import latest
+from tillwork.operators.once import with_column_once
 from tillwork.operators.rules import first_verdict
 from tillwork.sources.scratch import materialize, scratch_folder
 from tillwork.sources.stored import StoredTable
@@ -27,7 +28,8 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     names = HEADER.split(",")
     ref, order_id, paid_at, amount, memo = (F.col("fields")[index] for index in range(len(names)))
     cents = F.replace(_if_written_as(AMOUNT_PATTERN, amount), F.lit("."))
-    typed = lines.withColumn("fields", split_record(F.col("line_text"), len(names))).withColumns(
+    split = with_column_once(lines, "fields", split_record(F.col("line_text"), len(names)))
+    typed = split.withColumns(
         {
             "payment_ref": F.nullif(ref, F.lit("")),
             "order_id": _if_written_as(ORDER_ID_PATTERN, order_id).try_cast("long"),

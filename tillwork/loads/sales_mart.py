@@ -7,7 +7,7 @@ from tillwork.functions.numbers import sum_or_zero
 from tillwork.functions.times import day_of
 from tillwork.operators.changes import latest
 from tillwork.operators.lookup import lookup
-from tillwork.sources.feeds import is_delete
+from tillwork.sources.feeds import is_sale
 from tillwork.sources.scratch import materialize, scratch_folder
 from tillwork.sources.stored import StoredTable
 from tillwork.sources.tables import SCHEMAS, load
@@ -28,8 +28,7 @@ class SalesMart:
         self, changes: DataFrame, lines: DataFrame, accounts: DataFrame, products: DataFrame
     ) -> None:
         """Replace both tables. Orders whose newest change deletes or cancels them do not count."""
-        counts = ~is_delete() & ~F.col("status").eqNullSafe("cancelled")
-        changes = changes.select("order_id", "change_id", "account_id", counts.alias("counts"))
+        changes = changes.select("order_id", "change_id", "account_id", is_sale().alias("counts"))
         orders = lookup(latest(changes, ["order_id"], "change_id"), accounts, "account_id")
         orders = materialize(orders.select("order_id", "sales_region", "counts"), "order-regions")
         self.quarantine.replace(lookup(lines, orders, "order_id", how="left_anti"))

@@ -18,6 +18,14 @@ HISTORY_SCHEMA = """
     valid_to TIMESTAMP_NTZ, is_current BOOLEAN, bucket INT"""
 
 
+def status_versions(changes: DataFrame, like: DataFrame) -> DataFrame:
+    """The status periods of the orders whose changes, repeated or not, are all in `changes`."""
+    once = changes.select("order_id", "change_id", "op", "changed_ts", "status").distinct()
+    return versions(
+        once, ["order_id"], "change_id", "changed_ts", ["status"], is_delete(), like=like
+    )
+
+
 class StatusHistory:
     """A stored history table, and the log of changes that it is corrected from.
 
@@ -39,15 +47,7 @@ class StatusHistory:
         buckets = self.log.partitions_of(changes)
         touched = changes.select("order_id").distinct()
         logged = self.log.read(buckets)
-        rebuilt = versions(
-            lookup(logged, touched, "order_id", how="left_semi").distinct(),
-            ["order_id"],
-            "change_id",
-            "changed_ts",
-            ["status"],
-            is_delete(),
-            like=logged,
-        )
+        rebuilt = status_versions(lookup(logged, touched, "order_id", how="left_semi"), like=logged)
         untouched = lookup(self.history.read(buckets), touched, "order_id", how="left_anti")
         self.history.replace(untouched.unionByName(with_bucket(rebuilt)), batch, buckets)
 

@@ -26,7 +26,8 @@ def account_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
         .agg(*(F.count_if(is_type(name)).alias(f"{name}_count") for name in COUNTED_TYPES)),
         "account-counts",
     )
-    accounts = counts.withColumns({f"log_{name}": F.log1p(f"{name}_count") for name in COUNTED_TYPES})
+    logarithms = {f"log_{name}": F.log1p(f"{name}_count") for name in COUNTED_TYPES}
+    accounts = counts.withColumns(logarithms)
     start = _band_centres(accounts, k)
     if not start:
         return counts.withColumn("cluster_no", F.lit(1))
@@ -45,7 +46,8 @@ def account_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def _band_centres(accounts: DataFrame, k: int) -> Centres:
     """The mean points of up to `k` bands of about equally many accounts, by overall activity."""
     activity = sum(map(F.col, COORDINATES))
-    tops = F.percentile_approx(activity, [band / k for band in range(1, k + 1)])
-    band = sum(((activity > top).cast("int") for top in accounts.agg(tops).first()[0] or ()), F.lit(0))
+    shares = [band / k for band in range(1, k + 1)]
+    tops = accounts.agg(F.percentile_approx(activity, shares)).first()[0] or ()
+    band = sum(((activity > top).cast("int") for top in tops), F.lit(0))
     bands = accounts.groupBy(band.alias("band")).agg(F.array(*map(F.avg, COORDINATES)))
     return [centre for _, centre in sorted(bands.collect())]

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwork.operators.once import with_column_once
+
 JSON_WHITE_SPACE = " \t\r\n"
 
 
@@ -27,7 +29,7 @@ def expand_json(rows: DataFrame, column: str, members: Mapping[str, tuple[str, s
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     opens_object = text.startswith("{") | F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
-    parsed = _with_once(rows, _parsed=F.when(opens_object, F.try_parse_json(sealed)))
+    parsed = with_column_once(rows, "_parsed", F.when(opens_object, F.try_parse_json(sealed)))
 
     is_object = F.try_variant_get("_parsed", "$[1]", "bigint").eqNullSafe(seal)
     typed = {
@@ -42,16 +44,6 @@ def may_have_member(text: Column, name: str) -> Column:
     return text.contains(f'"{name}"') | text.contains("\\u")
 
 
-def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly `columns` so that each is computed once per row.
-
-    The optimizer would copy a plain projection into later filters. It cannot see through a
-    generator, even one that always yields a single row.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def _member(path: str, kind: T.DataType) -> Column:
     return _typed(F.try_variant_get("_parsed", path, "variant"), kind)
 

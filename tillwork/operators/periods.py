@@ -1,6 +1,11 @@
-"""Totals of the rows that fall within periods, which may overlap or be open-ended."""
+"""Totals of the rows that fall within periods, which may overlap or be open-ended.
+
+Joining rows to periods would multiply a busy key's rows by its periods. Instead each total is
+the difference of two running totals, read just before the period's start and just before its end.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,85 +19,94 @@ from tillwork.operators.slices import SlicedWindow, lag, lead, running_sum
 from tillwork.sources.scratch import materialize
 
 
-def period_totals(
-    periods: DataFrame,
-    rows: DataFrame,
-    by: Sequence[str],
-    *,
-    period_id: str,
-    start: str,
-    end: str,
-    time: str,
-    sums: Mapping[str, Column],
-    distinct: str,
-) -> DataFrame:
-    """One row per period with `sums` and `distinct_count` over the same-key rows within it.
+@dataclass(frozen=True)
+class Periods:
+    """A `table` with one period per `ids`, which covers rows of its key `by`.
 
     A period runs from `start` until just before `end`, or for ever if that is null.
-    `distinct_count` is the exact number of non-null values of the column `distinct`.
-
-    Joining rows to periods would multiply a busy key's rows by its periods. Instead each total
-    is the difference of two running totals, read just before the period's start and its end.
-    The distinct values are those first seen before the end, less those last seen before the
-    start, less those that were seen before and after but skip the period itself.
     """
-    valid = periods.where(F.col(start) < F.coalesce(end, moment(datetime.max)))
-    visits = _visits(rows, valid.select(*by).distinct(), time, sums, distinct)
-
-    is_value = F.col(distinct).isNotNull()
-    entries = visits.select(
-        *by,
-        time,
-        *sums,
-        (is_value & F.col("_previous").isNull()).cast("long").alias("_arrived"),
-        (is_value & F.col("_next").isNull()).cast("long").alias("_left"),
-    )
-    last_inside = F.coalesce(F.col(end) - interval(MICROSECOND), moment(datetime.max))
-    edges = F.array(
-        F.struct((F.col(start) - interval(MICROSECOND)).alias(time), F.lit(-1).alias("_sign")),
-        F.struct(last_inside.alias(time), F.lit(1).alias("_sign")),
-    )
-    ledger = entries.unionByName(
-        valid.select(*by, period_id, F.inline(edges)), allowMissingColumns=True
-    )
-    folds = {name: running_sum(name) for name in (*sums, "_arrived", "_left")}
-    sign = F.col("_sign")
-    readings = (
-        SlicedWindow(by, [time], like=ledger)
-        .apply(ledger, **folds)
-        .where(sign.isNotNull())
-        .select(
-            period_id,
+
+    table: DataFrame
+    ids: Sequence[str]
+    by: Sequence[str]
+    start: str
+    end: str
+
+    def totals(self, rows: DataFrame, time: str, sums: Mapping[str, Column]) -> DataFrame:
+        """One row per period with integer `sums` over the rows within it, 0 without any."""
+        readings = self._readings(self._covered(rows, time, sums), time, list(sums), like=rows)
+        signed = readings.withColumns({name: F.col("_sign") * F.col(name) for name in sums})
+        return self._added_up(signed, list(sums))
+
+    def totals_with_distinct(
+        self, rows: DataFrame, time: str, sums: Mapping[str, Column], distinct: str
+    ) -> DataFrame:
+        """Like `totals`, plus the exact `distinct_count` of the non-null values of `distinct`.
+
+        The values in a period are those first seen before its end, less those last seen before
+        its start, less those that were seen before and after but skip the period itself.
+        """
+        visits = self._covered(rows, time, sums, distinct)
+        window = SlicedWindow([*self.by, distinct], [time], like=rows)
+        visits = materialize(window.apply(visits, _previous=lag(time), _next=lead(time)), "visits")
+
+        is_value, sign = F.col(distinct).isNotNull(), F.col("_sign")
+        firsts_and_lasts = {
+            "_arrived": (is_value & F.col("_previous").isNull()).cast("long"),
+            "_left": (is_value & F.col("_next").isNull()).cast("long"),
+        }
+        entries = visits.withColumns(firsts_and_lasts)
+        readings = self._readings(entries, time, [*sums, *firsts_and_lasts], like=visits).select(
+            *self.ids,
             *((sign * F.col(name)).alias(name) for name in sums),
             F.when(sign > 0, F.col("_arrived")).otherwise(-F.col("_left")).alias("distinct_count"),
         )
-    )
-
-    absences = visits.where(is_value).select(
-        *by, (F.col(time) + interval(MICROSECOND)).alias("_away"), "_next"
-    )
-    skipping = (
-        range_join(valid.select(*by, period_id, start, end), absences, by, start, "_away", "_next")
-        .where(F.col("_next") >= F.col(end))
-        .select(period_id, F.lit(-1).alias("distinct_count"))
-    )
-    return (
-        readings.unionByName(skipping, allowMissingColumns=True)
-        .unionByName(periods.select(period_id), allowMissingColumns=True)
-        .groupBy(period_id)
-        .agg(*(sum_or_zero(name).alias(name) for name in (*sums, "distinct_count")))
-    )
-
-
-def _visits(
-    rows: DataFrame, keys: DataFrame, time: str, sums: Mapping[str, Column], distinct: str
-) -> DataFrame:
-    """One row per key, value and time, with the times of the value's previous and next visit."""
-    by = keys.columns
-    visits = (
-        lookup(rows.where(F.col(time).isNotNull()), keys, *by, how="left_semi")
-        .groupBy(*by, distinct, time)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    )
-    window = SlicedWindow([*by, distinct], [time], like=rows)
-    return materialize(window.apply(visits, _previous=lag(time), _next=lead(time)), "visits")
+
+        away = (F.col(time) + interval(MICROSECOND)).alias("_away")
+        absences = visits.where(is_value).select(*self.by, away, "_next")
+        skipping = (
+            range_join(self._valid(), absences, self.by, self.start, "_away", "_next")
+            .where(F.col("_next") >= F.col(self.end))
+            .select(*self.ids, F.lit(-1).alias("distinct_count"))
+        )
+        terms = readings.unionByName(skipping, allowMissingColumns=True)
+        return self._added_up(terms, [*sums, "distinct_count"])
+
+    def _valid(self) -> DataFrame:
+        periods = self.table.select(*self.ids, *self.by, self.start, self.end)
+        return periods.where(F.col(self.start) < F.coalesce(self.end, moment(datetime.max)))
+
+    def _covered(
+        self, rows: DataFrame, time: str, sums: Mapping[str, Column], *also_by: str
+    ) -> DataFrame:
+        """`sums` per key and time, for the keys that have a period."""
+        keys = self._valid().select(*self.by).distinct()
+        return (
+            lookup(rows.where(F.col(time).isNotNull()), keys, *self.by, how="left_semi")
+            .groupBy(*self.by, *also_by, time)
+            .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        )
+
+    def _readings(
+        self, entries: DataFrame, time: str, names: Sequence[str], like: DataFrame
+    ) -> DataFrame:
+        """Running sums of `names` before each period's start (`_sign` -1) and its end (1)."""
+        before_start = F.col(self.start) - interval(MICROSECOND)
+        before_end = F.coalesce(F.col(self.end) - interval(MICROSECOND), moment(datetime.max))
+        both = F.array(
+            F.struct(before_start.alias(time), F.lit(-1).alias("_sign")),
+            F.struct(before_end.alias(time), F.lit(1).alias("_sign")),
+        )
+        edges = self._valid().select(*self.by, *self.ids, F.inline(both))
+        ledger = entries.select(*self.by, time, *names).unionByName(edges, allowMissingColumns=True)
+        like = like.select(*self.by, time).union(edges.select(*self.by, time))
+        window = SlicedWindow(self.by, [time], like)
+        running = window.apply(ledger, **{name: running_sum(name) for name in names})
+        return running.where(F.col("_sign").isNotNull())
+
+    def _added_up(self, terms: DataFrame, names: Sequence[str]) -> DataFrame:
+        return (
+            terms.unionByName(self.table.select(*self.ids), allowMissingColumns=True)
+            .groupBy(*self.ids)
+            .agg(*(sum_or_zero(name).alias(name) for name in names))
+        )

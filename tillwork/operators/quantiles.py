@@ -1,8 +1,8 @@
 """Exact order statistics of groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.slices import SlicedWindow, key_sum, running_sum
@@ -24,3 +24,24 @@ def exact_median(
     lower = F.min(F.when(twice_rank >= count, F.col(value))).cast("double")
     upper = F.min(F.when(twice_rank > count, F.col(value))).cast("double")
     return ranked.groupBy(*by, "value_count").agg(((lower + upper) / 2).alias("median"))
+
+
+def quantile_scores(
+    rows: DataFrame, key: str, measures: Mapping[str, Column], bands: int
+) -> DataFrame:
+    """Add for each of `measures` a score from 1 to `bands`, by the share of rows with less.
+
+    Unlike with `ntile`, equal values get equal scores and no task ranks all the rows. `key`
+    must be unique and the measures not null. `rows` is read several times.
+    """
+    values = F.posexplode(F.array(*(-measure for measure in measures.values())))
+    unpivoted = rows.select(key, values.alias("_measure", "_negated"))
+    ranked = SlicedWindow(["_measure"], ["_negated"], like=unpivoted).apply(
+        unpivoted, _not_less=running_sum(F.lit(1)), _all=key_sum(F.lit(1))
+    )
+    score = 1 + F.expr(f"int({bands} * (_all - _not_less) div _all)")
+    scores = (
+        F.max(F.when(F.col("_measure") == number, score)).alias(name)
+        for number, name in enumerate(measures)
+    )
+    return rows.join(ranked.groupBy(key).agg(*scores), key)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def reference_sql(job: Callable) -> str | None:
+def plain_sql(job: Callable) -> str | None:
     """The statement in the `.sql` file beside `job` that bears its name, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

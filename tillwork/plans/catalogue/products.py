@@ -8,8 +8,11 @@ from tillwork.functions.text import canonical_label
 from tillwork.functions.times import day_of, week_of
 from tillwork.operators.baskets import top_partners
 from tillwork.operators.ranking import top_k
+from tillwork.operators.rules import first_verdict
 from tillwork.operators.series import smoothed_level
+from tillwork.operators.slices import SlicedWindow, key_sum, running_sum
 from tillwork.sources.feeds import each_event_once, is_type
+from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import load
 
 
@@ -38,6 +41,33 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return titled.select("place", "product_id", "title", "line_count", "net_cents")
 
 
+def product_abc_classes(
+    spark: SparkSession, data_dir: str, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
+    """Every product with positive net sales, ranked and put in class A, B or C.
+
+    Class A is the fewest best sellers that reach `a_share` of these sales, and B the further
+    ones needed to reach `b_share`. The ranking covers the whole catalogue but is done in slices.
+    """
+    sales = sales_per_product(load(spark, data_dir, "order_lines")).where(F.col("net_cents") > 0)
+    sales = materialize(sales, "product-sales").withColumn("negated", -F.col("net_cents"))
+    ranked = SlicedWindow([], ["negated", "product_id"], like=sales).apply(
+        sales,
+        place=running_sum(F.lit(1)),
+        so_far=running_sum("net_cents"),
+        total=key_sum("net_cents"),
+    )
+    share_before = (F.col("so_far") - F.col("net_cents")) / F.col("total")
+    classes = {"A": share_before < a_share, "B": share_before < b_share}
+    return ranked.select(
+        "product_id",
+        "place",
+        "net_cents",
+        (F.col("so_far") / F.col("total")).alias("cumulative_share"),
+        first_verdict(classes, otherwise="C").alias("abc_class"),
+    )
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each product the others most often in the same order, with their lift."""
     lines = demand_lines(load(spark, data_dir, "order_lines"))

@@ -1,12 +1,17 @@
 """Stock counts. A row is a pallet, and identical rows are different pallets."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero
+from tillwork.functions.times import interval
 from tillwork.operators.diff import diff
 from tillwork.operators.lookup import lookup
+from tillwork.operators.rules import first_verdict
 from tillwork.operators.subtotals import subtotals
+from tillwork.plans.catalogue.products import demand_lines
 from tillwork.sources.tables import load
 
 
@@ -48,3 +53,38 @@ def stock_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     old = dated.dropna(subset="next_date").withColumn("snapshot_date", F.col("next_date"))
     new = dated.dropna(subset="previous_date")
     return diff(old.select(*pallets.columns), new.select(*pallets.columns))
+
+
+def stock_cover(
+    spark: SparkSession, data_dir: str, demand_days: int = 28, low_days: int = 14
+) -> DataFrame:
+    """How many days each product's stock will last, as of the latest stock count.
+
+    Stock is the units on pallets not graded as damaged. It is set against the product's mean
+    daily demand over the `demand_days` through the day of the count. Products with neither
+    stock nor demand are left out.
+    """
+    pallets = load(spark, data_dir, "stock_snapshots")
+    # As a literal, the date lets both scans skip the files of other days.
+    counted_on = F.lit(pallets.agg(F.max("snapshot_date")).first()[0]).cast("date")
+    until = F.date_add(counted_on, 1).cast("timestamp_ntz")
+    since = until - interval(timedelta(days=demand_days))
+
+    is_sellable = (F.col("units") > 0) & ~F.col("grade").eqNullSafe("damaged")
+    stock = pallets.where((F.col("snapshot_date") == counted_on) & is_sellable)
+    demand = demand_lines(load(spark, data_dir, "order_lines")).where(
+        (F.col("placed_ts") >= since) & (F.col("placed_ts") < until)
+    )
+    outlooks = {
+        "sold_out": F.col("stock_units") == 0,
+        "idle": F.col("demand_units") == 0,
+        "low": F.col("cover_days") < low_days,
+    }
+    return (
+        stock.unionByName(demand, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(sum_or_zero("units"), sum_or_zero("quantity"))
+        .toDF("product_id", "stock_units", "demand_units")
+        .withColumn("cover_days", F.try_divide(F.col("stock_units") * demand_days, "demand_units"))
+        .withColumn("outlook", first_verdict(outlooks, otherwise="enough"))
+    )

@@ -1,10 +1,14 @@
 """Order lines against the prices and promotions in force when they were placed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.times import MICROSECOND, day_of, interval, micros_between
 from tillwork.operators.asof import asof_join
-from tillwork.operators.periods import period_totals
+from tillwork.operators.periods import Periods
+from tillwork.plans.catalogue.products import demand_lines
 from tillwork.sources.tables import load
 
 
@@ -33,20 +37,43 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Promotions may overlap or have no end; a line within several counts fully in each.
     """
-    totals = period_totals(
-        load(spark, data_dir, "promotions"),
-        load(spark, data_dir, "order_lines"),
-        ["product_id"],
-        period_id="promo_id",
-        start="start_ts",
-        end="end_ts",
-        time="placed_ts",
-        sums={
-            "line_count": F.lit(1),
-            "units": F.col("quantity"),
-            "net_cents": F.col("amount_cents"),
-        },
-        distinct="order_id",
-    )
+    promotions, lines = load(spark, data_dir, "promotions"), load(spark, data_dir, "order_lines")
+    periods = Periods(promotions, ["promo_id"], ["product_id"], "start_ts", "end_ts")
+    sums = {"line_count": F.lit(1), "units": F.col("quantity"), "net_cents": F.col("amount_cents")}
+    totals = periods.totals_with_distinct(lines, "placed_ts", sums, distinct="order_id")
     order_count = F.col("distinct_count").alias("order_count")
     return totals.select("promo_id", "line_count", order_count, "units", "net_cents")
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:
+    """Each promotion's units per day against those of its product in the days before it.
+
+    Both periods are cut to the days that the order lines span, and a period with nothing left
+    has no rate. `uplift` is 0.5 for half as much again, and null without sales to compare with.
+    """
+    lines = load(spark, data_dir, "order_lines")
+    day = day_of("placed_ts")
+    span = lines.agg(F.min(day), F.date_add(F.max(day), 1)).first()
+    opening, closing = (F.lit(edge).cast("timestamp_ntz") for edge in span)
+
+    def phase(is_during: bool, start: Column, end: Column) -> Column:
+        start, end = F.greatest(start, opening), F.least(end, closing)
+        return F.struct(F.lit(is_during).alias("is_during"), start.alias("start"), end.alias("end"))
+
+    start, baseline = F.col("start_ts"), interval(timedelta(days=baseline_days))
+    both = F.array(phase(True, start, F.col("end_ts")), phase(False, start - baseline, start))
+    days = micros_between(F.col("start"), F.col("end")) / (timedelta(days=1) / MICROSECOND)
+    phases = load(spark, data_dir, "promotions").select("promo_id", "product_id", F.inline(both))
+    phases = phases.withColumn("days", F.when(days > 0, days))
+
+    periods = Periods(phases, ["promo_id", "is_during", "days"], ["product_id"], "start", "end")
+    rate = F.col("units") / F.col("days")
+    return (
+        periods.totals(demand_lines(lines), "placed_ts", {"units": F.col("quantity")})
+        .groupBy("promo_id")
+        .agg(
+            F.max(F.when(F.col("is_during"), rate)).alias("units_per_day"),
+            F.max(F.when(~F.col("is_during"), rate)).alias("baseline_units_per_day"),
+        )
+        .withColumn("uplift", F.try_divide("units_per_day", "baseline_units_per_day") - 1)
+    )

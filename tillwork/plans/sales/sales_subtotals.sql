@@ -4,7 +4,7 @@ SELECT CASE grouping(r_name, n_name) WHEN 0 THEN 'nation' WHEN 1 THEN 'region' E
        n_name AS nation,
        count(*) AS order_count,
        count(DISTINCT o_custkey) AS customer_count,
-       sum(CASE WHEN isfinite(o_totalprice) THEN round(o_totalprice * 100)::BIGINT ELSE 0 END)::BIGINT
+       sum(if(isfinite(o_totalprice), round(o_totalprice * 100)::BIGINT, 0))::BIGINT
            AS sales_cents
 FROM orders
 LEFT JOIN (

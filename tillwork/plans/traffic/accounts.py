@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import week_of
+from tillwork.operators.asof import asof_join
 from tillwork.operators.components import connected_components
 from tillwork.operators.lookup import lookup
 from tillwork.operators.quantiles import exact_median
@@ -89,5 +90,29 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signed_out_event_owners(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each signed-out event with the account that was last signed in on its device.
+
+    This ties anonymous browsing to a likely owner. An account seen more than `days` before the
+    event does not count, and later sign-ins never do.
+    """
+    events = load(spark, data_dir, "shop_events")
+    owned = asof_join(
+        each_event_once(events.where(F.col("account_id").isNull()), "device_id", "event_ts"),
+        events.select("device_id", "event_ts", "event_id", "account_id").dropna(),
+        ["device_id"],
+        "event_ts",
+        "event_id",
+        within=timedelta(days=days),
+        like=events,
+    )
+    return owned.select(
+        "event_id",
+        "device_id",
+        F.col("match.account_id").alias("likely_account_id"),
+        F.col("match.event_ts").alias("last_signed_in_ts"),
+    )
+
+
 def _signed_in_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "shop_events").where(F.col("account_id").isNotNull())

@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero
 from tillwork.functions.text import canonical_label
-from tillwork.functions.times import micros_between
+from tillwork.functions.times import interval, micros_between
 from tillwork.operators.asof import asof_join
 from tillwork.operators.intervals import interval_join
 from tillwork.operators.json_columns import expand_json, may_have_member
 from tillwork.operators.sessions import funnel, sessions
+from tillwork.operators.slices import SlicedWindow, lead
 from tillwork.sources.feeds import each_event_once, is_type
 from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import load
@@ -38,6 +39,31 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event type, how often each type comes next in a device session, or nothing does.
+
+    Events tied in time follow each other by id. The last event of a session has `is_exit` and
+    no `to_type`. `share` is the part of all steps from `from_type`.
+    """
+    events = load(spark, data_dir, "shop_events").dropna(subset=["device_id", "event_ts"])
+    steps = SlicedWindow(["device_id"], ["event_ts", "event_id"], like=events).apply(
+        each_event_once(events, "device_id", "event_ts", "event_type"),
+        next_ts=lead("event_ts"),
+        next_type=lead("event_type"),
+    )
+    continues = (F.col("next_ts") <= F.col("event_ts") + interval(SESSION_GAP)).eqNullSafe(True)
+    all_steps = F.sum("step_count").over(Window.partitionBy("from_type"))
+    return (
+        steps.groupBy(
+            F.col("event_type").alias("from_type"),
+            F.when(continues, F.col("next_type")).alias("to_type"),
+            (~continues).alias("is_exit"),
+        )
+        .agg(F.count("*").alias("step_count"))
+        .withColumn("share", F.col("step_count") / all_steps)
+    )
+
+
 def last_view_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its account's latest view at or before it, of any product."""
     events = load(spark, data_dir, "shop_events")

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.numbers import sum_or_zero
-from tillwork.functions.times import day_of, interval
+from tillwork.functions.times import MICROSECOND, day_of, epoch_micros, interval
 from tillwork.operators.slices import SlicedWindow, running_max
 from tillwork.operators.subtotals import cube_levels, subtotals
 from tillwork.operators.windows import time_windows
-from tillwork.sources.feeds import each_event_once
+from tillwork.sources.feeds import each_event_once, is_type
 from tillwork.sources.tables import load
 
 
@@ -87,3 +87,35 @@ def late_event_audit(
     ]
     per_channel = lags.groupBy("channel").agg(F.array(*outcomes).alias("outcomes"))
     return per_channel.select("channel", F.inline("outcomes"))
+
+
+def hourly_error_rates(
+    spark: SparkSession, data_dir: str, days: int = 7, min_z: float = 3.0, min_errors: int = 5
+) -> DataFrame:
+    """Errors per hour and channel against the channel's usual rate, with spikes flagged.
+
+    The usual rate is that of the preceding `days`, with one error and one other event added so
+    that it is never 0 or 1. `z_score` is the excess of errors in binomial standard deviations.
+    Both are null for an hour without traffic in the days before.
+    """
+    events = load(spark, data_dir, "shop_events")
+    events = each_event_once(events, "channel", "event_ts", is_type("error").alias("is_error"))
+    counts = {"event_count": F.count("*"), "error_count": F.count_if("is_error")}
+    hours = time_windows(events, "event_ts", ["channel"], counts, timedelta(hours=1))
+
+    # This window sees at most one row per hour of the calendar.
+    before = (
+        Window.partitionBy("channel")
+        .orderBy(epoch_micros(F.col("window_start")))
+        .rangeBetween(-(timedelta(days=days) // MICROSECOND), -1)
+    )
+    usual_rate = (F.sum("error_count").over(before) + 1) / (F.sum("event_count").over(before) + 2)
+    expected = F.col("event_count") * F.col("usual_rate")
+    z_score = (F.col("error_count") - expected) / F.sqrt(expected * (1 - F.col("usual_rate")))
+    is_spike = (F.col("z_score") >= min_z) & (F.col("error_count") >= min_errors)
+    return (
+        hours.drop("window_end")
+        .withColumn("usual_rate", usual_rate)
+        .withColumn("z_score", z_score)
+        .withColumn("is_spike", is_spike.eqNullSafe(True))
+    )

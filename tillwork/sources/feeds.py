@@ -21,3 +21,8 @@ def is_type(*event_types: str) -> Column:
 def is_delete() -> Column:
     """Whether an order change deletes its order. Any other change carries the whole row."""
     return F.col("op") == "D"
+
+
+def is_sale() -> Column:
+    """Whether an order counts as sold after this change: it is neither deleted nor cancelled."""
+    return ~is_delete() & ~F.col("status").eqNullSafe("cancelled")
