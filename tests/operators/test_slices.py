@@ -85,6 +85,13 @@ def test_cuts_from_unrelated_rows_do_not_change_results(spark):
     assert_rows(result, [(n % 2, n, n // 2 + 1) for n in range(100)])
 
 
+def test_probes_get_their_reading_in_slices_without_rows(spark):
+    probes = spark.range(1000).selectExpr("id AS place")
+    rows = frame(spark, [(100, 1), (900, 10)], "place BIGINT, value BIGINT")
+    result = SlicedWindow([], ["place"], probes).read_at(probes, rows, total=running_sum("value"))
+    assert_rows(result, [(n, (n >= 100) + 10 * (n >= 900)) for n in range(1000)])
+
+
 @pytest.mark.parametrize(("n", "last_n"), [(1, [5, 0, 2, 9]), (2, [5, 5, 2, 11])])
 def test_rolling_gives_a_null_its_place(spark, n, last_n):
     values = [(1, 0, 5), (1, 1, None), (1, 2, 2), (1, 3, 9)]

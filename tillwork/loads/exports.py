@@ -15,6 +15,7 @@ def table_round_trip(spark: SparkSession, data_dir: str, store: str | None = Non
     """Export the order changes to Parquet, ORC, CSV and JSON, and read each copy back.
 
     The copies go to `<store>/<format>`, in folders by month; those paths must not exist yet.
+    The feed lies in order of arrival, so a task meets few months and nothing needs a shuffle.
     """
     store = store or scratch_folder(spark, "exports")
     changes = load(spark, data_dir, "order_changes")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.numbers import sum_or_zero
 from tillwork.functions.times import day_of
 from tillwork.operators.changes import latest
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, missing_keys
 from tillwork.sources.feeds import is_sale
 from tillwork.sources.scratch import materialize, scratch_folder
 from tillwork.sources.stored import StoredTable
@@ -31,7 +31,8 @@ class SalesMart:
         changes = changes.select("order_id", "change_id", "account_id", is_sale().alias("counts"))
         orders = lookup(latest(changes, ["order_id"], "change_id"), accounts, "account_id")
         orders = materialize(orders.select("order_id", "sales_region", "counts"), "order-regions")
-        self.quarantine.replace(lookup(lines, orders, "order_id", how="left_anti"))
+        unknown = missing_keys(lines, orders, "order_id")
+        self.quarantine.replace(lookup(lines, unknown, "order_id", how="left_semi"))
 
         per_order = (
             lookup(lines, products, "product_id")

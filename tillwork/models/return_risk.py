@@ -19,6 +19,8 @@ PRIOR_LINES = 40
 FOLDS = 10
 # Keeps the coefficients finite when a small history happens to be separable.
 PRIOR_PRECISION = 1.0
+# Digits of a fitted value beyond these depend on the order in which tasks happened to finish.
+FITTED_DIGITS = 6
 
 
 def return_risk_model(
@@ -54,15 +56,17 @@ def score_returns(history: DataFrame, lines: DataFrame) -> DataFrame:
         return lines.withColumn("return_probability", F.lit(rate))
 
     # Every feature is centred, so a missing value counts as the average.
-    centred = [F.col(name) - (mean or 0.0) for name, mean in zip(measures, means, strict=True)]
+    means = [round(mean or 0.0, FITTED_DIGITS) for mean in means]
+    centred = [F.col(name) - mean for name, mean in zip(measures, means, strict=True)]
     features = [F.coalesce(value, F.lit(0.0)) for value in (*centred, F.col("category_risk"))]
     risk_by_fold, risk = _category_risks(labelled, rate)
     training = lookup(labelled, risk_by_fold, "category_id", "fold")
     regression = LogisticRegression(regParam=PRIOR_PRECISION / count, standardization=False)
     model = regression.fit(training.withColumn("features", array_to_vector(F.array(*features))))
 
-    terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    log_odds = sum((weight * feature for weight, feature in terms), F.lit(model.intercept))
+    terms = zip(model.coefficients.toArray().round(FITTED_DIGITS).tolist(), features, strict=True)
+    intercept = F.lit(round(model.intercept, FITTED_DIGITS))
+    log_odds = sum((weight * feature for weight, feature in terms), intercept)
     return (
         lookup(lines, risk, "category_id")
         .withColumns(measures)

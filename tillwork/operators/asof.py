@@ -15,7 +15,7 @@ def asof_join(
     right: DataFrame,
     by: Sequence[str],
     time: str,
-    tiebreak: str,
+    tiebreak: str | None = None,
     *,
     within: timedelta | None = None,
     into: str = "match",
@@ -30,14 +30,14 @@ def asof_join(
     The two sides are sorted together rather than paired, so the work is linear in their sizes,
     and a busy key is cut into slices. `like` stands for both sides; see `SlicedWindow`.
     """
-    payload = [name for name in right.columns if name not in (*by, time, tiebreak)]
+    ranking = [time, tiebreak] if tiebreak else [time]
+    payload = [name for name in right.columns if name not in (*by, *ranking)]
     offers = right.dropna(subset=[*by, time]).select(
-        *by, time, F.struct(time, tiebreak, *payload).alias("_offer")
+        *by, time, F.struct(*ranking, *payload).alias("_offer")
     )
-    both = left.unionByName(offers, allowMissingColumns=True)
-    window = SlicedWindow(by, [time], like or both)
-    matched = window.apply(both, _latest=running_max("_offer"))
+    window = SlicedWindow(by, [time], like or left.unionByName(offers, allowMissingColumns=True))
+    matched = window.read_at(left, offers, _latest=running_max("_offer"))
     match = F.col("_latest")
     if within is not None:
         match = F.when(match[time] >= F.col(time) - interval(within), match)
-    return matched.where(F.col("_offer").isNull()).select(*left.columns, match.alias(into))
+    return matched.select(*left.columns, match.alias(into))

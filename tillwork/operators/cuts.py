@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,12 +39,8 @@ class Cuts:
         Any number of rows may tie on a cut. They form a slice of their own, the only kind with
         a lane: as their order does not matter, it spreads them by the partition they come from.
         """
-        if self.by:
-            keys_match = F.struct(*self.by) == F.col("_key")
-            located = rows.join(F.broadcast(self.table), keys_match, "left")
-        else:
-            only_row = {name: self.table.select(name).scalar() for name in ("_cuts", "_busy")}
-            located = rows.withColumns(only_row)
+        keys_match = _key(self.by, self.order) == F.col("_key")
+        located = rows.join(F.broadcast(self.table), keys_match, "left")
 
         # A binary search for the number of cuts below the row, unrolled to stay in generated code.
         position, passed = F.col("_position"), F.col("_passed")
@@ -62,6 +58,11 @@ class Cuts:
             F.when(on_cut, F.spark_partition_id()).alias("_lane"),
         )
 
+    def slices(self) -> DataFrame:
+        """Every `_busy` number with each `_slice` that `locate` can give its rows."""
+        numbers = F.sequence(F.lit(0), 2 * F.size("_cuts"))
+        return self.table.select("_busy", F.explode(numbers).alias("_slice"))
+
 
 def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Count and sample `rows` to find their busy keys; None if there are none."""
@@ -75,7 +76,7 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
 
     stride = min(SAMPLES_PER_SLICE, rows_per_slice)
     samples = (
-        rows.select(F.struct(*by).alias("_key"), F.struct(*order).alias("_position"))
+        rows.select(_key(by, order).alias("_key"), F.struct(*order).alias("_position"))
         .sample(stride / rows_per_slice, seed=0)
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
@@ -93,3 +94,8 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     schema = T.StructType([*cuts.schema, T.StructField("_busy", T.IntegerType())])
     most_per_key = pc.max(pc.list_value_length(pinned["_cuts"])).as_py()
     return Cuts(by, order, spark.createDataFrame(numbered, schema), most_per_key)
+
+
+def _key(by: Sequence[str], order: Sequence[str]) -> Column:
+    """The key as one value. Without key columns it is 0, but no literal, which cannot be joined."""
+    return F.struct(*by) if by else F.hash(*order) * 0

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.sources.scratch import materialize
+
 
 def lookup(facts: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
     """Join `facts` to `table` on the columns `on`, in a way that survives a busy key.
@@ -18,3 +20,13 @@ def lookup(facts: DataFrame, table: DataFrame, *on: str, how: str = "left") -> D
     conditions.append(F.hash(*ours) == F.hash(*theirs))
     renamed = {name: f"_their_{name}" for name in on}
     return facts.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+
+
+def missing_keys(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of `key` in `facts` that `table` lacks.
+
+    They are usually few even when `table` is huge. As they are written out, Spark knows their
+    size and can join them back to the facts without shuffling those.
+    """
+    used = facts.select(key).where(F.col(key).isNotNull()).distinct()
+    return materialize(used.join(table, key, "left_anti"), "missing-keys")

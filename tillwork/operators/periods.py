@@ -98,11 +98,9 @@ class Periods:
             F.struct(before_end.alias(time), F.lit(1).alias("_sign")),
         )
         edges = self._valid().select(*self.by, *self.ids, F.inline(both))
-        ledger = entries.select(*self.by, time, *names).unionByName(edges, allowMissingColumns=True)
         like = like.select(*self.by, time).union(edges.select(*self.by, time))
         window = SlicedWindow(self.by, [time], like)
-        running = window.apply(ledger, **{name: running_sum(name) for name in names})
-        return running.where(F.col("_sign").isNotNull())
+        return window.read_at(edges, entries, **{name: running_sum(name) for name in names})
 
     def _added_up(self, terms: DataFrame, names: Sequence[str]) -> DataFrame:
         return (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import floor_time, interval
-from tillwork.operators.lookup import lookup
+from tillwork.operators.asof import asof_join
 
 
 def sessions(rows: DataFrame, by: Sequence[str], time: str, gap: timedelta) -> DataFrame:
@@ -36,28 +36,30 @@ def funnel(
     """
     (first, is_first), (middle, is_middle), (last, is_last) = steps.items()
     rows, moment = rows.dropna(subset=[*by, time]), F.col(time)
-    ends = {"_entered": F.min(F.when(is_first, moment)), "_ended": F.max(F.when(is_last, moment))}
-    session = Window.partitionBy(*by, "session_start")
-    cells = _session_cells(rows, by, time, gap, ends).select(
-        *by,
-        "_cell",
-        "session_start",
-        F.min("_entered").over(session).alias("_entered"),
-        F.max("_ended").over(session).alias("_ended"),
-    )
-    # All three are reached if any middle row lies between the earliest first and latest last row.
-    middles = rows.where(is_middle).select(*by, time, floor_time(moment, gap).alias("_cell"))
-    after_entry = moment >= F.col("_entered")
-    return (
-        lookup(middles, cells, *by, "_cell")
-        .unionByName(cells, allowMissingColumns=True)
+    marks = {
+        "_entered": F.min(F.when(is_first, moment)),
+        "_advanced": F.max(F.when(is_middle, moment)),
+        "_ended": F.max(F.when(is_last, moment)),
+    }
+    marked = (
+        _session_cells(rows, by, time, gap, marks)
         .groupBy(*by, "session_start")
         .agg(
-            (F.count("_entered") > 0).alias(first),
-            (F.count_if(after_entry) > 0).alias(middle),
-            (F.count_if(after_entry & (moment <= F.col("_ended"))) > 0).alias(last),
+            F.min("_entered").alias("_entered"),
+            F.max("_advanced").alias("_advanced"),
+            F.max("_ended").alias(time),
         )
     )
+    # The last step is reached if its latest row follows a middle row that follows the entry.
+    middles = rows.where(is_middle).select(*by, time)
+    traced = asof_join(marked, middles, by, time, into="_middle", like=middles)
+    return traced.select(
+        *by,
+        "session_start",
+        F.col("_entered").isNotNull().alias(first),
+        (F.col("_advanced") >= F.col("_entered")).eqNullSafe(True).alias(middle),
+        (F.col("_middle")[time] >= F.col("_entered")).eqNullSafe(True).alias(last),
+    )
 
 
 def _session_cells(

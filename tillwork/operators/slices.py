@@ -85,7 +85,19 @@ class SlicedWindow:
 
     def apply(self, rows: DataFrame, **columns: Fold | Shift) -> DataFrame:
         """Add or replace `columns`, with one shuffle and one sort of the rows."""
+        return self._add(rows, rows, columns).select(*dict.fromkeys([*rows.columns, *columns]))
+
+    def read_at(self, probes: DataFrame, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add to `probes` the `folds` over columns of `rows`, as they stand at each probe."""
+        both = probes.withColumn("_probe", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+        return self._add(both, rows, folds).where("_probe").select(*probes.columns, *folds)
+
+    def _add(
+        self, rows: DataFrame, givers: DataFrame, columns: Mapping[str, Fold | Shift]
+    ) -> DataFrame:
+        """Add `columns` to `rows`, among which only `givers` have values to carry."""
         folds = {name: fold for name, fold in columns.items() if isinstance(fold, Fold)}
+        shifts = {name: shift for name, shift in columns.items() if isinstance(shift, Shift)}
         if not self.cuts:
             window = Window.partitionBy(*self.by).orderBy(*self.order)
             rows = rows.withColumns({name: column.over(window) for name, column in columns.items()})
@@ -93,31 +105,31 @@ class SlicedWindow:
                 {name: fold.merge(F.lit(None), F.col(name)) for name, fold in folds.items()}
             )
 
-        located = self.cuts.locate(rows)
-        busy = located.where(F.col("_busy").isNotNull())
         window = Window.partitionBy(*self.by, "_slice", "_lane").orderBy(*self.order)
-        shifts = {name: shift for name, shift in columns.items() if name not in folds}
         local = {name: column.over(window) for name, column in columns.items()}
         if shifts:
             farthest = max(1, *(shift.offset for shift in shifts.values()))
             local["_rows_before"] = F.row_number().over(window) - 1
             local["_rows_after"] = F.count("*").over(window.rowsBetween(1, farthest)).cast("int")
+        result = self.cuts.locate(rows).withColumns(local)
 
-        result = located.withColumns(local)
+        busy = self.cuts.locate(givers).where(F.col("_busy").isNotNull())
         if folds:
-            result = _carry_folds(result, busy, folds)
+            result = _carry_folds(result, busy, folds, self.cuts.slices())
         if lags := {name: shift for name, shift in shifts.items() if shift.offset < 0}:
             result = _carry_shifts(result, busy, lags, self.order, from_before=True)
         if leads := {name: shift for name, shift in shifts.items() if shift.offset > 0}:
             result = _carry_shifts(result, busy, leads, self.order, from_before=False)
-        return result.select(*dict.fromkeys([*rows.columns, *columns]))
+        return result
 
 
 def _plus(a: Column, b: Column) -> Column:
     return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
 
-def _carry_folds(result: DataFrame, busy: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+def _carry_folds(
+    result: DataFrame, busy: DataFrame, folds: Mapping[str, Fold], all_slices: DataFrame
+) -> DataFrame:
     """Complete each slice's own folds with the totals of the other slices."""
     totals = busy.groupBy(*_SLICE).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
@@ -128,7 +140,7 @@ def _carry_folds(result: DataFrame, busy: DataFrame, folds: Mapping[str, Fold])
         frame = slices.rowsBetween(Window.unboundedPreceding, last)
         return folds[name].aggregate(name).over(frame).alias(name)
 
-    carry = totals.select(
+    carry = all_slices.join(F.broadcast(totals), _SLICE, "left").select(
         *_SLICE,
         F.struct(*(through(name, -1) for name in folds)).alias("_earlier"),
         F.struct(*(through(name, fold.reach) for name, fold in folds.items())).alias("_whole"),

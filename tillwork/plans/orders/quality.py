@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.changes import latest
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import lookup, missing_keys
 from tillwork.operators.rules import first_verdict, flag_rows
 from tillwork.sources.feeds import is_delete
 from tillwork.sources.tables import load
@@ -15,12 +15,13 @@ def flag_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rule also fails when a value it needs is null, so an unshipped line is flagged.
     """
-    known = load(spark, data_dir, "products").select("product_id", F.lit(True).alias("is_known"))
-    lines = lookup(load(spark, data_dir, "order_lines"), known, "product_id")
+    lines = load(spark, data_dir, "order_lines")
+    unknown = missing_keys(lines, load(spark, data_dir, "products"), "product_id")
+    lines = lookup(lines, unknown.withColumn("unknown", F.lit(True)), "product_id")
     rules = {
         "amount_not_negative": F.col("amount_cents") >= 0,
         "discount_in_range": F.col("discount_pct").between(0, 100),
-        "product_known": F.col("is_known"),
+        "product_known": F.col("product_id").isNotNull() & F.col("unknown").isNull(),
         "quantity_positive": F.col("quantity") > 0,
         "shipped_after_placed": F.col("shipped_ts") >= F.col("placed_ts"),
     }

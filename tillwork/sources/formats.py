@@ -40,9 +40,6 @@ def write_table(
 ) -> None:
     """Write `rows` to the new folder `path`. A path that exists is refused."""
     options = _options(file_format)
-    if partition_by:
-        # Few files per folder, while a folder that holds much of the data still gets many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     if file_format == "csv":
         rows = _replace_in_text(rows, _CSV_ESCAPES)
     writer = rows.write.mode("errorifexists").partitionBy(*partition_by)

@@ -124,11 +124,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite as one folder each partition that appends have spread over several."""
-        folders = self._manifest().folders
-        if not self.partition_by:
-            if len(folders) > 1:
-                self.replace(self.read().hint("rebalance"))
-        elif spread := [name for name, n in Counter(map(_partition, folders)).items() if n > 1]:
+        folder_counts = Counter(map(_partition, self._manifest().folders))
+        if spread := {name for name, count in folder_counts.items() if count > 1}:
             self.replace(self.read(spread), partitions=spread)
 
     def retired_loads(self) -> list[str]:
@@ -141,7 +138,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, load: str) -> list[str]:
         partition_by = [self.partition_by] if self.partition_by else []
-        write_table(rows.select(*self.columns), f"{self.path}/data/{load}", "parquet", partition_by)
+        # Few files per folder, while a folder that holds much of the data still gets many tasks.
+        balanced = rows.select(*self.columns).hint("rebalance", *partition_by)
+        write_table(balanced, f"{self.path}/data/{load}", "parquet", partition_by)
         if not partition_by:
             return [load]
         return [f"{load}/{name}" for name in self._folder.names(f"data/{load}")]
@@ -166,4 +165,5 @@ def _manifest_file(version: int) -> str:
 
 
 def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in `load=.../column=value`; empty in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]

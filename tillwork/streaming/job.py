@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwork.functions.times import moment
-from tillwork.session import configured, is_local
+from tillwork.session import configured, shuffle_partitions
 from tillwork.sources.files import Folder
 from tillwork.sources.scratch import cached
 from tillwork.sources.tables import SCHEMAS, load
@@ -28,6 +28,9 @@ STREAM_DEFAULTS = {
     # Expired state is cleared with the next data instead of in a batch of its own.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Every partition of state costs files in every batch, and Spark never coalesces them. Beyond one
+# per core, a replay uses only as many of the session's partitions as get this many rows.
+MIN_ROWS_PER_PARTITION = 100_000
 
 
 class StreamJob(ABC):
@@ -64,9 +67,6 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start on any stream with the feed's columns. `trigger` goes to Spark unchanged."""
         defaults = {**STREAM_DEFAULTS, **self.settings}
-        if is_local(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
         unset = {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
         # A query takes its own copy of the settings when it starts.
         with configured(self.spark, unset):
@@ -99,12 +99,14 @@ class StreamJob(ABC):
         if not replay.has("cuts.txt"):
             replay.publish_text("cuts.txt", "\n".join(map(str, arrival_cuts(feed, deliveries))))
         cuts = [datetime.fromisoformat(line) for line in replay.read_text("cuts.txt").splitlines()]
+        sizing = {"spark.sql.shuffle.partitions": str(_partitions_for(feed))}
 
         for number, delivery in enumerate(in_arrival_order(feed, cuts)):
             if not replay.has(f"inbox/{number}/_SUCCESS"):
                 delivery.write.mode("append").parquet(f"{replay.path}/inbox/{number}")
             if not replay.has(f"finished/{number}"):
-                self.catch_up(f"{replay.path}/inbox/*")
+                with configured(self.spark, sizing):
+                    self.catch_up(f"{replay.path}/inbox/*")
                 replay.publish_text(f"finished/{number}", "")
         return self.result()
 
@@ -148,3 +150,9 @@ def each_stateful_batch(
             absorb(rows, batch)
 
     return each_batch(stream, read_and_absorb)
+
+
+def _partitions_for(feed: DataFrame) -> int:
+    spark = feed.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, feed.count() // MIN_ROWS_PER_PARTITION)
+    return min(useful, shuffle_partitions(spark))
