@@ -125,6 +125,19 @@ def test_revenue_counts_a_purchase_once_across_batches(deliver):
     assert_rows(job.result(), [(at(m), at(m + 60), None, 2, 200) for m in (0, 15, 30, 45)])
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(deliver):
+    job = deliver(Sessions, *[event(1, "view", 0)] * 50_000, event(2, "view", 1))
+    assert_rows(job.result(), [(1, at(0), at(31), 2)])
+    states = {state.operatorName: state for state in job.queries[0].lastProgress.stateOperators}
+    assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_backfilled_job_carries_on_live(spark, shop, store, deliver):
+    Sessions(spark, store, shop(shop_events=[event(1, "view", 0)])).replay()
+    job = deliver(Sessions, event(1, "view", 0), event(2, "view", 30))
+    assert_rows(job.result(), [(1, at(0), at(60), 2)])
+
+
 def test_a_delayed_event_merges_two_open_sessions(deliver):
     job = deliver(Sessions, event(1, "view", 0), event(2, "view", 60))
     assert job.open_sessions().count() == 2

@@ -48,7 +48,11 @@ def daily_totals_refresh(
     store: str | None = None,
     since: datetime = datetime(2024, 3, 25),
 ) -> DataFrame:
-    """Build daily totals from earlier arrivals, then refresh the days that later ones touch."""
+    """Build daily totals from earlier arrivals, then refresh the days that later ones touch.
+
+    Events received before `since` make the first load and the rest the second. Late events belong
+    to old days, so any day may be rewritten; `refreshed` marks those that were.
+    """
     log = load(spark, data_dir, "shop_events")
     totals = DailyTotals(spark, store or scratch_folder(spark, "daily-totals"))
     totals.build(log.where(F.col("received_ts") < moment(since)), f"arrivals before {since}")

@@ -55,7 +55,12 @@ class EventLog:
 
 
 def event_log_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Validate the event log into daily folders without repeats, and quarantine the rest."""
+    """Validate the event log into daily folders without repeats, and quarantine the rest.
+
+    An event is quarantined if it has no time, a time after its arrival, neither account nor
+    device, an unknown type, or props that are no JSON object. Returns each event's verdict as
+    stored.
+    """
     log = EventLog(spark, store or scratch_folder(spark, "event-log"))
     log.ingest(load(spark, data_dir, "shop_events"))
     return log.outcomes()

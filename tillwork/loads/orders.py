@@ -67,7 +67,11 @@ class CurrentOrders:
 
 
 def order_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the change feed month by month into a table of current orders."""
+    """Merge the change feed month by month into a table of current orders.
+
+    The change with the greatest id wins, whenever it arrives, and replaces the whole row or
+    deletes it. A rerun on the same `store` continues with the first month that is not in yet.
+    """
     orders = CurrentOrders(spark, store or scratch_folder(spark, "orders"))
     for batch, changes in monthly_batches(load(spark, data_dir, "order_changes")):
         orders.apply(changes, batch)

@@ -79,7 +79,11 @@ class PaymentLedger:
 
 
 def payment_file_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load the last version of each payment, quarantine bad lines and account for every line."""
+    """Load the last version of each payment, quarantine bad lines and account for every line.
+
+    Returns one row per line with its verdict: loaded, superseded by a later line of the same
+    payment, skipped as empty or a header, or quarantined for a bad shape or a bad value.
+    """
     ledger = PaymentLedger(spark, store or scratch_folder(spark, "payments"))
     ledger.ingest(load(spark, data_dir, "payment_lines"))
     return ledger.outcomes()

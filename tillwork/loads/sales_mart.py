@@ -56,7 +56,11 @@ class SalesMart:
 
 
 def daily_sales_mart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Rebuild daily sales by region and category, setting aside lines without an order."""
+    """Rebuild daily sales by region and category, setting aside lines without an order.
+
+    This is the table that dashboards read. The region is that of the order's current account. An
+    unknown account or product gives a null region or category rather than a lost sale.
+    """
     mart = SalesMart(spark, store or scratch_folder(spark, "sales-mart"))
     inputs = ("order_changes", "order_lines", "accounts", "products")
     mart.rebuild(*(load(spark, data_dir, name) for name in inputs))

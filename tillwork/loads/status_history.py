@@ -57,7 +57,11 @@ class StatusHistory:
 
 
 def order_status_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the change feed month by month into a history of order statuses."""
+    """Merge the change feed month by month into a history of order statuses.
+
+    Each row is a period in one status, from the change that began it to the next change of status
+    or delete. Changes that arrive late correct the stored periods.
+    """
     history = StatusHistory(spark, store or scratch_folder(spark, "status-history"))
     for batch, changes in monthly_batches(load(spark, data_dir, "order_changes")):
         history.apply(changes, batch)

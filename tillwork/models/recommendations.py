@@ -29,7 +29,11 @@ POPULARITY_WEIGHT = 0.01
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 11), k: int = 10
 ) -> DataFrame:
-    """Ten products that each account has not met yet, learned from events before `cutoff`."""
+    """Ten products that each account has not met yet, learned from events before `cutoff`.
+
+    `place` runs from the best `score` down. Later events never affect the result, so they can be
+    used to check it.
+    """
     events = load(spark, data_dir, "shop_events").where(F.col("event_ts") < moment(cutoff))
     return recommend(events, k)
 

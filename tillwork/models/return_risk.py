@@ -26,7 +26,11 @@ FITTED_DIGITS = 6
 def return_risk_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 1)
 ) -> DataFrame:
-    """Learn from lines placed before `cutoff` which shipments get returned, and score the rest."""
+    """Learn from lines placed before `cutoff` which shipments get returned, and score the rest.
+
+    Every shipped line from `cutoff` on gets a `return_probability`, also with missing values or
+    an unknown product. Its own label is passed along for comparison and never affects a score.
+    """
     shipped = load(spark, data_dir, "order_lines").where(F.col("shipped_ts").isNotNull())
     shipped = lookup(shipped, load(spark, data_dir, "products"), "product_id")
     is_earlier = F.col("placed_ts") < moment(cutoff)

@@ -31,7 +31,10 @@ def demand_lines(lines: DataFrame) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The products with the highest net sales; those missing from the catalogue have no title."""
+    """The products with the highest net sales; those missing from the catalogue have no title.
+
+    Refunds lower the sales and order status plays no role. Ties go to the lower product id.
+    """
     titles = load(spark, data_dir, "products").select("product_id", "title")
     sales = sales_per_product(load(spark, data_dir, "order_lines"))
     best = top_k(sales, [], [F.desc("net_cents"), F.asc("product_id")], k)
@@ -69,14 +72,22 @@ def product_abc_classes(
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For each product the others most often in the same order, with their lift."""
+    """For each product the others most often in the same order, with their lift.
+
+    This feeds cross-selling. Only lines with a positive quantity count, and a partner must share
+    at least two orders. A `lift` of 1 is what chance alone would give.
+    """
     lines = demand_lines(load(spark, data_dir, "order_lines"))
     partners = top_partners(lines, "order_id", "product_id", k)
     return partners.withColumnsRenamed({"partner": "partner_id", "shared": "shared_orders"})
 
 
 def smoothed_product_demand(spark: SparkSession, data_dir: str, alpha: float = 0.3) -> DataFrame:
-    """Each product's exponentially smoothed daily units, up to the last day with any order."""
+    """Each product's exponentially smoothed daily units, up to the last day with any order.
+
+    This is a simple forecast of the next day's demand. A product's series starts on the day of
+    its first sale, and days without a sale count as 0. `alpha` is the weight of the newest day.
+    """
     lines = load(spark, data_dir, "order_lines")
     last_day = lines.agg(F.max("placed_ts").cast("date")).scalar()
     levels = smoothed_level(

@@ -16,7 +16,11 @@ from tillwork.sources.tables import load
 
 
 def stock_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pallets, units and weight of each stock count by depot and grade, by category and overall."""
+    """Pallets, units and weight of each stock count by depot and grade, by category and overall.
+
+    `group_level` names the level, so that a null depot in the data is not taken for a total. A
+    pallet without units or a known weight adds nothing to that sum.
+    """
     products = load(spark, data_dir, "products").select(
         "product_id", "category_id", "parcel.weight_g"
     )
@@ -40,7 +44,12 @@ def stock_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pallets kept, added and removed between each stock count and the one before."""
+    """The pallets kept, added and removed between each stock count and the one before.
+
+    Pallets have no id, so they are compared by depot, product, grade and units, nulls included.
+    `copies` says how many such pallets there are. The first count has nothing to be compared
+    with.
+    """
     pallets = load(spark, data_dir, "stock_snapshots")
     # This table has at most one row per day of the calendar.
     dates = pallets.select("snapshot_date").distinct()

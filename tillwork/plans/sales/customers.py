@@ -34,7 +34,10 @@ def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_orders_per_customer(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Each customer's largest orders, ties going to the lower order key."""
+    """Each customer's largest orders, ties going to the lower order key.
+
+    `place` runs from 1 to `k`. Orders without a customer or a finite price are left out.
+    """
     orders = load(spark, data_dir, "orders").where(
         F.col("o_custkey").isNotNull() & is_finite(F.col("o_totalprice"))
     )
@@ -43,7 +46,11 @@ def top_orders_per_customer(spark: SparkSession, data_dir: str, k: int = 3) -> D
 
 
 def customer_year_diff(spark: SparkSession, data_dir: str, year: int = 1997) -> DataFrame:
-    """Customers added, removed or kept from those who ordered the year before."""
+    """Customers added, removed or kept from those who ordered the year before.
+
+    This shows who was won and who was lost. How often a customer ordered does not matter, and
+    orders without a customer count as one more customer.
+    """
     orders = load(spark, data_dir, "orders")
     old = orders.where(in_year("o_orderdate", year - 1)).select("o_custkey")
     new = orders.where(in_year("o_orderdate", year)).select("o_custkey")

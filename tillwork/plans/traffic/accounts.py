@@ -31,7 +31,11 @@ def account_trailing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_value_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's exact median event value, refunds included."""
+    """Each account's exact median event value, refunds included.
+
+    Unlike the mean, it shows the typical cart or purchase despite a few huge ones. Events without
+    a value are left out.
+    """
     events = _signed_in_events(spark, data_dir).where(F.col("value_cents").isNotNull())
     distinct = each_event_once(events, "account_id", "value_cents")
     medians = exact_median(distinct, ["account_id"], "value_cents", like=events)
@@ -39,7 +43,11 @@ def median_value_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the accounts first seen in each week that is active in each later week."""
+    """The share of the accounts first seen in each week that is active in each later week.
+
+    Weeks start on Monday, and any event makes an account active. A week in which no account of a
+    cohort came back has no row.
+    """
     active_weeks = (
         _signed_in_events(spark, data_dir)
         .where(F.col("event_ts").isNotNull())

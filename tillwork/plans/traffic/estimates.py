@@ -52,14 +52,22 @@ class DeviceSketches:
 def approx_distinct_devices(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Estimated distinct devices per day, week and month, from stored daily sketches."""
+    """Estimated distinct devices per day, week and month, from stored daily sketches.
+
+    Exact counts of days cannot be added up to weeks, but sketches can be merged, so the events
+    are read only once. The standard error is about 0.6%.
+    """
     sketches = DeviceSketches(spark, store or scratch_folder(spark, "device-sketches"))
     sketches.add(load(spark, data_dir, "shop_events"))
     return sketches.estimates()
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail page load times per week and channel."""
+    """Estimated median and tail page load times per week and channel.
+
+    Each estimate is a load time that occurred, within 0.05% of the true rank. `value_count` is
+    exact.
+    """
     events = load(spark, data_dir, "shop_events")
     events = events.where(F.col("event_ts").isNotNull() & F.col("load_ms").isNotNull())
     quantiles = F.percentile_approx("load_ms", list(QUANTILES.values()), QUANTILE_ACCURACY)

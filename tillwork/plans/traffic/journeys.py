@@ -22,14 +22,22 @@ ERROR_SPAN = timedelta(hours=1)
 
 
 def account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's sessions, split at pauses of more than 30 minutes."""
+    """Each account's sessions, split at pauses of more than 30 minutes.
+
+    A session ends 30 minutes after its last event and may cross midnight. Every signed-in event
+    with a time is in exactly one, however late it arrived.
+    """
     events = load(spark, data_dir, "shop_events").where(F.col("account_id").isNotNull())
     events = each_event_once(events, "account_id", "event_ts")
     return sessions(events, ["account_id"], "event_ts", SESSION_GAP)
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the device sessions that go from view to cart to purchase, in that order."""
+    """Per day, the device sessions that go from view to cart to purchase, in that order.
+
+    This shows at which step shoppers are lost. Sessions are split as in `account_sessions` and
+    belong to the day they start. Steps may tie in time and need not concern the same product.
+    """
     events = load(spark, data_dir, "shop_events")
     steps = {"viewed": is_type("view"), "carted": is_type("cart"), "purchased": is_type("purchase")}
     return (
@@ -65,7 +73,11 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_view_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with its account's latest view at or before it, of any product."""
+    """Each purchase with its account's latest view at or before it, of any product.
+
+    This shows which pages lead to sales. Of views tied in time the greatest id wins. A purchase
+    without an account, a time or an earlier view keeps its row, with nulls for the view.
+    """
     events = load(spark, data_dir, "shop_events")
     matched = asof_join(
         each_event_once(events.where(is_type("purchase")), "account_id", "event_ts"),
@@ -118,7 +130,11 @@ def campaign_attribution(spark: SparkSession, data_dir: str, days: int = 7) -> D
 
 
 def errors_after_click(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click paired with every error on the same device in the following hour."""
+    """Each click paired with every error on the same device in the following hour.
+
+    This helps to trace errors to what set them off. Equal times pair; times exactly an hour apart
+    do not. `gap_us` is the delay in microseconds.
+    """
     events = load(spark, data_dir, "shop_events")
     clicks, errors = (
         each_event_once(events.where(is_type(event_type)), "device_id", "event_ts")

@@ -19,13 +19,21 @@ PROPS_MEMBERS = {
 
 
 def expand_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's props as typed columns, with nulls for whatever is malformed or mistyped."""
+    """Each event's props as typed columns, with nulls for whatever is malformed or mistyped.
+
+    `is_object` tells props that are no valid JSON object from those that only lack a member.
+    Strings and numbers are never converted into each other.
+    """
     events = each_event_once(load(spark, data_dir, "shop_events"), "props")
     return expand_json(events, "props", PROPS_MEMBERS).drop("props")
 
 
 def daily_props_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of the application log, the count and sum of the 32-bit integer member `k`."""
+    """Per day of the application log, the count and sum of the 32-bit integer member `k`.
+
+    Every row counts in `row_count`, repeats included. Malformed props or a `k` of another kind
+    never stop the job; such rows are only missing from `k_count` and `k_sum`.
+    """
     return (
         expand_json(load(spark, data_dir, "events"), "props", {"k": ("k", "INT")})
         .groupBy(day_of("ts").alias("event_day"))

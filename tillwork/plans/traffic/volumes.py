@@ -16,7 +16,10 @@ from tillwork.sources.tables import load
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the application log per event type and hour."""
+    """Rows of the application log per event type and hour.
+
+    Repeated rows all count, rows without a time are left out, and an empty hour has no row.
+    """
     events, measures = load(spark, data_dir, "events"), {"event_count": F.count("*")}
     return time_windows(events, "ts", ["event_type"], measures, timedelta(hours=1))
 

@@ -73,7 +73,11 @@ class AbandonedCarts(StreamJob):
 def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Streamed carts that no purchase follows within an hour, those still waiting included."""
+    """Streamed carts that no purchase follows within an hour, those still waiting included.
+
+    Such carts are the cue for a reminder. Replays the stored feed through `AbandonedCarts`, which
+    takes only events that arrived within two hours.
+    """
     store = store or scratch_folder(spark, "abandoned-carts")
     return AbandonedCarts(spark, store, data_dir).replay()
 

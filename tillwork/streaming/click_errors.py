@@ -38,6 +38,10 @@ class ClickErrors(StreamJob):
 def stream_errors_after_click(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Match streamed clicks with the errors on the same device within an hour."""
+    """Match streamed clicks with the errors on the same device within an hour.
+
+    The live form of `errors_after_click`. Replays the stored feed through `ClickErrors`, which
+    takes only events that arrived within two hours.
+    """
     store = store or scratch_folder(spark, "click-errors")
     return ClickErrors(spark, store, data_dir).replay()

@@ -51,6 +51,9 @@ class EventSink(StreamJob):
 
 
 def stream_event_sink(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Stream the event log into daily folders exactly once, adding region and category."""
+    """Stream the event log into daily folders exactly once, adding region and category.
+
+    Replays the stored feed through `EventSink`, which drops no event however late it is.
+    """
     store = store or scratch_folder(spark, "event-sink")
     return EventSink(spark, store, data_dir).replay()

@@ -57,7 +57,11 @@ class HourlyCounts(StreamJob):
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Count streamed events per hour and type, setting aside those too late or wrongly timed."""
+    """Count streamed events per hour and type, setting aside those too late or wrongly timed.
+
+    Replays the stored feed through `HourlyCounts`, which takes only events that arrived within
+    two hours. The hours still open at the end are included.
+    """
     store = store or scratch_folder(spark, "hourly-counts")
     return HourlyCounts(spark, store, data_dir).replay()
 

@@ -77,8 +77,8 @@ class StreamJob(ABC):
             return queries
 
     def catch_up(self, inbox: str) -> list[StreamingQuery]:
-        """Process the Parquet files that are new in the folder `inbox`, then stop."""
-        stream = self.spark.readStream.schema(self.schema).parquet(inbox)
+        """Process the Parquet files that are new in or under the folder `inbox`, then stop."""
+        stream = self.spark.readStream.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
         queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
@@ -102,12 +102,13 @@ class StreamJob(ABC):
         sizing = {"spark.sql.shuffle.partitions": str(_partitions_for(feed))}
 
         for number, delivery in enumerate(in_arrival_order(feed, cuts)):
+            if replay.has(f"finished/{number}"):
+                continue
             if not replay.has(f"inbox/{number}/_SUCCESS"):
                 delivery.write.mode("append").parquet(f"{replay.path}/inbox/{number}")
-            if not replay.has(f"finished/{number}"):
-                with configured(self.spark, sizing):
-                    self.catch_up(f"{replay.path}/inbox/*")
-                replay.publish_text(f"finished/{number}", "")
+            with configured(self.spark, sizing):
+                self.catch_up(f"{replay.path}/inbox")
+            replay.publish_text(f"finished/{number}", "")
         return self.result()
 
     def checkpoint(self, name: str) -> str:

@@ -57,7 +57,11 @@ class OrderTotals(StreamJob):
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Live order counts and totals per status, from a stream of inserts, updates and deletes."""
+    """Live order counts and totals per status, from a stream of inserts, updates and deletes.
+
+    Replays the stored feed through `OrderTotals`. No change is too late, and a status that all
+    its orders have left has no row.
+    """
     store = store or scratch_folder(spark, "order-totals")
     return OrderTotals(spark, store, data_dir).replay()
 

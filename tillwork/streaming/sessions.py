@@ -49,7 +49,11 @@ class Sessions(StreamJob):
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Build account sessions from a stream, those still open at its end included."""
+    """Build account sessions from a stream, those still open at its end included.
+
+    The live form of `account_sessions`. Replays the stored feed through `Sessions`, which takes
+    only events that arrived within two hours.
+    """
     store = store or scratch_folder(spark, "sessions")
     return Sessions(spark, store, data_dir).replay()
 

@@ -61,7 +61,11 @@ class SlidingRevenue(StreamJob):
 def stream_sliding_revenue(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Each region's revenue over the last hour, advancing every 15 minutes, from a stream."""
+    """Each region's revenue over the last hour, advancing every 15 minutes, from a stream.
+
+    Replays the stored feed through `SlidingRevenue`, which takes only purchases that arrived
+    within two hours. Those of an unknown account go to region null.
+    """
     store = store or scratch_folder(spark, "sliding-revenue")
     return SlidingRevenue(spark, store, data_dir).replay()
 

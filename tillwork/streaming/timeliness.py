@@ -5,8 +5,11 @@ Here each event is judged by its own delay, and the watermark is set so that it
 event that was taken. It serves only to let Spark forget old state.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,8 @@ def is_timely() -> Column:
 def timely_events(events: DataFrame, *columns: str) -> DataFrame:
     """Each timely event of a stream once: `event_id`, `columns` and a watermarked `event_ts`."""
     return (
-        events.where(is_timely())
-        .select("event_id", to_instant(F.col("event_ts")).alias("event_ts"), *columns)
+        _thin_copies(events.where(is_timely()).select("event_id", "event_ts", *columns))
+        .withColumn("event_ts", to_instant(F.col("event_ts")))
         .withWatermark("event_ts", duration(WATERMARK_DELAY))
         .dropDuplicates(["event_id", "event_ts"])
     )
@@ -42,3 +45,18 @@ def untimely_events(events: DataFrame) -> DataFrame:
     }
     rejected = events.where(~is_timely().eqNullSafe(True))
     return rejected.withColumn("reason", first_verdict(faults, otherwise="too_late"))
+
+
+def _thin_copies(events: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` shuffles every row as it is, so a flood of copies of one event
+    would otherwise land in a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return events.mapInArrow(first_copies, events.schema)
