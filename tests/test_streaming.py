@@ -14,7 +14,7 @@ from tillwork.streaming.abandoned_carts import AbandonedCarts
 from tillwork.streaming.click_errors import ClickErrors
 from tillwork.streaming.event_sink import EventSink
 from tillwork.streaming.hourly_counts import HourlyCounts
-from tillwork.streaming.job import arrival_cuts, in_arrival_order
+from tillwork.streaming.job import arrival_cuts, in_arrival_order, replay_size
 from tillwork.streaming.order_totals import OrderTotals
 from tillwork.streaming.sessions import Sessions
 from tillwork.streaming.sliding_revenue import SlidingRevenue
@@ -132,6 +132,12 @@ def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(deliver):
     assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_replay_grows_with_its_feed(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        assert replay_size(spark, 0) == (spark.sparkContext.defaultParallelism, 3)
+        assert replay_size(spark, 10**12) == (10_000, 50)
+
+
 def test_a_backfilled_job_carries_on_live(spark, shop, store, deliver):
     Sessions(spark, store, shop(shop_events=[event(1, "view", 0)])).replay()
     job = deliver(Sessions, event(1, "view", 0), event(2, "view", 30))

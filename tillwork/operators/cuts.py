@@ -76,8 +76,8 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
 
     stride = min(SAMPLES_PER_SLICE, rows_per_slice)
     samples = (
-        rows.select(_key(by, order).alias("_key"), F.struct(*order).alias("_position"))
-        .sample(stride / rows_per_slice, seed=0)
+        rows.sample(stride / rows_per_slice, seed=0)
+        .select(_key(by, order).alias("_key"), F.struct(*order).alias("_position"))
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
         .where(F.size("_sample") >= stride)

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwork.functions.numbers import sum_or_zero
+from tillwork.operators.sketches import by_merger
+
 # 2^12 HyperLogLog registers: about 2 KB per column and task, with a standard error of 1.6%.
 SKETCH_BITS = 12
 _ORDERED_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -13,28 +16,35 @@ def profile(rows: DataFrame) -> DataFrame:
     """One row per column with its `row_count`, `null_count` and `distinct_estimate`.
 
     Numbers, times and booleans also get their `min_value` and `max_value`, as text. Texts and
-    arrays get their `max_length` instead, so that no personal data ends up in a profile.
+    arrays get their `max_length` instead, so that no text of a customer ends up in a profile.
     """
-    columns = rows.agg(F.array(*map(_figures, rows.schema)).alias("_columns"))
-    return columns.select(F.inline("_columns"))
-
-
-def _figures(field: T.StructField) -> Column:
-    value, kind = F.col(field.name), field.dataType
-    ordered = value if isinstance(kind, _ORDERED_TYPES) else F.lit(None).cast("int")
-    if isinstance(kind, T.StringType):
-        length = F.length(value)
-    elif isinstance(kind, T.ArrayType):
-        length = F.array_size(value)
-    else:
-        length = F.lit(None).cast("int")
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+    shares = by_merger(rows).agg(*map(_share_figures, rows.schema))
+    figures = shares.agg(F.array(*map(_merged_figures, rows.columns)).alias("_figures"))
+    return figures.select(F.inline("_figures"))
+
+
+def _share_figures(field: T.StructField) -> Column:
+    value, kind, nothing = F.col(field.name), field.dataType, F.lit(None).cast("int")
+    ordered = value if isinstance(kind, _ORDERED_TYPES) else nothing
+    lengths = {T.StringType: F.length(value), T.ArrayType: F.array_size(value)}
+    return F.struct(
+        F.count("*").alias("rows"),
+        F.count_if(value.isNull()).alias("nulls"),
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS).alias("sketch"),
+        F.min(ordered).alias("least"),
+        F.max(ordered).alias("greatest"),
+        F.max(lengths.get(type(kind), nothing)).alias("longest"),
+    ).alias(field.name)
+
+
+def _merged_figures(name: str) -> Column:
+    share = F.col(name)
     return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-        F.min(ordered).cast("string").alias("min_value"),
-        F.max(ordered).cast("string").alias("max_value"),
-        F.max(length).alias("max_length"),
+        F.lit(name).alias("column_name"),
+        sum_or_zero(share["rows"]).alias("row_count"),
+        sum_or_zero(share["nulls"]).alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg(share["sketch"])).alias("distinct_estimate"),
+        F.min(share["least"]).cast("string").alias("min_value"),
+        F.max(share["greatest"]).cast("string").alias("max_value"),
+        F.max(share["longest"]).alias("max_length"),
     )

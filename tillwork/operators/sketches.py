@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A frequent-items sketch with room for m items miscounts by at most this many times n / m.
@@ -10,24 +10,27 @@ _FREQUENT_ITEMS_ERROR = 3.5
 _MERGE_FAN_IN = 64
 
 
+def by_merger(rows: DataFrame) -> GroupedData:
+    """Group `rows` by the tasks that hold them, as the first of two steps in merging sketches.
+
+    In a plain overall aggregate, one task would receive a sketch from every other.
+    """
+    merger = F.floor(F.spark_partition_id() / _MERGE_FAN_IN)
+    return rows.withColumn("_merger", merger).groupBy("_merger")
+
+
 def frequent_items(rows: DataFrame, item: str, share: float, error: float) -> DataFrame:
     """The non-null values of `item` that make up a large share, each with a `count_estimate`.
 
     Of n values, all with at least `share * n` copies are reported and none with fewer than
     `(share - error) * n`. Estimates are off by at most `error * n / 2`. These bounds are
-    certain, not merely probable. Only sketches are shuffled, and they are merged in two steps
-    so that no task receives one from every other.
+    certain, not merely probable. Only sketches are shuffled.
     """
     tracked = F.lit(math.ceil(2 * _FREQUENT_ITEMS_ERROR / error))
     most_reported = F.lit(math.ceil(1 / (share - error)))
-    partial = (
-        rows.where(F.col(item).isNotNull())
-        .withColumn("_merger", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
-        .groupBy("_merger")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("_sketch"),
-            F.count("*").alias("_total"),
-        )
+    partial = by_merger(rows.where(F.col(item).isNotNull())).agg(
+        F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("_sketch"),
+        F.count("*").alias("_total"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("_sketch"), tracked)
     # Grouping by a constant keeps tasks without a sketch silent; Spark cannot combine none.

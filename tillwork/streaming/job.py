@@ -1,5 +1,6 @@
 """Starting, resuming and replaying streaming jobs."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
@@ -31,6 +32,9 @@ STREAM_DEFAULTS = {
 # Every partition of state costs files in every batch, and Spark never coalesces them. Beyond one
 # per core, a replay uses only as many of the session's partitions as get this many rows.
 MIN_ROWS_PER_PARTITION = 100_000
+# State is cleared only between batches, so a long feed is replayed in more deliveries.
+MAX_DELIVERY_ROWS_PER_PARTITION = 2_000_000
+MIN_DELIVERIES = 3
 
 
 class StreamJob(ABC):
@@ -88,25 +92,25 @@ class StreamJob(ABC):
                 query.stop()
         return queries
 
-    def replay(self, deliveries: int = 3) -> DataFrame:
+    def replay(self) -> DataFrame:
         """Run over the stored feed in arrival order, stopping and resuming after each delivery.
 
         This is how a job is backfilled. A replay that was stopped continues with the first
         delivery that it had not finished.
         """
         feed = load(self.spark, self.data_dir, self.feed).select(*self.schema.names)
+        partitions, deliveries = replay_size(self.spark, feed.count())
         replay = Folder(self.spark, f"{self.store}/replay")
         if not replay.has("cuts.txt"):
             replay.publish_text("cuts.txt", "\n".join(map(str, arrival_cuts(feed, deliveries))))
         cuts = [datetime.fromisoformat(line) for line in replay.read_text("cuts.txt").splitlines()]
-        sizing = {"spark.sql.shuffle.partitions": str(_partitions_for(feed))}
 
         for number, delivery in enumerate(in_arrival_order(feed, cuts)):
             if replay.has(f"finished/{number}"):
                 continue
             if not replay.has(f"inbox/{number}/_SUCCESS"):
                 delivery.write.mode("append").parquet(f"{replay.path}/inbox/{number}")
-            with configured(self.spark, sizing):
+            with configured(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
                 self.catch_up(f"{replay.path}/inbox")
             replay.publish_text(f"finished/{number}", "")
         return self.result()
@@ -116,6 +120,14 @@ class StreamJob(ABC):
         return f"{self.store}/checkpoints/{name}"
 
 
+def replay_size(spark: SparkSession, rows: int) -> tuple[int, int]:
+    """The numbers of shuffle partitions and of deliveries with which to replay so many rows."""
+    useful = max(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_PARTITION)
+    partitions = min(useful, shuffle_partitions(spark))
+    deliveries = math.ceil(rows / (partitions * MAX_DELIVERY_ROWS_PER_PARTITION))
+    return partitions, max(MIN_DELIVERIES, deliveries)
+
+
 def arrival_cuts(feed: DataFrame, deliveries: int) -> list[datetime]:
     """The arrival times that cut `feed` into at most `deliveries` parts of about equal size."""
     shares = [part / deliveries for part in range(deliveries)]
@@ -151,9 +163,3 @@ def each_stateful_batch(
             absorb(rows, batch)
 
     return each_batch(stream, read_and_absorb)
-
-
-def _partitions_for(feed: DataFrame) -> int:
-    spark = feed.sparkSession
-    useful = max(spark.sparkContext.defaultParallelism, feed.count() // MIN_ROWS_PER_PARTITION)
-    return min(useful, shuffle_partitions(spark))
