@@ -36,7 +36,7 @@ def test_compact_lists_the_folders_that_it_retired(spark, store, capsys):
     for _ in range(2):
         table.append(spark.range(1))
     main(["compact", store])
-    assert capsys.readouterr().out.splitlines() == table.retired_loads() != []
+    assert capsys.readouterr().out.splitlines() == table.retired_folders() != []
     assert_rows(table.read(), [(0,), (0,)])
 
 

@@ -69,10 +69,10 @@ def test_a_stopped_write_is_invisible_and_later_retired(spark, store, table):
     rows = frame(spark, [(9, MONDAY)], SCHEMA)
     with stopping_at_publish(1):
         table.replace(rows, "second")
-    assert table.read().count() == 3 and not table.has("second") and not table.retired_loads()
+    assert table.read().count() == 3 and not table.has("second") and not table.retired_folders()
     table.replace(rows, "second")
     assert_rows(table.read(), [(9, MONDAY)])
-    assert len(table.retired_loads()) == 2
+    assert len(table.retired_folders()) == 2
     assert len(list(Path(store, "data").iterdir())) == 3
 
 
@@ -90,6 +90,10 @@ def test_compaction_rewrites_only_spread_partitions_and_keeps_the_rows(spark, st
     assert len(table.read().inputFiles()) == 3 and table.has("first")
     assert table.read({str(TUESDAY)}).inputFiles() == tuesday
 
+    retired = tuple(f"{folder}/" for folder in table.retired_folders())
+    kept = [path for path in Path(store).rglob("*.parquet") if not str(path).startswith(retired)]
+    assert {f"file://{path}" for path in kept} == set(table.read().inputFiles())
+
 
 def test_compaction_of_a_table_without_partitions(spark, store):
     table = StoredTable(spark, store, SCHEMA)

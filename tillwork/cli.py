@@ -43,7 +43,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _compact(arguments: argparse.Namespace) -> None:
     table = StoredTable.open(build_session(arguments.master), arguments.table)
     table.compact()
-    for folder in table.retired_loads():
+    for folder in table.retired_folders():
         print(folder)
 
 

@@ -128,20 +128,25 @@ class StoredTable:
         if spread := {name for name, count in folder_counts.items() if count > 1}:
             self.replace(self.read(spread), partitions=spread)
 
-    def retired_loads(self) -> list[str]:
+    def retired_folders(self) -> list[str]:
         """Folders of earlier loads that the table no longer uses, for a retention job to clear."""
         now = self._manifest()
-        used = {folder.partition("/")[0] for folder in now.folders}
         unpublished = f"load={now.version + 1:08d}"
-        loads = (name for name in self._folder.names("data") if name < unpublished)
-        return [f"{self.path}/data/{name}" for name in loads if name not in used]
+        loads = {name for name in self._folder.names("data") if name < unpublished}
+        used_loads = {folder.partition("/")[0] for folder in now.folders}
+        in_used_loads = {folder for load in used_loads for folder in self._folders_of(load)}
+        retired = (loads - used_loads) | (in_used_loads - set(now.folders))
+        return [f"{self.path}/data/{name}" for name in sorted(retired)]
 
     def _write(self, rows: DataFrame, load: str) -> list[str]:
         partition_by = [self.partition_by] if self.partition_by else []
         # Few files per folder, while a folder that holds much of the data still gets many tasks.
         balanced = rows.select(*self.columns).hint("rebalance", *partition_by)
         write_table(balanced, f"{self.path}/data/{load}", "parquet", partition_by)
-        if not partition_by:
+        return self._folders_of(load)
+
+    def _folders_of(self, load: str) -> list[str]:
+        if not self.partition_by:
             return [load]
         return [f"{load}/{name}" for name in self._folder.names(f"data/{load}")]
 
