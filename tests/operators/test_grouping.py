@@ -11,7 +11,7 @@ from tillwork.operators.ranking import top_k
 from tillwork.operators.rules import flag_rows
 from tillwork.operators.sessions import funnel, sessions
 from tillwork.operators.subtotals import cube_levels, subtotals
-from tillwork.operators.windows import time_windows
+from tillwork.operators.windows import sliding_distinct, time_windows
 
 GAP = timedelta(minutes=30)
 
@@ -55,6 +55,14 @@ def test_windows_include_their_start_but_not_their_end(spark):
     assert_rows(result, [(at(-30), at(30), 1), (at(0), at(60), 2), (at(30), at(90), 1)])
 
 
+def test_a_value_counts_once_in_each_window_that_holds_it(spark):
+    visits = [("a", 0), ("a", 0), ("a", 1), ("a", 6), ("b", 1), (None, 20)]
+    rows = frame(spark, [(who, at(1440 * day)) for who, day in visits], "v STRING, t TIMESTAMP_NTZ")
+    counts = {-2: 1, -1: 2, 0: 2, 1: 2, 4: 1, 5: 1, 6: 1}
+    expected = [(at(1440 * day), at(1440 * (day + 3)), count) for day, count in counts.items()]
+    assert_rows(sliding_distinct(rows, "t", [], "v", days=3), expected)
+
+
 def test_a_pause_of_exactly_the_gap_keeps_the_session(spark):
     times = [at(0), at(0), at(30), at(60), at(90, 1), None]
     rows = frame(spark, [(1, time) for time in times], "key INT, time TIMESTAMP_NTZ")

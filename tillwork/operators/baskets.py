@@ -30,7 +30,8 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, tile: int = T
     """
     contents = lines.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
     contents = materialize(contents.distinct(), "baskets")
-    support = contents.groupBy("item").agg(F.count("*").alias("support")).where("support >= 2")
+    support = contents.groupBy("item").agg(F.count("*").alias("support"))
+    support = materialize(support.where(F.col("support") >= 2), "support")
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     oversized = sizes.where(F.col("size") > tile)
     largest = oversized.orderBy(F.desc("size"), "basket").limit(MASKED_BASKETS + 1).collect()

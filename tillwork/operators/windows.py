@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.times import duration
+from tillwork.functions.times import day_of, duration
 
 
 def time_windows(
@@ -31,3 +31,30 @@ def time_windows(
         *by,
         *measures,
     )
+
+
+def sliding_distinct(
+    rows: DataFrame, time: str, by: Sequence[str], value: str, days: int
+) -> DataFrame:
+    """The exact `distinct_count` of non-null `value` in windows of `days` that advance daily.
+
+    Copying each value into all its windows would multiply the shuffle by `days`. Instead each
+    day on which a value is seen counts in the windows that do not hold its previous day, so
+    only counts are copied. A value has at most one row per calendar day. Tables only.
+    """
+    seen = rows.dropna(subset=[time, value]).select(*by, value, day_of(time).alias("_day"))
+    previous = F.lag("_day").over(Window.partitionBy(*by, value).orderBy("_day"))
+    earliest_start = F.greatest(F.date_add(previous, 1), F.date_sub("_day", days - 1))
+    return (
+        seen.distinct()
+        .withColumn("_earliest", earliest_start)
+        .groupBy(*by, "_earliest", "_day")
+        .count()
+        .withColumn("_start", F.explode(F.sequence("_earliest", "_day")))
+        .groupBy(
+            F.col("_start").cast("timestamp_ntz").alias("window_start"),
+            F.date_add("_start", days).cast("timestamp_ntz").alias("window_end"),
+            *by,
+        )
+        .agg(F.sum("count").alias("distinct_count"))
+    )

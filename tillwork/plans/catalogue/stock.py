@@ -24,13 +24,18 @@ def stock_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     products = load(spark, data_dir, "products").select(
         "product_id", "category_id", "parcel.weight_g"
     )
+    per_product = (
+        load(spark, data_dir, "stock_snapshots")
+        .groupBy("snapshot_date", "depot", "grade", "product_id")
+        .agg(F.count("*").alias("pallets"), F.sum("units").alias("units"))
+    )
     finest = (
-        lookup(load(spark, data_dir, "stock_snapshots"), products, "product_id")
+        lookup(per_product, products, "product_id")
         .groupBy("snapshot_date", "depot", "grade", "category_id")
         .agg(
-            F.count("*").alias("pallet_count"),
+            F.sum("pallets").alias("pallet_count"),
             F.sum("units").alias("total_units"),
-            F.sum(F.col("units").cast("long") * F.col("weight_g")).alias("total_weight_g"),
+            F.sum(F.col("units") * F.col("weight_g")).alias("total_weight_g"),
         )
     )
     levels = {

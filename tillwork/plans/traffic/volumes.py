@@ -10,7 +10,7 @@ from tillwork.functions.numbers import sum_or_zero
 from tillwork.functions.times import MICROSECOND, day_of, epoch_micros, interval
 from tillwork.operators.slices import SlicedWindow, running_max
 from tillwork.operators.subtotals import cube_levels, subtotals
-from tillwork.operators.windows import time_windows
+from tillwork.operators.windows import sliding_distinct, time_windows
 from tillwork.sources.feeds import each_event_once, is_type
 from tillwork.sources.tables import load
 
@@ -27,18 +27,27 @@ def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_active_devices(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Events and exact distinct devices per channel over windows that advance daily.
 
-    Events are reduced to one row per device and day before they are copied into their windows.
+    This is the count of weekly active devices, for a week starting on any day. The first and
+    last windows reach beyond the data.
     """
     events = load(spark, data_dir, "shop_events").where(F.col("event_ts").isNotNull())
-    device_days = (
-        each_event_once(events, "channel", "device_id", day_of("event_ts").alias("day"))
-        .groupBy("channel", "device_id", "day")
-        .agg(F.count("*").alias("events"))
+    daily = (
+        each_event_once(events, "channel", day_of("event_ts").alias("day"))
+        .groupBy("channel", "day")
+        .count()
         .withColumn("day", F.col("day").cast("timestamp_ntz"))
     )
-    measures = {"event_count": F.sum("events"), "device_count": F.count_distinct("device_id")}
     size, slide = timedelta(days=days), timedelta(days=1)
-    return time_windows(device_days, "day", ["channel"], measures, size, slide)
+    volumes = time_windows(daily, "day", ["channel"], {"events": F.sum("count")}, size, slide)
+    devices = sliding_distinct(events, "event_ts", ["channel"], "device_id", days)
+    return (
+        volumes.unionByName(devices, allowMissingColumns=True)
+        .groupBy("window_start", "window_end", "channel")
+        .agg(
+            F.sum("events").alias("event_count"),
+            sum_or_zero("distinct_count").alias("device_count"),
+        )
+    )
 
 
 def event_cube(spark: SparkSession, data_dir: str) -> DataFrame:

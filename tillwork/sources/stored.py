@@ -155,6 +155,7 @@ class StoredTable:
         return self.partitions_of(rows) if self.partition_by and self._manifest().folders else None
 
     def _manifest(self) -> _Manifest:
+        """The newest manifest, found by probing in doubling steps instead of listing them all."""
         version, step = self._newest_seen.version, 1
         while step:
             found = self._folder.has(_manifest_file(version + step))

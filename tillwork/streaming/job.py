@@ -96,7 +96,8 @@ class StreamJob(ABC):
         """Run over the stored feed in arrival order, stopping and resuming after each delivery.
 
         This is how a job is backfilled. A replay that was stopped continues with the first
-        delivery that it had not finished.
+        delivery that it had not finished. Once finished it reads nothing more, even if the feed
+        has grown; later rows go through `catch_up` or `start`.
         """
         feed = load(self.spark, self.data_dir, self.feed).select(*self.schema.names)
         partitions, deliveries = replay_size(self.spark, feed.count())
