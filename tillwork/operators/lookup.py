@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwork.sources.scratch import materialize
 
+BROADCAST_ROWS = 500_000
+
 
 def lookup(facts: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
     """Join `facts` to `table` on the columns `on`, in a way that survives a busy key.
@@ -30,3 +32,11 @@ def missing_keys(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     used = facts.select(key).where(F.col(key).isNotNull()).distinct()
     return materialize(used.join(table, key, "left_anti"), "missing-keys")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark `keys` for broadcast if they count at most `BROADCAST_ROWS`; more are left to a shuffle.
+
+    This spares a wide table its shuffle. `keys` must have short rows and be cheap to count.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,10 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(path).getFileSystem(configuration)
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the file or subfolder `name` exists."""
         return self._fs.exists(self._child(name))
@@ -51,5 +57,14 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def borrowed(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a fresh name that is removed when the block ends."""
+        made = self.make_temporary(prefix)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._hadoop_path(made), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,23 +1,24 @@
 """Working space that all executors share, so that intermediate results outlive any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.session import is_local
+from tillwork.session import configured, is_local
 from tillwork.sources.files import Folder
 
+# Once a step's rows are in shared storage, nothing reads its shuffle files again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return Folder(spark, root).make_temporary(f"tillwork-{purpose}")
+    return _root(spark).make_temporary(f"tillwork-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,9 +27,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, computes the rows once however often they are used, and gives the
     planner their true size for its broadcast decisions.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Gives a function like `materialize` whose tables last only until the block ends."""
+    numbers = count()
+    with _root(spark).borrowed(f"tillwork-{purpose}") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
 @contextmanager
@@ -39,3 +46,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _root(spark: SparkSession) -> Folder:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.gettempdir()
+    return Folder(spark, root)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with configured(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
