@@ -4,11 +4,13 @@ import gzip
 import hashlib
 import io
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -126,7 +128,7 @@ def archive_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop writes it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
 
 
 @contextmanager
