@@ -34,9 +34,11 @@ def missing_keys(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return materialize(used.join(table, key, "left_anti"), "missing-keys")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, nested: str | None = None) -> DataFrame:
     """Mark `keys` for broadcast if they count at most `BROADCAST_ROWS`; more are left to a shuffle.
 
-    This spares a wide table its shuffle. `keys` must have short rows and be cheap to count.
+    This spares a wide table its shuffle. `keys` must be cheap to count and have short rows, apart
+    from the array column `nested`, each of whose elements counts as a row.
     """
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    rows = keys.select(F.explode_outer(nested)) if nested else keys
+    return F.broadcast(keys) if rows.count() <= BROADCAST_ROWS else keys
