@@ -7,6 +7,7 @@ import pytest
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
 from tillwork.operators.cuts import MIN_ROWS_SETTING
+from tillwork.operators.intervals import LANE_ROWS_SETTING
 from tillwork.session import build_session, configured
 
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -65,5 +68,6 @@ def store(tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Makes small inputs take the paths of large ones: keys are cut and joins are shuffled."""
-    with configured(spark, {MIN_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {MIN_ROWS_SETTING: "1", LANE_ROWS_SETTING: "2"}
+    with configured(spark, settings | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, frame
 from tillwork.operators.asof import asof_join
-from tillwork.operators.intervals import interval_join, not_followed, range_join
+from tillwork.operators.intervals import LANE_ROWS_SETTING, interval_join, not_followed, range_join
 from tillwork.operators.lookup import lookup
 from tillwork.operators.periods import Periods
 from tillwork.session import configured
@@ -51,14 +51,17 @@ def test_asof_join(spark, within):
     assert_rows(result.select("id", "match.id"), [(row[0], match(row)) for row in left])
 
 
-@pytest.mark.parametrize(("lower", "upper", "lanes"), [(0, 1, 1), (-1.5, 0.5, 3), (1, 1.7, 1)])
-def test_interval_join(spark, lower, upper, lanes):
+@pytest.mark.parametrize(
+    ("lower", "upper", "lane_rows"), [(0, 1, 99), (-1.5, 0.5, 2), (1, 1.7, 1)]
+)
+def test_interval_join(spark, lower, upper, lane_rows):
     left, right, lower, upper = _points(1), _points(2), lower * HOUR, upper * HOUR
     sides = (
         frame(spark, left, "a INT, key INT, a_time TIMESTAMP_NTZ"),
         frame(spark, right, "b INT, key INT, b_time TIMESTAMP_NTZ"),
     )
-    result = interval_join(*sides, ["key"], "a_time", "b_time", lower, upper, lanes=lanes)
+    with configured(spark, {LANE_ROWS_SETTING: str(lane_rows)}):
+        result = interval_join(*sides, ["key"], "a_time", "b_time", lower, upper)
     expected = [(a[0], b[0]) for a, b, gap in _gaps(left, right) if lower <= gap < upper]
     assert_rows(result.select("a", "b"), expected)
 

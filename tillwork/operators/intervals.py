@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import epoch_micros, floor_time, interval
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import broadcast_if_few, lookup
+from tillwork.session import shuffle_partitions
 
+# A busy cell of `interval_join` is paired in tiles of about this many rows on each side.
+LANE_ROWS_SETTING = "spark.tillwork.intervals.laneRows"
+DEFAULT_LANE_ROWS = 256
 # Cell widths of `range_join`, as powers of two microseconds: from about a second to all time.
 _CELL_BITS = (20, 24, 28, 32, 36, 40, 44, 48, 63)
 
@@ -26,14 +30,12 @@ def interval_join(
     right_time: str,
     lower: timedelta,
     upper: timedelta,
-    *,
-    lanes: int = 1,
 ) -> DataFrame:
     """All same-key pairs whose right time minus left time is in `[lower, upper)`.
 
-    Works on tables and on watermarked streams. Null keys and times never pair. On tables,
-    adaptive execution splits a cell that is still too busy. Streams lack that, so `lanes`
-    spreads the left rows of every cell over that many tasks, each with a copy of the right rows.
+    Null keys and times never pair. Pairing costs the product of a cell's two sides, which adaptive
+    execution does not see. So both sides are counted first, and in a busy cell each is dealt into
+    lanes, of which every two make a tile that any task can take.
     """
     if upper <= lower:
         raise ValueError("the upper bound must be above the lower bound")
@@ -44,10 +46,12 @@ def interval_join(
     ends = right.withColumn("_cell", floor_time(F.col(right_time), width))
     ends = ends.withColumn("_cell", F.explode(F.array("_cell", F.col("_cell") - interval(width))))
     keys = [*by, "_cell"]
-    if lanes > 1:
-        starts = starts.withColumn("_lane", F.pmod(F.hash(*left.columns), F.lit(lanes)))
-        ends = ends.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-        keys.append("_lane")
+    busy = _busy_cells(starts, ends, keys)
+    if not busy.isEmpty():
+        busy = broadcast_if_few(busy)
+        starts = _in_tiles(starts, busy, keys, "_left", "_right")
+        ends = _in_tiles(ends, busy, keys, "_right", "_left")
+        keys += ["_left", "_right"]
     ends = ends.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     conditions = [F.col(key) == F.col(f"_right_{key}") for key in keys] + [
         F.col(right_time) >= earliest,
@@ -57,6 +61,32 @@ def interval_join(
     return starts.join(ends, conditions).select(*left.columns, *right_columns)
 
 
+def _busy_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells with more pairs than a tile holds, and their numbers of lanes on either side."""
+    side = int(left.sparkSession.conf.get(LANE_ROWS_SETTING, str(DEFAULT_LANE_ROWS)))
+    both = left.select(*keys, F.lit(True).alias("_is_left"))
+    both = both.union(right.select(*keys, F.lit(False))).dropna()
+    lefts, rights = F.count_if("_is_left") / side, F.count_if(~F.col("_is_left")) / side
+    cells = both.groupBy(*keys).agg(
+        F.ceil(lefts).alias("_left"),
+        F.ceil(rights).alias("_right"),
+        (lefts * rights).alias("_tiles"),
+    )
+    return cells.where(F.col("_tiles") > 1).drop("_tiles")
+
+
+def _in_tiles(
+    rows: DataFrame, busy: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Put each row in one of its `own` side's lanes, with a copy for each of the `other`'s."""
+    laned = lookup(rows, busy, *keys).fillna(1, [own, other])
+    return (
+        laned.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_left", "_right")
+    )
+
+
 def not_followed(
     left: DataFrame, right: DataFrame, by: Sequence[str], time: str, within: timedelta
 ) -> DataFrame:

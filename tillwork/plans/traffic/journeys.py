@@ -143,8 +143,8 @@ def errors_after_click(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_clicks_with_errors(clicks, errors)
 
 
-def pair_clicks_with_errors(clicks: DataFrame, errors: DataFrame, lanes: int = 1) -> DataFrame:
-    """The pairing behind `errors_after_click`, for tables or streams without repeated rows."""
+def pair_clicks_with_errors(clicks: DataFrame, errors: DataFrame) -> DataFrame:
+    """The pairing behind `errors_after_click`, for events without repeated rows."""
     pairs = interval_join(
         clicks.withColumnsRenamed({"event_id": "click_id", "event_ts": "click_ts"}),
         errors.withColumnsRenamed({"event_id": "error_id", "event_ts": "error_ts"}),
@@ -153,7 +153,6 @@ def pair_clicks_with_errors(clicks: DataFrame, errors: DataFrame, lanes: int = 1
         "error_ts",
         timedelta(0),
         ERROR_SPAN,
-        lanes=lanes,
     )
     gap = micros_between(F.col("click_ts"), F.col("error_ts"))
     return pairs.select("click_id", "error_id", "device_id", gap.alias("gap_us"))
