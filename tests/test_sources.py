@@ -11,17 +11,18 @@ from tests.odd_shop import NOTES
 from tests.support import assert_rows, at, frame, stopping_at_publish
 from tillwork.session import configured
 from tillwork.sources.formats import FORMATS, TEXT_FORMATS, read_table, write_table
-from tillwork.sources.scratch import materialize, scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.scratch import materialize, scratch_folder, workspace
+from tillwork.sources.stored import Batch, StoredTable
 
 SCHEMA = "id INT, day DATE"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
+FIRST, SECOND = Batch("job", 1), Batch("job", 2)
 
 
 @pytest.fixture
 def table(spark, store):
     table = StoredTable(spark, store, SCHEMA, "day")
-    table.append(frame(spark, [(1, MONDAY), (2, TUESDAY), (3, None)], SCHEMA), "first")
+    table.append(frame(spark, [(1, MONDAY), (2, TUESDAY), (3, None)], SCHEMA), FIRST)
     return table
 
 
@@ -49,10 +50,29 @@ def test_an_existing_path_is_refused(spark, tmp_path, file_format):
 
 
 def test_a_batch_is_applied_once_also_after_a_restart(spark, store, table):
-    StoredTable(spark, store, SCHEMA, "day").append(frame(spark, [(4, MONDAY)], SCHEMA), "first")
+    StoredTable(spark, store, SCHEMA, "day").append(frame(spark, [(4, MONDAY)], SCHEMA), FIRST)
     assert table.read().count() == 3
 
 
+def test_no_batch_is_too_old_to_be_known_and_writers_count_apart(spark, table):
+    rows = frame(spark, [(4, MONDAY)], SCHEMA)
+    for batch in (Batch("job", 5000), FIRST, Batch("another job", 1)):
+        table.append(rows, batch)
+    assert table.read().count() == 5 and table.writers() == {"job", "another job"}
+
+
+def test_folding_keeps_folders_few_and_leaves_folded_rows_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("tillwork.sources.stored.FOLD_AT", 2)
+    table = StoredTable(spark, store, "id INT, turn INT", key=["id"], sequence="turn")
+    files = []
+    for turn in range(6):
+        table.append(frame(spark, [(turn % 3, turn)], table.schema))
+        table.fold()
+        files.append(set(table.read().inputFiles()))
+    assert list(map(len, files)) == [1, 1, 2, 1, 2, 2] and files[3] < files[5]
+    assert_rows(StoredTable.open(spark, store).read(), [(0, 3), (1, 4), (2, 5)])
+
+
 def test_only_new_keys_are_appended(spark, table):
     table.append_new(frame(spark, [(1, MONDAY), (3, None), (4, MONDAY)], SCHEMA), "id")
     assert_rows(table.read(), [(1, MONDAY), (2, TUESDAY), (3, None), (4, MONDAY)])
@@ -68,9 +88,9 @@ def test_replacing_partitions_can_empty_one_and_leaves_readers_alone(spark, tabl
 def test_a_stopped_write_is_invisible_and_later_retired(spark, store, table):
     rows = frame(spark, [(9, MONDAY)], SCHEMA)
     with stopping_at_publish(1):
-        table.replace(rows, "second")
-    assert table.read().count() == 3 and not table.has("second") and not table.retired_folders()
-    table.replace(rows, "second")
+        table.replace(rows, SECOND)
+    assert table.read().count() == 3 and not table.has(SECOND) and not table.retired_folders()
+    table.replace(rows, SECOND)
     assert_rows(table.read(), [(9, MONDAY)])
     assert len(table.retired_folders()) == 2
     assert len(list(Path(store, "data").iterdir())) == 3
@@ -87,7 +107,7 @@ def test_compaction_rewrites_only_spread_partitions_and_keeps_the_rows(spark, st
     tuesday = table.read({str(TUESDAY)}).inputFiles()
     StoredTable.open(spark, store).compact()
     assert_rows(table.read(), [(1, MONDAY), (2, TUESDAY), (3, None), (4, MONDAY), (5, None)])
-    assert len(table.read().inputFiles()) == 3 and table.has("first")
+    assert len(table.read().inputFiles()) == 3 and table.has(FIRST)
     assert table.read({str(TUESDAY)}).inputFiles() == tuesday
 
     retired = tuple(f"{folder}/" for folder in table.retired_folders())
@@ -111,6 +131,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_a_workspace_is_gone_after_its_block(spark):
+    with workspace(spark, "numbers") as keep:
+        files = [Path(name.removeprefix("file://")) for name in keep(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = None

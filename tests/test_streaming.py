@@ -1,10 +1,12 @@
 """Streaming jobs across batch boundaries, stops and restarts."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, stopping_at_publish
 from tillwork.jobs import JOBS, STREAMS
@@ -14,8 +16,9 @@ from tillwork.streaming.abandoned_carts import AbandonedCarts
 from tillwork.streaming.click_errors import ClickErrors
 from tillwork.streaming.event_sink import EventSink
 from tillwork.streaming.hourly_counts import HourlyCounts
-from tillwork.streaming.job import arrival_cuts, in_arrival_order, replay_size
+from tillwork.streaming.job import BATCH_BYTES_SETTING, PARTITIONS_SETTING
 from tillwork.streaming.order_totals import OrderTotals
+from tillwork.streaming.replay import arrival_cuts, delivery_count, delivery_number
 from tillwork.streaming.sessions import Sessions
 from tillwork.streaming.sliding_revenue import SlidingRevenue
 
@@ -30,7 +33,7 @@ def deliver(spark, store, empty_shop, tmp_path):
         delivery = arrow_table(rows, SCHEMAS[job_class.feed])
         pq.write_table(delivery, inbox / f"{next(numbers)}.parquet")
         job = job_class(spark, store, empty_shop)
-        job.queries = job.catch_up(str(inbox))
+        job.query = job.catch_up(str(inbox))
         return job
 
     return land_and_run
@@ -52,7 +55,10 @@ def event(number, event_type, minute, delay=0):
     [
         ("stream_event_sink", 1),
         ("stream_hourly_counts", 1),
+        ("stream_hourly_counts", 3),
         ("stream_sliding_revenue", 1),
+        ("stream_sessions", 1),
+        ("stream_errors_after_click", 2),
         ("stream_abandoned_carts", 2),
         ("stream_order_totals", 2),
     ],
@@ -63,9 +69,9 @@ def test_a_stop_inside_a_batch_loses_and_doubles_nothing(spark, odd_shop, tmp_pa
 
     inbox = str(tmp_path / "inbox")
     feed = load(spark, odd_shop, job().feed)
-    deliveries = in_arrival_order(feed, arrival_cuts(feed, 3))
-    for delivery, after in zip(deliveries, [False, True, False], strict=True):
-        delivery.write.mode("append").parquet(inbox)
+    delivery = delivery_number(arrival_cuts(feed, 3))
+    for number, after in enumerate([False, True, False]):
+        feed.where(delivery == number).write.mode("append").parquet(inbox)
         with stopping_at_publish(stop, after):
             job().catch_up(inbox)
         job().catch_up(inbox)
@@ -86,18 +92,16 @@ def test_one_run_over_batches_that_split_ties_and_copies(spark, odd_shop, tmp_pa
     inbox.mkdir()
     feed = pq.read_table(f"{odd_shop}/{job.feed}.parquet").sort_by("received_ts")
     size = feed.num_rows // 7 + 1
-    queries = job.start(spark.readStream.schema(job.schema).parquet(str(inbox)))
+    query = job.start(spark.readStream.schema(job.schema).parquet(str(inbox)))
     try:
         for start in range(0, feed.num_rows, size):
             pq.write_table(feed.slice(start, size), inbox / "_landing")
             (inbox / "_landing").rename(inbox / f"{start}.parquet")
-            for query in queries:
-                query.processAllAvailable()
-                # The first call may return on a look at the inbox from before the file landed.
-                query.processAllAvailable()
+            query.processAllAvailable()
+            # The first call may return on a look at the inbox from before the file landed.
+            query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     assert_matches_sql(job.result(), JOBS[name], odd_shop)
 
 
@@ -128,14 +132,80 @@ def test_revenue_counts_a_purchase_once_across_batches(deliver):
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(deliver):
     job = deliver(Sessions, *[event(1, "view", 0)] * 50_000, event(2, "view", 1))
     assert_rows(job.result(), [(1, at(0), at(31), 2)])
-    states = {state.operatorName: state for state in job.queries[0].lastProgress.stateOperators}
+    states = {state.operatorName: state for state in job.query.lastProgress.stateOperators}
     assert states["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_a_replay_grows_with_its_feed(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "10000"}):
-        assert replay_size(spark, 0) == (spark.sparkContext.defaultParallelism, 3)
-        assert replay_size(spark, 10**12) == (10_000, 50)
+        assert delivery_count(spark, 0) == 3
+        assert delivery_count(spark, 10**12) == 50
+
+
+@pytest.mark.parametrize("name", ["stream_event_sink", "stream_hourly_counts", "stream_sessions"])
+def test_a_rerun_on_a_grown_feed_equals_a_fresh_run(spark, odd_shop, shop, store, name):
+    events = pq.read_table(f"{odd_shop}/shop_events.parquet").sort_by("received_ts").to_pylist()
+    lookups = {
+        table: pq.read_table(f"{odd_shop}/{table}.parquet").to_pylist()
+        for table in ("accounts", "products")
+    }
+    JOBS[name](spark, shop(shop_events=events[:501], **lookups), store)
+    assert_matches_sql(JOBS[name](spark, odd_shop, store), JOBS[name], odd_shop)
+
+
+def test_rows_from_before_the_last_replay_are_taken_or_refused(spark, shop, store):
+    first = shop(shop_events=[event(2, "purchase", 900)])
+    grown = shop(shop_events=[event(1, "purchase", 0), event(2, "purchase", 900)])
+    EventSink(spark, f"{store}/sink", first).replay()
+    assert EventSink(spark, f"{store}/sink", grown).replay().count() == 2
+    SlidingRevenue(spark, store, first).replay()
+    with pytest.raises(RuntimeError, match="before its last replay"):
+        SlidingRevenue(spark, store, grown).replay()
+
+
+def test_a_staging_that_was_stopped_is_never_delivered(spark, shop, store):
+    job = HourlyCounts(spark, store, shop(shop_events=[event(1, "view", 0, 999)] * 2))
+    with stopping_at_publish(1):
+        job.replay()
+    job.replay()
+    assert_rows(job.set_aside().select("event_id", "reason"), [(1, "too_late")])
+
+
+@pytest.mark.parametrize("job_class", STREAMS.values())
+def test_a_new_checkpoint_stores_its_rows_or_is_refused(deliver, tmp_path, job_class):
+    def row(number):
+        return event(number, "purchase", number) | {"change_id": number, "order_id": 1, "op": "I"}
+
+    job = deliver(job_class, row(1))
+    job.checkpoint = str(tmp_path / "new_checkpoint")
+    pq.write_table(arrow_table([row(2)], SCHEMAS[job.feed]), tmp_path / "inbox" / "more.parquet")
+    if job_class is EventSink:
+        job.catch_up(str(tmp_path / "inbox"))
+        assert_rows(job.result().select("event_id"), [(1,), (2,)])
+    else:
+        with pytest.raises(RuntimeError, match="another checkpoint"):
+            job.catch_up(str(tmp_path / "inbox"))
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_set_partitions(spark, odd_shop, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    feed = pq.read_table(f"{odd_shop}/shop_events.parquet").sort_by("received_ts")
+    for start in range(0, feed.num_rows, 300):
+        pq.write_table(feed.slice(start, 300), inbox / f"{start}.parquet")
+        os.utime(inbox / f"{start}.parquet", (start, start))
+    job = Sessions(spark, store, odd_shop)
+    with configured(spark, {BATCH_BYTES_SETTING: "1000", PARTITIONS_SETTING: "3"}):
+        batches = job.catch_up(str(inbox)).recentProgress
+    assert len(batches) == 4 and batches[0].stateOperators[0].numShufflePartitions == 3
+    assert_matches_sql(job.result(), JOBS["stream_sessions"], odd_shop)
+
+
+def test_a_file_from_before_what_is_remembered_is_set_aside(deliver):
+    deliver(HourlyCounts, event(1, "view", 0), event(2, "view", 900))
+    job = deliver(HourlyCounts, event(1, "view", 0))
+    assert_rows(job.result().select("event_count"), [(1,), (1,)])
+    assert_rows(job.set_aside().select("event_id", "reason"), [(1, "out_of_order")])
 
 
 def test_a_backfilled_job_carries_on_live(spark, shop, store, deliver):
@@ -154,16 +224,23 @@ def test_a_delayed_event_merges_two_open_sessions(deliver):
     assert_rows(job.open_sessions(), [(1, at(900), at(960), 2)])
 
 
-def test_an_error_waits_for_a_delayed_click_and_is_then_forgotten(spark, deliver):
-    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    with configured(spark, counting):
-        deliver(ClickErrors, event(1, "error", 59), event(2, "error", 60))
-        deliver(ClickErrors, event(3, "click", 0, 120))
-        for m in (1000, 2000, 3000):
-            job = deliver(ClickErrors, event(m, "click", m), event(-m, "error", m))
+def test_an_error_waits_for_a_delayed_click_and_is_then_forgotten(deliver):
+    deliver(ClickErrors, event(1, "error", 59), event(2, "error", 60))
+    deliver(ClickErrors, event(3, "click", 0, 120))
+    for m in (1000, 2000, 3000):
+        job = deliver(ClickErrors, event(m, "click", m), event(-m, "error", m))
     pairs = [(3, 1, 1, 59 * 60_000_000), *((m, -m, 1, 0) for m in (1000, 2000, 3000))]
     assert_rows(job.result(), pairs)
-    assert all(state.numRowsRemoved for state in job.queries[0].lastProgress.stateOperators)
+    assert_rows(job.recent.read().select("event_id"), [(3000,), (-3000,)])
+
+
+def test_a_busy_hour_of_one_device_is_paired_by_many_tasks(spark, shop, deliver):
+    events = [event(n, "click" if n < 3000 else "error", n / 1000) for n in range(6000)]
+    in_batch = JOBS["errors_after_click"](spark, shop(shop_events=events))
+    streamed = deliver(ClickErrors, *events).result()
+    for pairs, task in [(in_batch, F.spark_partition_id()), (streamed, F.input_file_name())]:
+        shares = [count for _, count in pairs.groupBy(task).count().collect()]
+        assert sum(shares) == 9_000_000 and max(shares) <= sum(shares) / 4
 
 
 def test_a_cart_is_reported_only_when_no_purchase_can_still_arrive(deliver):

@@ -23,3 +23,8 @@ def to_cents(price: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that tells groups of rows apart by `columns`, whatever the rows' order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28, 0)"))

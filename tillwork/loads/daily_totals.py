@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.numbers import sum_or_zero
+from tillwork.functions.numbers import fingerprint, sum_or_zero
 from tillwork.functions.times import day_of, moment
 from tillwork.sources.feeds import each_event_once
 from tillwork.sources.scratch import scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.stored import Batch, StoredTable
 from tillwork.sources.tables import load
 
 TOTALS_SCHEMA = """
@@ -23,7 +23,7 @@ class DailyTotals:
     def __init__(self, spark: SparkSession, store: str):
         self.table = StoredTable(spark, f"{store}/daily_totals", TOTALS_SCHEMA, "event_day")
 
-    def build(self, log: DataFrame, batch: str | None = None) -> None:
+    def build(self, log: DataFrame, batch: Batch | None = None) -> None:
         """Compute every day from `log`."""
         self.table.replace(_totals(_dated(log), refreshed=False), batch)
 
@@ -55,7 +55,8 @@ def daily_totals_refresh(
     """
     log = load(spark, data_dir, "shop_events")
     totals = DailyTotals(spark, store or scratch_folder(spark, "daily-totals"))
-    totals.build(log.where(F.col("received_ts") < moment(since)), f"arrivals before {since}")
+    earlier = log.where(F.col("received_ts") < moment(since))
+    totals.build(earlier, Batch(f"events {earlier.agg(fingerprint('event_id')).first()[0]}"))
     totals.refresh(log, since)
     return totals.table.read()
 

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import day_of
+from tillwork.operators.cuts import find_cuts
 from tillwork.operators.json_columns import expand_json
+from tillwork.operators.lookup import lookup
 from tillwork.operators.rules import first_verdict
+from tillwork.session import shuffle_partitions
 from tillwork.sources.feeds import is_type
-from tillwork.sources.scratch import materialize, scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.scratch import scratch_folder
+from tillwork.sources.stored import NULL_PARTITION, StoredTable
 from tillwork.sources.tables import SCHEMAS, load
 
 EVENT_TYPES = ("view", "click", "cart", "purchase", "search", "error")
+# A day's events are written by one task for each so many of them.
+ROWS_PER_LANE = 2_000_000
 
 
 def judge_events(events: DataFrame) -> DataFrame:
@@ -28,30 +33,52 @@ def judge_events(events: DataFrame) -> DataFrame:
 
 
 class EventLog:
-    """Each event once: in daily folders of clean events, or in the quarantine with its verdict."""
+    """Each event once, with its verdict: a clean one in the folder of its day, any other in the
+    quarantine, which is the folder without a day. One write publishes both."""
 
     def __init__(self, spark: SparkSession, store: str):
-        raw = SCHEMAS["shop_events"]
-        self.clean = StoredTable(
-            spark, f"{store}/events", f"{raw}, campaign STRING, event_day DATE", "event_day"
-        )
-        self.quarantine = StoredTable(spark, f"{store}/event_quarantine", f"{raw}, verdict STRING")
+        schema = f"{SCHEMAS['shop_events']}, campaign STRING, verdict STRING, event_day DATE"
+        self.table = StoredTable(spark, f"{store}/events", schema, "event_day")
 
     def ingest(self, events: DataFrame) -> None:
         """Store the events that are not stored yet. Arriving late is no fault."""
-        judged = materialize(judge_events(events.distinct()), "judged-events")
+        self.table.append(self.additions(events), dealt=True)
+        self.table.fold()
+
+    def additions(self, events: DataFrame) -> DataFrame:
+        """What `ingest` writes. One shuffle brings both copies and each folder's rows together."""
+        spark, day = events.sparkSession, day_of("event_ts").cast("string")
+        dated = events.withColumn("_day", F.coalesce(day, F.lit(NULL_PARTITION)))
+        days = dated.groupBy("_day").agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
+        days = days.toArrow()
+        stored = self.table.read({*days["_day"].to_pylist(), NULL_PARTITION}).select("event_id")
+        known = stored.join(events.select("event_id").distinct(), "event_id", "left_semi")
+        once = (
+            lookup(_without_floods(dated), known, "event_id", how="left_anti")
+            .join(F.broadcast(spark.createDataFrame(days)), "_day")
+            .withColumn("_lane", F.pmod(F.xxhash64("event_id"), "_lanes"))
+            .repartition(shuffle_partitions(spark), "_day", "_lane")
+            .distinct()
+        )
         is_clean = F.col("verdict") == "clean"
-        clean = judged.where(is_clean).withColumn("event_day", day_of("event_ts"))
-        self.clean.append_new(clean, "event_id")
-        self.quarantine.append_new(judged.where(~is_clean), "event_id")
+        return judge_events(once).withColumns(
+            {
+                "event_day": F.when(is_clean, day_of("event_ts")),
+                "campaign": F.when(is_clean, F.col("campaign")),
+            }
+        )
+
+    def clean(self) -> DataFrame:
+        """The valid events, with their `campaign` and `event_day`."""
+        return self.table.read(self.table.partitions() - {NULL_PARTITION}).drop("verdict")
+
+    def quarantine(self) -> DataFrame:
+        """The other events as they came, with their `verdict`."""
+        return self.table.read({NULL_PARTITION}).drop("campaign", "event_day")
 
     def outcomes(self) -> DataFrame:
         """One row per stored event with its verdict, and its day and campaign if it is clean."""
-        clean = self.clean.read().select(
-            "event_id", F.lit("clean").alias("verdict"), "event_day", "campaign"
-        )
-        faulty = self.quarantine.read().select("event_id", "verdict")
-        return clean.unionByName(faulty, allowMissingColumns=True)
+        return self.table.read().select("event_id", "verdict", "event_day", "campaign")
 
 
 def event_log_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -64,3 +91,13 @@ def event_log_ingest(spark: SparkSession, data_dir: str, store: str | None = Non
     log = EventLog(spark, store or scratch_folder(spark, "event-log"))
     log.ingest(load(spark, data_dir, "shop_events"))
     return log.outcomes()
+
+
+def _without_floods(events: DataFrame) -> DataFrame:
+    """Merge ahead of the others the copies of any event that has too many for one task."""
+    cuts = find_cuts(events, ["event_id"], ["event_id"])
+    if not cuts:
+        return events
+    flooding = F.broadcast(cuts.table.select("_key.event_id"))
+    merged = events.join(flooding, "event_id", "left_semi").distinct()
+    return merged.union(events.join(flooding, "event_id", "left_anti"))

@@ -6,15 +6,16 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.numbers import fingerprint
 from tillwork.functions.times import moment, month_of
 from tillwork.operators.changes import latest
 from tillwork.sources.feeds import is_delete
 from tillwork.sources.scratch import scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.stored import Batch, StoredTable
 from tillwork.sources.tables import load
 
 # Runs of 2^20 order ids take turns among 1,024 folders. A batch mostly changes recent orders, so
-# it rewrites few folders; scattered ids only cost time. Stored tables depend on both numbers.
+# it looks into few folders; scattered ids only cost time. Stored tables depend on both numbers.
 ORDER_RUN_BITS = 20
 ORDER_BUCKETS = 1024
 
@@ -29,22 +30,17 @@ def with_bucket(changes: DataFrame) -> DataFrame:
     return changes.withColumn("bucket", F.pmod(run, F.lit(ORDER_BUCKETS)).cast("int"))
 
 
-def newest_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each order's newest change among stored and arriving ones."""
-    return latest(stored.union(changes.select(*stored.columns)), ["order_id"], "change_id")
-
-
-def monthly_batches(changes: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+def monthly_batches(changes: DataFrame) -> Iterator[tuple[Batch, DataFrame]]:
     """The name and rows of each month's arrivals, oldest first.
 
-    The name includes the row count, so a month that has grown since it was applied is new.
+    A month is named by its content, so one that differs in any change from what was applied is new.
     """
-    months = changes.groupBy(month_of("received_ts").alias("month")).count()
-    months = months.select("month", F.add_months("month", 1), "count")
-    for first_day, next_first_day, row_count in sorted(months.collect()):
+    months = changes.withColumn("month", month_of("received_ts")).groupBy("month")
+    months = months.agg(F.add_months("month", 1), fingerprint("order_id", "change_id"))
+    for first_day, next_first_day, content in sorted(months.collect()):
         start, end = (moment(datetime.combine(day, time())) for day in (first_day, next_first_day))
         arrived = (F.col("received_ts") >= start) & (F.col("received_ts") < end)
-        yield f"{first_day:%Y-%m} ({row_count} rows)", changes.where(arrived)
+        yield Batch(f"{first_day:%Y-%m} {content}"), changes.where(arrived)
 
 
 class CurrentOrders:
@@ -55,11 +51,14 @@ class CurrentOrders:
     """
 
     def __init__(self, spark: SparkSession, store: str):
-        self.table = StoredTable(spark, f"{store}/orders", ORDER_SCHEMA, "bucket")
-
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        """Merge one batch of changes, unless a batch of that name is already in."""
-        self.table.merge(with_bucket(changes), newest_changes, batch)
+        self.table = StoredTable(
+            spark, f"{store}/orders", ORDER_SCHEMA, "bucket", key=["order_id"], sequence="change_id"
+        )
+
+    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Merge `changes`, unless their `batch` is already in. Only their orders are written."""
+        self.table.append(latest(with_bucket(changes), ["order_id"], "change_id"), batch)
+        self.table.fold()
 
     def live(self) -> DataFrame:
         """The orders that are not deleted."""

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.strict_csv import split_record
-from tillwork.operators.changes import latest
+from tillwork.operators.lookup import lookup
 from tillwork.operators.once import with_column_once
 from tillwork.operators.rules import first_verdict
-from tillwork.sources.scratch import materialize, scratch_folder
+from tillwork.sources.scratch import scratch_folder, workspace
 from tillwork.sources.stored import StoredTable
 from tillwork.sources.tables import load
 
@@ -51,24 +51,35 @@ class PaymentLedger:
     """Every line that the gateways sent, in exactly one of four tables."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.loaded = StoredTable(spark, f"{store}/payments", PAYMENT_SCHEMA)
+        self.loaded = StoredTable(
+            spark, f"{store}/payments", PAYMENT_SCHEMA, key=["payment_ref"], sequence="row_id"
+        )
         self.superseded = StoredTable(spark, f"{store}/superseded_payments", PAYMENT_SCHEMA)
         self.quarantine = StoredTable(spark, f"{store}/payment_quarantine", RAW_LINE_SCHEMA)
         self.skipped = StoredTable(spark, f"{store}/skipped_payment_lines", RAW_LINE_SCHEMA)
 
     def ingest(self, lines: DataFrame) -> None:
-        """Load `lines`. The last loaded line of a payment wins; lines seen before add nothing."""
-        parsed, verdict = materialize(parse_payment_lines(lines), "payments"), F.col("verdict")
-        self.skipped.append_new(parsed.where(verdict == "skipped"), "row_id")
-        self.quarantine.append_new(parsed.where(verdict.isin("bad_shape", "bad_value")), "row_id")
-
-        valid = parsed.where(verdict == "valid").select(*self.loaded.columns)
-        stored = self.loaded.read()
-        contenders = stored.unionByName(valid.join(stored, "row_id", "left_anti"))
-        winners = latest(contenders, ["payment_ref"], "row_id")
-        # The losers are kept first, so that a stop between the two writes cannot lose them.
-        self.superseded.append_new(contenders.join(winners, "row_id", "left_anti"), "row_id")
-        self.loaded.replace(winners)
+        """Load `lines`. The last loaded line of a payment wins; lines seen before add nothing.
+
+        Only the payments that `lines` mention are shuffled and written.
+        """
+        with workspace(lines.sparkSession, "payments") as keep:
+            parsed, verdict = keep(parse_payment_lines(lines)), F.col("verdict")
+            self.skipped.append_new(parsed.where(verdict == "skipped"), "row_id")
+            self.quarantine.append_new(parsed.where(verdict.startswith("bad_")), "row_id")
+
+            valid = parsed.where(verdict == "valid").select(*self.loaded.columns)
+            stored = self.loaded.read_matching(valid, "payment_ref")
+            arriving = valid.join(stored, "row_id", "left_anti").withColumn("is_new", F.lit(True))
+            contenders = arriving.union(stored.withColumn("is_new", F.lit(False)))
+            last = contenders.groupBy("payment_ref").agg(F.max("row_id").alias("last_row_id"))
+            contenders = keep(lookup(contenders, last, "payment_ref"))
+            wins = F.col("row_id") == F.col("last_row_id")
+            # The losers are kept first, so that a stop between the two writes cannot lose them.
+            self.superseded.append_new(contenders.where(~wins), "row_id")
+            self.loaded.append(contenders.where(wins & F.col("is_new")))
+        for table in (self.skipped, self.quarantine, self.superseded, self.loaded):
+            table.fold()
 
     def outcomes(self) -> DataFrame:
         """One row per line with its verdict, and its fields if it was valid."""

@@ -1,13 +1,13 @@
 """The periods that each order spent in each status."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwork.loads.orders import monthly_batches, with_bucket
 from tillwork.operators.changes import versions
-from tillwork.operators.lookup import lookup
 from tillwork.sources.feeds import is_delete
 from tillwork.sources.scratch import scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.stored import Batch, StoredTable
 from tillwork.sources.tables import load
 
 LOG_SCHEMA = """
@@ -15,7 +15,7 @@ LOG_SCHEMA = """
     bucket INT"""
 HISTORY_SCHEMA = """
     order_id BIGINT, version_no INT, change_id BIGINT, status STRING, valid_from TIMESTAMP_NTZ,
-    valid_to TIMESTAMP_NTZ, is_current BOOLEAN, bucket INT"""
+    valid_to TIMESTAMP_NTZ, is_current BOOLEAN, revision INT, bucket INT"""
 
 
 def status_versions(changes: DataFrame, like: DataFrame) -> DataFrame:
@@ -35,25 +35,32 @@ class StatusHistory:
 
     def __init__(self, spark: SparkSession, store: str):
         self.log = StoredTable(spark, f"{store}/status_log", LOG_SCHEMA, "bucket")
-        self.history = StoredTable(spark, f"{store}/status_history", HISTORY_SCHEMA, "bucket")
+        # A late change can add to an order's versions but never lower their number, so rebuilt
+        # versions take the place of all that were stored.
+        self.history = StoredTable(
+            spark,
+            f"{store}/status_history",
+            HISTORY_SCHEMA,
+            "bucket",
+            key=["order_id", "version_no"],
+            sequence="revision",
+        )
 
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        """Log one batch and rebuild the versions of the orders that it touches."""
+    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Log one batch, and write anew the versions of the orders that it touches."""
         if self.history.has(batch):
             return
         changes = with_bucket(changes).select(*self.log.columns)
         self.log.append(changes, batch)
-
-        buckets = self.log.partitions_of(changes)
-        touched = changes.select("order_id").distinct()
-        logged = self.log.read(buckets)
-        rebuilt = status_versions(lookup(logged, touched, "order_id", how="left_semi"), like=logged)
-        untouched = lookup(self.history.read(buckets), touched, "order_id", how="left_anti")
-        self.history.replace(untouched.unionByName(with_bucket(rebuilt)), batch, buckets)
+        logged = self.log.read_matching(changes, "order_id")
+        rebuilt = with_bucket(status_versions(logged, like=logged))
+        self.history.append(rebuilt.withColumn("revision", F.lit(self.history.version)), batch)
+        self.log.fold()
+        self.history.fold()
 
     def read(self) -> DataFrame:
         """One row per version of each order."""
-        return self.history.read().drop("bucket")
+        return self.history.read().drop("revision", "bucket")
 
 
 def order_status_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has claimed, which are the only ones that it may remove.
+_CLAIMED: set[str] = set()
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
@@ -50,6 +53,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def claim(self, name: str) -> str:
+        """The path of a subfolder that does not exist yet, for this run to fill."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        _CLAIMED.add(f"{self.path}/{name}")
+        return f"{self.path}/{name}"
+
+    def remove_own(self, path: str) -> bool:
+        """Remove `path` if this run claimed it or the folder above it, and say whether it did."""
+        is_own = not _CLAIMED.isdisjoint([path, path.rpartition("/")[0]])
+        return is_own and self._fs.delete(self._hadoop_path(path), True)
+
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that is removed when the application ends."""
         name = f"{prefix}-{uuid4().hex}"

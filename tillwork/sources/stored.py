@@ -8,45 +8,69 @@ a small manifest that lists the folders now making up the table:
     <table>/manifests/00000002.json
 
 A job that stops midway leaves the previous manifest in force, and a batch that a manifest
-already names is skipped. Nothing is ever deleted. A table takes one writer at a time.
+already covers is skipped. Only `purge` deletes anything. A table takes one writer at a time.
 """
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from typing import Self
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwork.operators.changes import latest
+from tillwork.operators.lookup import lookup
 from tillwork.sources.files import Folder
 from tillwork.sources.formats import write_table
 from tillwork.sources.tables import empty
 
-REMEMBERED_BATCHES = 1000
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# `fold` merges a partition's folders once this many have been merged equally often.
+FOLD_AT = 16
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Batch(NamedTuple):
+    """One write of a `writer`, who counts its writes upwards and numbers a retry as before."""
+
+    writer: str
+    number: int = 0
 
 
 @dataclass(frozen=True)
 class _Manifest:
     schema: str
     partition_by: str | None
+    key: list[str]
+    sequence: str | None
     version: int = 0
-    batches: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
+    # Each writer's highest batch number.
+    progress: dict[str, int] = field(default_factory=dict)
+    # Each folder, and how many times its rows have been folded.
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table at `path`, optionally in folders by a date or a bucket number.
 
     Partitions are named by their value as text, as `partitions_of` returns them.
+
+    In a table with a `key`, an appended row takes the place of those with the same key and a
+    lower `sequence`. They are only left out on reading and folding, so an update costs as much as
+    its own rows. A key must stay in one partition.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        key: Sequence[str] = (),
+        sequence: str | None = None,
     ):
         fields = T.StructType.fromDDL(schema)
         if partition_by and fields[partition_by].dataType not in (T.DateType(), T.IntegerType()):
@@ -56,77 +80,93 @@ class StoredTable:
         self.schema = schema
         self.columns = fields.names
         self.partition_by = partition_by
+        self.key = list(key)
+        self.sequence = sequence
         self._folder = Folder(spark, path)
-        self._newest_seen = _Manifest(" ".join(schema.split()), partition_by)
+        self._newest_seen = _Manifest(" ".join(schema.split()), partition_by, self.key, sequence)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """The table that some job has written at `path`, with the schema that it was given."""
-        first = json.loads(Folder(spark, path).read_text(_manifest_file(1)))
-        return cls(spark, path, first["schema"], first["partition_by"])
+        first = _Manifest(**json.loads(Folder(spark, path).read_text(_manifest_file(1))))
+        return cls(spark, path, first.schema, first.partition_by, first.key, first.sequence)
+
+    @property
+    def version(self) -> int:
+        """How many writes have been published."""
+        return self._manifest().version
+
+    def writers(self) -> set[str]:
+        """All who have published a batch."""
+        return set(self._manifest().progress)
+
+    def has(self, batch: Batch | None) -> bool:
+        """Whether `batch`, or a later one of its writer, has been published."""
+        return bool(batch) and self._manifest().progress.get(batch.writer, -1) >= batch.number
 
-    def has(self, batch: str) -> bool:
-        """Whether `batch` is among the last `REMEMBERED_BATCHES` that were published."""
-        return batch in self._manifest().batches
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(map(_partition, self._manifest().folders))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, of all or some partitions. Later writes do not disturb them."""
-        folders = self._manifest().folders
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition(folder) in partitions]
-        if not folders:
-            return empty(self.spark, self.schema)
-        data = f"{self.path}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*self.columns)
+        return self._current(self._scan(self._folders_in(partitions)))
+
+    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows that share their partition and the key column `column` with `rows`."""
+        stored = self._scan(self._folders_in(self._overlap(rows)))
+        wanted = rows.select(column).distinct()
+        return self._current(lookup(stored, wanted, column, how="left_semi"))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall in: at most one per calendar day or bucket."""
         names = rows.select(self.partition_by).distinct()
         names = names.select(F.col(self.partition_by).cast("string"))
-        return {name or _NULL_PARTITION for (name,) in names.collect()}
+        return {name or NULL_PARTITION for (name,) in names.collect()}
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add `rows`."""
-        self.replace(rows, batch, partitions=())
+    def append(self, rows: DataFrame, batch: Batch | None = None, *, dealt: bool = False) -> None:
+        """Add `rows`. If they are `dealt` over tasks by partition already, they stay there."""
+        if not self.has(batch):
+            self._publish(rows if dealt else self._balanced(rows), batch, replaced=())
 
-    def append_new(self, rows: DataFrame, key: str, batch: str | None = None) -> None:
+    def append_new(self, rows: DataFrame, key: str, batch: Batch | None = None) -> None:
         """Add those `rows` whose `key` their partition does not hold yet."""
-        stored = self.read(self._overlap(rows))
-        self.append(rows.join(stored.select(key), key, "left_anti"), batch)
+        self.append(rows.join(self.read_matching(rows, key).select(key), key, "left_anti"), batch)
 
     def merge(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: str | None = None,
+        batch: Batch | None = None,
     ) -> None:
         """Rewrite the partitions that `rows` fall in as `combine(stored rows, rows)`."""
-        if batch is None or not self.has(batch):
+        if not self.has(batch):
             touched = self._overlap(rows)
             self.replace(combine(self.read(touched), rows), batch, touched)
 
     def replace(
-        self, rows: DataFrame, batch: str | None = None, partitions: Collection[str] | None = None
+        self, rows: DataFrame, batch: Batch | None = None, partitions: Collection[str] | None = None
     ) -> None:
         """Put `rows` in the place of the whole table, or of the given partitions."""
-        before = self._manifest()
-        if batch in before.batches:
-            return
-        version = before.version + 1
-        folders = self._write(rows, f"load={version:08d}-{uuid4().hex[:8]}")
-        if partitions is not None:
-            folders += [folder for folder in before.folders if _partition(folder) not in partitions]
-        batches = before.batches if batch is None else [*before.batches, batch]
-        batches = batches[-REMEMBERED_BATCHES:]
-        after = _Manifest(before.schema, before.partition_by, version, batches, sorted(folders))
-        self._folder.publish_text(_manifest_file(version), json.dumps(asdict(after), indent=1))
+        if not self.has(batch):
+            self._publish(self._balanced(rows), batch, self._folders_in(partitions))
+
+    def fold(self) -> None:
+        """Merge folders of like age, so that they stay few while a row is seldom rewritten."""
+        while True:
+            folders = self._manifest().folders
+            peers = Counter((_partition(name), folds) for name, folds in folders.items())
+            due = min((folds for (_, folds), n in peers.items() if n >= FOLD_AT), default=None)
+            if due is None:
+                return
+            alike = (name for name, folds in folders.items() if folds == due)
+            self._merge_folders([name for name in alike if peers[_partition(name), due] >= FOLD_AT])
 
     def compact(self) -> None:
         """Rewrite as one folder each partition that appends have spread over several."""
         folder_counts = Counter(map(_partition, self._manifest().folders))
         if spread := {name for name, count in folder_counts.items() if count > 1}:
-            self.replace(self.read(spread), partitions=spread)
+            self._merge_folders(self._folders_in(spread))
 
     def retired_folders(self) -> list[str]:
         """Folders of earlier loads that the table no longer uses, for a retention job to clear."""
@@ -138,12 +178,47 @@ class StoredTable:
         retired = (loads - used_loads) | (in_used_loads - set(now.folders))
         return [f"{self.path}/data/{name}" for name in sorted(retired)]
 
-    def _write(self, rows: DataFrame, load: str) -> list[str]:
+    def purge(self) -> list[str]:
+        """Delete the retired folders that this run wrote, and return those of other runs."""
+        return [path for path in self.retired_folders() if not self._folder.remove_own(path)]
+
+    def _folders_in(self, partitions: Collection[str] | None) -> list[str]:
+        folders = self._manifest().folders
+        return [name for name in folders if partitions is None or _partition(name) in partitions]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty(self.spark, self.schema)
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*self.columns)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.sequence) if self.key else rows
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Few files per folder, while a folder that holds much of the data gets many tasks."""
+        return rows.select(*self.columns).hint("rebalance", *filter(None, [self.partition_by]))
+
+    def _merge_folders(self, folders: Collection[str]) -> None:
+        folds = 1 + max(map(self._manifest().folders.get, folders))
+        self._publish(self._balanced(self._current(self._scan(folders))), None, folders, folds)
+
+    def _publish(
+        self, rows: DataFrame, batch: Batch | None, replaced: Collection[str], folds: int = 0
+    ) -> None:
+        before = self._manifest()
+        version = before.version + 1
+        load = f"load={version:08d}-{uuid4().hex[:8]}"
+        target = self._folder.claim(f"data/{load}")
         partition_by = [self.partition_by] if self.partition_by else []
-        # Few files per folder, while a folder that holds much of the data still gets many tasks.
-        balanced = rows.select(*self.columns).hint("rebalance", *partition_by)
-        write_table(balanced, f"{self.path}/data/{load}", "parquet", partition_by)
-        return self._folders_of(load)
+        write_table(rows.select(*self.columns), target, "parquet", partition_by)
+        folders = {name: before.folders[name] for name in before.folders.keys() - replaced}
+        folders |= dict.fromkeys(self._folders_of(load), folds)
+        progress = before.progress | dict([batch] if batch else [])
+        after = replace(before, version=version, progress=progress, folders=folders)
+        text = json.dumps(asdict(after), indent=1, sort_keys=True)
+        self._folder.publish_text(_manifest_file(version), text)
 
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition_by:
@@ -152,7 +227,7 @@ class StoredTable:
 
     def _overlap(self, rows: DataFrame) -> set[str] | None:
         """The partitions to read for `rows`; None for all, when asking would save nothing."""
-        return self.partitions_of(rows) if self.partition_by and self._manifest().folders else None
+        return self.partitions_of(rows) if len(self.partitions()) > 1 else None
 
     def _manifest(self) -> _Manifest:
         """The newest manifest, found by probing in doubling steps instead of listing them all."""

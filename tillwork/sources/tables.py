@@ -35,11 +35,16 @@ SCHEMAS = {
         product_id BIGINT, category_id BIGINT, title STRING, tags ARRAY<STRING>,
         parcel STRUCT<weight_g: INT, fragile: BOOLEAN>, blurb STRING""",
     "categories": "category_id BIGINT, parent_id BIGINT, category_name STRING",
+    "erasure_requests": "request_id BIGINT, account_id BIGINT, requested_ts TIMESTAMP_NTZ",
     # The sales star schema and the application log.
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
     "customer": """
         c_custkey BIGINT, c_name STRING, c_nationkey INT, c_acctbal DOUBLE, c_mktsegment STRING""",
+    "supplier": "s_suppkey BIGINT, s_name STRING, s_nationkey INT, s_acctbal DOUBLE",
+    "part": """
+        p_partkey BIGINT, p_name STRING, p_brand STRING, p_type STRING, p_size INT,
+        p_retailprice DOUBLE""",
     "orders": """
         o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE,
         o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING""",

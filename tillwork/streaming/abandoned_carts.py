@@ -4,14 +4,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.functions.times import moment
 from tillwork.operators.intervals import not_followed
 from tillwork.sources.feeds import is_type
 from tillwork.sources.scratch import scratch_folder
-from tillwork.sources.stored import StoredTable
-from tillwork.streaming.job import StreamJob, each_batch
+from tillwork.sources.stored import Batch
+from tillwork.streaming.job import StreamJob
 from tillwork.streaming.timeliness import MAX_DELAY, is_timely
 
 PATIENCE = timedelta(hours=1)
@@ -44,11 +43,8 @@ class AbandonedCarts(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, data_dir: str):
         super().__init__(spark, store, data_dir)
-        self.alerts = StoredTable(spark, f"{store}/alerts", ALERT_SCHEMA)
-        self.recent = StoredTable(spark, f"{store}/recent_events", RECENT_SCHEMA)
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": each_batch(stream, self._absorb)}
+        self.alerts = self.own_table("alerts", ALERT_SCHEMA)
+        self.recent = self.own_table("recent_events", RECENT_SCHEMA)
 
     def result(self) -> DataFrame:
         return self.alerts.read().unionByName(self.waiting())
@@ -57,7 +53,7 @@ class AbandonedCarts(StreamJob):
         """The carts that nothing has cleared so far, but that a purchase still could."""
         return _uncleared_carts(self.recent.read())
 
-    def _absorb(self, events: DataFrame, batch: str) -> None:
+    def absorb(self, events: DataFrame, batch: Batch) -> None:
         newest_arrival = events.agg(F.max("received_ts")).first()[0]
         if newest_arrival is None:
             return

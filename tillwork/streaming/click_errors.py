@@ -2,37 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillwork.plans.traffic.journeys import pair_clicks_with_errors
+from tillwork.plans.traffic.journeys import ERROR_SPAN, pair_clicks_with_errors
 from tillwork.sources.feeds import is_type
-from tillwork.sources.scratch import scratch_folder
+from tillwork.sources.scratch import cached, scratch_folder
+from tillwork.sources.stored import Batch
 from tillwork.streaming.job import StreamJob
-from tillwork.streaming.timeliness import timely_events
+from tillwork.streaming.recent import arrivals
+from tillwork.streaming.timeliness import MAX_DELAY, is_timely
 
 PAIR_SCHEMA = "click_id BIGINT, error_id BIGINT, device_id BIGINT, gap_us BIGINT"
+RECENT_SCHEMA = """
+    event_id BIGINT, event_ts TIMESTAMP_NTZ, received_ts TIMESTAMP_NTZ, event_type STRING,
+    device_id BIGINT"""
 
 
 class ClickErrors(StreamJob):
     """Appends each pair of a click and an error on its device in the following hour.
 
-    Either may arrive first; Spark keeps both until the watermark rules out further partners.
+    Either may arrive first, so both are remembered for three hours: one between them and two for
+    the later one to arrive. Each is held once. A stream-stream join would pair a busy device in
+    one task, whereas here every batch gives each device and hour as many lanes as it needs.
     """
 
     feed = "shop_events"
     columns = ("event_id", "event_ts", "received_ts", "event_type", "device_id")
-    # The number of tasks that share one device's clicks of one hour. A checkpoint depends on it.
-    lanes = 4
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        located = stream.where(F.col("device_id").isNotNull())
-        clicks = timely_events(located.where(is_type("click")), "device_id")
-        errors = timely_events(located.where(is_type("error")), "device_id")
-        writer = pair_clicks_with_errors(clicks, errors, self.lanes).writeStream.format("parquet")
-        return {"pairs": writer.option("path", f"{self.store}/pairs")}
+    def __init__(self, spark: SparkSession, store: str, data_dir: str):
+        super().__init__(spark, store, data_dir)
+        self.pairs = self.own_table("pairs", PAIR_SCHEMA)
+        self.recent = self.own_table("recent_events", RECENT_SCHEMA)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_type("click", "error") & F.isnotnull("device_id") & is_timely())
+
+    def absorb(self, events: DataFrame, batch: Batch) -> None:
+        with (
+            arrivals(self.recent, ERROR_SPAN + MAX_DELAY, events, batch) as arrived,
+            cached(arrived.new()) as new,
+        ):
+            earlier = arrived.earlier
+            pairs = _pairs(new, new.union(earlier)).union(_pairs(earlier, new))
+            self.pairs.append(pairs, batch, dealt=True)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(PAIR_SCHEMA).parquet(f"{self.store}/pairs")
+        return self.pairs.read()
 
 
 def stream_errors_after_click(
@@ -45,3 +59,9 @@ def stream_errors_after_click(
     """
     store = store or scratch_folder(spark, "click-errors")
     return ClickErrors(spark, store, data_dir).replay()
+
+
+def _pairs(with_clicks: DataFrame, with_errors: DataFrame) -> DataFrame:
+    columns = ("event_id", "device_id", "event_ts")
+    clicks = with_clicks.where(is_type("click")).select(*columns)
+    return pair_clicks_with_errors(clicks, with_errors.where(is_type("error")).select(*columns))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.functions.times import day_of, moment
 from tillwork.operators.lookup import lookup
 from tillwork.sources.scratch import scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.stored import Batch
 from tillwork.sources.tables import load
-from tillwork.streaming.job import StreamJob, each_batch
+from tillwork.streaming.job import StreamJob
 
 SINK_SCHEMA = """
     event_id BIGINT, received_day DATE, event_ts TIMESTAMP_NTZ, event_type STRING,
@@ -26,18 +25,17 @@ class EventSink(StreamJob):
 
     feed = "shop_events"
     columns = ("event_id", "event_ts", "received_ts", "event_type", "account_id", "product_id")
+    needs_order = False
+    can_start_over = True
 
     def __init__(self, spark: SparkSession, store: str, data_dir: str):
         super().__init__(spark, store, data_dir)
-        self.table = StoredTable(spark, f"{store}/events", SINK_SCHEMA, "received_day")
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"events": each_batch(stream, self._absorb)}
+        self.table = self.own_table("events", SINK_SCHEMA, "received_day")
 
     def result(self) -> DataFrame:
         return self.table.read().drop("received_ts")
 
-    def _absorb(self, events: DataFrame, batch: str) -> None:
+    def absorb(self, events: DataFrame, batch: Batch) -> None:
         events = events.withColumn("received_day", day_of("received_ts"))
         days = events.groupBy("received_day").agg(F.min("received_ts").alias("since")).collect()
         if not days:

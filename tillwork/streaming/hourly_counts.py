@@ -4,15 +4,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillwork.functions.times import from_instant, month_of
-from tillwork.operators.changes import latest
+from tillwork.functions.times import month_of
 from tillwork.operators.windows import time_windows
-from tillwork.sources.scratch import scratch_folder
-from tillwork.sources.stored import StoredTable
-from tillwork.streaming.job import StreamJob, each_stateful_batch
-from tillwork.streaming.timeliness import timely_events, untimely_events
+from tillwork.sources.scratch import cached, scratch_folder
+from tillwork.sources.stored import Batch
+from tillwork.sources.tables import SCHEMAS
+from tillwork.streaming.job import StreamJob
+from tillwork.streaming.recent import arrivals
+from tillwork.streaming.timeliness import MAX_DELAY, is_timely, untimely_events
 
 COUNTS_SCHEMA = """
     window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, event_type STRING, event_count BIGINT,
@@ -22,38 +22,34 @@ COUNTS_SCHEMA = """
 class HourlyCounts(StreamJob):
     """Keeps a table of counts per hour and event type, and one of the events not taken.
 
-    Spark holds the counts of open windows and emits each one whenever it grows, so the table
-    is up to date after every batch and never waits for a window to close.
+    Each batch's events are added to the stored counts, so the table is up to date after every
+    batch and never waits for a window to close.
     """
 
     feed = "shop_events"
 
     def __init__(self, spark: SparkSession, store: str, data_dir: str):
         super().__init__(spark, store, data_dir)
-        self.table = StoredTable(spark, f"{store}/hourly_counts", COUNTS_SCHEMA, "month")
-        self._set_aside_path = f"{store}/set_aside"
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        events, measures = timely_events(stream, "event_type"), {"event_count": F.count("*")}
-        counts = time_windows(events, "event_ts", ["event_type"], measures, timedelta(hours=1))
-        set_aside = untimely_events(stream).writeStream.format("parquet")
-        return {
-            "counts": each_stateful_batch(counts, self._absorb).outputMode("update"),
-            "set_aside": set_aside.option("path", self._set_aside_path),
-        }
+        self.table = self.own_table("hourly_counts", COUNTS_SCHEMA, "month")
+        self.not_taken = self.own_table("set_aside", f"{SCHEMAS[self.feed]}, reason STRING")
+        self.recent = self.own_table("recent_events", "event_id BIGINT, received_ts TIMESTAMP_NTZ")
+
+    def absorb(self, events: DataFrame, batch: Batch) -> None:
+        with arrivals(self.recent, MAX_DELAY, events, batch) as arrived:
+            taken = arrived.new("event_ts", "received_ts", "event_type").where(is_timely())
+            measures = {"event_count": F.count("*")}
+            counts = time_windows(taken, "event_ts", ["event_type"], measures, timedelta(hours=1))
+            with cached(counts.withColumn("month", month_of("window_start"))) as monthly:
+                self.table.merge(monthly, _added_up, batch)
+            stale = arrived.stale().withColumn("reason", F.lit("out_of_order"))
+            self.not_taken.append(untimely_events(arrived.new()).union(stale), batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
 
     def set_aside(self) -> DataFrame:
-        """The rows that were not counted, as they arrived, with the `reason`."""
-        schema = self.schema.add("reason", "string")
-        return self.spark.read.schema(schema).parquet(self._set_aside_path)
-
-    def _absorb(self, counts: DataFrame, batch: str) -> None:
-        bounds = {name: from_instant(F.col(name)) for name in ("window_start", "window_end")}
-        counts = counts.withColumns(bounds).withColumn("month", month_of("window_start"))
-        self.table.merge(counts, _highest_counts, batch)
+        """The events that were not counted, as they arrived, with the `reason`."""
+        return self.not_taken.read()
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -66,5 +62,6 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, store: str | None =
     return HourlyCounts(spark, store, data_dir).replay()
 
 
-def _highest_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return latest(stored.unionByName(updates), ["window_start", "event_type"], "event_count")
+def _added_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    windows = stored.unionByName(additions).groupBy(*stored.drop("event_count").columns)
+    return windows.agg(F.sum("event_count").alias("event_count"))

@@ -1,62 +1,59 @@
 """Starting, resuming and replaying streaming jobs."""
 
-import math
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tillwork.functions.times import moment
-from tillwork.session import configured, shuffle_partitions
+from tillwork.session import configured, is_local, shuffle_partitions
 from tillwork.sources.files import Folder
-from tillwork.sources.scratch import cached
+from tillwork.sources.stored import Batch, StoredTable
 from tillwork.sources.tables import SCHEMAS, load
+from tillwork.streaming.replay import Replay
 
-# These apply where the session has no setting of its own.
-STREAM_DEFAULTS = {
-    # State lives on disk rather than on the heap, and a batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of state costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Expired state is cleared with the next data instead of in a batch of its own.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-# Every partition of state costs files in every batch, and Spark never coalesces them. Beyond one
-# per core, a replay uses only as many of the session's partitions as get this many rows.
-MIN_ROWS_PER_PARTITION = 100_000
-# State is cleared only between batches, so a long feed is replayed in more deliveries.
-MAX_DELIVERY_ROWS_PER_PARTITION = 2_000_000
-MIN_DELIVERIES = 3
+# How many bytes of files a micro-batch of `catch_up` takes at most.
+BATCH_BYTES_SETTING = "spark.tillwork.stream.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES_PER_PARTITION = 64 << 20
+# Into how many partitions a stream shuffles. One that keeps state in Spark is bound to that.
+PARTITIONS_SETTING = "spark.tillwork.stream.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
-    """A streaming job whose tables and checkpoints lie under the folder `store`.
+    """A streaming job whose tables and checkpoint lie under the folder `store`.
 
     A job that is started on the `store` of an earlier one continues where that one stopped.
     `data_dir` holds the tables that it looks things up in, and the stored feed for `replay`.
     """
 
     feed: ClassVar[str]
-    # The columns of the feed that the job reads; None for all.
+    # The columns of the feed that the job reads, its id first; None for all.
     columns: ClassVar[tuple[str, ...] | None] = None
+    # These apply where the session has no setting of its own.
     settings: ClassVar[dict[str, str]] = {}
+    # Whether the job needs the rows in their order of arrival.
+    needs_order: ClassVar[bool] = True
+    # Whether a new checkpoint may fill the tables of an old one, as any row can be sent again.
+    can_start_over: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, store: str, data_dir: str):
         self.spark = spark
         self.store = store
         self.data_dir = data_dir
+        self.checkpoint = f"{store}/checkpoints"
+        self._tables: list[StoredTable] = []
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What the job does to the stream before it is cut into batches."""
+        return stream
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, not yet started."""
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        """Store what a micro-batch brings. After a stop it comes again, as the same `batch`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -68,99 +65,70 @@ class StreamJob(ABC):
         whole = T.StructType.fromDDL(SCHEMAS[self.feed])
         return T.StructType([whole[name] for name in self.columns or whole.names])
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+    def own_table(self, name: str, *layout, **options) -> StoredTable:
+        """A `StoredTable` in the store, whose folders the job folds between batches."""
+        self._tables.append(StoredTable(self.spark, f"{self.store}/{name}", *layout, **options))
+        return self._tables[-1]
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start on any stream with the feed's columns. `trigger` goes to Spark unchanged."""
-        defaults = {**STREAM_DEFAULTS, **self.settings}
-        unset = {key: defaults[key] for key in defaults if self.spark.conf.get(key, None) is None}
+        strangers = any(table.writers() - {self._query_id()} for table in self._tables)
+        if strangers and not self.can_start_over:
+            raise RuntimeError(
+                f"the tables in {self.store} were filled from another checkpoint; "
+                "restore that checkpoint or use a new store"
+            )
+
+        def each_batch(rows: DataFrame, number: int) -> None:
+            self.absorb(rows, Batch(self._query_id(), number))
+            for table in self._tables:
+                table.fold()
+
+        conf = self.spark.conf
+        settings = {key: value for key, value in self.settings.items() if not conf.get(key, None)}
         # A query takes its own copy of the settings when it starts.
-        with configured(self.spark, unset):
-            queries = []
-            for name, writer in self.writers(stream).items():
-                writer = writer.option("checkpointLocation", self.checkpoint(name))
-                queries.append((writer.trigger(**trigger) if trigger else writer).start())
-            return queries
-
-    def catch_up(self, inbox: str) -> list[StreamingQuery]:
-        """Process the Parquet files that are new in or under the folder `inbox`, then stop."""
-        stream = self.spark.readStream.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        return queries
+        with configured(self.spark, settings | {_SHUFFLE_PARTITIONS: self._partitions()}):
+            writer = self.transform(stream).writeStream.foreachBatch(each_batch)
+            writer = writer.option("checkpointLocation", self.checkpoint)
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, inbox: str) -> StreamingQuery:
+        """Process the Parquet files that are new in or under the folder `inbox`, then stop.
+
+        They are taken in the order in which they landed, in micro-batches of bounded size.
+        """
+        default = DEFAULT_BATCH_BYTES_PER_PARTITION * int(self._partitions())
+        most = self.spark.conf.get(BATCH_BYTES_SETTING, str(default))
+        return self._drain(inbox, maxBytesPerTrigger=most)
 
     def replay(self) -> DataFrame:
         """Run over the stored feed in arrival order, stopping and resuming after each delivery.
 
-        This is how a job is backfilled. A replay that was stopped continues with the first
-        delivery that it had not finished. Once finished it reads nothing more, even if the feed
-        has grown; later rows go through `catch_up` or `start`.
+        This is how a job is backfilled. Run again, it finishes the deliveries that were left, and
+        then delivers what the feed has gained. If the job needs order and the feed has gained rows
+        from before the last delivery, that is an error.
         """
         feed = load(self.spark, self.data_dir, self.feed).select(*self.schema.names)
-        partitions, deliveries = replay_size(self.spark, feed.count())
-        replay = Folder(self.spark, f"{self.store}/replay")
-        if not replay.has("cuts.txt"):
-            replay.publish_text("cuts.txt", "\n".join(map(str, arrival_cuts(feed, deliveries))))
-        cuts = [datetime.fromisoformat(line) for line in replay.read_text("cuts.txt").splitlines()]
-
-        for number, delivery in enumerate(in_arrival_order(feed, cuts)):
-            if replay.has(f"finished/{number}"):
-                continue
-            if not replay.has(f"inbox/{number}/_SUCCESS"):
-                delivery.write.mode("append").parquet(f"{replay.path}/inbox/{number}")
-            with configured(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-                self.catch_up(f"{replay.path}/inbox")
-            replay.publish_text(f"finished/{number}", "")
+        # A delivery is bounded already, and its files are in no order, so it is one micro-batch.
+        Replay(self.spark, f"{self.store}/replay").run(feed, self._drain, self.needs_order)
         return self.result()
 
-    def checkpoint(self, name: str) -> str:
-        """The checkpoint folder of one of the job's queries."""
-        return f"{self.store}/checkpoints/{name}"
-
-
-def replay_size(spark: SparkSession, rows: int) -> tuple[int, int]:
-    """The numbers of shuffle partitions and of deliveries with which to replay so many rows."""
-    useful = max(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_PARTITION)
-    partitions = min(useful, shuffle_partitions(spark))
-    deliveries = math.ceil(rows / (partitions * MAX_DELIVERY_ROWS_PER_PARTITION))
-    return partitions, max(MIN_DELIVERIES, deliveries)
-
-
-def arrival_cuts(feed: DataFrame, deliveries: int) -> list[datetime]:
-    """The arrival times that cut `feed` into at most `deliveries` parts of about equal size."""
-    shares = [part / deliveries for part in range(deliveries)]
-    starts = feed.agg(F.percentile_approx("received_ts", shares, 100 * deliveries)).first()[0]
-    return sorted(set(starts or ()))[1:]
-
-
-def in_arrival_order(feed: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-    """The parts of `feed` that arrived before, between and after the ascending `cuts`."""
-    for cut in cuts:
-        yield feed.where(F.col("received_ts") < moment(cut))
-        feed = feed.where(F.col("received_ts") >= moment(cut))
-    yield feed
-
-
-def each_batch(stream: DataFrame, absorb: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Hand every micro-batch to `absorb`, with a name that stays the same if it is retried."""
-    return stream.writeStream.foreachBatch(lambda rows, number: absorb(rows, f"batch {number}"))
-
-
-def each_stateful_batch(
-    stream: DataFrame, absorb: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """Like `each_batch`, for a stream that keeps state in Spark.
-
-    The state advances by reading a batch to its end. That must happen once, however often
-    `absorb` reads the rows, and also when it skips a retried batch that it has already stored.
-    """
-
-    def read_and_absorb(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            rows.count()
-            absorb(rows, batch)
-
-    return each_batch(stream, read_and_absorb)
+    def _drain(self, inbox: str, **options: str) -> StreamingQuery:
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        query = self.start(reader.parquet(inbox, recursiveFileLookup=True), availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return query
+
+    def _query_id(self) -> str | None:
+        """The id that Spark gave the checkpoint when it made it."""
+        folder = Folder(self.spark, self.checkpoint)
+        return json.loads(folder.read_text("metadata"))["id"] if folder.has("metadata") else None
+
+    def _partitions(self) -> str:
+        untuned = is_local(self.spark) and not self.spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        cores = self.spark.sparkContext.defaultParallelism
+        default = cores if untuned else shuffle_partitions(self.spark)
+        return self.spark.conf.get(PARTITIONS_SETTING, str(default))

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.functions.numbers import sum_or_zero
-from tillwork.loads.orders import newest_changes, with_bucket
+from tillwork.loads.orders import with_bucket
 from tillwork.operators.changes import latest
 from tillwork.sources.feeds import is_delete
 from tillwork.sources.scratch import cached, scratch_folder
-from tillwork.sources.stored import StoredTable
-from tillwork.streaming.job import StreamJob, each_batch
+from tillwork.sources.stored import Batch
+from tillwork.streaming.job import StreamJob
 
 STATE_SCHEMA = """
     order_id BIGINT, change_id BIGINT, op STRING, status STRING, total_cents BIGINT, bucket INT"""
@@ -21,39 +20,38 @@ class OrderTotals(StreamJob):
     """Keeps a table of the live orders' count and value per status.
 
     A batch takes back what its orders contributed before and adds what they contribute now,
-    so the totals never need a pass over all orders.
+    and only those orders' states are written.
     """
 
     feed = "order_changes"
     columns = ("change_id", "order_id", "op", "received_ts", "status", "total_cents")
+    needs_order = False
 
     def __init__(self, spark: SparkSession, store: str, data_dir: str):
         super().__init__(spark, store, data_dir)
-        self.states = StoredTable(spark, f"{store}/order_states", STATE_SCHEMA, "bucket")
-        self.totals = StoredTable(spark, f"{store}/order_totals", TOTALS_SCHEMA)
+        self.states = self.own_table(
+            "order_states", STATE_SCHEMA, "bucket", key=["order_id"], sequence="change_id"
+        )
+        self.totals = self.own_table("order_totals", TOTALS_SCHEMA)
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"totals": each_batch(stream, self._absorb)}
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
-
-    def _absorb(self, changes: DataFrame, batch: str) -> None:
+    def absorb(self, changes: DataFrame, batch: Batch) -> None:
         changes = with_bucket(changes).select(*self.states.columns)
-        buckets = self.states.partitions_of(changes)
-        stored = self.states.read(buckets)
         with cached(latest(changes, ["order_id"], "change_id")) as newest:
-            before = stored.join(newest, "order_id", "left_semi")
+            before = self.states.read_matching(newest, "order_id")
+            after = latest(before.union(newest), ["order_id"], "change_id")
             totals = (
                 self.totals.read()
                 .union(_contributions(before, -1))
-                .union(_contributions(newest_changes(before, newest), 1))
+                .union(_contributions(after, 1))
                 .groupBy("status")
                 .agg(*(sum_or_zero(name).alias(name) for name in ("order_count", "total_cents")))
             )
             # Totals go first: after a stop between the writes, the retry skips them.
             self.totals.replace(totals.where(F.col("order_count") > 0), batch)
-            self.states.replace(newest_changes(stored, newest), batch, buckets)
+            self.states.append(newest, batch)
+
+    def result(self) -> DataFrame:
+        return self.totals.read()
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

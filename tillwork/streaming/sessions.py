@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.functions.times import duration, from_instant
 from tillwork.plans.traffic.journeys import SESSION_GAP
+from tillwork.sources.files import Folder
 from tillwork.sources.scratch import scratch_folder
+from tillwork.sources.stored import Batch
+from tillwork.sources.tables import empty
 from tillwork.streaming.job import StreamJob
 from tillwork.streaming.timeliness import timely_events
 
@@ -22,29 +24,50 @@ class Sessions(StreamJob):
 
     feed = "shop_events"
     columns = ("event_id", "event_ts", "received_ts", "account_id")
-    # Every task merges its own events into sessions first, so that the one task that holds a
-    # busy account's state receives a few sessions from each of them instead of all its events.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        closed = (
+    settings = {
+        # State lives on disk rather than on the heap, and a batch uploads only what it changed.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of state costs a read for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Expired state is cleared with the next data instead of in a batch of its own.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Every task merges its own events into sessions first, so that the one task that holds a
+        # busy account's state receives a few sessions from each of them instead of all its events.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+
+    def __init__(self, spark: SparkSession, store: str, data_dir: str):
+        super().__init__(spark, store, data_dir)
+        self.table = self.own_table("sessions", SESSION_SCHEMA)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _as_rows(
             timely_events(stream.where(F.col("account_id").isNotNull()), "account_id")
             .groupBy("account_id", F.session_window("event_ts", duration(SESSION_GAP)))
             .count()
         )
-        writer = _as_rows(closed).writeStream.format("parquet")
-        return {"sessions": writer.option("path", f"{self.store}/sessions")}
+
+    def absorb(self, closed: DataFrame, batch: Batch) -> None:
+        if self.table.has(batch):
+            # The state advances only by reading a batch to its end, even one that is stored.
+            closed.write.format("noop").mode("append").save()
+        self.table.append(closed, batch)
 
     def result(self) -> DataFrame:
         return self.closed_sessions().unionByName(self.open_sessions())
 
     def closed_sessions(self) -> DataFrame:
         """The sessions that are final."""
-        return self.spark.read.schema(SESSION_SCHEMA).parquet(f"{self.store}/sessions")
+        return self.table.read()
 
     def open_sessions(self) -> DataFrame:
         """The sessions that a delayed event could still extend or merge."""
-        state = self.spark.read.format("statestore").load(self.checkpoint("sessions"))
+        if not Folder(self.spark, self.checkpoint).names("commits"):
+            return empty(self.spark, SESSION_SCHEMA)
+        state = self.spark.read.format("statestore").load(self.checkpoint)
         return _as_rows(state.select("value.*"))
 
 

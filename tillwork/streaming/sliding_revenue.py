@@ -4,17 +4,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.functions.numbers import sum_or_zero
-from tillwork.functions.times import floor_time, from_instant, month_of
+from tillwork.functions.times import floor_time, month_of
 from tillwork.operators.windows import time_windows
 from tillwork.sources.feeds import is_type
 from tillwork.sources.scratch import cached, scratch_folder
-from tillwork.sources.stored import StoredTable
+from tillwork.sources.stored import Batch
 from tillwork.sources.tables import load
-from tillwork.streaming.job import StreamJob, each_stateful_batch
-from tillwork.streaming.timeliness import timely_events
+from tillwork.streaming.job import StreamJob
+from tillwork.streaming.recent import arrivals
+from tillwork.streaming.timeliness import MAX_DELAY, is_timely
 
 SIZE = timedelta(hours=1)
 SLIDE = timedelta(minutes=15)
@@ -36,26 +36,32 @@ class SlidingRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, data_dir: str):
         super().__init__(spark, store, data_dir)
-        self.table = StoredTable(spark, f"{store}/sliding_revenue", REVENUE_SCHEMA, "month")
+        self.table = self.own_table("sliding_revenue", REVENUE_SCHEMA, "month")
+        self.recent = self.own_table("recent_events", "event_id BIGINT, received_ts TIMESTAMP_NTZ")
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        purchases = timely_events(stream.where(is_type("purchase")), "account_id", "value_cents")
-        return {"revenue": each_stateful_batch(purchases, self._absorb)}
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_type("purchase") & is_timely())
+
+    def absorb(self, purchases: DataFrame, batch: Batch) -> None:
+        with arrivals(self.recent, MAX_DELAY, purchases, batch) as arrived:
+            additions = self._windows(arrived.new("event_ts", "account_id", "value_cents"))
+            with cached(additions.withColumn("month", month_of("window_start"))) as monthly:
+                self.table.merge(monthly, _added_up, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
 
-    def _absorb(self, purchases: DataFrame, batch: str) -> None:
+    def _windows(self, purchases: DataFrame) -> DataFrame:
+        accounts = load(self.spark, self.data_dir, "accounts")
+        buyers = accounts.join(purchases.select("account_id").distinct(), "account_id", "left_semi")
         quarters = (
-            purchases.withColumn("quarter", from_instant(floor_time(F.col("event_ts"), SLIDE)))
+            purchases.withColumn("quarter", floor_time(F.col("event_ts"), SLIDE))
             .groupBy("account_id", "quarter")
             .agg(F.count("*").alias("purchase_count"), F.sum("value_cents").alias("revenue_cents"))
-            .join(load(self.spark, self.data_dir, "accounts"), "account_id", "left")
+            .join(buyers, "account_id", "left")
         )
         sums = {name: sum_or_zero(name) for name in MEASURES}
-        additions = time_windows(quarters, "quarter", ["sales_region"], sums, SIZE, SLIDE)
-        with cached(additions.withColumn("month", month_of("window_start"))) as monthly:
-            self.table.merge(monthly, _added_up, batch)
+        return time_windows(quarters, "quarter", ["sales_region"], sums, SIZE, SLIDE)
 
 
 def stream_sliding_revenue(
