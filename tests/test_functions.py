@@ -92,3 +92,17 @@ def test_members_are_never_converted(spark, kind, accepted, refused):
     expected = accepted | dict.fromkeys([*refused, "null"])
     rows = _expand(spark, [f'{{"m":{value}}}' for value in expected], kind)
     assert {row.text[5:-1]: row.member for row in rows} == expected
+
+
+@pytest.mark.parametrize(
+    ("member", "limit"),
+    [
+        (lambda levels: f'"x":{"[" * (levels - 1)}{"]" * (levels - 1)}', 999),
+        (lambda digits: f'"x":{"9" * digits}', 1000),
+        (lambda letters: f'"{"x" * letters}":0', 50_000),
+    ],
+    ids=["nesting", "number", "name"],
+)
+def test_the_limits_of_the_json_parser(spark, member, limit):
+    rows = _expand(spark, [f'{{"m":1,{member(size)}}}' for size in (limit, limit + 1)])
+    assert [(row.is_object, row.member) for row in rows] == [(True, 1), (False, None)]

@@ -22,6 +22,10 @@ def expand_json(rows: DataFrame, column: str, members: Mapping[str, tuple[str, s
     repeats a member name. A missing or wrongly typed member gives null in its own column only.
     Integer types take only numbers that fit and are written without fraction or exponent.
     Wrongly typed elements of an array become null and keep their place. Nothing stops the job.
+
+    Spark's parser has three limits, beyond which a text counts as invalid even if the member at
+    fault is not asked for: 999 levels of nesting, the object's own included, numbers of 1,000
+    digits, and member names of 50,000 characters.
     """
     text = F.col(column)
     # The parser stops after the first value. To prove that nothing follows it, the text is put

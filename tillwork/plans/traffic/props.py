@@ -24,8 +24,8 @@ def expand_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
     `is_object` tells props that are no valid JSON object from those that only lack a member.
     Strings and numbers are never converted into each other.
     """
-    events = each_event_once(load(spark, data_dir, "shop_events"), "props")
-    return expand_json(events, "props", PROPS_MEMBERS).drop("props")
+    events = expand_json(load(spark, data_dir, "shop_events"), "props", PROPS_MEMBERS)
+    return each_event_once(events, "is_object", *PROPS_MEMBERS)
 
 
 def daily_props_sum(spark: SparkSession, data_dir: str) -> DataFrame:
