@@ -1,6 +1,7 @@
 """Models beat simple baselines on held-out data, and never peek at it."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
@@ -8,9 +9,9 @@ import pandas as pd
 import pytest
 
 from tests.odd_shop import odd_tables
-from tests.support import assert_rows, at, duck
+from tests.support import assert_rows, at, duck, frame
 from tillwork.models.account_clusters import account_clusters
-from tillwork.models.recommendations import product_recommendations
+from tillwork.models.recommendations import product_recommendations, recommend
 from tillwork.models.return_risk import return_risk_model
 
 
@@ -128,3 +129,28 @@ def test_recommendations_ignore_later_events(spark, odd_shop, shop):
     earlier = [row for row in events if row["event_ts"] and row["event_ts"] < datetime(2024, 3, 11)]
     expected = product_recommendations(spark, odd_shop).collect()
     assert_rows(product_recommendations(spark, shop(shop_events=earlier)), expected)
+
+
+def test_suggestions_are_the_exact_top_of_the_score_over_all_candidates(spark):
+    dice = random.Random(7)
+    visits = {(dice.randrange(30), int(dice.triangular(0, 80, 0))) for _ in range(400)}
+    visitors = Counter(product for _, product in visits)
+    volumes = Counter(product % 6 for _, product in visits)
+    expected = []
+    for account in {account for account, _ in visits}:
+        own = {product for visitor, product in visits if visitor == account}
+        shares = Counter(product % 6 for product in own)
+        scores = {
+            product: shares[product % 6] / len(own) * (n / volumes[product % 6])
+            + 0.1 * n / len(visits)
+            for product, n in visitors.items()
+        }
+        best = sorted(scores.keys() - own, key=lambda product: (-scores[product], product))[:3]
+        expected += [(account, place, item, scores[item]) for place, item in enumerate(best, 1)]
+    groups = [(product, product % 6, n) for product, n in visitors.items()]
+    result = recommend(
+        frame(spark, visits, "account_id BIGINT, product_id BIGINT"),
+        frame(spark, groups, "product_id BIGINT, group BIGINT, visitors BIGINT"),
+        3,
+    )
+    assert_rows(result, expected)

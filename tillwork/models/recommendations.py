@@ -1,29 +1,27 @@
-"""Products to suggest to each account, from a nearest-neighbour model of products.
+"""Products to suggest to each account, from groups of products that the same accounts visit.
 
-Two products are related when accounts discover them within a few steps of each other. That
-yields a fixed number of pairs per discovery, where pairing everything an account has seen would
-be quadratic. A candidate's score is its relatedness to the account's products plus a small
-share for its popularity. The suggestions are the exact top of that score over all candidates,
-although accounts are never crossed with the catalogue.
+The groups are learned from every pair of an account and a product, by passing labels back and
+forth between the two. A candidate's score is the account's share of products in its group, times
+its own share of that group's visitors, plus a little for its popularity overall. The suggestions
+are the exact top of that score over all candidates, although no product is ever paired with
+another and no account with the catalogue.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import moment
 from tillwork.operators.lookup import lookup
 from tillwork.operators.ranking import top_k
-from tillwork.operators.slices import SlicedWindow, lag, running_sum
+from tillwork.operators.slices import SlicedWindow, key_sum, running_sum
 from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import load
 
-STEPS = 4
-NEIGHBOURS = 15
-# Added to a product's number of accounts, so that one chance meeting does not look like a rule.
-SHRINKAGE = 5
-POPULARITY_WEIGHT = 0.01
+# How often accounts and products choose their groups. Few choices change after the third time.
+PASSES = 3
+POPULARITY_WEIGHT = 0.1
 
 
 def product_recommendations(
@@ -35,69 +33,72 @@ def product_recommendations(
     used to check it.
     """
     events = load(spark, data_dir, "shop_events").where(F.col("event_ts") < moment(cutoff))
-    return recommend(events, k)
+    visits = materialize(events.select("account_id", "product_id").dropna().distinct(), "visits")
+    return recommend(visits, product_groups(visits), k)
 
 
-def recommend(events: DataFrame, k: int) -> DataFrame:
-    """Each account's `k` best products among those that only other accounts have events for."""
-    history = _discoveries(events.dropna(subset=["account_id", "product_id", "event_ts"]))
-    popularity = history.groupBy("product_id").agg(F.count("*").alias("accounts"))
-    popularity = materialize(popularity, "popularity")
-    related = lookup(history, _neighbours(history, popularity), "product_id").select(
+def product_groups(visits: DataFrame, passes: int = PASSES) -> DataFrame:
+    """Each `product_id` with its number of `visitors` and its `group`, named after a product.
+
+    Accounts start in the group of their product with the least hash, which those with like tastes
+    tend to share. Then products and accounts take turns to join the group that their visits favour
+    most over what its size would explain, so that neither a bestseller nor a shared account draws
+    all groups into one.
+    """
+    total = visits.count()
+    first = F.min_by("product_id", F.xxhash64("product_id")).alias("group")
+    accounts = visits.groupBy("account_id").agg(first, F.count("*").alias("size"))
+    products = _choose(visits, "product_id", accounts, total)
+    for _ in range(passes - 1):
+        accounts = _choose(visits, "account_id", products, total)
+        products = _choose(visits, "product_id", accounts, total)
+    return products.withColumnRenamed("size", "visitors")
+
+
+def recommend(visits: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """Each account's `k` best products among those that only other accounts have visited.
+
+    Within a group the score rises with popularity, so of an account with n products there, only
+    the n + k most popular can make its list. The same holds for the catalogue as a whole.
+    """
+    # Every product stands in the chart of its group and in that of the whole catalogue.
+    charts = F.explode(F.array(F.struct("group"), F.struct(F.lit(None).alias("group"))))
+    listed = groups.withColumn("chart", charts).withColumn("obscurity", -F.col("visitors"))
+    window = SlicedWindow(["chart"], ["obscurity", "product_id"], like=listed)
+    ranked = window.apply(listed, rank=running_sum(F.lit(1)), all_visitors=key_sum("visitors"))
+    appeal = (F.col("visitors") / F.col("all_visitors")).alias("appeal")
+    ranked = ranked.select("chart", "rank", "product_id", "visitors", appeal)
+
+    own = lookup(visits, listed, "product_id").groupBy("account_id", "chart").count()
+    sizes = visits.groupBy("account_id").agg(F.count("*").alias("size"))
+    wanted = own.join(sizes, "account_id").select(
         "account_id",
-        # The product itself goes along as a marker that rules it out.
-        F.inline(
-            F.array_append(
-                F.coalesce("neighbours", F.array()),
-                F.struct("product_id", F.lit(float("-inf")).alias("affinity")),
-            )
-        ),
+        "chart",
+        F.when(F.isnotnull("chart.group"), F.col("count") / F.col("size")).alias("share"),
+        F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("rank"),
     )
-    candidates = (
-        related.unionByName(_most_popular(history, popularity, k))
+    popularity = POPULARITY_WEIGHT * F.col("visitors") / visits.count()
+    score = F.coalesce(F.col("share") * F.col("appeal"), F.lit(0.0)) + popularity
+    scored = (
+        lookup(wanted, ranked, "chart", "rank", how="inner")
         .groupBy("account_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"))
-        .where(F.col("affinity") >= 0)
+        .agg(F.max(score).alias("score"))
+        .join(visits, ["account_id", "product_id"], "left_anti")
     )
-    score = F.col("affinity") + POPULARITY_WEIGHT * F.log("accounts")
-    scored = lookup(candidates, popularity, "product_id").withColumn("score", score)
     best = top_k(scored, ["account_id"], [F.desc("score"), F.asc("product_id")], k)
     return best.select("account_id", "place", "product_id", "score")
 
 
-def _discoveries(events: DataFrame) -> DataFrame:
-    """Each account's products, with their `step` in order of first contact and those before."""
-    firsts = events.groupBy("account_id", "product_id").agg(F.min("event_ts").alias("event_ts"))
-    lags = {f"before{steps}": lag("product_id", steps) for steps in range(1, STEPS + 1)}
-    window = SlicedWindow(["account_id"], ["event_ts", "product_id"], like=events)
-    history = window.apply(firsts, step=running_sum(F.lit(1)), **lags)
-    earlier = F.array_compact(F.array(*lags)).alias("earlier")
-    return materialize(history.select("account_id", "product_id", "step", earlier), "discoveries")
-
-
-def _neighbours(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The model: each product's closest others, with the share of its accounts that met both."""
-    meetings = history.select("product_id", F.explode("earlier").alias("other"))
-    both_ways = meetings.union(meetings.select("other", "product_id"))
-    counted = both_ways.groupBy("product_id", "other").agg(F.count("*").alias("meetings"))
-    closest = top_k(counted, ["product_id"], [F.desc("meetings"), F.asc("other")], NEIGHBOURS)
-    # Multiples of a power of two add up exactly, so scores do not depend on the order of rows.
-    affinity = F.floor(F.col("meetings") / (F.col("accounts") + SHRINKAGE) * 2**20) / 2**20
-    neighbour = F.struct(F.col("other").alias("product_id"), affinity.alias("affinity"))
-    return (
-        closest.join(popularity, "product_id")
-        .groupBy("product_id")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
-    )
+def _choose(visits: DataFrame, chooser: str, others: DataFrame, total: int) -> DataFrame:
+    """The `group` and `size` of each `chooser`, from those at the other end of its visits."""
+    volumes = others.groupBy("group").agg(F.sum("size").alias("volume"))
+    labelled = lookup(others.drop("size"), volumes, "group")
+    votes = lookup(visits, labelled, others.columns[0]).groupBy(chooser, "group", "volume").count()
+    favourite = F.max(F.struct(_evidence(total), F.xxhash64("group"), "group"))["group"]
+    choices = votes.groupBy(chooser).agg(favourite.alias("group"), F.sum("count").alias("size"))
+    return materialize(choices, "groups")
 
 
-def _most_popular(history: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """For an account with n products the n + k most popular, of which at least k are new to it."""
-    products = popularity.withColumn("obscurity", -F.col("accounts"))
-    window = SlicedWindow([], ["obscurity", "product_id"], like=products)
-    ranked = window.apply(products, rank=running_sum(F.lit(1)))
-    step = F.col("step")
-    ranks = F.sequence(F.when(step == 1, 1).otherwise(step + k), step + k)
-    wanted = history.select("account_id", F.explode(ranks).alias("rank"))
-    found = lookup(wanted, ranked, "rank", how="inner")
-    return found.select("account_id", "product_id", F.lit(0.0).alias("affinity"))
+def _evidence(total: int) -> Column:
+    """How unlikely it is that `count` visits fall in a group by chance, as a logarithm."""
+    return F.col("count") * F.log(total / F.col("volume"))
