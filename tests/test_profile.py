@@ -5,16 +5,21 @@ import pytest
 
 from tests.support import assert_rows, at, frame
 from tillwork.operators.profile import profile
-from tillwork.plans.audit.profile import FEEDS, column_profile
+from tillwork.plans.audit.profile import column_profile
+
+FEEDS = """shop_events order_changes order_lines payment_lines stock_snapshots price_changes
+    promotions accounts products categories erasure_requests""".split()
 
 
 def test_every_column_of_the_feeds_is_counted(spark, odd_shop):
     expected = []
     for table in FEEDS:
-        for name, values in pq.read_table(f"{odd_shop}/{table}.parquet").to_pydict().items():
+        rows = pq.read_table(f"{odd_shop}/{table}.parquet")
+        for name, values in (rows.to_pydict() | rows.flatten().to_pydict()).items():
             distinct = len({repr(value) for value in values if value is not None})
             estimate = pytest.approx(distinct, rel=0.05)
             expected.append((table, name, len(values), values.count(None), estimate))
+    assert {"parcel.weight_g", "parcel.fragile"} < {row[1] for row in expected}
     result = column_profile(spark, odd_shop)
     assert_rows(result.drop("min_value", "max_value", "max_length"), expected)
 

@@ -1,5 +1,7 @@
 """Summary figures of every column of a table, from one pass over it."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,14 +19,23 @@ def profile(rows: DataFrame) -> DataFrame:
 
     Numbers, times and booleans also get their `min_value` and `max_value`, as text. Texts and
     arrays get their `max_length` instead, so that no text of a customer ends up in a profile.
+    Each field of a struct gets a row too, as `column.field`, and is null where the struct is.
     """
-    shares = by_merger(rows).agg(*map(_share_figures, rows.schema))
-    figures = shares.agg(F.array(*map(_merged_figures, rows.columns)).alias("_figures"))
-    return figures.select(F.inline("_figures"))
+    columns = list(_with_fields(rows.schema))
+    shares = by_merger(rows).agg(*(_share_figures(name, kind) for name, kind in columns))
+    figures = F.array(*(_merged_figures(name) for name, _ in columns))
+    return shares.agg(figures.alias("_figures")).select(F.inline("_figures"))
+
+
+def _with_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
+    for field in schema:
+        yield prefix + field.name, field.dataType
+        if isinstance(field.dataType, T.StructType):
+            yield from _with_fields(field.dataType, f"{prefix}{field.name}.")
 
 
-def _share_figures(field: T.StructField) -> Column:
-    value, kind, nothing = F.col(field.name), field.dataType, F.lit(None).cast("int")
+def _share_figures(name: str, kind: T.DataType) -> Column:
+    value, nothing = F.col(name), F.lit(None).cast("int")
     ordered = value if isinstance(kind, _ORDERED_TYPES) else nothing
     lengths = {T.StringType: F.length(value), T.ArrayType: F.array_size(value)}
     return F.struct(
@@ -34,11 +45,11 @@ def _share_figures(field: T.StructField) -> Column:
         F.min(ordered).alias("least"),
         F.max(ordered).alias("greatest"),
         F.max(lengths.get(type(kind), nothing)).alias("longest"),
-    ).alias(field.name)
+    ).alias(name)
 
 
 def _merged_figures(name: str) -> Column:
-    share = F.col(name)
+    share = F.col(f"`{name}`")
     return F.struct(
         F.lit(name).alias("column_name"),
         sum_or_zero(share["rows"]).alias("row_count"),

@@ -1,6 +1,5 @@
 """Whether the ids in one table can be found in the table that they point to."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +8,27 @@ from pyspark.sql import functions as F
 from tillwork.functions.numbers import sum_or_zero
 from tillwork.sources.tables import load
 
-# The table that defines each kind of id.
-HOME_TABLES = {
-    "account_id": "accounts",
-    "category_id": "categories",
-    "order_id": "order_changes",
-    "product_id": "products",
-}
-# The ids that each table takes from other tables.
-FOREIGN_KEYS = {
-    "shop_events": ["account_id", "product_id"],
-    "order_changes": ["account_id"],
-    "order_lines": ["order_id", "product_id"],
-    "price_changes": ["product_id"],
-    "products": ["category_id"],
-    "promotions": ["product_id"],
-    "stock_snapshots": ["product_id"],
-}
+# Each foreign key: its table and column, and the table and column that it points to.
+FOREIGN_KEYS = (
+    ("shop_events", "account_id", "accounts", "account_id"),
+    ("shop_events", "product_id", "products", "product_id"),
+    ("order_changes", "account_id", "accounts", "account_id"),
+    ("order_lines", "order_id", "order_changes", "order_id"),
+    ("order_lines", "product_id", "products", "product_id"),
+    ("price_changes", "product_id", "products", "product_id"),
+    ("promotions", "product_id", "products", "product_id"),
+    ("stock_snapshots", "product_id", "products", "product_id"),
+    ("products", "category_id", "categories", "category_id"),
+    ("categories", "parent_id", "categories", "category_id"),
+    ("erasure_requests", "account_id", "accounts", "account_id"),
+    ("nation", "n_regionkey", "region", "r_regionkey"),
+    ("customer", "c_nationkey", "nation", "n_nationkey"),
+    ("supplier", "s_nationkey", "nation", "n_nationkey"),
+    ("orders", "o_custkey", "customer", "c_custkey"),
+    ("lineitem", "l_orderkey", "orders", "o_orderkey"),
+    ("lineitem", "l_partkey", "part", "p_partkey"),
+    ("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+)
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +37,19 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows count as delivered, repeats included. Each table is reduced to one row per id first,
     and all keys are then checked in a single join.
     """
-    uses = (
-        _ids(spark, data_dir, table, columns).withColumn("table_name", F.lit(table))
-        for table, columns in FOREIGN_KEYS.items()
+    tables = dict.fromkeys(table for table, *_ in FOREIGN_KEYS)
+    uses = (_uses(load(spark, data_dir, table), table) for table in tables)
+    homes = (
+        load(spark, data_dir, table).select(F.lit(f"{table}.{column}"), F.col(column).cast("long"))
+        for table, column in dict.fromkeys(key[2:] for key in FOREIGN_KEYS)
     )
-    homes = (_ids(spark, data_dir, table, [column]) for column, table in HOME_TABLES.items())
-    known = reduce(DataFrame.union, homes).distinct().withColumn("is_known", F.lit(True))
+    known = reduce(DataFrame.union, homes).toDF("home", "id").distinct()
     orphan_id = F.when(F.col("is_known").isNull(), F.col("id"))
     return (
         reduce(DataFrame.union, uses)
-        .groupBy("table_name", "column_name", "id")
+        .groupBy("table_name", "column_name", "home", "id")
         .count()
-        .join(known, ["column_name", "id"], "left")
+        .join(known.withColumn("is_known", F.lit(True)), ["home", "id"], "left")
         .groupBy("table_name", "column_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -57,5 +61,16 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ids(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
-    return load(spark, data_dir, table).unpivot([], list(columns), "column_name", "id")
+def _uses(rows: DataFrame, table: str) -> DataFrame:
+    """A row for each row and foreign key of `table`, from one pass over it."""
+    keys = (
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(".".join(home)).alias("home"),
+            F.col(column).cast("long").alias("id"),
+        )
+        for owner, column, *home in FOREIGN_KEYS
+        if owner == table
+    )
+    return rows.select(F.inline(F.array(*keys)))

@@ -9,7 +9,19 @@ from pyspark.sql import functions as F
 from tillwork.operators.profile import profile
 from tillwork.sources.tables import load
 
-FEEDS = ("shop_events", "order_changes", "order_lines", "accounts", "products")
+FEEDS = (
+    "shop_events",
+    "order_changes",
+    "order_lines",
+    "payment_lines",
+    "stock_snapshots",
+    "price_changes",
+    "promotions",
+    "accounts",
+    "products",
+    "categories",
+    "erasure_requests",
+)
 
 
 def column_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = FEEDS) -> DataFrame:
