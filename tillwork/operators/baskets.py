@@ -1,15 +1,17 @@
 """Each item's most frequent partners in baskets, exactly and for baskets of any size.
 
 Counting partners by listing the pairs of every basket is quadratic in the basket's size, and a
-single catch-all basket would swamp everything else. So baskets are handled by size:
-
-* Items seen in only one basket cannot have a repeated partner and are dropped first.
-* The largest baskets are never paired. Each item gets a bit mask of those that hold it, and
-  what two items share of them is the number of bits in common.
-* The others are paired in tiles of about `TILE` by `TILE` items that any task can take.
+single catch-all basket would swamp everything else. No basket lists a pair twice here, large ones
+are listed in tiles that any task can take, and these pairs are not listed at all:
+
+* Those of an item seen in only one basket, which cannot have a repeated partner.
+* Those of the very largest basket. Each item gets a bit mask of the largest baskets that hold it,
+  and what two items share of these is the number of bits in common.
+* In the other masked baskets, those that are sure to lose a tie. That is nearly all where a few
+  giants overlap, and few where many giants each hold another part of the items.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.lookup import lookup
@@ -38,14 +40,15 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, tile: int = T
     masked = [row.basket for row in largest[:MASKED_BASKETS]]
 
     recurring = lookup(contents, support, "item", how="left_semi")
-    paired = recurring.where(~F.col("basket").isin(masked))
+    paired = recurring.where(~F.col("basket").isin(masked)).toDF("basket", "member")
     if len(largest) > MASKED_BASKETS:
-        pairs = _pairs(_tiles(paired, oversized, tile))
+        pairs = tiled_pairs(paired.withColumn("leads", F.lit(True)), tile)
     else:
-        whole = paired.groupBy("basket").agg(F.collect_list("item").alias("items"))
-        pairs = _pairs(whole.select("items", F.col("items").alias("partners")))
+        whole = paired.groupBy("basket").agg(F.collect_list("member").alias("members"))
+        pairs = _pairs(whole.withColumn("facing", F.lit(None)))
+    pairs = pairs.groupBy(*_in_order("one", "other")).agg(F.count("*").alias("shared"))
     if masked:
-        pairs = _add_masked_baskets(pairs, _masks(recurring, masked), len(masked), k)
+        pairs = _add_masked_baskets(pairs, _masks(recurring, masked), len(masked), k, tile)
 
     both_ways = F.array(
         F.struct("item", "partner"),
@@ -59,27 +62,41 @@ def top_partners(lines: DataFrame, basket: str, item: str, k: int, tile: int = T
     return best.select(F.col("item").alias(item), "place", "partner", "shared", lift.alias("lift"))
 
 
-def _tiles(contents: DataFrame, oversized: DataFrame, tile: int) -> DataFrame:
-    """Cut each basket into blocks and spread its pairs of blocks over all tasks."""
-    block_count = F.coalesce(F.ceil(F.col("size") / tile), F.lit(1))
+def tiled_pairs(seats: DataFrame, tile: int) -> DataFrame:
+    """Each `basket` with every two of its `member`s, `one` and `other`, of which one `leads`.
+
+    Members are dealt into blocks of about `tile`, the leaders' first. Every block meets itself if
+    it is a leaders' block, and each leaders' block before it.
+    """
+    leads, block = F.col("leads"), F.col("block")
+    shapes = seats.groupBy("basket").agg(
+        F.ceil(F.count_if(leads) / tile).alias("front"),
+        F.ceil(F.count_if(~leads) / tile).alias("back"),
+    )
+    lot, front = F.xxhash64("member"), F.col("front")
+    number = F.when(leads, F.pmod(lot, front)).otherwise(front + F.pmod(lot, "back"))
     blocks = (
-        lookup(contents, oversized, "basket")
-        .groupBy("basket", F.pmod(F.xxhash64("item"), block_count).alias("block"))
-        .agg(F.collect_list("item").alias("items"))
+        lookup(seats, shapes, "basket")
+        .groupBy("basket", "front", number.alias("block"))
+        .agg(F.collect_list("member").alias("members"))
     )
-    tiles = blocks.join(blocks.toDF("basket", "other_block", "partners"), "basket")
-    tasks = shuffle_partitions(contents.sparkSession)
-    return tiles.repartition(tasks, "basket", "block", "other_block")
+    met = F.explode(F.sequence(F.lit(0), F.least(block, front - 1)))
+    leaders = blocks.select("basket", block.alias("met"), F.col("members").alias("facing"))
+    tiles = blocks.withColumn("met", met).join(leaders, ["basket", "met"])
+    tiles = tiles.withColumn("facing", F.when(block != F.col("met"), F.col("facing")))
+    tasks = shuffle_partitions(seats.sparkSession)
+    return _pairs(tiles.repartition(tasks, "basket", "block", "met"))
 
 
 def _pairs(tiles: DataFrame) -> DataFrame:
-    return (
-        tiles.select(F.explode("items").alias("item"), "partners")
-        .select("item", F.explode("partners").alias("partner"))
-        .where(F.col("item") < F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("shared"))
-    )
+    """Each of `members` with each one `facing` it or, where that is null, with each before it."""
+    others = F.coalesce("facing", F.slice("members", 1, F.col("place")))
+    ones = tiles.select("*", F.posexplode("members").alias("place", "one"))
+    return ones.select("basket", "one", F.explode(others).alias("other"))
+
+
+def _in_order(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("item"), F.greatest(one, other).alias("partner")
 
 
 def _masks(contents: DataFrame, baskets: list) -> DataFrame:
@@ -90,36 +107,31 @@ def _masks(contents: DataFrame, baskets: list) -> DataFrame:
     return materialize(held.groupBy("item").agg(F.bit_or(flag).alias("mask")), "masks")
 
 
-def _add_masked_baskets(pairs: DataFrame, masks: DataFrame, bits: int, k: int) -> DataFrame:
+def _add_masked_baskets(
+    pairs: DataFrame, masks: DataFrame, bits: int, k: int, tile: int
+) -> DataFrame:
     """Count the masked baskets too, and add the pairs that could reach a top `k` by them alone.
 
     Take the smallest masked basket that two items share. To share two, they must have a larger
     one in common as well, so the largest basket yields no candidates at all. And partners that
     sit in the same larger baskets tie, so only the `k + 1` smallest of them can win a place.
     """
-    larger = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")) - 1
+    larger = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("basket")) - 1
     seats = (
-        masks.withColumn("bit", F.explode(F.lit(list(range(bits)))))
-        .where(F.getbit("mask", "bit") == 1)
-        .select("item", "bit", F.col("mask").bitwiseAND(larger).alias("larger"))
-        .where(F.col("larger") != 0)
+        masks.withColumn("basket", F.explode(F.lit(list(range(bits)))))
+        .withColumn("larger", F.col("mask").bitwiseAND(larger))
+        .where((F.getbit("mask", "basket") == 1) & (F.col("larger") != 0))
     )
-    leaders = top_k(seats, ["bit", "larger"], [F.asc("item")], k + 1)
-    tasks = shuffle_partitions(masks.sparkSession)
-    lanes = max(1, tasks // bits)
-    offers = leaders.select(
-        F.col("item").alias("partner"),
-        "bit",
-        F.col("larger").alias("their_larger"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+    leaders = top_k(seats, ["basket", "larger"], [F.asc("item")], k + 1)
+    seats = seats.join(leaders, seats.columns, "left").select(
+        "basket", F.struct("item", "mask").alias("member"), F.isnotnull("place").alias("leads")
     )
+    common = F.col("one.mask").bitwiseAND(F.col("other.mask"))
+    is_smallest = F.call_function("shiftright", common, F.col("basket")) == 1
     candidates = (
-        seats.withColumn("lane", F.pmod(F.hash("item"), F.lit(lanes)))
-        .repartition(tasks, "bit", "lane")
-        .join(offers, ["bit", "lane"])
-        .where(F.col("larger").bitwiseAND(F.col("their_larger")) != 0)
-        .where(F.col("item") != F.col("partner"))
-        .select(F.least("item", "partner"), F.greatest("item", "partner"), F.lit(0))
+        tiled_pairs(materialize(seats, "seats"), tile)
+        .where(is_smallest & (F.bit_count(common) >= 2))
+        .select(*_in_order("one.item", "other.item"), F.lit(0))
     )
     pairs = pairs.union(candidates).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
     pairs = lookup(lookup(pairs, masks, "item"), masks.toDF("partner", "their_mask"), "partner")
