@@ -39,8 +39,11 @@ class Cuts:
         Any number of rows may tie on a cut. They form a slice of their own, the only kind with
         a lane: as their order does not matter, it spreads them by the partition they come from.
         """
-        keys_match = _key(self.by, self.order) == F.col("_key")
-        located = rows.join(F.broadcast(self.table), keys_match, "left")
+        if self.by:
+            located = rows.join(F.broadcast(self.table), _key(self.by) == F.col("_key"), "left")
+        else:
+            only_key = {"_cuts": self.table.select("_cuts").scalar(), "_busy": F.lit(0)}
+            located = rows.withColumns(only_key)
 
         # A binary search for the number of cuts below the row, unrolled to stay in generated code.
         position, passed = F.col("_position"), F.col("_passed")
@@ -77,7 +80,7 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     stride = min(SAMPLES_PER_SLICE, rows_per_slice)
     samples = (
         rows.sample(stride / rows_per_slice, seed=0)
-        .select(_key(by, order).alias("_key"), F.struct(*order).alias("_position"))
+        .select(_key(by).alias("_key"), F.struct(*order).alias("_position"))
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
         .where(F.size("_sample") >= stride)
@@ -96,6 +99,6 @@ def find_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Cuts
     return Cuts(by, order, spark.createDataFrame(numbered, schema), most_per_key)
 
 
-def _key(by: Sequence[str], order: Sequence[str]) -> Column:
-    """The key as one value. Without key columns it is 0, but no literal, which cannot be joined."""
-    return F.struct(*by) if by else F.hash(*order) * 0
+def _key(by: Sequence[str]) -> Column:
+    """The key as one value."""
+    return F.struct(*by) if by else F.lit(0)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwork.operators.lookup import lookup
@@ -29,12 +29,14 @@ def roll_up(nodes: DataFrame, node: str, parent: str, measures: Sequence[str]) -
     )
     reached_before = None
     while True:
-        state = materialize(_double(state, node, measures), "hierarchy")
-        climbing, reached, unsettled = state.agg(
-            F.count("_jump"),
-            F.count_if("_reached"),
-            F.count_if(F.col("_reached") & F.col("_relabelled")),
-        ).first()
+        doubled = _double(state, node, measures).observe(
+            counters := Observation(),
+            F.count("_jump").alias("climbing"),
+            F.count_if("_reached").alias("reached"),
+            F.count_if(F.col("_reached") & F.col("_relabelled")).alias("unsettled"),
+        )
+        state = materialize(doubled, "hierarchy")
+        climbing, reached, unsettled = map(counters.get.get, ("climbing", "reached", "unsettled"))
         # Once jumps keep landing on the same nodes, those are exactly the nodes of loops.
         if not climbing or (reached == reached_before and not unsettled):
             break
