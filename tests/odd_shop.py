@@ -85,6 +85,7 @@ def odd_tables(seed=0):
         "payment_lines": _payment_lines(dice),
         **_catalogue(dice),
         **_star_schema(dice),
+        "erasure_requests": [(n, account, at()) for n, account in enumerate([5, 5, 12, None, 99])],
     }
 
 

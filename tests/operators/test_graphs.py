@@ -4,13 +4,15 @@ import random
 from collections import Counter
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
-from tillwork.operators.baskets import top_partners
+from tillwork.operators.baskets import tiled_pairs, top_partners
 from tillwork.operators.components import connected_components
 from tillwork.operators.hierarchy import roll_up
+from tillwork.operators.page_rank import page_rank
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
@@ -92,8 +94,44 @@ def test_top_partners(spark, sizes, tile):
     assert_rows(top_partners(lines, "cart", "sku", 3, tile), expected)
 
 
-def test_giant_baskets_are_not_paired(spark):
+def test_equal_giant_baskets_are_not_paired(spark):
     # Listing the pairs of these three baskets would make fifteen billion rows.
     lines = spark.range(300_000).selectExpr("id % 3 AS cart", "id div 3 AS sku")
     result = top_partners(lines, "cart", "sku", 2).groupBy("partner", "shared").count()
     assert_rows(result, [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)])
+
+
+@pytest.mark.parametrize("giants", [1, 62])
+def test_partly_overlapping_giants_list_fewer_pairs_than_plain_pairing(spark, monkeypatch, giants):
+    listed = []
+
+    def counted(seats, tile):
+        pairs = tiled_pairs(seats, tile)
+        listed.extend(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr("tillwork.operators.baskets.tiled_pairs", counted)
+    dice = random.Random(5)
+    rows = [(cart, sku) for cart in range(giants) for sku in dice.sample(range(800), 200)]
+    top_partners(frame(spark, rows, "cart BIGINT, sku BIGINT"), "cart", "sku", 5, tile=32)
+    assert sum(listed) <= (giants - 1) * 200 * 199 / 2
+    assert max(listed, default=0) <= sum(listed) / 4
+
+
+def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
+    dice = random.Random(6)
+    links = Counter((dice.randrange(40), dice.choice([0, dice.randrange(50)])) for _ in range(300))
+    moves = np.zeros((60, 60))
+    for pair, weight in links.items():
+        moves[pair] = weight
+    out = moves.sum(axis=1, keepdims=True)
+    shares = np.where(out > 0, moves / np.maximum(out, 1), 1 / 60)
+    exact = np.linalg.solve(np.eye(60) - 0.85 * shares.T, np.full(60, 0.15 / 60))
+
+    rows = [(*pair, weight) for pair, weight in links.items()]
+    table = frame(spark, rows, "source BIGINT, target BIGINT, weight BIGINT")
+    _, weight_in, weight_out, scores = zip(
+        *sorted(page_rank(spark.range(60).toDF("node"), table).collect())
+    )
+    assert weight_in == tuple(moves.sum(axis=0)) and weight_out == tuple(out.ravel())
+    assert scores == pytest.approx(exact, rel=1e-3)

@@ -64,7 +64,7 @@ def assert_matches_sql(result, job, data_dir):
     shape = connection.from_arrow(to_arrow_schema(result.schema).empty_table())
     assert shape.columns == expected.columns
     assert list(map(str, shape.types)) == list(map(str, expected.types))
-    assert_rows(result, expected.fetchall())
+    assert_rows(result, [tuple(map(_with_rows, row)) for row in expected.fetchall()])
 
 
 def final_plan(result):
@@ -91,6 +91,13 @@ def stopping_at_publish(number, after=False):
             yield
 
 
+def _with_rows(value):
+    """DuckDB's structs, which are dicts, as Spark gives them."""
+    if isinstance(value, dict):
+        return T.Row(**{name: _with_rows(field) for name, field in value.items()})
+    return list(map(_with_rows, value)) if isinstance(value, list) else value
+
+
 def _loosely(value):
     return pytest.approx(value, rel=1e-9, abs=0, nan_ok=True) if isinstance(value, float) else value
 

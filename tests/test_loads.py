@@ -1,20 +1,32 @@
 """Loads survive stops and reruns, and touch only what they must."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, at, frame, stopping_at_publish
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    final_plan,
+    frame,
+    stopping_at_publish,
+)
 from tillwork.loads.daily_totals import DailyTotals, daily_totals_refresh
+from tillwork.loads.erasure import PERSONAL_TABLES, LeftoverFolders, PersonalData, account_erasure
 from tillwork.loads.event_log import EventLog, event_log_ingest
 from tillwork.loads.exports import table_round_trip
+from tillwork.loads.order_documents import order_documents
 from tillwork.loads.orders import ORDER_RUN_BITS, CurrentOrders, order_upsert
 from tillwork.loads.payments import HEADER, PaymentLedger, payment_file_ingest
 from tillwork.loads.sales_mart import SalesMart, daily_sales_mart
 from tillwork.loads.status_history import StatusHistory, order_status_history
+from tillwork.sources.stored import Batch
 from tillwork.sources.tables import SCHEMAS, load
 
 
@@ -26,11 +38,19 @@ def _changes(spark, *changes):
     return frame(spark, rows, SCHEMAS["order_changes"])
 
 
+def _files(store):
+    return set(Path(store).rglob("*.parquet"))
+
+
+def _written(files, column):
+    return {value for name in files for value in pq.read_table(name)[column].to_pylist()}
+
+
 @pytest.mark.parametrize(
     ("job", "stop"),
     [
         (payment_file_ingest, 4),
-        (event_log_ingest, 2),
+        (event_log_ingest, 1),
         (order_upsert, 3),
         (order_status_history, 4),
         (daily_totals_refresh, 2),
@@ -72,9 +92,9 @@ def test_clean_and_quarantined_events_keep_all_their_columns(spark, odd_shop, st
     events, log = load(spark, odd_shop, "shop_events"), EventLog(spark, store)
     log.ingest(events.where(F.col("received_ts") < at(200)))
     log.ingest(events.where(F.col("received_ts") > at(100)))
-    stored = [table.read().select(*events.columns) for table in (log.clean, log.quarantine)]
+    stored = [table.select(*events.columns) for table in (log.clean(), log.quarantine())]
     assert_rows(stored[0].union(stored[1]), events.distinct().collect())
-    assert all("/event_day=20" in name for name in log.clean.read().inputFiles())
+    assert all("/event_day=20" in name for name in log.clean().inputFiles())
 
 
 def test_batches_in_any_cut_and_order_give_the_same_tables(spark, odd_shop, store):
@@ -82,16 +102,16 @@ def test_batches_in_any_cut_and_order_give_the_same_tables(spark, odd_shop, stor
     orders, history = CurrentOrders(spark, store), StatusHistory(spark, store)
     for number, part in enumerate([2, 0, 2, 1]):
         for table in (orders, history):
-            table.apply(changes.where(F.col("change_id") % 3 == part), f"batch {number}")
+            table.apply(changes.where(F.col("change_id") % 3 == part), Batch("parts", number))
     assert_matches_sql(orders.live(), order_upsert, odd_shop)
     assert_matches_sql(history.read(), order_status_history, odd_shop)
 
 
 def test_a_batch_rewrites_only_its_buckets_and_cannot_revive_an_order(spark, store):
     orders, far = CurrentOrders(spark, store), 2**ORDER_RUN_BITS
-    orders.apply(_changes(spark, (1, far, "I", "placed"), (5, 1, "D", None)), "first")
+    orders.apply(_changes(spark, (1, far, "I", "placed"), (5, 1, "D", None)))
     untouched = orders.table.read({"1"}).inputFiles()
-    orders.apply(_changes(spark, (4, 1, "U", "paid")), "late")
+    orders.apply(_changes(spark, (4, 1, "U", "paid")))
     assert orders.table.read({"1"}).inputFiles() == untouched != []
     assert_rows(orders.live().select("order_id", "status"), [(far, "placed")])
 
@@ -99,9 +119,9 @@ def test_a_batch_rewrites_only_its_buckets_and_cannot_revive_an_order(spark, sto
 def test_a_late_change_splits_a_stored_version(spark, store):
     history = StatusHistory(spark, store)
     timely = _changes(spark, (1, 1, "I", "paid"), (3, 1, "U", "paid"), (4, 2, "I", "new"))
-    history.apply(timely, "a")
+    history.apply(timely)
     assert history.read().count() == 2
-    history.apply(_changes(spark, (2, 1, "U", "held")), "b")
+    history.apply(_changes(spark, (2, 1, "U", "held")))
     expected = [
         (1, 1, 1, "paid", at(1), at(2), False),
         (1, 2, 2, "held", at(2), at(3), False),
@@ -132,3 +152,78 @@ def test_only_lines_without_any_change_are_quarantined(spark, shop, store):
         sales = daily_sales_mart(spark, data_dir, store)
         assert_rows(sales, [(at().date(), None, None, 1, 1, 0, 0)])
         assert_rows(SalesMart(spark, store).quarantine.read().select("line_id"), [(3,)])
+
+
+@pytest.mark.parametrize("job", [order_upsert, order_status_history])
+def test_deliveries_of_equal_month_and_size_all_land(spark, shop, store, job):
+    for orders in ([1], [2], [3, 4]):
+        result = job(spark, shop(order_changes=[(n, n, "I", at(), at()) for n in orders]), store)
+    assert_rows(result.select("order_id"), [(1,), (2,), (3,), (4,)])
+
+
+@pytest.mark.parametrize("table_class", [CurrentOrders, StatusHistory])
+def test_a_small_batch_writes_only_its_own_orders(spark, data_root, store, table_class):
+    changes, table = load(spark, f"{data_root}/sf0.1", "order_changes"), table_class(spark, store)
+    table.apply(changes)
+    before = _files(store)
+    orders = {row.order_id for row in changes.take(10)}
+    table.apply(_changes(spark, *((10**9, order, "U", "held") for order in orders)))
+    assert _written(_files(store) - before, "order_id") == orders
+
+
+def test_a_small_delivery_writes_only_its_own_payments(spark, small_shop, store):
+    ledger = PaymentLedger(spark, store)
+    ledger.ingest(load(spark, small_shop, "payment_lines"))
+    before, ref = _files(ledger.loaded.path), ledger.loaded.read().first().payment_ref
+    # The payment is made up for the test.
+    line = (2**62, "gateway.csv", 1, f"{ref},7,2024-03-10 00:00:00,1.00,")
+    ledger.ingest(frame(spark, [line], SCHEMAS["payment_lines"]))
+    assert _written(_files(ledger.loaded.path) - before, "row_id") == {2**62}
+
+
+def test_a_first_ingest_shuffles_whole_events_once(spark, small_shop, store):
+    additions = EventLog(spark, store).additions(load(spark, small_shop, "shop_events"))
+    plan = final_plan(additions).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_document_is_one_line_of_json(spark, shop, store):
+    lines = [{"line_id": n, "order_id": 1, "product_id": n, "placed_ts": at()} for n in (8, 7)]
+    data_dir = shop(
+        order_changes=[(1, 1, "I", at(), at(), 4, "two\nlines"), (2, 2, "I", at(), at())],
+        order_lines=lines,
+        products=[{"product_id": 7, "title": "Hat", "tags": ["red", None]}],
+    )
+    order_documents(spark, data_dir, store)
+    written = "".join(path.read_text() for path in Path(store).rglob("*.json")).splitlines()
+    hat = {"line_id": 7, "product_id": 7, "title": "Hat", "tags": ["red", None]}
+    first = {"order_id": 1, "status": "two\nlines", "buyer": {"account_id": 4}}
+    first["lines"] = [hat, {"line_id": 8, "product_id": 8}]
+    assert list(map(json.loads, sorted(written))) == [first, {"order_id": 2, "lines": []}]
+
+
+@pytest.mark.parametrize("stop", [2, 5, 6])
+def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, odd_shop, store, stop):
+    with stopping_at_publish(stop):
+        account_erasure(spark, odd_shop, store)
+    result = account_erasure(spark, odd_shop, store)
+    assert_matches_sql(result, account_erasure, odd_shop)
+    remaining, files = result.collect(), _files(store)
+    for name, (key, _) in PERSONAL_TABLES.items():
+        expected = {row.row_id for row in remaining if row.table_name == name}
+        assert _written(_files(f"{store}/{name}"), key) == expected
+    account_erasure(spark, odd_shop, store)
+    assert _files(store) == files
+
+
+def test_an_erasure_spares_other_days_and_names_what_another_run_left(spark, store, monkeypatch):
+    events = [(n, None, at(1440 * day), n) for n, day in [(1, 0), (2, 0), (3, 1)]]
+    data = PersonalData(spark, store)
+    data.take_in("shop_events", frame(spark, events, SCHEMAS["shop_events"]))
+    before = _files(store)
+    monkeypatch.setattr("tillwork.sources.files._CLAIMED", set())
+    with pytest.raises(LeftoverFolders) as leftover:
+        data.erase(frame(spark, [(1,)], "account_id BIGINT"))
+    assert [Path(name).name for name in leftover.value.folders] == ["folder_day=2024-03-10"]
+    assert before < _files(store) and _written(_files(store) - before, "event_id") == {2}
+    assert_rows(data.inventory().select("row_id", "rewritten"), [(2, True), (3, False)])

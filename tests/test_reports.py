@@ -2,14 +2,31 @@
 
 from datetime import date, datetime
 
-from tests.support import assert_rows, at
-from tillwork.plans.catalogue.products import product_abc_classes
+import pytest
+
+from tests.support import assert_rows, at, final_plan
+from tillwork.plans.audit.keys import orphan_key_audit
+from tillwork.plans.catalogue.browsing import product_page_rank
+from tillwork.plans.catalogue.products import (
+    product_abc_classes,
+    smoothed_product_demand,
+    trending_tags,
+)
 from tillwork.plans.catalogue.search import search_word_matches
 from tillwork.plans.catalogue.stock import stock_cover
+from tillwork.plans.orders.allocation import stock_allocation
+from tillwork.plans.orders.buyers import account_value_segments
+from tillwork.plans.orders.fulfilment import order_status_durations
 from tillwork.plans.orders.pricing import promotion_uplift
 from tillwork.plans.orders.settlement import payment_reconciliation
+from tillwork.plans.traffic.accounts import cohort_retention, signed_out_event_owners
+from tillwork.plans.traffic.experiments import feature_flag_effects
+from tillwork.plans.traffic.journeys import campaign_attribution, event_transitions
+from tillwork.plans.traffic.props import expand_event_props
 from tillwork.plans.traffic.volumes import hourly_error_rates, late_event_audit
 
+DAY = 1440
+
 
 def _lines(*lines):
     return [{"line_id": n, "order_id": n, "placed_ts": at(), **row} for n, row in enumerate(lines)]
@@ -19,6 +36,10 @@ def _events(*events):
     return [{"event_id": n, "received_ts": at(), **event} for n, event in enumerate(events)]
 
 
+def _events_with(names, *rows):
+    return _events(*(dict(zip(names.split(), row)) for row in rows))
+
+
 def test_every_verdict_on_payments(spark, shop):
     states = {1: 500, 2: 500, 3: 500, 4: None}
     changes = [(n, n, "I", at(), at(), None, "placed", cents) for n, cents in states.items()]
@@ -95,3 +116,154 @@ def test_events_that_arrive_together_do_not_make_each_other_late(spark, shop):
     events = _events(*({"event_ts": at(own), "received_ts": at(came)} for own, came in times))
     result = late_event_audit(spark, shop(shop_events=events), allowances=[0, 10, 11])
     assert_rows(result, [(None, 0, 4, 2), (None, 10, 4, 1), (None, 11, 4, 0)])
+
+
+def test_every_foreign_key_is_held_against_its_own_home(spark, shop):
+    homes = {
+        "accounts": {"account_id": 1},
+        "products": {"product_id": 2},
+        "order_changes": {"order_id": 3},
+        "categories": {"category_id": 4},
+        "region": {"r_regionkey": 5},
+        "nation": {"n_nationkey": 6},
+        "customer": {"c_custkey": 7},
+        "orders": {"o_orderkey": 8},
+        "part": {"p_partkey": 9},
+        "supplier": {"s_suppkey": 10},
+    }
+    known_ids = {
+        "shop_events": {"account_id": 1, "product_id": 2},
+        "order_changes": {"account_id": 1},
+        "order_lines": {"order_id": 3, "product_id": 2},
+        "price_changes": {"product_id": 2},
+        "promotions": {"product_id": 2},
+        "stock_snapshots": {"product_id": 2},
+        "products": {"category_id": 4},
+        "categories": {"parent_id": 4},
+        "erasure_requests": {"account_id": 1},
+        "nation": {"n_regionkey": 5},
+        "customer": {"c_nationkey": 6},
+        "supplier": {"s_nationkey": 6},
+        "orders": {"o_custkey": 7},
+        "lineitem": {"l_orderkey": 8, "l_partkey": 9, "l_suppkey": 10},
+    }
+    tables = {name: [own] for name, own in homes.items()}
+    for name, known in known_ids.items():
+        unknown = dict.fromkeys(known, 99)
+        tables[name] = [homes.get(name, {}) | ids for ids in (known, unknown, unknown, {})]
+    expected = [(name, column, 4, 1, 2, 1, 99) for name, ids in known_ids.items() for column in ids]
+    assert_rows(orphan_key_audit(spark, shop(**tables)), expected)
+
+
+def test_a_step_ends_a_session_only_after_more_than_half_an_hour(spark, shop):
+    steps = [(1, at(0), "view"), (1, at(0), "view"), (1, at(30), "cart"), (1, at(60, 1), "view")]
+    events = _events_with("device_id event_ts event_type", *steps) * 2
+    expected = [("view", "view", False, 1, 1 / 3), ("view", "cart", False, 1, 1 / 3)]
+    expected += [("view", None, True, 1, 1 / 3), ("cart", None, True, 1, 1.0)]
+    assert_rows(event_transitions(spark, shop(shop_events=events)), expected)
+
+
+def test_an_owner_is_the_last_one_signed_in_within_thirty_days(spark, shop):
+    signed_in = [(1, at(0), 7), (1, at(10), 8)]
+    signed_out = [(1, at(-1)), (1, at(5)), (1, at(10 + 30 * DAY)), (1, at(11 + 30 * DAY))]
+    signed_out.append((2, at()))
+    events = _events_with("device_id event_ts account_id", *signed_in, *signed_out)
+    expected = [(2, 1, None, None), (3, 1, 7, at(0)), (4, 1, 8, at(10)), (5, 1, None, None)]
+    result = signed_out_event_owners(spark, shop(shop_events=events))
+    assert_rows(result, [*expected, (6, 2, None, None)])
+
+
+def test_only_finished_stays_of_possible_length_make_the_median(spark, shop):
+    steps = [(1, 0, "placed"), (1, 30, "placed"), (1, 60, "paid"), (2, 0, "placed")]
+    steps += [(2, 240, "paid"), (2, 200, "shipped"), (3, 0, "placed")]
+    changes = [(n, key, "U", at(m), at(), None, status) for n, (key, m, status) in enumerate(steps)]
+    result = order_status_durations(spark, shop(order_changes=changes))
+    assert_rows(result, [(date(2024, 3, 4), "placed", 2, 2.5)])
+
+
+def test_every_segment_of_buyers(spark, shop):
+    # Each account's day, number of orders and cents per order.
+    buyers = {1: (0, 1, 10), 2: (1, 4, 50), 3: (2, 1, 10), 4: (3, 2, 20), 5: (4, 3, 30)}
+    changes = [
+        (10 * account + n, 10 * account + n, "I", at(day * DAY), at(), account, "paid", cents)
+        for account, (day, orders, cents) in buyers.items()
+        for n in range(orders)
+    ]
+    changes.append((99, 99, "I", at(9 * DAY), at(), 1, "cancelled", 9999))
+    result = account_value_segments(spark, shop(order_changes=changes))
+    expected = [(1, 1, 1, 1, "lapsed"), (2, 2, 5, 5, "at_risk"), (3, 3, 1, 1, "promising")]
+    expected += [(4, 4, 3, 3, "promising"), (5, 5, 4, 4, "loyal")]
+    assert_rows(result.drop("last_order_day", "order_count", "spend_cents"), expected)
+
+
+def test_a_purchase_goes_to_the_last_campaign_within_a_week(spark, shop):
+    touches = [(1, at(0), '{"campaign":" Spring"}'), (1, at(20), '{"campaign":"mail"}')]
+    bought = [(1, 10, 1), (1, 20 + 7 * DAY, 2), (1, 21 + 7 * DAY, 4), (2, 30, 8)]
+    purchases = [(account, at(m), None, "purchase", cents) for account, m, cents in bought]
+    events = _events_with("account_id event_ts props event_type value_cents", *touches, *purchases)
+    result = campaign_attribution(spark, shop(shop_events=events * 2))
+    assert_rows(result, [("spring", 1, 1), ("mail", 1, 2), (None, 2, 12)])
+
+
+def test_cohorts_start_on_mondays_and_skip_idle_weeks(spark, shop):
+    visits = [(1, 0), (2, -6), (1, 1), (1, 2), (2, 15), (3, 1)]
+    events = _events_with("account_id event_ts", *((key, at(day * DAY)) for key, day in visits))
+    first, second = date(2024, 3, 4), date(2024, 3, 11)
+    expected = [(first, 0, 2, 2, 1.0), (first, 1, 1, 2, 0.5), (first, 3, 1, 2, 0.5)]
+    result = cohort_retention(spark, shop(shop_events=events))
+    assert_rows(result, [*expected, (second, 0, 1, 1, 1.0)])
+
+
+def test_a_tag_gains_over_the_week_right_before(spark, shop):
+    products = [(1, None, "Hat", ["Red", " red", "wool"]), (2, None, "Cap", ["red"])]
+    views = [(1, 0), (1, 1), (2, 1), (2, 15)]
+    rows = ((product, at(day * DAY), "view") for product, day in views)
+    events = _events_with("product_id event_ts event_type", *rows)
+    expected = [(4, 1, "red", 1, 1), (4, 2, "wool", 1, 1), (11, 1, "red", 2, 1)]
+    expected.append((25, 1, "red", 1, 1))
+    result = trending_tags(spark, shop(products=products, shop_events=events))
+    assert_rows(result, [(date(2024, 3, day), *rest) for day, *rest in expected])
+
+
+def test_days_without_sales_pull_the_smoothed_demand_down(spark, shop):
+    sales = [(1, 0, 10), (1, 2 * DAY, 20), (2, 3 * DAY, -5)]
+    lines = _lines(*({"product_id": p, "placed_ts": at(m), "quantity": q} for p, m, q in sales))
+    result = smoothed_product_demand(spark, shop(order_lines=lines))
+    assert_rows(result, [(1, at().date(), 4, (10 * 0.7 * 0.7 + 20 * 0.3) * 0.7)])
+
+
+def test_props_are_parsed_before_they_are_shuffled(spark, small_shop):
+    plan = final_plan(expand_event_props(spark, small_shop))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and not any("props#" in line for line in exchanges)
+
+
+def test_the_oldest_line_empties_the_first_depot(spark, shop):
+    today = at().date()
+    pallets = [(today, depot, 1, "new", units) for depot, units in [(None, 4), ("a", 2), ("Z", 3)]]
+    pallets += [(today, "Z", 1, "opened", 9), (date(2024, 1, 1), "Z", 2, "new", 9)]
+    wanted = [(1, 9, 7), (1, 0, 4), (1, -9, 99), (2, 0, 1)]
+    lines = _lines(*({"product_id": p, "placed_ts": at(m), "quantity": q} for p, m, q in wanted))
+    changes = [(n, n, "D" if n == 2 else "I", at(), at()) for n in range(4)]
+    data_dir = shop(stock_snapshots=pallets, order_lines=lines, order_changes=changes)
+    expected = [(1, False, "Z", 1, 3), (1, False, "a", 1, 1), (0, False, "a", 1, 1)]
+    expected += [(0, False, None, 1, 4), (0, True, None, 1, 2), (3, True, None, 2, 1)]
+    assert_rows(stock_allocation(spark, data_dir), expected)
+
+
+def test_a_huge_spender_does_not_blur_the_error_of_the_other_group(spark, shop):
+    flagged = '{"flags":["new",null,"new"]}'
+    rows = [(1, "purchase", 10**15, flagged), (2, "purchase", 10**15), (2, "view", 5, flagged)]
+    rows += [(3, "purchase", -3), (4, "view"), (None, "purchase", 7, flagged)]
+    events = _events_with("device_id event_type value_cents props", *rows) * 2
+    expected = [("new", "conversion", 2, 2, 1.0, 0.5, 0.5)]
+    expected += [("new", "revenue_cents", 2, 2, 1e15, -1.5, 1.5)]
+    assert_rows(feature_flag_effects(spark, shop(shop_events=events)), expected)
+
+
+def test_a_product_that_is_moved_to_ranks_above_the_others(spark, shop):
+    views = [(1, "view", *view) for view in [(at(0), 1), (at(1), 1), (at(31), 2), (at(61, 1), 3)]]
+    events = _events_with("device_id event_type event_ts product_id", *views)
+    ranks = sorted(product_page_rank(spark, shop(shop_events=events * 2)).collect())
+    assert [row[:3] for row in ranks] == [(1, 0, 1), (2, 1, 0), (3, 0, 0)]
+    assert [3.85 * row.rank_score for row in ranks] == pytest.approx([1, 1.85, 1], rel=1e-3)

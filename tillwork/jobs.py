@@ -2,8 +2,10 @@
 
 from tillwork.loads import (
     daily_totals,
+    erasure,
     event_log,
     exports,
+    order_documents,
     orders,
     payments,
     sales_mart,
@@ -11,10 +13,10 @@ from tillwork.loads import (
 )
 from tillwork.models import account_clusters, recommendations, return_risk
 from tillwork.plans.audit import keys, profile
-from tillwork.plans.catalogue import categories, products, search, stock
-from tillwork.plans.orders import buyers, fulfilment, pricing, quality, settlement
+from tillwork.plans.catalogue import browsing, categories, products, search, stock
+from tillwork.plans.orders import allocation, buyers, fulfilment, pricing, quality, settlement
 from tillwork.plans.sales import customers, regions
-from tillwork.plans.traffic import accounts, estimates, journeys, props, volumes
+from tillwork.plans.traffic import accounts, estimates, experiments, journeys, props, volumes
 from tillwork.streaming import (
     abandoned_carts,
     click_errors,
@@ -39,6 +41,7 @@ _FUNCTIONS = (
     settlement.payment_reconciliation,
     fulfilment.order_status_durations,
     buyers.account_value_segments,
+    allocation.stock_allocation,
     categories.category_tree_sales,
     products.top_products,
     products.product_abc_classes,
@@ -46,6 +49,7 @@ _FUNCTIONS = (
     products.products_bought_together,
     products.trending_tags,
     search.search_word_matches,
+    browsing.product_page_rank,
     stock.stock_grouping_sets,
     stock.stock_snapshot_diff,
     stock.stock_cover,
@@ -65,6 +69,7 @@ _FUNCTIONS = (
     journeys.campaign_attribution,
     props.expand_event_props,
     props.daily_props_sum,
+    experiments.feature_flag_effects,
     volumes.event_cube,
     volumes.hourly_event_counts,
     volumes.sliding_active_devices,
@@ -79,6 +84,8 @@ _FUNCTIONS = (
     payments.payment_file_ingest,
     sales_mart.daily_sales_mart,
     status_history.order_status_history,
+    order_documents.order_documents,
+    erasure.account_erasure,
     abandoned_carts.stream_abandoned_carts,
     click_errors.stream_errors_after_click,
     event_sink.stream_event_sink,
