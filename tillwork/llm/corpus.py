@@ -23,7 +23,7 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     if not repeated.count():
         return rows
     repeated = broadcast_if_few(materialize(repeated, "repeated-ids"))
-    whole = F.struct(*rows.columns)
+    whole = F.struct(*map(quoted, rows.columns))
     greatest = F.max_by(whole, F.struct(content, F.to_json(whole))).alias("row")
     merged = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
     return merged.unionByName(rows.join(repeated, key, "left_anti"))
@@ -38,7 +38,13 @@ def texts_of(docs: DataFrame, *more: str) -> DataFrame:
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `dropped`, with all of their columns."""
     ids = broadcast_if_few(dropped.select("doc_id"))
-    return one_per_id(docs, "doc_id", "text").join(ids, "doc_id", "left_anti").select(docs.columns)
+    kept = one_per_id(docs, "doc_id", "text").join(ids, "doc_id", "left_anti")
+    return kept.select(*map(quoted, docs.columns))
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark reads as one name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def frequent_from(table: DataFrame, column: str, most: int) -> int:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwork.llm.anchors import Cutter
 from tillwork.llm.arrays import Batches, chunks, offsets, ranges
-from tillwork.llm.corpus import load, one_per_id, texts_of
+from tillwork.llm.corpus import load, one_per_id, quoted, texts_of
 from tillwork.llm.difference_cover import repeated_starts
 from tillwork.operators.lookup import lookup
 from tillwork.session import shuffle_partitions
@@ -47,7 +47,8 @@ def strip_repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     A character that is cut in two goes whole. A document that loses all of its words goes too.
     """
     docs = one_per_id(docs, "doc_id", "text")
-    packed = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("others"))
+    others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
+    packed = docs.select("doc_id", "text", others)
     cut = _cut(packed, repeated_spans(docs, min_bytes), whole_characters=True)
     touched = F.size("spans") > 0
     text = F.when(touched, F.col("kept").cast("string")).otherwise(F.col("text"))
