@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.lookup import lookup
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, workspace
 
 # A task holds this many Arrow batches of links at a time, a million links by default.
 BATCHES_AT_A_TIME = 100
@@ -30,18 +30,19 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     """
     links = _simplified(edges.select(F.col(source).alias("a"), F.col(target).alias("b")))
     merges = []
-    for salt in count():
-        links = materialize(links, "links")
-        if links.isEmpty():
-            break
-        merged = materialize(_merge_targets(links, salt), "merges")
-        merges.append(merged)
-        for end in ("a", "b"):
-            moved = lookup(links, merged.withColumnRenamed("node", end), end, how="inner")
-            links = moved.drop(end).withColumnRenamed("component", end)
-        links = _simplified(links)
-
-    components = merges.pop() if merges else links.toDF("node", "component")
+    with workspace(edges.sparkSession, "links") as keep:
+        for salt in count():
+            links = keep(links)
+            if links.isEmpty():
+                break
+            merged = materialize(_merge_targets(links, salt), "merges")
+            merges.append(merged)
+            for end in ("a", "b"):
+                moved = lookup(links, merged.withColumnRenamed("node", end), end, how="inner")
+                links = moved.drop(end).withColumnRenamed("component", end)
+            links = _simplified(links)
+
+    components = merges.pop() if merges else links.toDF("node", "component").limit(0)
     for merged in reversed(merges):
         components = lookup(merged, components.toDF("component", "_final"), "component").select(
             "node", F.coalesce("_final", "component").alias("component")
