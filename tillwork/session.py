@@ -1,7 +1,7 @@
 """Spark sessions and their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +51,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `configured`, but only for the `settings` that the session has not made itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return configured(spark, unset)

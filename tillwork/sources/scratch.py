@@ -7,11 +7,16 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.session import configured, is_local
+from tillwork.session import by_default, is_local
 from tillwork.sources.files import Folder
 
-# Once a step's rows are in shared storage, nothing reads its shuffle files again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# These apply while a step is written, where the session has no setting of its own.
+_STEP_SETTINGS = {
+    # Once a step's rows are in shared storage, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, once in the JVM and once in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -58,6 +63,6 @@ def _root(spark: SparkSession) -> Folder:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with configured(rows.sparkSession, _FREE_SHUFFLES):
+    with by_default(rows.sparkSession, _STEP_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

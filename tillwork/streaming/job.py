@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwork.session import configured, is_local, shuffle_partitions
+from tillwork.session import by_default, configured, is_local, shuffle_partitions
 from tillwork.sources.files import Folder
 from tillwork.sources.stored import Batch, StoredTable
 from tillwork.sources.tables import SCHEMAS, load
@@ -84,10 +84,9 @@ class StreamJob(ABC):
             for table in self._tables:
                 table.fold()
 
-        conf = self.spark.conf
-        settings = {key: value for key, value in self.settings.items() if not conf.get(key, None)}
+        partitions = {_SHUFFLE_PARTITIONS: self._partitions()}
         # A query takes its own copy of the settings when it starts.
-        with configured(self.spark, settings | {_SHUFFLE_PARTITIONS: self._partitions()}):
+        with by_default(self.spark, self.settings), configured(self.spark, partitions):
             writer = self.transform(stream).writeStream.foreachBatch(each_batch)
             writer = writer.option("checkpointLocation", self.checkpoint)
             return (writer.trigger(**trigger) if trigger else writer).start()
