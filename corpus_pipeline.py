@@ -10,15 +10,17 @@ a `doc_id` go, and rows that share one become one. A stage that is given no rows
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwork.llm.bpe import default_tokenizer, round_trip
+from tillwork.llm.bpe import decode, default_tokenizer, encode
 from tillwork.llm.corpus import load
 from tillwork.llm.decontamination import drop_contaminated
 from tillwork.llm.near_duplicates import drop_near_duplicates
 from tillwork.llm.quality import drop_low_quality, trusted_ids
 from tillwork.llm.repeats import strip_repeats
+from tillwork.llm.vocabulary import Vocabulary
 from tillwork.session import build_session
-from tillwork.sources.scratch import scratch_folder
+from tillwork.sources.scratch import materialize, scratch_folder
 
 # Short enough to take in any passage of over 50 words, unless they average under three letters.
 MIN_REPEAT_BYTES = 200
@@ -45,8 +47,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each `doc_id` its token `ids`, the `text` decoded from them, and `n_tokens`."""
-    return round_trip(docs, default_tokenizer())
+    """Give each `doc_id` its token `ids`, the `text` that they spell as stored, and `n_tokens`."""
+    vocabulary = Vocabulary.read(default_tokenizer())
+    stored = materialize(encode(docs, vocabulary), "token-ids")
+    return decode(stored, vocabulary).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
