@@ -19,9 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # The tests are many tiny queries, whose time goes into planning and compiling.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone with an odd offset and daylight saving exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
