@@ -91,7 +91,7 @@ def test_a_short_passage_in_many_surroundings_is_spread_over_shards(spark):
     assert_like_brute_force(spark, texts, 40, shard_bytes=3000)
 
 
-@pytest.mark.parametrize("texts", [[], ["abcb", "d", "a"]])
+@pytest.mark.parametrize("texts", [[], ["abcb", "d", "da"]])
 def test_no_documents_and_single_bytes(spark, texts):
     assert_like_brute_force(spark, texts, 1)
 

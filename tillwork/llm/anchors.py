@@ -44,8 +44,9 @@ class Cutter:
 
     def cut(self, texts: list[bytes]) -> Segments:
         """The segments of one or more texts, none of which is shorter than a window."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        bounds = offsets([len(text) for text in texts])
+        # A byte between the texts keeps the windows of one from adjoining those of the next.
+        data = np.frombuffer(b" ".join(texts), np.uint8)
+        bounds = offsets([len(text) + 1 for text in texts])
         found = [self._cut_stretch(data, *stretch) for stretch in self._stretches(bounds)]
         runs = map(np.concatenate, zip(*found))
         first, windows, anchor, recurs = _rejoined(*runs)
@@ -54,7 +55,7 @@ class Cutter:
 
     def _stretches(self, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Where each stretch begins, and where windows start within it."""
-        firsts, stops = bounds[:-1], bounds[1:] - self._length + 1
+        firsts, stops = bounds[:-1], bounds[1:] - self._length
         for begin in range(0, stops[-1], _STRETCH):
             end = begin + _STRETCH
             here = slice(np.searchsorted(stops, begin, "right"), np.searchsorted(firsts, end))

@@ -2,7 +2,7 @@
 
 The SVD is randomised, after Halko, Martinsson and Tropp, "Finding Structure with Randomness"
 (2011), in its Nyström form, which needs one pass over the passages. Tasks multiply their own
-passages with a thin random matrix, and only the sum of those products reaches the driver.
+passages with a thin random matrix, and only the sum of those products is collected.
 """
 
 from collections.abc import Iterator
