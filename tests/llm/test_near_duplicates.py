@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import documents, edited, prose
 from tests.support import assert_matches_sql, assert_rows
 from tillwork.llm.arrays import mix
+from tillwork.llm.bucket_tiles import tiles_of
 from tillwork.llm.minhash import MinHash
 from tillwork.llm.near_duplicates import near_duplicate_groups, near_duplicates
 
@@ -33,7 +34,7 @@ def test_on_the_sample_corpus(spark, small_corpus):
 
 
 def test_odd_texts_chains_and_crowds_on_the_threshold(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr("tillwork.llm.near_duplicates.TILE_SIDE", 8)
+    monkeypatch.setattr("tillwork.llm.bucket_tiles.TILE_SIDE", 8)
     long, counting = prose(1, 200_000), [f"n{number}" for number in range(400)]
     texts = ["One two", " one\tTWO\n", "one two one", "É", "é", "a\u00a0b", "a b"]
     texts += ["x " * 900, "x " * 5]
@@ -46,6 +47,20 @@ def test_odd_texts_chains_and_crowds_on_the_threshold(spark, without_broadcasts,
     assert_rows(near_duplicates(documents(spark, texts)), brute_force(texts, 5))
 
 
+def test_documents_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    seated = []
+
+    def counted(seats):
+        seated.extend(seats.groupBy("bucket").count().agg({"count": "max"}).first())
+        return tiles_of(seats)
+
+    monkeypatch.setattr("tillwork.llm.bucket_tiles.TILE_SIDE", 8)
+    monkeypatch.setattr("tillwork.llm.near_duplicates.tiles_of", counted)
+    texts = [f"{prose(0, 100)} {prose(seed, 40 if seed > 3 else 5)}" for seed in range(1, 300)]
+    assert_rows(near_duplicates(documents(spark, texts)), brute_force(texts, 5))
+    assert seated[0] <= 8 + 3
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

@@ -1,7 +1,5 @@
 """Groups of near-duplicate documents, found by b-bit MinHash and confirmed on whole sets."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -9,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_lists, as_matrix, as_rows, chunks
+from tillwork.llm.bucket_tiles import (
+    Plausible,
+    links_within,
+    tiles_of,
+    with_partners,
+    without_loners,
+)
 from tillwork.llm.corpus import load, texts_of, without
 from tillwork.llm.minhash import MinHash, shingle_sets
 from tillwork.operators.components import connected_components
 from tillwork.operators.lookup import broadcast_if_few, lookup
-from tillwork.sources.scratch import Keep, materialize, workspace
-
-# Signatures are compared in tiles of about this many documents by this many.
-TILE_SIDE = 256
+from tillwork.sources.scratch import materialize, workspace
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,8 @@ def near_duplicates(
 
     Equal sets are merged first. The others meet in band buckets, where no size is too large:
     each member is tried against the bucket's most typical one, which connects a crowd of near
-    copies in linear work, and afterwards only members that are still apart are compared.
+    copies in linear work, and afterwards only members that are still apart are compared
+    (see `bucket_tiles`).
     """
     texts = texts_of(docs)
     lowest = minhash.lowest_estimate(percent / 100)
@@ -53,16 +56,22 @@ def near_duplicates(
         originals = keep(
             sketches.where("n_shingles > 0")
             .groupBy("digest")
-            .agg(F.min(F.struct("doc_id", "buckets", "signature")).alias("first"))
+            .agg(F.min(F.struct("doc_id", "n_shingles", "buckets", "signature")).alias("first"))
             .select("digest", "first.*")
         )
         seats = keep(_shared_buckets(originals))
 
+        def sets_of(wanted: DataFrame) -> DataFrame:
+            return keep(_shingled(texts, keep(wanted.select("doc_id").distinct()), shingle_words))
+
         spokes = keep(_pairs_with_hubs(seats, originals, plausible))
-        links = _confirmed(spokes, texts, shingle_words, percent, keep)
-        groups = keep(_groups(links))
-        others = keep(_pairs_still_apart(_grouped(seats, groups), originals, plausible, keep))
-        more = _confirmed(others, texts, shingle_words, percent, keep)
+        sets = sets_of(spokes.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        groups = keep(_groups(_similar(spokes, sets, percent)))
+
+        seats = without_loners(keep(_grouped(seats, groups)), sets_of, percent, keep)
+        tiles = keep(with_partners(tiles_of(seats), originals, plausible))
+        sets = sets_of(tiles).join(originals.select("doc_id", "buckets", "signature"), "doc_id")
+        more = keep(links_within(tiles, sets, plausible, percent))
         if not more.isEmpty():
             groups = keep(_groups(groups.toDF("a", "b").union(more)))
 
@@ -97,12 +106,12 @@ def _sketches(texts: DataFrame, width: int, minhash: MinHash) -> DataFrame:
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """A row per document and `bucket` that it shares, with the bucket's number of `members`."""
-    seats = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    seats = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = seats.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return lookup(seats, shared, "bucket", how="inner")
 
 
-def _pairs_with_hubs(seats: DataFrame, originals: DataFrame, plausible: Callable) -> DataFrame:
+def _pairs_with_hubs(seats: DataFrame, originals: DataFrame, plausible: Plausible) -> DataFrame:
     """Each member `a` of a bucket with its hub `b`: the member whose buckets are the fullest."""
     company = F.sum("members").over(Window.partitionBy("doc_id"))
     hubs = (
@@ -122,80 +131,8 @@ def _pairs_with_hubs(seats: DataFrame, originals: DataFrame, plausible: Callable
     return signed.mapInArrow(sift, "a LONG, b LONG")
 
 
-def _pairs_still_apart(
-    seats: DataFrame, originals: DataFrame, plausible: Callable, keep: Keep
-) -> DataFrame:
-    """Every plausible pair that shares a bucket but not yet a group, once."""
-    tiles = keep(_tiles(keep(seats)))
-    members = F.collect_list(F.struct("doc_id", "component_id", "side", "buckets", "signature"))
-    filled = (
-        lookup(tiles, originals.drop("digest"), "doc_id", how="inner")
-        .groupBy("bucket", "row", "column")
-        .agg(members.alias("members"))
-        .select("bucket", (F.col("row") == F.col("column")).alias("diagonal"), "members")
-    )
-
-    def pairs_in(bucket: int, diagonal: bool, members: pa.StructArray) -> np.ndarray:
-        ids, groups, sides = (members.field(place).to_numpy() for place in range(3))
-        buckets, signatures = as_matrix(members.field(3)), as_matrix(members.field(4))
-        ours, theirs = np.flatnonzero(sides == 0), np.flatnonzero(sides == int(not diagonal))
-        a, b = np.nonzero(plausible(signatures[ours, None], signatures[theirs]))
-        a, b = ours[a], theirs[b]
-        wanted = (groups[a] != groups[b]) & ((a < b) | (not diagonal))
-        a, b = a[wanted], b[wanted]
-        first_shared = buckets[a, (buckets[a] == buckets[b]).argmax(axis=1)]
-        return np.stack([ids[a], ids[b]])[:, first_shared == bucket]
-
-    def compare(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "members", 1 << 14):
-            found = [
-                pairs_in(bucket.as_py(), diagonal.as_py(), members.values)
-                for bucket, diagonal, members in zip(*chunk.columns)
-            ]
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b"])
-
-    return filled.mapInArrow(compare, "a LONG, b LONG")
-
-
-def _tiles(seats: DataFrame) -> DataFrame:
-    """Deal each bucket's members into blocks, and seat them in the tiles of their blocks.
-
-    A tile is a `row` block on `side` 0 and a `column` block on side 1. Blocks of the bucket's
-    largest group are never set against each other, so a bucket with one group has no tiles.
-    """
-    largest = F.max(F.struct("count", "component_id"))
-    shapes = (
-        seats.groupBy("bucket", "component_id")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            largest["component_id"].alias("largest"),
-            F.ceil(largest["count"] / TILE_SIDE).alias("inner"),
-            F.ceil((F.sum("count") - largest["count"]) / TILE_SIDE).alias("outer"),
-        )
-        .where("outer > 0")
-    )
-    inside = F.col("component_id") == F.col("largest")
-    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
-    block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    facing = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    dealt = lookup(seats, shapes, "bucket", how="inner").withColumn("facing", F.explode(facing))
-    return dealt.select(
-        "doc_id",
-        "component_id",
-        "bucket",
-        F.least(block, "facing").alias("row"),
-        F.greatest(block, "facing").alias("column"),
-        (block > F.col("facing")).cast("int").alias("side"),
-    )
-
-
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, width: int, percent: int, keep: Keep
-) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    if pairs.isEmpty():
-        return pairs
+def _shingled(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The whole set of `shingles` of each `doc_id` in `ids`."""
 
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text", 1 << 20):
@@ -203,13 +140,16 @@ def _confirmed(
             members = as_lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": members})
 
-    involved = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    wanted = texts.join(broadcast_if_few(involved), "doc_id", "left_semi")
-    sets = keep(wanted.mapInArrow(shingle, "doc_id LONG, shingles ARRAY<LONG>"))
+    wanted = texts.join(broadcast_if_few(ids), "doc_id", "left_semi")
+    return wanted.mapInArrow(shingle, "doc_id LONG, shingles ARRAY<LONG>")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
     common = F.size(F.array_intersect("a_has", "b_has")).cast("long")
     both = F.size("a_has").cast("long") + F.size("b_has")
     similar = (100 + percent) * common >= percent * both
-    return keep(_at_both_ends(pairs, sets).where(similar).select("a", "b"))
+    return _at_both_ends(pairs, sets).where(similar).select("a", "b")
 
 
 def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
