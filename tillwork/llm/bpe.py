@@ -1,25 +1,27 @@
 """Byte-pair encoding of a corpus through a table of its distinct words, and decoding by a join."""
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_lists, chunks, offsets, totals
 from tillwork.llm.corpus import frequent_from, load, texts_of
 from tillwork.llm.vocabulary import Vocabulary
 from tillwork.operators.lookup import lookup
-from tillwork.sources.scratch import materialize, workspace
+from tillwork.sources.scratch import Keep, materialize, workspace
 
+# The busy words are told from about this many documents. They decide only how a word is joined.
+SAMPLED_DOCS = 20_000
 # Longer words are never broadcast, which bounds the size of the table of busy words.
 MAX_BUSY_WORD_BYTES = 32
 _WORDS_AT_A_TIME = 1 << 20
+_IDS_AT_A_TIME = 1 << 18
 
 
 def default_tokenizer() -> str:
@@ -29,23 +31,17 @@ def default_tokenizer() -> str:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and report digests of the ids and the text."""
-    both = round_trip(load(spark, data_dir, "documents"), default_tokenizer())
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    vocabulary = Vocabulary.read(default_tokenizer())
+    both = decode(encode(load(spark, data_dir, "documents"), vocabulary), vocabulary)
+    listed = F.btrim(F.to_json("ids"), F.lit("[]"))
     return both.select(
         "doc_id",
-        "n_tokens",
+        F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
-def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each document's `ids` under the file `tokenizer`, the `text` they spell, and `n_tokens`."""
-    vocabulary = Vocabulary.read(tokenizer)
-    decoded = decode(encode(docs, vocabulary), vocabulary)
-    return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary, busy_words: int = 1 << 18) -> DataFrame:
     """The `doc_id` and token `ids` of each document, as the `tokenizers` library gives them.
 
@@ -58,26 +54,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, busy_words: int = 1 << 18) -
     spark = docs.sparkSession
     texts, words = texts_of(docs), vocabulary.split(F.col("text"))
     split = texts.select("doc_id", words.alias("words"))
-    placed = texts.select("doc_id", F.posexplode(words).alias("place", "word"))
     with workspace(spark, "bpe") as keep:
-        table = keep(word_table(placed, vocabulary))
-        is_busy = F.col("count") >= frequent_from(table, "count", busy_words)
-        is_busy &= F.octet_length("word") <= MAX_BUSY_WORD_BYTES
-        busy = table.where(is_busy)
+        busy = keep(word_table(_busy_words(texts, words, busy_words, keep), vocabulary))
         ranked = busy.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
         shared = spark.sparkContext.broadcast(
             (ranked["word"].combine_chunks(), ranked["ids"].combine_chunks())
         )
 
-        rare = placed.join(F.broadcast(busy.select("word")), "word", "left_anti")
+        placed = texts.select("doc_id", F.posexplode(words).alias("place", "word"))
+        placed = keep(placed.join(F.broadcast(busy.select("word")), "word", "left_anti"))
+        table = keep(word_table(placed.select("word").distinct(), vocabulary))
         in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids")
-        rare = lookup(rare, table.where(~is_busy).drop("count"), "word", how="inner")
-        rare = materialize(rare.groupBy("doc_id").agg(in_order), "rare-words")
+        rare = lookup(placed, table, "word", how="inner").groupBy("doc_id").agg(in_order)
+        rare = materialize(rare, "rare-words")
     return _assemble(_outlines(split, shared).join(rare, "doc_id", "left"), shared)
 
 
 def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct `word` with its `count` and its `ids`."""
+    """Add the `ids` of each `word`."""
     shared = words.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode_words(batches: Batches) -> Batches:
@@ -87,8 +81,8 @@ def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = pa.array(map(encode_word, spelled), pa.list_(pa.int32()))
             yield chunk.append_column("ids", ids)
 
-    counted = words.groupBy("word").count()
-    return counted.mapInArrow(encode_words, "word STRING, count LONG, ids ARRAY<INT>")
+    schema = words.withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return words.mapInArrow(encode_words, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -97,45 +91,51 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids spell nothing, a null array is empty, and bytes that are not UTF-8 become
     U+FFFD. Every row is decoded on its own, whatever its `doc_id`.
 
-    The ids are joined to the broadcast vocabulary. That leaves each row's pieces together and in
-    order, so they are put together again without a shuffle.
+    Each row's distinct ids are joined to the broadcast vocabulary, and the row itself travels
+    with the first of them. That join leaves a row and its pieces together, so nothing is shuffled.
     """
     pieces = pa.table(
         {"id": pa.array(vocabulary.pieces, pa.int32()), "piece": list(vocabulary.pieces.values())}
     )
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"),
-        F.posexplode_outer(F.col("ids").cast("array<int>")).alias("place", "id"),
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    wanted = encoded.select(F.col("doc_id").cast("long"), ids).select(
+        "*", F.posexplode_outer(F.array_distinct("ids")).alias("place", "id")
     )
-    spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-
-    def put_together(batches: Batches) -> Batches:
-        for rows in _whole_rows(batches):
-            places = rows["place"].fill_null(-1).to_numpy()
-            firsts = np.flatnonzero(places <= 0)
-            sizes = totals(places >= 0, np.diff(firsts, append=len(rows)))
-            ids, pieces = rows.select(["id", "piece"]).filter(places >= 0).columns
-            joined = pc.binary_join(as_lists(pieces.fill_null(b""), sizes), b"")
-            texts = [text.decode(errors="replace") for text in joined.to_pylist()]
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"].take(firsts), "ids": as_lists(ids, sizes), "text": texts}
-            )
-
-    return spelled.mapInArrow(put_together, "doc_id LONG, ids ARRAY<INT>, text STRING")
-
-
-def _whole_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Regroup batches of exploded arrays so that each array is in one batch."""
-    held, size = [], 0
+    joined = wanted.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("ids")).alias("ids")
+
+    def spell(batches: Batches) -> Batches:
+        for batch in _whole_rows(batches):
+            rows = batch.select(["doc_id", "ids"]).filter(batch["ids"].is_valid())
+            for chunk in chunks([rows], "ids", _IDS_AT_A_TIME):
+                spelled = batch["piece"].take(pc.index_in(chunk["ids"].flatten(), batch["id"]))
+                per_row = as_lists(spelled.fill_null(b""), chunk["ids"].value_lengths().to_numpy())
+                texts = pc.binary_join(per_row, b"").to_pylist()
+                yield chunk.append_column("text", [text.decode(errors="replace") for text in texts])
+
+    return joined.select("doc_id", carried, "id", "piece").mapInArrow(
+        spell, "doc_id LONG, ids ARRAY<INT>, text STRING"
+    )
+
+
+def _busy_words(texts: DataFrame, words: Column, most: int, keep: Keep) -> DataFrame:
+    """At most `most` short words that are frequent in a sample, with their `count` there."""
+    sample = texts.sample(min(SAMPLED_DOCS / max(texts.count(), 1), 1.0), seed=0)
+    counted = keep(sample.select(F.explode(words).alias("word")).groupBy("word").count())
+    short = counted.where(F.octet_length("word") <= MAX_BUSY_WORD_BYTES)
+    return short.where(F.col("count") >= frequent_from(short, "count", most))
+
+
+def _whole_rows(batches: Batches) -> Batches:
+    """Regroup the batches so that a row that carries `ids` stays with those that follow it."""
+    held = []
     for batch in batches:
-        if size >= _WORDS_AT_A_TIME // 4:
-            firsts = np.flatnonzero(batch["place"].fill_null(0).to_numpy() == 0)
-            if len(firsts):
-                yield pa.concat_batches([*held, batch.slice(0, firsts[-1])])
-                held, size, batch = [], 0, batch.slice(firsts[-1])
+        carriers = pc.indices_nonzero(batch["ids"].is_valid()).to_pylist()
+        if carriers:
+            yield pa.concat_batches([*held, batch.slice(0, carriers[-1])])
+            held, batch = [], batch.slice(carriers[-1])
         held.append(batch)
-        size += len(batch)
-    if size:
+    if held:
         yield pa.concat_batches(held)
 
 
@@ -163,7 +163,7 @@ def _assemble(outlines: DataFrame, busy: Broadcast) -> DataFrame:
 
     def assemble(batches: Batches) -> Batches:
         busy_ids, decompress = busy.value[1], zstandard.ZstdDecompressor().decompress
-        for chunk in chunks(batches, "outline", _WORDS_AT_A_TIME):
+        for chunk in chunks(batches, "outline", _IDS_AT_A_TIME):
             planes = [
                 np.frombuffer(decompress(packed), np.uint8).reshape(4, -1)
                 for packed in chunk["outline"].to_pylist()

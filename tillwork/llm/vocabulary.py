@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 # The split pattern of byte-level BPE, with its letters, numbers and white space left open.
-_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_WORD = r" ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # Unicode assigns letters and numbers in its first four planes only.
 _CODE_POINTS = (*range(0x80, 0xD800), *range(0xE000, 0x40000))
 
