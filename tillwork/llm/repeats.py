@@ -19,7 +19,7 @@ from tillwork.llm.anchors import Cutter
 from tillwork.llm.arrays import Batches, chunks, offsets, ranges
 from tillwork.llm.corpus import load, one_per_id, quoted, texts_of
 from tillwork.llm.difference_cover import repeated_starts
-from tillwork.operators.lookup import lookup
+from tillwork.operators.lookup import broadcast_if_few, lookup
 from tillwork.session import shuffle_partitions
 from tillwork.sources.scratch import Keep, materialize, workspace
 
@@ -242,5 +242,6 @@ def _cut(docs: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame
             kept = pa.array(map(between, texts, chunk["spans"].to_pylist()), pa.binary())
             yield chunk.append_column("kept", kept)
 
-    joined = docs.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    joined = docs.join(broadcast_if_few(spans, "spans"), "doc_id", "left")
+    joined = joined.withColumn("spans", F.coalesce("spans", F.array()))
     return joined.mapInArrow(cut, joined.withColumn("kept", F.lit(None).cast("binary")).schema)
