@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_lists, chunks, offsets, totals
-from tillwork.llm.corpus import frequent_from, load, texts_of
+from tillwork.llm.corpus import frequent_from, in_shifts, load, texts_of
 from tillwork.llm.vocabulary import Vocabulary
 from tillwork.operators.lookup import lookup
 from tillwork.sources.scratch import Keep, materialize, workspace
@@ -20,7 +20,7 @@ from tillwork.sources.scratch import Keep, materialize, workspace
 SAMPLED_DOCS = 20_000
 # Longer words are never broadcast, which bounds the size of the table of busy words.
 MAX_BUSY_WORD_BYTES = 32
-_WORDS_AT_A_TIME = 1 << 20
+_WORDS_PER_ROW = 128
 _IDS_AT_A_TIME = 1 << 18
 
 
@@ -42,12 +42,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, busy_words: int = 1 << 18) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, busy_words: int = 1 << 18, shifts: int = 2
+) -> DataFrame:
     """The `doc_id` and token `ids` of each document, as the `tokenizers` library gives them.
 
     Every distinct word of the corpus is encoded once, and its ids are joined back to the places
     where it stands. Up to `busy_words` of the most frequent words fill most places and would
-    swamp a shuffle, so their part of the table is broadcast; the rest is joined by word.
+    swamp a shuffle, so their part of the table is broadcast; the rest is joined by word, for
+    which the documents take `shifts` (see `in_shifts`).
 
     A null or empty text has no ids. Ids are read as `corpus` describes; no documents give no rows.
     """
@@ -65,8 +68,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, busy_words: int = 1 << 18) -
         placed = keep(placed.join(F.broadcast(busy.select("word")), "word", "left_anti"))
         table = keep(word_table(placed.select("word").distinct(), vocabulary))
         in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids")
-        rare = lookup(placed, table, "word", how="inner").groupBy("doc_id").agg(in_order)
-        rare = materialize(rare, "rare-words")
+
+        def rare_ids(some: DataFrame) -> DataFrame:
+            joined = lookup(some, table, "word", how="inner")
+            return materialize(joined.groupBy("doc_id").agg(in_order), "rare-words")
+
+        rare = in_shifts(placed, shifts, rare_ids)
     return _assemble(_outlines(split, shared).join(rare, "doc_id", "left"), shared)
 
 
@@ -105,7 +112,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("ids")).alias("ids")
 
     def spell(batches: Batches) -> Batches:
-        for batch in _whole_rows(batches):
+        for batch in _whole_rows(batches, "ids"):
             rows = batch.select(["doc_id", "ids"]).filter(batch["ids"].is_valid())
             for chunk in chunks([rows], "ids", _IDS_AT_A_TIME):
                 spelled = batch["piece"].take(pc.index_in(chunk["ids"].flatten(), batch["id"]))
@@ -126,11 +133,11 @@ def _busy_words(texts: DataFrame, words: Column, most: int, keep: Keep) -> DataF
     return short.where(F.col("count") >= frequent_from(short, "count", most))
 
 
-def _whole_rows(batches: Batches) -> Batches:
-    """Regroup the batches so that a row that carries `ids` stays with those that follow it."""
+def _whole_rows(batches: Batches, column: str) -> Batches:
+    """Regroup the batches so that a row with a value in `column` keeps the rows after it."""
     held = []
     for batch in batches:
-        carriers = pc.indices_nonzero(batch["ids"].is_valid()).to_pylist()
+        carriers = pc.indices_nonzero(batch[column].is_valid()).to_pylist()
         if carriers:
             yield pa.concat_batches([*held, batch.slice(0, carriers[-1])])
             held, batch = [], batch.slice(carriers[-1])
@@ -148,14 +155,21 @@ def _outlines(split: DataFrame, busy: Broadcast) -> DataFrame:
 
     def outline(batches: Batches) -> Batches:
         compress = zstandard.ZstdCompressor(level=1).compress
-        for chunk in chunks(batches, "words", _WORDS_AT_A_TIME):
-            places = pc.index_in(chunk["words"].flatten(), busy.value[0]).fill_null(-1)
+        for batch in filter(len, _whole_rows(batches, "doc_id")):
+            places = pc.index_in(batch["words"].flatten(), busy.value[0]).fill_null(-1)
             ranks = (places.to_numpy() + 1).astype("<u4").view(np.uint8).reshape(-1, 4)
-            per_doc = np.split(ranks, offsets(chunk["words"].value_lengths().to_numpy())[1:-1])
-            packed = [compress(own.T.tobytes()) for own in per_doc]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "outline": packed})
-
-    return split.mapInArrow(outline, "doc_id LONG, outline BINARY")
+            firsts = pc.indices_nonzero(batch["doc_id"].is_valid()).to_numpy()
+            bounds = offsets(batch["words"].value_lengths().to_numpy())[firsts[1:]]
+            packed = [compress(own.T.tobytes()) for own in np.split(ranks, bounds)]
+            yield pa.record_batch({"doc_id": batch["doc_id"].drop_null(), "outline": packed})
+
+    # Spark fills Arrow batches by the number of rows, so short rows keep the batches small.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_WORDS_PER_ROW))
+    short_rows = split.withColumn("start", F.explode(starts)).select(
+        F.when(F.col("start") == 1, F.col("doc_id")).alias("doc_id"),
+        F.slice("words", "start", _WORDS_PER_ROW).alias("words"),
+    )
+    return short_rows.mapInArrow(outline, "doc_id LONG, outline BINARY")
 
 
 def _assemble(outlines: DataFrame, busy: Broadcast) -> DataFrame:

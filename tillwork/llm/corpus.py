@@ -4,6 +4,9 @@ A row without an id takes no part. Rows that share an id are one row: the one wi
 content. Columns that an operator does not name are ignored, whatever they are called.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +66,12 @@ def frequent_from(table: DataFrame, column: str, most: int) -> int:
             break
         least = level
     return least
+
+
+def in_shifts(rows: DataFrame, shifts: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `step` to all `rows`, a share of the documents at a time, and unite the results.
+
+    A step that stores its result frees its shuffle files, so more shifts take less disk at once.
+    """
+    shift = F.pmod(F.xxhash64("doc_id"), F.lit(shifts))
+    return reduce(DataFrame.union, (step(rows.where(shift == n)) for n in range(shifts)))

@@ -3,7 +3,7 @@
 import heapq
 import json
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice
 from pathlib import Path
 
 from pyspark.sql import Column
@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 # The split pattern of byte-level BPE, with its letters, numbers and white space left open.
 _WORD = r" ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # Unicode assigns letters and numbers in its first four planes only.
-_CODE_POINTS = (*range(0x80, 0xD800), *range(0xE000, 0x40000))
+_CODE_POINTS = (range(0x80, 0xD800), range(0xE000, 0x40000))
 
 
 @dataclass(frozen=True)
@@ -123,11 +123,12 @@ def _class(category: str, example: str) -> str:
     characters it keeps in one word with `example`. Its answer decides for those that Java has
     not assigned yet.
     """
-    probe = example + "".join(chr(point) + example for point in _CODE_POINTS)
-    members = []
-    for _, (start, stop) in ByteLevel(add_prefix_space=False).pre_tokenize_str(probe):
-        if probe[start] == example:
-            members += map(ord, probe[start + 1 : stop : 2])
+    splitter, points, members = ByteLevel(add_prefix_space=False), chain(*_CODE_POINTS), []
+    while some := list(islice(points, 1024)):
+        probe = example + "".join(chr(point) + example for point in some)
+        for _, (start, stop) in splitter.pre_tokenize_str(probe):
+            if probe[start] == example:
+                members += map(ord, probe[start + 1 : stop : 2])
     runs = (list(run) for _, run in groupby(enumerate(members), lambda at: at[1] - at[0]))
     spans = "".join(rf"\x{{{run[0][1]:x}}}-\x{{{run[-1][1]:x}}}" for run in runs)
     return rf"\p{{{category}}}[\p{{Cn}}&&[{spans}]]"
