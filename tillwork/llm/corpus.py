@@ -7,7 +7,7 @@ content. Columns that an operator does not name are ignored, whatever they are c
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.lookup import broadcast_if_few
@@ -75,3 +75,12 @@ def in_shifts(rows: DataFrame, shifts: int, step: Callable[[DataFrame], DataFram
     """
     shift = F.pmod(F.xxhash64("doc_id"), F.lit(shifts))
     return reduce(DataFrame.union, (step(rows.where(shift == n)) for n in range(shifts)))
+
+
+def drawn(rows: DataFrame, lot: Column, most: int) -> DataFrame:
+    """The `most` rows with the least `lot`, which is a 64-bit hash of something unique to a row.
+
+    Rows that stand no chance are left out first, so that the last task gathers few of them.
+    """
+    share = min((2 * most + 100) / max(rows.count(), 1), 1)
+    return rows.where(lot <= int(share * 2**64) - 2**63 - 1).orderBy(lot).limit(most)
