@@ -1,5 +1,6 @@
 """Finding the documents that hold a benchmark item, word for word or reworded."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import Batches, chunks, offsets
+from tillwork.llm.arrays import Batches, chunks, distinct, offsets
 from tillwork.llm.corpus import load, texts_of, without
 from tillwork.llm.latent import STRIP_WORDS, passages_of, term_vectors, unpacked
 from tillwork.llm.words import plain_words
@@ -37,10 +38,11 @@ class Evidence:
     rewording: float = 0.4
     answer: float = 0.65
 
-    def convicts(self, common: int, lcs_share: float, answer_share: float) -> bool:
-        """Whether these measures of a stretch make it a leak."""
-        reworded = lcs_share >= self.rewording and answer_share >= self.answer
-        return common >= self.words and (lcs_share >= self.copy or reworded)
+    def convicts(self, common: np.ndarray, item_words: int, answer_share: np.ndarray) -> np.ndarray:
+        """Which stretches are leaks, given how many words they have in `common` with the item."""
+        lcs_share = common / item_words
+        reworded = (lcs_share >= self.rewording) & (answer_share >= self.answer)
+        return (common >= self.words) & ((lcs_share >= self.copy) | reworded)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,47 +198,67 @@ class _Block:
                 vectors.append(self.vectors[words[start : start + 2 * STRIP_WORDS]].sum(axis=0))
         return np.array(items), np.array(starts), _unit(np.array(vectors))
 
-    def measure(self, item: int, text: np.ndarray, start: int) -> tuple[int, float, float]:
-        """Hold an item against the stretch of `text` around word `start`, where it may begin."""
-        question, answer = self.questions[item].tolist(), self.answers[item]
-        slack = 2 * STRIP_WORDS + len(question) // 4
-        stretch = text[max(start - slack, 0) : max(start + len(question) + slack, 0)].tolist()
-        common = longest_common_subsequence(question, stretch)
-        weights, present = self.idf[answer], set(stretch)
-        found = weights[[word in present for word in answer.tolist()]]
-        return common, common / len(question), float(found.sum() / weights.sum())
+    def check(
+        self, item: int, stretches: np.ndarray, evidence: Evidence
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which rows of `stretches` leak the item, and their LCS shares and answer shares."""
+        question, answer = self.questions[item], self.answers[item]
+        own = distinct(np.concatenate([question, answer]))
+        slots = np.zeros(len(self.idf), np.int32)
+        slots[own] = np.arange(len(own)) + 1
+        present = np.zeros((len(stretches), len(own) + 1), bool)
+        np.put_along_axis(present, slots[stretches], True, axis=1)
+        weights = self.idf[answer]
+        answer_share = (present[:, slots[answer]] @ weights / weights.sum()).round(6)
+        # No subsequence is longer than the words that are there at all, so few need working out.
+        common = present[:, slots[question]].sum(axis=1)
+        for row in np.flatnonzero(evidence.convicts(common, len(question), answer_share)):
+            common[row] = longest_common_subsequence(question.tolist(), stretches[row].tolist())
+        leaks = evidence.convicts(common, len(question), answer_share)
+        return leaks, common[leaks] / len(question), answer_share[leaks]
 
 
 def _search(corpus: DataFrame, block: _Block, evidence: Evidence) -> DataFrame:
     shared = corpus.sparkSession.sparkContext.broadcast((vars(block), block.passages()))
 
-    def candidates(texts: list[np.ndarray], vectors: np.ndarray) -> dict[tuple, float]:
-        """The best cosine for each text, item, and passage where that item may begin."""
+    def candidates(texts: list[np.ndarray], vectors: np.ndarray) -> Iterator[tuple]:
+        """For close passages: the item, the text, about where the item begins, and the cosine."""
         items, item_starts, item_vectors = shared.value[1]
-        best = {}
         for passages in passages_of(texts):
             latent = _unit(passages.times(vectors))
             for first in range(0, len(items), _ITEM_PASSAGES_AT_A_TIME):
                 cosines = latent @ item_vectors[first : first + _ITEM_PASSAGES_AT_A_TIME].T
                 close = np.flatnonzero(cosines >= evidence.cosine)
                 ours, theirs = np.divmod(close, cosines.shape[1])
-                begins = passages.start[ours] - item_starts[first + theirs] + STRIP_WORDS
-                keys = (passages.owner[ours], items[first + theirs], begins // (2 * STRIP_WORDS))
-                for *key, cosine in zip(*(part.tolist() for part in (*keys, cosines.flat[close]))):
-                    best[tuple(key)] = max(cosine, best.get(tuple(key), cosine))
-        return best
+                begins = passages.start[ours] - item_starts[first + theirs]
+                yield items[first + theirs], passages.owner[ours], begins, cosines.flat[close]
 
     def search(batches: Batches) -> Batches:
         block = _Block(**shared.value[0])
-        for chunk in chunks(batches, "terms"):
-            ids, texts, leaks = chunk["doc_id"].to_pylist(), unpacked(chunk["terms"]), []
-            for (owner, item, passage), cosine in candidates(texts, block.vectors).items():
-                common, *shares = block.measure(item, texts[owner], passage * 2 * STRIP_WORDS)
-                if evidence.convicts(common, *shares):
-                    leaks.append((ids[owner], block.ids[item], *shares, round(cosine, 3)))
-            if leaks:
-                names = ["doc_id", "item_id", "lcs_share", "answer_share", "cosine"]
-                yield pa.record_batch(list(map(list, zip(*leaks))), names)
+        for chunk in chunks(batches, "terms", 1 << 23):
+            texts = unpacked(chunk["terms"])
+            words, bounds = np.concatenate([*texts, [0]]), offsets(list(map(len, texts)))
+            found = zip(*candidates(texts, block.vectors))
+            items, owners, begins, cosines = map(np.concatenate, found)
+            for item in distinct(items):
+                size = len(block.questions[item])
+                slack = 2 * STRIP_WORDS + size // 4
+                reach, hits = np.arange(-slack, size + slack), np.flatnonzero(items == item)
+                for some in np.array_split(hits, 1 + (len(hits) * len(reach) >> 20)):
+                    first, stop = bounds[owners[some], None], bounds[owners[some] + 1, None]
+                    places = first + begins[some, None] + reach
+                    stretches = words[np.where((places >= first) & (places < stop), places, -1)]
+                    leaks, lcs_share, answer_share = block.check(item, stretches, evidence)
+                    if leaks.any():
+                        yield pa.record_batch(
+                            {
+                                "doc_id": chunk["doc_id"].take(owners[some[leaks]]),
+                                "item_id": np.full(leaks.sum(), block.ids[item]),
+                                "lcs_share": lcs_share,
+                                "answer_share": answer_share,
+                                "cosine": cosines[some[leaks]].astype(float).round(3),
+                            }
+                        )
 
     return corpus.mapInArrow(search, _LEAKS)
 
