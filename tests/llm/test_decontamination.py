@@ -45,12 +45,12 @@ def test_a_rewording_counts_only_with_its_answer_and_odd_rows_do_no_harm(spark,
     reworded = edited(question, 1, 11)
     texts = [question, f"{reworded} It is Blue Harbour.", f"{reworded} It is Red Hill.", None, ""]
     texts += [f"{prose(1, 300_000)} {other}", f"{other}. {question} Blue harbour."]
-    texts += [prose(2, 500), "tiny item", f"{prose(3, 77)} {essay}"]
+    texts += [prose(2, 500), "tiny item", f"{prose(3, 77)} {essay}", essay[2000:2500]]
     items = [(1, question, "blue harbour")] * 2 + [(2, other, None), (3, None, None), (4, "", "")]
     items += [(None, texts[7], None), (5, "tiny item", None), (6, essay, None)]
     benchmark = frame(spark, items, ITEMS)
     found = find_leaks(documents(spark, texts), benchmark, "solution", block_bytes=4000)
-    leaks = {0: (1, 1), 1: (1, 1), 5: (1, 2), 6: (2, 1), 9: (1, 6)}
+    leaks = {0: (1, 1), 1: (1, 1), 5: (1, 2), 6: (2, 1), 9: (1, 6), 10: (1, 6)}
     expected = [(n, n in leaks, *leaks.get(n, (0, None))) for n in range(len(texts))]
     assert_rows(found.select("doc_id", "contaminated", "n_items", "item_id"), expected)
 

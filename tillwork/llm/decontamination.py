@@ -1,6 +1,6 @@
 """Finding the documents that hold a benchmark item, word for word or reworded."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -18,6 +18,9 @@ from tillwork.llm.words import plain_words
 from tillwork.sources.scratch import materialize, workspace
 from tillwork.sources.tables import empty
 
+# A longer item is also looked for in overlapping excerpts of this many words.
+EXCERPT_WORDS = 64
+
 _LEAKS = "doc_id LONG, item_id LONG, lcs_share DOUBLE, answer_share DOUBLE, cosine DOUBLE"
 _ITEM_PASSAGES_AT_A_TIME = 1024
 
@@ -67,7 +70,8 @@ def find_leaks(
 
     That is an `item_id` with the `lcs_share`, `answer_share` and `cosine` that `Evidence`
     explains; ties go to the least id. `benchmark` has an `item_id` and a `text`, and `answer` may
-    name its column of answers. Without an answer, an item's own words stand in for it.
+    name its column of answers. Without an answer, an item's own words stand in for it. A long
+    item also leaks through any one of its excerpts, to which the shares then refer.
 
     Passages are matched by cosine in a latent space of `rank` dimensions, in which the corpus and
     the benchmark weigh equally, and candidates are checked on their words. Case and punctuation
@@ -145,11 +149,27 @@ def _leaks_of(texts: DataFrame, items: pa.Table, evidence: Evidence, rank: int)
             asked.coalesce(1).withColumn("weight", F.lit(1.0))
         )
         vectors = term_vectors(both, idf, rank)
-        answers = [own if len(own) else question for own, question in zip(answers, questions)]
-        block = _Block(items["item_id"].to_pylist(), questions, answers, idf, vectors)
+        sought = _with_excerpts(items["item_id"].to_pylist(), questions, answers)
+        block = _Block(*zip(*sought), idf, vectors)
         return materialize(_search(corpus, block, evidence), "leaks")
 
 
+def _with_excerpts(ids: list[int], questions: list, answers: list) -> Iterator[tuple]:
+    """Each item's id, words and answer, and the same for each excerpt, which is its own answer."""
+    for item, question, answer in zip(ids, questions, answers):
+        yield item, question, answer if len(answer) else question
+        if len(question) > EXCERPT_WORDS:
+            for start in _covering(len(question), EXCERPT_WORDS):
+                excerpt = question[start : start + EXCERPT_WORDS]
+                yield item, excerpt, excerpt
+
+
+def _covering(words: int, size: int) -> np.ndarray:
+    """The starts of full pieces of `size` that cover so many words, overlapping by half or more."""
+    spare = max(words - size, 0)
+    return np.linspace(0, spare, -(-2 * spare // size) + 1).astype(int)
+
+
 def _numbered(texts: pa.Array, terms: pa.Array) -> list[np.ndarray]:
     """The words of each text as their place among `terms`, from 1, or else as 0."""
     words = plain_words(texts)
@@ -181,9 +201,9 @@ def _document_frequencies(corpus: DataFrame, n_terms: int) -> tuple[int, int, np
 class _Block:
     """Some benchmark items, and the latent space in which they are looked for."""
 
-    ids: list[int]
-    questions: list[np.ndarray]
-    answers: list[np.ndarray]
+    ids: Sequence[int]
+    questions: Sequence[np.ndarray]
+    answers: Sequence[np.ndarray]
     idf: np.ndarray
     vectors: np.ndarray
 
@@ -191,8 +211,7 @@ class _Block:
         """Full-length passages that cover every item: their item, first word and unit vector."""
         items, starts, vectors = [], [], []
         for item, words in enumerate(self.questions):
-            spare = max(len(words) - 2 * STRIP_WORDS, 0)
-            for start in np.linspace(0, spare, -(-spare // STRIP_WORDS) + 1).astype(int):
+            for start in _covering(len(words), 2 * STRIP_WORDS):
                 items.append(item)
                 starts.append(start)
                 vectors.append(self.vectors[words[start : start + 2 * STRIP_WORDS]].sum(axis=0))
