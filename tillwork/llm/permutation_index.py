@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_matrix, as_rows, chunks
-from tillwork.llm.corpus import load, one_per_id
+from tillwork.llm.corpus import drawn, load, one_per_id
 from tillwork.operators.lookup import lookup
 from tillwork.operators.ranking import top_k
 from tillwork.session import shuffle_partitions
@@ -55,7 +55,7 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame) -> "PermutationIndex":
-        """Index every vector. The pivots are a sample of the distinct ones, picked by hash."""
+        """Index every vector. The pivots are distinct ones from a sample, drawn by hash."""
         vectors = _usable(vectors)
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
@@ -63,8 +63,9 @@ class PermutationIndex:
         if not count:
             return cls(np.zeros((0, 0)), vectors)
         wanted = min(max(math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)
-        sample = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-        pivots = _unit(as_matrix(sample.limit(wanted).toArrow()["embedding"]))
+        sample = as_matrix(drawn(vectors, F.xxhash64("vec_id"), 2 * wanted).toArrow()["embedding"])
+        firsts = np.sort(np.unique(sample, axis=0, return_index=True)[1])
+        pivots = _unit(sample[firsts[:wanted]])
         return cls(pivots, materialize(_with_order(vectors, pivots, PREFIX), "pivot-index"))
 
     def search(
@@ -106,7 +107,7 @@ class PermutationIndex:
         return _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
 
     def _files_to_visit(self, queries: DataFrame, k: int, reach: float) -> int:
-        trial = queries.orderBy(F.xxhash64("vec_id")).limit(TRIAL_QUERIES).toArrow()
+        trial = drawn(queries, F.xxhash64("vec_id", F.lit("trial")), TRIAL_QUERIES).toArrow()
         if not len(trial):
             return 1
         trial = trial.sort_by("vec_id")
