@@ -47,6 +47,14 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_alike(spark, as_if_l
     assert recall(found, vectors, 10) >= 0.9
 
 
+def test_recall_inside_a_crowd_of_near_copies(spark):
+    vectors = np.random.default_rng(3).normal(size=(2000, 32))
+    vectors[:1000] = vectors[0] + 0.001 * vectors[:1000]
+    table = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = PermutationIndex.build(table).search(table.where("vec_id % 20 = 0"), 10)
+    assert recall(found, vectors, 10) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 0]), (3, [2, 0]), (4, [-1, 0]), (1, [1, 0])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 2, 3]]

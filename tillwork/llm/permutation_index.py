@@ -24,12 +24,15 @@ from tillwork.sources.tables import empty
 
 # There are about as many pivots as the square root of the number of vectors, within these bounds.
 MIN_PIVOTS, MAX_PIVOTS = 256, 4096
+SAMPLES_PER_PIVOT = 4
 # How many nearest pivots describe a vector, and in the files of how many it is posted.
 PREFIX, POSTED = 64, 4
 # A task sets about this many postings of a file against about this many queries.
 TILE_SIDE = 4096
 # How many queries are answered by brute force, to find out how many files a query must visit.
 TRIAL_QUERIES = 100
+# Footrule distances that differ by less than this share of a chance one tell nothing apart.
+FOOTRULE_NOISE = 0.1
 
 _FOUND = "query_id LONG, vec_id LONG, score DOUBLE"
 _NEIGHBOURS = "query_id LONG, rank INT, vec_id LONG, score DOUBLE"
@@ -55,7 +58,7 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame) -> "PermutationIndex":
-        """Index every vector. The pivots are distinct ones from a sample, drawn by hash."""
+        """Index every vector. The pivots are the most unlike ones of a sample, drawn by hash."""
         vectors = _usable(vectors)
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
@@ -63,9 +66,8 @@ class PermutationIndex:
         if not count:
             return cls(np.zeros((0, 0)), vectors)
         wanted = min(max(math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)
-        sample = as_matrix(drawn(vectors, F.xxhash64("vec_id"), 2 * wanted).toArrow()["embedding"])
-        firsts = np.sort(np.unique(sample, axis=0, return_index=True)[1])
-        pivots = _unit(sample[firsts[:wanted]])
+        sample = drawn(vectors, F.xxhash64("vec_id"), SAMPLES_PER_PIVOT * wanted).toArrow()
+        pivots = _far_apart(_unit(as_matrix(sample["embedding"])), wanted)
         return cls(pivots, materialize(_with_order(vectors, pivots, PREFIX), "pivot-index"))
 
     def search(
@@ -76,7 +78,8 @@ class PermutationIndex:
         A query never finds its own id, ties go to the smaller id, and a query gets fewer than `k`
         rows only if the index holds fewer. Queries visit as many files as it takes to `reach`
         that share of the true neighbours in a trial, which is few for clustered vectors and many
-        for scattered ones. Of each file, the `rerank_share` nearest by footrule is scored.
+        for scattered ones. Of each file, the `rerank_share` nearest by footrule is scored, and so
+        is whatever the footrule cannot tell from the `k` nearest, such as a crowd of near copies.
         """
         if not len(self.pivots):
             return empty(queries.sparkSession, _NEIGHBOURS)
@@ -180,11 +183,13 @@ def _search_tile(members: pa.Table, n_pivots: int, k: int, rerank_share: float)
     prefix = orders.shape[1]
     by_chance = prefix * (prefix + 1) * (1 - (2 * prefix + 1) / (3 * n_pivots))
     lengths = np.hypot.reduce(posted, axis=1)
-    shortlist = min(max(math.ceil(rerank_share * len(posted)), 2 * k + 1), len(posted))
+    noise = FOOTRULE_NOISE * by_chance * lengths
+    places = np.minimum([k, max(int(rerank_share * len(posted)), 2 * k)], len(posted) - 1)
     best = []
     for own, order, vector in zip(ids[asking], orders[asking], vectors[asking]):
         distances = (footrule(order, table) - by_chance) * lengths
-        near = np.flatnonzero(distances <= np.partition(distances, shortlist - 1)[shortlist - 1])
+        of_nearest, of_share = np.partition(distances, places)[places]
+        near = np.flatnonzero(distances <= np.maximum(of_nearest + noise, of_share))
         # Adding up in order gives equal vectors equal scores in every task.
         scores = np.cumsum(posted[near] * vector, axis=1)[:, -1]
         best.append(_best(own, posted_ids[near], scores, k))
@@ -222,6 +227,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.hypot.reduce(vectors, axis=1, keepdims=True)
 
 
+def _far_apart(directions: np.ndarray, most: int) -> np.ndarray:
+    """Take the direction farthest from all taken so far, in turn. A crowd thus gets one pivot."""
+    taken, nearness = [], np.full(len(directions), -np.inf)
+    while len(taken) < most and not np.isclose(nearness.min(), 1):
+        taken.append(nearness.argmin())
+        nearness = np.maximum(nearness, directions @ directions[taken[-1]])
+    return directions[taken]
+
+
 def _orders(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1).astype(np.int16)
 
