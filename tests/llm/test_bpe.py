@@ -4,12 +4,14 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, prose, table_rows
 from tests.support import assert_rows, frame
 from tillwork.llm.bpe import decode, default_tokenizer, encode, token_round_trip
+from tillwork.llm.merges import MAX_SHORT_BYTES, Merges
 from tillwork.llm.vocabulary import Vocabulary
 
 END = "<|endoftext|>"
@@ -53,6 +55,22 @@ def test_odd_texts(spark, without_broadcasts, library, vocabulary, busy_words):
     assert sorted(map(tuple, both.collect())) == expected
 
 
+def test_short_and_long_words_in_one_batch(library, vocabulary):
+    dice = random.Random(3)
+    words = [END, ""]
+    for letters in ("a", "ab", "etaoinshr", "éß日本", "01", "=-", " "):
+        words += ["".join(dice.choices(letters, k=size)) for size in range(2 * MAX_SHORT_BYTES)]
+    dice.shuffle(words)
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert vocabulary.merges.encode(pa.array(words)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("words", [[], ["ab"], ["ab" * MAX_SHORT_BYTES]])
+def test_without_merges_every_byte_is_a_token(words):
+    encoded = Merges.of(list(range(256)), [], {}).encode(pa.array(words, pa.string()))
+    assert encoded.to_pylist() == [list(word.encode()) for word in words]
+
+
 def test_decoding_any_ids(spark, library, vocabulary):
     dice = random.Random(2)
     lists = [dice.choices([*range(90, 260), 50256, 99_999], k=size) for size in range(60)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_lists, chunks, offsets, totals
 from tillwork.llm.corpus import frequent_from, in_shifts, load, texts_of
+from tillwork.llm.merges import Merges
 from tillwork.llm.vocabulary import Vocabulary
 from tillwork.operators.lookup import lookup
 from tillwork.sources.scratch import Keep, materialize, workspace
@@ -79,14 +80,12 @@ def encode(
 
 def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `ids` of each `word`."""
-    shared = words.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = words.sparkSession.sparkContext.broadcast(vars(vocabulary.merges))
 
     def encode_words(batches: Batches) -> Batches:
-        encode_word = Vocabulary(**shared.value).encode
-        for chunk in chunks(batches, "word"):
-            spelled = chunk["word"].cast(pa.binary()).to_pylist()
-            ids = pa.array(map(encode_word, spelled), pa.list_(pa.int32()))
-            yield chunk.append_column("ids", ids)
+        merges = Merges(**shared.value)
+        for chunk in chunks(batches, "word", _IDS_AT_A_TIME):
+            yield chunk.append_column("ids", merges.encode(chunk["word"]))
 
     schema = words.withColumn("ids", F.lit(None).cast("array<int>")).schema
     return words.mapInArrow(encode_words, schema)

@@ -1,6 +1,5 @@
-"""A byte-level BPE vocabulary: how it splits text into words, and a word into ids."""
+"""A byte-level BPE vocabulary: its pieces and merges, and how it splits text into words."""
 
-import heapq
 import json
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
@@ -10,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tillwork.llm.merges import Merges
+
 # The split pattern of byte-level BPE, with its letters, numbers and white space left open.
 _WORD = r" ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # Unicode assigns letters and numbers in its first four planes only.
@@ -18,15 +19,10 @@ _CODE_POINTS = (range(0x80, 0xD800), range(0xE000, 0x40000))
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the id of each byte, the merges, and the ids of the special tokens.
-
-    `merges` maps two ids to the rank of their merge and the id that it makes.
-    """
+    """The bytes of each id, and the merges that turn a word into ids."""
 
     pieces: dict[int, bytes]
-    byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
-    specials: dict[bytes, int]
+    merges: Merges
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -38,12 +34,12 @@ class Vocabulary:
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         pieces = {n: bytes(map(bytes_of.get, name)) for name, n in ids.items() if name not in added}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        return cls(
-            pieces | {n: name.encode() for name, n in added.items()},
+        merges = Merges.of(
             [ids[letter] for letter in letters],
-            {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
+            [(ids[a], ids[b], ids[a + b]) for a, b in pairs],
             {name.encode(): n for name, n in added.items()},
         )
+        return cls(pieces | {n: name.encode() for name, n in added.items()}, merges)
 
     def split(self, text: Column) -> Column:
         """The array of the words of `text`, which together spell it. A special token is a word."""
@@ -54,9 +50,9 @@ class Vocabulary:
         def words(part: Column) -> Column:
             return F.regexp_extract_all(part, pattern, 0)
 
-        if not self.specials:
+        longest_first = sorted(self.merges.specials, key=len, reverse=True)
+        if not longest_first:
             return words(text)
-        longest_first = sorted(self.specials, key=len, reverse=True)
         special = "|".join(
             "".join(rf"\x{{{ord(letter):x}}}" for letter in name.decode()) for name in longest_first
         )
@@ -66,34 +62,10 @@ class Vocabulary:
             lambda part, token: F.concat(words(part), F.array_compact(F.array(token))),
         )
         present = F.lit(False)
-        for name in self.specials:
+        for name in longest_first:
             present |= text.contains(name.decode())
         return F.when(present, F.flatten(parts)).otherwise(words(text))
 
-    def encode(self, word: bytes) -> list[int]:
-        """Merge the word's bytes, always the best ranked pair and the leftmost of equals first."""
-        if word in self.specials:
-            return [self.specials[word]]
-        merge_of = self.merges.get
-        # A linked list, closed into a ring by one more entry. Merged-away entries hold -1 as well.
-        ids = [*map(self.byte_ids.__getitem__, word), -1]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(word)))
-        queue = [(m, at) for at, pair in enumerate(zip(ids, ids[1:])) if (m := merge_of(pair))]
-        heapq.heapify(queue)
-        while queue:
-            merge, at = heapq.heappop(queue)
-            gone = after[at]
-            if merge_of((ids[at], ids[gone])) is not merge:
-                continue
-            ids[at], ids[gone] = merge[1], -1
-            left, right = before[at], after[gone]
-            after[at], before[right] = right, at
-            if merge := merge_of((ids[left], ids[at])):
-                heapq.heappush(queue, (merge, left))
-            if merge := merge_of((ids[at], ids[right])):
-                heapq.heappush(queue, (merge, at))
-        return [token for token in ids if token >= 0]
-
 
 def _require_plain_byte_level(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
