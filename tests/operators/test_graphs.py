@@ -13,6 +13,7 @@ from tillwork.operators.baskets import tiled_pairs, top_partners
 from tillwork.operators.components import connected_components
 from tillwork.operators.hierarchy import roll_up
 from tillwork.operators.page_rank import page_rank
+from tillwork.sources import scratch
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
@@ -135,3 +136,18 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     )
     assert weight_in == tuple(moves.sum(axis=0)) and weight_out == tuple(out.ravel())
     assert scores == pytest.approx(exact, rel=1e-3)
+
+
+def test_page_rank_broadcasts_nothing(spark, monkeypatch, capsys):
+    written = scratch._written
+
+    def explained(rows, path):
+        rows.explain()
+        return written(rows, path)
+
+    links = frame(spark, [(0, 1, 1), (1, 0, 1)], "source BIGINT, target BIGINT, weight BIGINT")
+    monkeypatch.setattr(scratch, "_written", explained)
+    ranks = page_rank(spark.range(2).toDF("node"), links).collect()
+    plans = capsys.readouterr().out
+    assert [row.score for row in ranks] == pytest.approx([0.5, 0.5])
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -19,6 +19,9 @@ def page_rank(
     Every score is within the share `tolerance` of its exact value. All scores are proportional to
     what each node gets regardless of links. So once no score moves by more than some share of
     that amount, none is off by more than twice that share, whatever the graph.
+
+    Both joins of an iteration are shuffled. A broadcast would gather a row per node or link in
+    one process, and do so again in every iteration.
     """
     ends = (
         nodes.select("node", F.lit(0).alias("weight_in"), F.lit(0).alias("weight_out"))
@@ -37,12 +40,12 @@ def page_rank(
             per_unit = (F.col("score") / F.col("weight_out")).alias("per_unit")
             givers = scores.where(~is_dead_end).select(F.col("node").alias("source"), per_unit)
             received = (
-                lookup(links, givers, "source", how="inner")
+                lookup(links, givers.hint("merge"), "source", how="inner")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("weight") * F.col("per_unit")).alias("received"))
             )
             score = floor + damping * F.coalesce("received", F.lit(0))
-            step = scores.join(received, "node", "left").observe(
+            step = scores.join(received.hint("merge"), "node", "left").observe(
                 seen := Observation(),
                 F.max(F.abs(score - F.col("score"))).alias("move"),
                 sum_or_zero(F.when(is_dead_end, score)).alias("stranded"),
