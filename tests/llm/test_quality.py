@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.support import assert_rows, frame
 from tillwork.llm.corpus import load, texts_of
 from tillwork.llm.kneser_ney import ECHO_WORDS, perplexities, train
 from tillwork.llm.quality import judge_quality, trusted_ids
+from tillwork.llm.words import spaced_hashes
 from tillwork.sources.scratch import workspace
 
 
@@ -72,6 +74,37 @@ def test_perplexities_are_those_of_the_textbook(spark, as_if_large, order, busy_
     assert [row.echo_share for row in found] == [textbook.echo_share(text) for text in texts]
 
 
+def test_many_shards_and_shifts_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr("tillwork.llm.kneser_ney.SHARD_BYTES", 800)
+    monkeypatch.setattr("tillwork.llm.parcels._MIN_SHIFT_SHARDS", 3)
+    trusted = [prose(seed, 100, vocabulary=60) for seed in range(10)]
+    texts = [prose(seed, 100, vocabulary=90) for seed in range(100)] + [trusted[0], ""]
+    with workspace(spark, "test") as keep:
+        model = train(texts_of(documents(spark, trusted)), 3, keep)
+        scored = keep(texts_of(documents(spark, texts)))
+        found = sorted(perplexities(scored, model, keep, busy_grams=9).collect())
+    expected = list(map(TextbookModel(trusted, 3).perplexity, texts))
+    assert model.shards > 3
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal():
+    words = [stem * size + end for stem in "a\0é" for size in range(80) for end in "ab\0"]
+    texts = [" ".join(words), "", "\r\n", "\t\v\f".join(words)]
+    hashes, per_text = spaced_hashes(pa.array(texts))
+    assert list(per_text) == [len(words), 0, 0, len(words)]
+    assert len(set(zip(words * 2, hashes))) == len(set(hashes)) == len(set(words))
+
+
+def test_the_model_learns_from_all_trusted_texts_that_are_not_held_out(spark):
+    text = F.format_string("a%1$d b%1$d c%1$d", "id").alias("text")
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), text, F.lit("xx").alias("lang"))
+    scores = [row.perplexity for row in judge_quality(docs, docs).collect()]
+    # No two texts share a word, so there is one score for the learned and one for the others.
+    assert len(set(scores)) == 2
+    assert scores.count(min(scores)) == docs.where("xxhash64(text) % 4 != 0").count() > 8000
+
+
 def test_documents_whose_labels_were_withheld(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     known = trusted_ids(load(spark, data_dir, "labels")).where("doc_id % 2 = 0")

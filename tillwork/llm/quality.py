@@ -36,17 +36,17 @@ def judge_quality(
     order: int = 3,
     quantile: float = 0.95,
     margin: float = 3.0,
-    max_training_docs: int | None = 5000,
+    max_training_docs: int | None = None,
     word_spread: float = 4.0,
     max_echo_share: float = 0.5,
 ) -> DataFrame:
     """Give each document its `lang`, its `perplexities`, `max_perplexity`, `leeway` and `kept`.
 
-    `trusted` holds the `doc_id` of documents known to be good. Three quarters of their distinct
-    texts, picked by hash, train a Kneser-Ney model: at most `max_training_docs` of them, or all
-    if that is None. All other trusted documents are held out. A language's `max_perplexity` is
-    `margin` times the `quantile` of its held-out documents, so the share that is rejected follows
-    the share of junk.
+    `trusted` holds the `doc_id` of documents known to be good, and every one of them is used.
+    Three quarters of their distinct texts, picked by hash, train a Kneser-Ney model, however many
+    they are, unless the caller sets `max_training_docs`. All others are held out, as a model
+    flatters the texts that it has seen. A language's `max_perplexity` is `margin` times the
+    `quantile` of its held-out documents, so the share that is rejected follows the share of junk.
 
     A document is kept if its perplexity is at most that limit times its `leeway`. This is one
     standard error of a mean over words whose log probabilities scatter by `word_spread`, so one

@@ -7,7 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillwork.llm.arrays import offsets, ranges, totals
+from tillwork.llm.arrays import eight_bytes, mix, offsets, ranges, totals
+
+# Longer words are hashed one by one.
+_HASHED_IN_STEP = 64
 
 
 class Words(NamedTuple):
@@ -29,6 +32,29 @@ def spaced_words(texts: pa.Array) -> Words:
     return _coded(pc.ascii_split_whitespace(texts))
 
 
+def spaced_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the `spaced_words`, straight from the bytes, and the words per text.
+
+    These are not the values of `Words.hashes`, which needs a dictionary and takes longer.
+    """
+    texts = texts.cast(pa.large_binary()).to_pylist()
+    joined = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    blank = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    hashes = mix(eight_bytes(joined, starts, sizes))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _HASHED_IN_STEP, 8):
+        left = sizes[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ eight_bytes(joined, starts[longer] + done, left))
+        longer = longer[left > 8]
+    for at in longer:
+        hashes[at] = xxhash.xxh3_64_intdigest(joined[starts[at] : starts[at] + sizes[at]])
+    bounds = offsets([len(text) + 1 for text in texts])
+    return mix(hashes + sizes.view(np.uint64)), np.diff(np.searchsorted(starts, bounds))
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Runs of letters and digits, in lower case."""
     spaced = spaced_words(texts)
