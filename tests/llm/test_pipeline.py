@@ -2,12 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, edited, prose
 from tests.support import arrow_table
 from tillwork.llm.bpe import default_tokenizer
+from tillwork.llm.kneser_ney import train
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -61,5 +63,20 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(run):
         assert row["ids"] == library.encode(row["text"]).ids and row["n_tokens"] == len(row["ids"])
 
 
+def test_the_quality_stage_trains_on_all_that_is_not_held_out(spark, tmp_path, monkeypatch):
+    trained_on = []
+
+    def counting(texts, *rest):
+        trained_on.append(texts.count())
+        return train(texts, *rest)
+
+    monkeypatch.setattr("tillwork.llm.quality.train", counting)
+    docs = spark.range(9000).selectExpr("id AS doc_id", "'text ' || id AS text", "'xx' AS lang")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert trained_on == [docs.where("xxhash64(text) % 4 != 0").count()]
+
+
 def test_empty_tables(run):
     assert run() == [{}] * 5
