@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_matrix, chunks, distinct, offsets, ranges, totals
+from tillwork.llm.memory import releasing
 from tillwork.operators.lookup import lookup
 from tillwork.sources.scratch import Keep
 
@@ -77,6 +78,7 @@ def with_partners(tiles: DataFrame, sketches: DataFrame, plausible: Plausible) -
     members = F.collect_list(F.struct(*_TILE, *_SEAT, "buckets", "signature")).alias("members")
     filled = lookup(tiles, sketches, "doc_id", how="inner").groupBy(*_TILE).agg(members)
 
+    @releasing
     def sift(batches: Batches) -> Batches:
         for chunk in chunks(batches, "members", 1 << 14):
             rows = pa.RecordBatch.from_struct_array(chunk["members"].flatten())

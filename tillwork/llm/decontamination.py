@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tillwork.llm.arrays import Batches, chunks, distinct, offsets
 from tillwork.llm.corpus import load, texts_of, without
 from tillwork.llm.latent import STRIP_WORDS, passages_of, term_vectors, unpacked
+from tillwork.llm.memory import releasing
 from tillwork.llm.words import plain_words
-from tillwork.sources.scratch import materialize, workspace
+from tillwork.sources.scratch import Keep, materialize, workspace
 from tillwork.sources.tables import empty
 
 # A longer item is also looked for in overlapping excerpts of this many words.
@@ -134,14 +135,15 @@ def _leaks_of(texts: DataFrame, items: pa.Table, evidence: Evidence, rank: int)
     if not item_words:
         return empty(spark, _LEAKS)
 
+    @releasing
     def number(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "text", 1 << 22):
+        for chunk in chunks(batches, "text", 1 << 20):
             packed = [text.tobytes() for text in _numbered(chunk["text"], terms)]
             yield pa.record_batch({"doc_id": chunk["doc_id"], "terms": packed})
 
     with workspace(spark, "leaks") as keep:
         corpus = keep(texts.mapInArrow(number, "doc_id LONG, terms BINARY"))
-        n_docs, n_words, holders = _document_frequencies(corpus, len(terms) + 1)
+        n_docs, n_words, holders = _document_frequencies(corpus, len(terms) + 1, keep)
         idf = np.log((n_docs + 1) / (holders + 0.5))
         idf[0] = 0
         asked = spark.createDataFrame(pa.table({"terms": [text.tobytes() for text in questions]}))
@@ -178,9 +180,12 @@ def _numbered(texts: pa.Array, terms: pa.Array) -> list[np.ndarray]:
     return [numbered[start:stop] for start, stop in pairwise(offsets(words.per_text))]
 
 
-def _document_frequencies(corpus: DataFrame, n_terms: int) -> tuple[int, int, np.ndarray]:
+def _document_frequencies(
+    corpus: DataFrame, n_terms: int, keep: Keep
+) -> tuple[int, int, np.ndarray]:
     """The number of documents, of their words, and of the documents that hold each term."""
 
+    @releasing
     def tally(batches: Batches) -> Batches:
         # The two totals ride in the slots after the terms.
         counts = np.zeros(n_terms + 2, np.int64)
@@ -191,7 +196,8 @@ def _document_frequencies(corpus: DataFrame, n_terms: int) -> tuple[int, int, np
         yield pa.record_batch({"slot": np.arange(len(counts)), "count": counts})
 
     summed = corpus.mapInArrow(tally, "slot LONG, count LONG").groupBy("slot").sum("count")
-    slots, sums = (column.to_numpy() for column in summed.toArrow().columns)
+    # A step that is stored reads the corpus in small batches; one that is collected does not.
+    slots, sums = (column.to_numpy() for column in keep(summed).toArrow().columns)
     counts = np.zeros(n_terms + 2, np.int64)
     counts[slots] = sums
     return int(counts[-2]), int(counts[-1]), counts[:-2]
@@ -252,6 +258,7 @@ def _search(corpus: DataFrame, block: _Block, evidence: Evidence) -> DataFrame:
                 begins = passages.start[ours] - item_starts[first + theirs]
                 yield items[first + theirs], passages.owner[ours], begins, cosines.flat[close]
 
+    @releasing
     def search(batches: Batches) -> Batches:
         block = _Block(**shared.value[0])
         for chunk in chunks(batches, "terms", 1 << 23):

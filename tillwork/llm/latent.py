@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwork.llm.arrays import Batches, as_matrix, as_rows, chunks, offsets, ranges, run_starts
+from tillwork.llm.memory import releasing
+from tillwork.sources.scratch import workspace
 
 # A passage is two consecutive strips of this many words, so passages overlap by half.
 STRIP_WORDS = 16
@@ -99,6 +101,7 @@ def _gram_times(texts: DataFrame, probe: np.ndarray) -> np.ndarray:
     """AᵀWA times `probe`, for the passages' term counts A and their weights W."""
     shared = texts.sparkSession.sparkContext.broadcast(probe)
 
+    @releasing
     def multiply(batches: Batches) -> Batches:
         product = np.zeros_like(shared.value)
         for chunk in chunks(batches, "terms"):
@@ -109,6 +112,7 @@ def _gram_times(texts: DataFrame, probe: np.ndarray) -> np.ndarray:
                 passages.spread(rows, product)
         yield _used_rows(product)
 
+    @releasing
     def add_up(batches: Batches) -> Batches:
         product = np.zeros(shape)
         for batch in batches:
@@ -117,7 +121,9 @@ def _gram_times(texts: DataFrame, probe: np.ndarray) -> np.ndarray:
 
     shape, schema = probe.shape, "term LONG, row ARRAY<FLOAT>"
     shares = texts.select("terms", "weight").mapInArrow(multiply, schema)
-    summed = shares.repartition("term").mapInArrow(add_up, schema).toArrow()
+    # A step that is stored reads the texts in small batches; one that is collected does not.
+    with workspace(texts.sparkSession, "latent") as keep:
+        summed = keep(shares.repartition("term").mapInArrow(add_up, schema)).toArrow()
     product = np.zeros(shape)
     if len(summed):
         product[summed["term"].to_numpy()] = as_matrix(summed["row"])

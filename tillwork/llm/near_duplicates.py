@@ -15,6 +15,7 @@ from tillwork.llm.bucket_tiles import (
     without_loners,
 )
 from tillwork.llm.corpus import load, texts_of, without
+from tillwork.llm.memory import releasing
 from tillwork.llm.minhash import MinHash, shingle_sets
 from tillwork.operators.components import connected_components
 from tillwork.operators.lookup import broadcast_if_few, lookup
@@ -84,6 +85,7 @@ def near_duplicates(
 
 
 def _sketches(texts: DataFrame, width: int, minhash: MinHash) -> DataFrame:
+    @releasing
     def sketch(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text", 1 << 20):
             sets = shingle_sets(chunk["text"], width)
@@ -122,6 +124,7 @@ def _pairs_with_hubs(seats: DataFrame, originals: DataFrame, plausible: Plausibl
     pairs = lookup(seats, hubs, "bucket").select(F.col("doc_id").alias("a"), "b")
     pairs = pairs.where("a != b").distinct()
 
+    @releasing
     def sift(batches: Batches) -> Batches:
         for batch in batches:
             passing = plausible(as_matrix(batch["a_has"]), as_matrix(batch["b_has"]))
@@ -134,6 +137,7 @@ def _pairs_with_hubs(seats: DataFrame, originals: DataFrame, plausible: Plausibl
 def _shingled(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """The whole set of `shingles` of each `doc_id` in `ids`."""
 
+    @releasing
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text", 1 << 20):
             sets = shingle_sets(chunk["text"], width)

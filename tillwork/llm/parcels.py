@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_lists, run_starts
+from tillwork.llm.memory import releasing
 from tillwork.sources.scratch import Keep
 
 PARCELS = "shard INT, kind STRING, types STRING, columns ARRAY<BINARY>"
@@ -75,6 +76,7 @@ def gathered(parts: Iterable[tuple[str, Columns]]) -> dict[str, Columns]:
 def by_shard(parcels: DataFrame, shards: int, step: Callable, schema: str = PARCELS) -> DataFrame:
     """Call `step` on each shard that has rows, with the columns of each kind as a keyword."""
 
+    @releasing
     def apply(batches: Batches) -> Batches:
         if tables := gathered(opened(batches)):
             yield from step(**tables)
