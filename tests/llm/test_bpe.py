@@ -12,6 +12,7 @@ from tests.llm.support import documents, prose, table_rows
 from tests.support import assert_rows, frame
 from tillwork.llm.bpe import decode, default_tokenizer, encode, token_round_trip
 from tillwork.llm.merges import MAX_SHORT_BYTES, Merges
+from tillwork.llm.splitter import WordRanks
 from tillwork.llm.vocabulary import Vocabulary
 
 END = "<|endoftext|>"
@@ -55,6 +56,31 @@ def test_odd_texts(spark, without_broadcasts, library, vocabulary, busy_words):
     assert sorted(map(tuple, both.collect())) == expected
 
 
+def test_words_are_those_of_the_library(library, vocabulary):
+    dice = random.Random(4)
+    fragments = [*(part for part in FRAGMENTS if part != END), "'re", "'v", "'d", *"eslmt"]
+    texts = ["".join(dice.choices(fragments, k=dice.randrange(14))) for _ in range(20_000)]
+    texts += [f"a{c}1{c}!{c}\n{c}{c}x" for c in map(chr, [*range(0x3100), 0xE0001, 0x10FFFF])]
+    split = library.pre_tokenizer.pre_tokenize_str
+    expected = [[text[start:stop] for _, (start, stop) in split(text)] for text in texts]
+    assert vocabulary.splitter().split(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("listed", [0, 1, 2000])
+def test_words_are_ranked_by_all_of_their_bytes(listed):
+    alike = {stem * size + end for stem in "a\0é" for size in range(300) for end in "ab\0"}
+    words = random.Random(5).sample(sorted(alike), len(alike)) + list(map(str, range(1000)))
+    ranks = {word: rank for rank, word in enumerate(words[::-2][:listed], 1)}
+    found = WordRanks(pa.array(ranks, pa.string())).of(pa.array(words)[1:])
+    assert list(found) == [ranks.get(word, 0) for word in words[1:]]
+
+
+def test_a_round_trip_makes_no_row_per_token(spark, vocabulary, capsys):
+    decode(encode(documents(spark, [prose(1, 300)]), vocabulary), vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Generate" not in plan and "regexp" not in plan
+
+
 def test_short_and_long_words_in_one_batch(library, vocabulary):
     dice = random.Random(3)
     words = [END, ""]

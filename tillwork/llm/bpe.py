@@ -1,4 +1,4 @@
-"""Byte-pair encoding of a corpus through a table of its distinct words, and decoding by a join."""
+"""Byte-pair encoding of a corpus through a table of its distinct words, and decoding it again."""
 
 import os
 
@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.llm.arrays import Batches, as_lists, chunks, offsets, totals
+from tillwork.llm.arrays import Batches, as_lists, chunks, totals
 from tillwork.llm.corpus import frequent_from, in_shifts, load, texts_of
+from tillwork.llm.memory import releasing
 from tillwork.llm.merges import Merges
+from tillwork.llm.splitter import Splitter, WordRanks
 from tillwork.llm.vocabulary import Vocabulary
 from tillwork.operators.lookup import lookup
 from tillwork.sources.scratch import Keep, materialize, workspace
@@ -21,7 +23,7 @@ from tillwork.sources.scratch import Keep, materialize, workspace
 SAMPLED_DOCS = 20_000
 # Longer words are never broadcast, which bounds the size of the table of busy words.
 MAX_BUSY_WORD_BYTES = 32
-_WORDS_PER_ROW = 128
+_TEXT_AT_A_TIME = 1 << 20
 _IDS_AT_A_TIME = 1 << 18
 
 
@@ -56,17 +58,16 @@ def encode(
     A null or empty text has no ids. Ids are read as `corpus` describes; no documents give no rows.
     """
     spark = docs.sparkSession
-    texts, words = texts_of(docs), vocabulary.split(F.col("text"))
-    split = texts.select("doc_id", words.alias("words"))
+    texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    splitter = vocabulary.splitter()
     with workspace(spark, "bpe") as keep:
-        busy = keep(word_table(_busy_words(texts, words, busy_words, keep), vocabulary))
+        busy = keep(word_table(_busy_words(texts, splitter, busy_words, keep), vocabulary))
         ranked = busy.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
         shared = spark.sparkContext.broadcast(
             (ranked["word"].combine_chunks(), ranked["ids"].combine_chunks())
         )
 
-        placed = texts.select("doc_id", F.posexplode(words).alias("place", "word"))
-        placed = keep(placed.join(F.broadcast(busy.select("word")), "word", "left_anti"))
+        placed = keep(_rare_words(texts, splitter, shared))
         table = keep(word_table(placed.select("word").distinct(), vocabulary))
         in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids")
 
@@ -75,13 +76,14 @@ def encode(
             return materialize(joined.groupBy("doc_id").agg(in_order), "rare-words")
 
         rare = in_shifts(placed, shifts, rare_ids)
-    return _assemble(_outlines(split, shared).join(rare, "doc_id", "left"), shared)
+    return _assemble(_outlines(texts, splitter, shared).join(rare, "doc_id", "left"), shared)
 
 
 def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `ids` of each `word`."""
     shared = words.sparkSession.sparkContext.broadcast(vars(vocabulary.merges))
 
+    @releasing
     def encode_words(batches: Batches) -> Batches:
         merges = Merges(**shared.value)
         for chunk in chunks(batches, "word", _IDS_AT_A_TIME):
@@ -97,83 +99,85 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids spell nothing, a null array is empty, and bytes that are not UTF-8 become
     U+FFFD. Every row is decoded on its own, whatever its `doc_id`.
 
-    Each row's distinct ids are joined to the broadcast vocabulary, and the row itself travels
-    with the first of them. That join leaves a row and its pieces together, so nothing is shuffled.
+    The vocabulary's pieces are broadcast and looked up by id, so nothing is shuffled.
     """
-    pieces = pa.table(
-        {"id": pa.array(vocabulary.pieces, pa.int32()), "piece": list(vocabulary.pieces.values())}
-    )
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    wanted = encoded.select(F.col("doc_id").cast("long"), ids).select(
-        "*", F.posexplode_outer(F.array_distinct("ids")).alias("place", "id")
-    )
-    joined = wanted.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    carried = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("ids")).alias("ids")
+    unknown = max(vocabulary.pieces) + 1
+    pieces = pa.array([vocabulary.pieces.get(n, b"") for n in range(unknown + 1)], pa.binary())
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
 
+    @releasing
     def spell(batches: Batches) -> Batches:
-        for batch in _whole_rows(batches, "ids"):
-            rows = batch.select(["doc_id", "ids"]).filter(batch["ids"].is_valid())
-            for chunk in chunks([rows], "ids", _IDS_AT_A_TIME):
-                spelled = batch["piece"].take(pc.index_in(chunk["ids"].flatten(), batch["id"]))
-                per_row = as_lists(spelled.fill_null(b""), chunk["ids"].value_lengths().to_numpy())
-                texts = pc.binary_join(per_row, b"").to_pylist()
-                yield chunk.append_column("text", [text.decode(errors="replace") for text in texts])
-
-    return joined.select("doc_id", carried, "id", "piece").mapInArrow(
+        for chunk in chunks(batches, "ids", _IDS_AT_A_TIME):
+            wanted = chunk["ids"].flatten().fill_null(unknown).to_numpy().view(np.uint32)
+            spelled = shared.value.take(np.minimum(wanted, unknown))
+            per_row = as_lists(spelled, chunk["ids"].value_lengths().to_numpy())
+            texts = pc.binary_join(per_row, b"").to_pylist()
+            yield chunk.append_column("text", [text.decode(errors="replace") for text in texts])
+
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(
         spell, "doc_id LONG, ids ARRAY<INT>, text STRING"
     )
 
 
-def _busy_words(texts: DataFrame, words: Column, most: int, keep: Keep) -> DataFrame:
+def _busy_words(texts: DataFrame, splitter: Splitter, most: int, keep: Keep) -> DataFrame:
     """At most `most` short words that are frequent in a sample, with their `count` there."""
+
+    @releasing
+    def tally(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "text"):
+            counts = splitter.split(chunk["text"]).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
+
     sample = texts.sample(min(SAMPLED_DOCS / max(texts.count(), 1), 1.0), seed=0)
-    counted = keep(sample.select(F.explode(words).alias("word")).groupBy("word").count())
+    tallies = sample.mapInArrow(tally, "word STRING, count LONG")
+    counted = keep(tallies.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
     short = counted.where(F.octet_length("word") <= MAX_BUSY_WORD_BYTES)
     return short.where(F.col("count") >= frequent_from(short, "count", most))
 
 
-def _whole_rows(batches: Batches, column: str) -> Batches:
-    """Regroup the batches so that a row with a value in `column` keeps the rows after it."""
-    held = []
-    for batch in batches:
-        carriers = pc.indices_nonzero(batch[column].is_valid()).to_pylist()
-        if carriers:
-            yield pa.concat_batches([*held, batch.slice(0, carriers[-1])])
-            held, batch = [], batch.slice(carriers[-1])
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
+def _rare_words(texts: DataFrame, splitter: Splitter, busy: Broadcast) -> DataFrame:
+    """The `doc_id` and `place` of every `word` that is not busy."""
+
+    @releasing
+    def rare(batches: Batches) -> Batches:
+        ranked = WordRanks(busy.value[0])
+        for chunk in chunks(batches, "text", _TEXT_AT_A_TIME):
+            split = splitter.split(chunk["text"])
+            words, bounds = split.flatten(), split.offsets.to_numpy()
+            at = np.flatnonzero(ranked.of(words) == 0)
+            owners = np.searchsorted(bounds, at, side="right") - 1
+            columns = [chunk["doc_id"].take(owners), at - bounds[owners], words.take(at)]
+            yield pa.record_batch(columns, ["doc_id", "place", "word"])
+
+    placed = texts.mapInArrow(rare, "doc_id LONG, place LONG, word STRING")
+    return placed.withColumn("place", F.col("place").cast("int"))
 
 
-def _outlines(split: DataFrame, busy: Broadcast) -> DataFrame:
+def _outlines(texts: DataFrame, splitter: Splitter, busy: Broadcast) -> DataFrame:
     """Each document's `outline`: the rank of every busy word from 1, and 0 for every rare one.
 
     Compressed one byte plane after another, it is less than half as large as the text, in whose
     place it goes through the shuffle.
     """
 
+    @releasing
     def outline(batches: Batches) -> Batches:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in filter(len, _whole_rows(batches, "doc_id")):
-            places = pc.index_in(batch["words"].flatten(), busy.value[0]).fill_null(-1)
-            ranks = (places.to_numpy() + 1).astype("<u4").view(np.uint8).reshape(-1, 4)
-            firsts = pc.indices_nonzero(batch["doc_id"].is_valid()).to_numpy()
-            bounds = offsets(batch["words"].value_lengths().to_numpy())[firsts[1:]]
-            packed = [compress(own.T.tobytes()) for own in np.split(ranks, bounds)]
-            yield pa.record_batch({"doc_id": batch["doc_id"].drop_null(), "outline": packed})
-
-    # Spark fills Arrow batches by the number of rows, so short rows keep the batches small.
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_WORDS_PER_ROW))
-    short_rows = split.withColumn("start", F.explode(starts)).select(
-        F.when(F.col("start") == 1, F.col("doc_id")).alias("doc_id"),
-        F.slice("words", "start", _WORDS_PER_ROW).alias("words"),
-    )
-    return short_rows.mapInArrow(outline, "doc_id LONG, outline BINARY")
+        ranked, compress = WordRanks(busy.value[0]), zstandard.ZstdCompressor(level=1).compress
+        for chunk in chunks(batches, "text", _TEXT_AT_A_TIME):
+            split = splitter.split(chunk["text"])
+            ranks = ranked.of(split.flatten()).astype("<u4").view(np.uint8).reshape(-1, 4)
+            per_text = np.split(ranks, split.offsets.to_numpy()[1:-1])
+            packed = [compress(own.T.tobytes()) for own in per_text]
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "outline": packed})
+
+    return texts.mapInArrow(outline, "doc_id LONG, outline BINARY")
 
 
 def _assemble(outlines: DataFrame, busy: Broadcast) -> DataFrame:
     """Fill each outline with the ids of its busy words and, in its gaps, with its `rare_ids`."""
 
+    @releasing
     def assemble(batches: Batches) -> Batches:
         busy_ids, decompress = busy.value[1], zstandard.ZstdDecompressor().decompress
         for chunk in chunks(batches, "outline", _IDS_AT_A_TIME):

@@ -2,19 +2,22 @@
 
 import json
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
+from functools import cache
+from itertools import chain, islice
 from pathlib import Path
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillwork.llm.merges import Merges
+from tillwork.llm.splitter import LETTER, NUMBER, OTHER, SPACE, Splitter
 
-# The split pattern of byte-level BPE, with its letters, numbers and white space left open.
-_WORD = r" ?[{L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # Unicode assigns letters and numbers in its first four planes only.
-_CODE_POINTS = (range(0x80, 0xD800), range(0xE000, 0x40000))
+_CODE_POINTS = (range(ord("0"), 0xD800), range(0xE000, 0x40000))
+_WHITE_SPACE = [
+    *" \t\n\v\f\r\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000",
+    *map(chr, range(0x2000, 0x200B)),
+]
 
 
 @dataclass(frozen=True)
@@ -41,30 +44,9 @@ class Vocabulary:
         )
         return cls(pieces | {n: name.encode() for name, n in added.items()}, merges)
 
-    def split(self, text: Column) -> Column:
-        """The array of the words of `text`, which together spell it. A special token is a word."""
-        pattern = F.lit(
-            _WORD.format(L=_class("L", "a"), N=_class("N", "1"), S=r"\p{IsWhite_Space}")
-        )
-
-        def words(part: Column) -> Column:
-            return F.regexp_extract_all(part, pattern, 0)
-
-        longest_first = sorted(self.merges.specials, key=len, reverse=True)
-        if not longest_first:
-            return words(text)
-        special = "|".join(
-            "".join(rf"\x{{{ord(letter):x}}}" for letter in name.decode()) for name in longest_first
-        )
-        parts = F.zip_with(
-            F.split(text, special),
-            F.regexp_extract_all(text, F.lit(special), 0),
-            lambda part, token: F.concat(words(part), F.array_compact(F.array(token))),
-        )
-        present = F.lit(False)
-        for name in longest_first:
-            present |= text.contains(name.decode())
-        return F.when(present, F.flatten(parts)).otherwise(words(text))
+    def splitter(self) -> Splitter:
+        """What splits texts into the words of this vocabulary. A special token is a word."""
+        return Splitter(_classes(), list(self.merges.specials))
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -88,19 +70,21 @@ def _byte_letters() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
-def _class(category: str, example: str) -> str:
-    """The inside of a Java character class for a Unicode `category`, as the tokenizer knows it.
+@cache
+def _classes() -> np.ndarray:
+    """The class of each code point, as the tokenizer knows it.
 
-    Java's tables are older than those of the `tokenizers` library, so the library is asked which
-    characters it keeps in one word with `example`. Its answer decides for those that Java has
-    not assigned yet.
+    Python's Unicode tables may be older than those of the `tokenizers` library, so the library is
+    asked which characters it keeps in one word with a letter, and which with a digit.
     """
-    splitter, points, members = ByteLevel(add_prefix_space=False), chain(*_CODE_POINTS), []
-    while some := list(islice(points, 1024)):
-        probe = example + "".join(chr(point) + example for point in some)
-        for _, (start, stop) in splitter.pre_tokenize_str(probe):
-            if probe[start] == example:
-                members += map(ord, probe[start + 1 : stop : 2])
-    runs = (list(run) for _, run in groupby(enumerate(members), lambda at: at[1] - at[0]))
-    spans = "".join(rf"\x{{{run[0][1]:x}}}-\x{{{run[-1][1]:x}}}" for run in runs)
-    return rf"\p{{{category}}}[\p{{Cn}}&&[{spans}]]"
+    splitter = ByteLevel(add_prefix_space=False)
+    classes = np.full(_CODE_POINTS[-1].stop, OTHER, np.uint8)
+    for kind, example in ((LETTER, "a"), (NUMBER, "1")):
+        points = chain(*_CODE_POINTS)
+        while some := list(islice(points, 1024)):
+            probe = example + "".join(chr(point) + example for point in some)
+            for _, (start, stop) in splitter.pre_tokenize_str(probe):
+                if stop - start > 1 and probe[start] == example:
+                    classes[list(map(ord, probe[start:stop]))] = kind
+    classes[list(map(ord, _WHITE_SPACE))] = SPACE
+    return classes
