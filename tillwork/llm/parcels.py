@@ -3,30 +3,39 @@
 Spark's cost per row far outweighs that of a few numbers. So a task packs all its rows for one
 shard into a parcel, column by column, and Spark shuffles the parcels. A parcel's `kind` names the
 table that its rows belong to, which lets the sides of a join travel together.
+
+Signed integers take the bytes that the largest of them needs, and unsigned ones each its own.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import Batches, as_lists, run_starts
 from tillwork.llm.memory import releasing
-from tillwork.sources.scratch import Keep
 
 PARCELS = "shard INT, kind STRING, types STRING, columns ARRAY<BINARY>"
 
 Columns = list[np.ndarray]
+# Some rows at a time, as their kind and their columns.
+Parts = Iterable[tuple[str, Columns]]
+# The same, followed by the keys that the rows are dealt by.
+Keyed = Iterable[tuple[str, Columns, np.ndarray]]
 
 _PARCEL_ROWS = 1 << 13
+# So many rows are dealt together, which keeps the parcels of many shards from being tiny.
+_PILE_ROWS = 1 << 18
 # Fewer shards than this are not worth a shift of their own.
 _MIN_SHIFT_SHARDS = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# An unsigned integer has a head byte and may have a tail. For each type of tail, these are the
+# least integer that needs it, and the first and the last head that announce it.
+_TAILS = (("u1", 176, 176, 239), ("u2", 64 << 8, 240, 254), ("u8", 15 << 16, 255, 255))
 
 
 def deal(kind: str, columns: Columns, keys: np.ndarray | None = None, shards: int = 1) -> Batches:
@@ -35,42 +44,58 @@ def deal(kind: str, columns: Columns, keys: np.ndarray | None = None, shards: in
         return
     columns, shard = list(map(_narrowed, columns)), np.zeros(size, np.uint8)
     if shards > 1:
-        shard = (keys.view(np.uint64) * _GOLDEN >> 32) * shards >> 32
+        shard = (keys.astype(np.uint64, copy=False) * _GOLDEN >> 32) * shards >> 32
         shard = shard.astype(np.min_scalar_type(shards))
         order = np.argsort(shard, kind="stable")
         shard, *columns = (column.take(order) for column in (shard, *columns))
     starts = np.union1d(run_starts(shard), np.arange(0, size, _PARCEL_ROWS))
-    cut = pa.concat_arrays([_cut(column, np.append(starts, size)) for column in columns])
-    cut = cut.take(np.arange(len(cut)).reshape(len(columns), -1).T.ravel())
-    yield pa.record_batch(
-        {
-            "shard": shard[starts].astype(np.int32),
-            "kind": pa.repeat(kind, len(starts)),
-            "types": pa.repeat("".join(column.dtype.char for column in columns), len(starts)),
-            "columns": as_lists(cut, np.full(len(starts), len(columns))),
-        }
-    )
+    yield _packed(kind, columns, starts, shard[starts])
+
 
+def one_parcel(kind: str, columns: Columns) -> pa.RecordBatch:
+    """Pack one or more rows so that they stay together and in order."""
+    return _packed(kind, list(map(_narrowed, columns)), np.zeros(1, int), np.zeros(1, int))
 
-def opened(batches: Batches) -> Iterator[tuple[str, Columns]]:
-    """The kind and the columns of some parcels at a time. Integers may come in a narrower type."""
+
+def opened(batches: Batches) -> Parts:
+    """The kind and the columns of some parcels at a time. Signed integers may come narrower."""
     for batch in batches:
         labels = pc.binary_join_element_wise(batch["kind"], batch["types"], " ")
         for label in labels.unique():
             kind, types = label.as_py().split()
             alike = batch["columns"].filter(pc.equal(labels, label))
-            yield kind, [_joined(pc.list_element(alike, n), code) for n, code in enumerate(types)]
+            pieces = (pc.list_element(alike, n) for n in count())
+            yield kind, [_unpacked(pieces, code) for code in types]
 
 
-def gathered(parts: Iterable[tuple[str, Columns]]) -> dict[str, Columns]:
+def gathered(parts: Parts) -> dict[str, Columns]:
     """The whole columns of each kind, with integers at their full width."""
     held = defaultdict(list)
     for kind, columns in parts:
         held[kind].append(columns)
-    return {
-        kind: [np.concatenate(some, dtype=some[0].dtype.kind + "8") for some in zip(*own)]
-        for kind, own in held.items()
-    }
+    return {kind: _stacked(own) for kind, own in held.items()}
+
+
+def dealt(rows: DataFrame, step: Callable[[Batches], Keyed], shards: int) -> DataFrame:
+    """The parcels of all that `step` makes of the partitions of `rows`."""
+
+    def pile(kind: str, parts: list[Columns]) -> Batches:
+        *columns, keys = _stacked(parts)
+        return deal(kind, columns, keys, shards)
+
+    @releasing
+    def apply(batches: Batches) -> Batches:
+        held, sizes = defaultdict(list), Counter()
+        for kind, columns, keys in step(batches):
+            held[kind].append([*columns, keys])
+            sizes[kind] += len(keys)
+            if sizes[kind] >= _PILE_ROWS:
+                sizes[kind] = 0
+                yield from pile(kind, held.pop(kind))
+        for kind, parts in held.items():
+            yield from pile(kind, parts)
+
+    return rows.mapInArrow(apply, PARCELS)
 
 
 def by_shard(parcels: DataFrame, shards: int, step: Callable, schema: str = PARCELS) -> DataFrame:
@@ -84,17 +109,18 @@ def by_shard(parcels: DataFrame, shards: int, step: Callable, schema: str = PARC
     return parcels.repartitionById(shards, "shard").mapInArrow(apply, schema)
 
 
-def by_shard_in_shifts(
-    parcels: DataFrame, shards: int, step: Callable, keep: Keep, shifts: int
-) -> DataFrame:
-    """Store `by_shard` of stored parcels a share of the shards at a time, which saves disk."""
-    size = min(max(-(-shards // shifts), _MIN_SHIFT_SHARDS), shards)
+def by_kind(parcels: DataFrame, shards: int) -> DataFrame:
+    """Each shard as a partition in the order of the kinds, so that later ones can be streamed."""
+    return parcels.repartitionById(shards, "shard").sortWithinPartitions("kind")
+
+
+def shifts_for(shards: int, most: int) -> int:
+    """In how many shifts, up to `most`, so many shards are worked through."""
+    return min(-(-shards // _MIN_SHIFT_SHARDS), most)
 
-    def shift(first: int) -> DataFrame:
-        some = parcels.where(F.col("shard").between(first, first + size - 1))
-        return keep(by_shard(some.withColumn("shard", F.col("shard") - first), size, step))
 
-    return reduce(DataFrame.union, map(shift, range(0, shards, size)))
+def _stacked(parts: list[Columns]) -> Columns:
+    return [np.concatenate(some, dtype=some[0].dtype.kind + "8") for some in zip(*parts)]
 
 
 def _narrowed(column: np.ndarray) -> np.ndarray:
@@ -104,6 +130,47 @@ def _narrowed(column: np.ndarray) -> np.ndarray:
     return column.astype(np.min_scalar_type(least), copy=False)
 
 
+def _packed(kind: str, columns: Columns, starts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    bounds = np.append(starts, len(columns[0]))
+    pieces = [piece for column in columns for piece in _pieces(column, bounds)]
+    cut = pa.concat_arrays(pieces)
+    cut = cut.take(np.arange(len(cut)).reshape(len(pieces), -1).T.ravel())
+    return pa.record_batch(
+        {
+            "shard": shard.astype(np.int32),
+            "kind": pa.repeat(kind, len(starts)),
+            "types": pa.repeat("".join(column.dtype.char for column in columns), len(starts)),
+            "columns": as_lists(cut, np.full(len(starts), len(pieces))),
+        }
+    )
+
+
+def _pieces(column: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    if column.dtype.kind != "u":
+        return [_cut(column, bounds)]
+    heads, tails = column.astype(np.uint8), []
+    needed = sum((column >= least).view(np.uint8) for _, least, _, _ in _TAILS)
+    for number, (code, _, first, _) in enumerate(_TAILS, 1):
+        at = np.flatnonzero(needed == number)
+        some = column.take(at)
+        tail = some.astype(code, copy=False)
+        heads[at] = (some >> 8 * tail.itemsize).astype(np.uint8) + first
+        tails.append(_cut(tail, np.searchsorted(at, bounds)))
+    return [_cut(heads, bounds), *tails]
+
+
+def _unpacked(pieces: Iterator[pa.Array], code: str) -> np.ndarray:
+    if np.dtype(code).kind != "u":
+        return _joined(next(pieces), code)
+    heads = _joined(next(pieces), "u1")
+    column = heads.astype(np.uint64)
+    for tail_code, _, first, last in _TAILS:
+        tail = _joined(next(pieces), tail_code)
+        at = np.flatnonzero((heads >= first) & (heads <= last))
+        column[at] = (heads.take(at) - first).astype(np.uint64) << 8 * tail.itemsize | tail
+    return column
+
+
 def _cut(column: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = (bounds * column.itemsize).astype(np.int64), np.ascontiguousarray(column)
     buffers = [None, *map(pa.py_buffer, buffers)]
@@ -111,4 +178,4 @@ def _cut(column: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _joined(pieces: pa.Array, code: str) -> np.ndarray:
-    return np.frombuffer(pieces.buffers()[2][: pieces.total_values_length], code)
+    return np.frombuffer((pieces.buffers()[2] or b"")[: pieces.total_values_length], code)
