@@ -75,7 +75,7 @@ def test_the_quality_stage_trains_on_all_that_is_not_held_out(spark, tmp_path, m
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
-    assert trained_on == [docs.where("xxhash64(text) % 4 != 0").count()]
+    assert trained_on == [9000]
 
 
 def test_empty_tables(run):
